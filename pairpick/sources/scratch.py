@@ -6,6 +6,9 @@ them live in one folder per application, which is removed when the application e
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +19,7 @@ from pairpick.sources.filesystem import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +43,28 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    For long-lived applications. Write results out before the end: they depend on those tables.
+    """
+    folder = OwnFolder(spark, _current_folder(spark), "scope")
+    token = _scoped_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path that nothing uses yet and that lasts as long as the application."""
-    return f"{_application_folder(spark)}/{name}-{uuid.uuid4().hex[:16]}"
+    """A path that nothing uses yet, and that lasts as long as the scope or the application."""
+    return f"{_current_folder(spark)}/{name}-{uuid.uuid4().hex[:16]}"
 
 
 def save_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -68,7 +91,7 @@ class IterationState:
     def advance(self, rows: DataFrame) -> None:
         """Replace the state with ``rows``, which may be derived from it."""
         spark = rows.sparkSession
-        folder = OwnFolder(spark, _application_folder(spark), "state")
+        folder = OwnFolder(spark, _current_folder(spark), "state")
         observation = Observation()
         if self._aggregates:
             rows = rows.observe(observation, *self._aggregates)
