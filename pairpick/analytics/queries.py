@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairpick.analytics import evaluation, quality, sequences, similarity
+from pairpick.analytics import evaluation, quality, rings, sequences, similarity
 from pairpick.schemas import CELL
 from pairpick.sources.tables import load_table
 from pairpick.sources.text_formats import parse_matrix_lines
@@ -97,3 +97,8 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.recommendation_coverage(
         load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "item_catalog")
     )
+
+
+def detect_rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts suspected of rating in concert to push an item, ring by ring."""
+    return rings.detect_rating_rings(load_table(spark, data_dir, "ratings"))

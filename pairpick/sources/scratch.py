@@ -84,14 +84,14 @@ class IterationState:
     def __init__(self, rows: DataFrame, **measures: str):
         """``measures`` are SQL aggregates that are taken of every state while it is written."""
         self._aggregates = named(**measures)
+        self._parent = _current_folder(rows.sparkSession)
         self._folder: OwnFolder | None = None
         self.measures: dict[str, Any] = {}
         self.advance(rows)
 
     def advance(self, rows: DataFrame) -> None:
         """Replace the state with ``rows``, which may be derived from it."""
-        spark = rows.sparkSession
-        folder = OwnFolder(spark, _current_folder(spark), "state")
+        folder = OwnFolder(rows.sparkSession, self._parent, "state")
         observation = Observation()
         if self._aggregates:
             rows = rows.observe(observation, *self._aggregates)
