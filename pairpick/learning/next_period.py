@@ -6,17 +6,18 @@ happened in that period, and apply the model to the shop as it is at the end.
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
 from pairpick.learning.logistic import predicted_chance, train_logistic
 from pairpick.operators.catalog import with_category
+from pairpick.operators.cooccurrence import mirrored, upper_counts
 from pairpick.operators.holdout import HOLDOUT_DAYS, split_at
 from pairpick.operators.ordering import top_k
-from pairpick.operators.ratings import HIGHEST_RATING, rated_pairs, tally_ratings
+from pairpick.operators.ratings import HIGHEST_RATING, rated_pairs, rater_counts, tally_ratings
+from pairpick.operators.scoring import SCORE, score_candidates
 from pairpick.operators.selection import best_new_items
-from pairpick.plans.recommend import own_candidates
 from pairpick.schemas import USER_ITEM
 from pairpick.sources.scratch import materialize
 
@@ -24,21 +25,17 @@ BUY_AGAIN_FEATURES = {
     "own_rating": f"least(greatest(rating, 0), {HIGHEST_RATING})",
     "times_rated": "ln(times)",
     "days_since_rated": "ln(1 + idle)",
-    "rated_on_several_days": "int(age > idle)",
     "user_items": "ln(user_items)",
     "user_rows": "ln(user_rows)",
     "user_idle_days": "ln(1 + user_idle)",
-    "user_age_days": "ln(7 + user_age)",
-    "user_came_twice": "int(user_age > user_idle)",
     "item_repeat_rate": "ln((item_repeaters + 1) / (item_users + 4))",
 }
 
 TRY_FEATURES = {
-    "score_against_best": "(1 + greatest(score, 0)) / (1 + greatest(best_score, 0))",
     "score_rank": "ln(score_rank)",
+    "shared_raters": "ln(shared_raters / user_items)",
     "popularity": "ln(item_users)",
     "recent_share": "ln((item_recent_users + 1) / (item_users + 4))",
-    "item_idle_days": "ln(1 + item_idle)",
     "category_share": "nvl(category_items, 0) / user_items",
     "user_items": "ln(user_items)",
     "user_idle_days": "ln(1 + user_idle)",
@@ -46,21 +43,20 @@ TRY_FEATURES = {
 
 
 def _dated_tally(ratings: DataFrame, today: datetime.date) -> DataFrame:
-    """The stored tally, with the days since each pair's first (``age``) and last (``idle``) load."""
-    days = f"datediff(DATE '{today}', load_date)"
-    return materialize(tally_ratings(ratings, age=f"max({days})", idle=f"min({days})").drop("seq"))
+    """The stored tally, with the ``idle`` days since each pair's last load."""
+    idle = f"datediff(DATE '{today}', max(load_date))"
+    return materialize(tally_ratings(ratings, idle=idle).drop("seq"))
 
 
 def _with_activity(pairs: DataFrame, tally: DataFrame, days: int) -> DataFrame:
     users = tally.groupBy("user_id").agg(
-        *named(user_items="count(*)", user_rows="sum(times)", user_idle="min(idle)", user_age="max(age)")
+        *named(user_items="count(*)", user_rows="sum(times)", user_idle="min(idle)")
     )
     items = tally.groupBy("item_id").agg(
         *named(
             item_users="count(*)",
             item_repeaters="count_if(times > 1)",
             item_recent_users=f"count_if(idle < {days})",
-            item_idle="min(idle)",
         )
     )
     return pairs.join(materialize(items), "item_id").join(materialize(users), "user_id")
@@ -91,6 +87,18 @@ def buy_again_chance(
     return described(ratings, today).select(*USER_ITEM, chance.alias("probability"))
 
 
+def _shortlist(tally: DataFrame, n: int) -> DataFrame:
+    """Each user's best new items by score.
+
+    ``shared_raters`` adds up, over the user's items, the share of their raters who rated it too.
+    """
+    triangle = upper_counts(tally, n_both="count(*)")
+    raters = materialize(rater_counts(tally)).toDF("item_b", "n_b")
+    matrix = materialize(mirrored(triangle).join(raters, "item_b"))
+    candidates = score_candidates(matrix, tally, {**SCORE, "shared_raters": "n_both / n_b"})
+    return best_new_items(candidates, n).withColumnRenamed("rank", "score_rank")
+
+
 def rerank_try_candidates(
     ratings: DataFrame,
     catalog: DataFrame,
@@ -108,14 +116,10 @@ def rerank_try_candidates(
 
     def described(rows: DataFrame, day: datetime.date) -> DataFrame:
         tally = _dated_tally(rows, day)
-        candidates = (
-            best_new_items(own_candidates(tally), shortlist)
-            .withColumnRenamed("rank", "score_rank")
-            .withColumn("best_score", F.max("score").over(Window.partitionBy("user_id")))
-        )
+        candidates = with_category(_shortlist(tally, shortlist), catalog)
         taste = ["user_id", "category"]
         tastes = with_category(tally, catalog).groupBy(taste).agg(*named(category_items="count(*)"))
-        return _with_activity(with_category(candidates, catalog).join(tastes, taste, "left"), tally, days)
+        return _with_activity(candidates.join(tastes, taste, "left"), tally, days)
 
     past = split_at(ratings, today - datetime.timedelta(days))
     examples = with_outcome(described(past.training, past.cutoff), past.test, "tried")

@@ -8,8 +8,8 @@ tiles, so the work follows the number of distinct items per user and no user fil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pairpick.functions.naming import named
 from pairpick.operators.ratings import stored_times, usable_ratings
 from pairpick.operators.skew import tiled_join
 from pairpick.schemas import CELL, USER_ITEM
@@ -39,13 +39,13 @@ def mirrored(triangle: DataFrame) -> DataFrame:
     )
 
 
-def upper_counts(tally: DataFrame, group: Sequence[str] = BY_USER) -> DataFrame:
-    """The cells of :func:`count_pairs` with ``item_a <= item_b``."""
+def upper_counts(tally: DataFrame, group: Sequence[str] = BY_USER, **extras: str) -> DataFrame:
+    """The cells of :func:`count_pairs` with ``item_a <= item_b``, and any further aggregates."""
     return (
         paired(tally.select(*group, "item_id", "times"), group)
         .where("item_a <= item_b")
         .groupBy(CELL)
-        .agg(F.expr("sum(times_a * times_b) AS cnt"))
+        .agg(*named(cnt="sum(times_a * times_b)", **extras))
     )
 
 
@@ -63,7 +63,7 @@ def count_shared(members: DataFrame, group: Sequence[str] = BY_USER) -> DataFram
         paired(members.select(*group, "item_id"), group)
         .where("item_a < item_b")
         .groupBy(CELL)
-        .agg(F.expr("count(*) AS n_both"))
+        .agg(*named(n_both="count(*)"))
     )
 
 

@@ -90,7 +90,7 @@ def best_new_items(candidates: DataFrame, n: int, floor: float | None = DEFAULT_
     """``user_id, rank, item_id, score``: the ``n`` best items to try among labelled candidates."""
     eligible = above_floor(candidates.where("rating IS NULL"), "score", floor)
     best = top_k(eligible, ["user_id"], _try_order(None), n)
-    return best.select("user_id", "rank", "item_id", "score")
+    return best.select("user_id", "rank", *candidates.drop("user_id", "rating").columns)
 
 
 def both_picks(

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from pairpick.session import build_session
+from tests import brute_force
+from tests.support import feed
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +15,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -23,5 +25,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root() -> Path:
+    """The folder that holds the sample tables at each scale."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def shop_rows() -> list[tuple]:
+    return brute_force.small_shop()
+
+
+@pytest.fixture(scope="session")
+def shop(spark, shop_rows):
+    return feed(spark, shop_rows)
