@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
+from pairpick.operators.blocked_product import Term
 from pairpick.operators.catalog import with_category
 from pairpick.operators.cooccurrence import count_pairs
 from pairpick.operators.holdout import HOLDOUT_DAYS, hold_out
@@ -45,7 +46,7 @@ def backtest_picks(ratings: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     split = hold_out(ratings, days)
     tally, later = stored_tally(split.training), materialize(rated_pairs(split.test))
     judged = _for_users_in(tally, later)
-    modelled = both_picks(score_candidates(materialize(count_pairs(tally)), judged))
+    modelled = both_picks(score_candidates(materialize(count_pairs(tally)), judged, best=1))
     popular = popular_new_items(tally, materialize(judged.select("user_id").distinct()), 1)
     picks = modelled.join(popular, "user_id", "left").selectExpr(
         "user_id", "try_item AS try", "buy_again_item AS buy_again", "item_id AS popular"
@@ -75,13 +76,14 @@ def tune_neighbour_count(
     tally, later = stored_tally(split.training), materialize(rated_pairs(split.test))
     kept = materialize(strongest_cells(count_pairs(tally), max(sizes)).select(*CELL, "cnt", "rank"))
     n_cells = kept.selectExpr(*(f"count_if(rank <= {k})" for k in sizes)).first()
-    sums = {f"top_{k}": f"if(rank <= {k}, cnt * rating, NULL)" for k in sizes}
-    best = {
-        name: f"min(if({name} > {DEFAULT_FLOOR}, struct(-{name}, item_id), NULL)).item_id"
-        for name in sums
-    }
+    sums, best = {}, {}
+    for k in sizes:
+        sums[f"score_{k}"] = Term(f"if(rank <= {k}, cnt, 0)", "rating")
+        sums[f"terms_{k}"] = Term(f"if(rank <= {k}, 1, 0)", "1")
+        eligible = f"terms_{k} > 0 AND score_{k} > {DEFAULT_FLOOR}"
+        best[f"top_{k}"] = f"min(if({eligible}, struct(-score_{k}, item_id), NULL)).item_id"
     picks = (
-        score_candidates(kept, _for_users_in(tally, later), sums)
+        score_candidates(kept, _for_users_in(tally, later), sums=sums)
         .where("rating IS NULL")
         .groupBy("user_id")
         .agg(*named(**best))
@@ -133,7 +135,8 @@ def evaluate_top_n(
     split = hold_out(ratings, days)
     tally = stored_tally(split.training)
     relevant = _for_users_in(rated_pairs(split.test).join(tally, USER_ITEM, "left_anti"), tally)
-    candidates = score_candidates(materialize(count_pairs(tally)), _for_users_in(tally, relevant))
+    judged = _for_users_in(tally, relevant)
+    candidates = score_candidates(materialize(count_pairs(tally)), judged, best=max(cutoffs))
     return ranking_measures(best_new_items(candidates, max(cutoffs)), relevant, cutoffs)
 
 
@@ -144,7 +147,7 @@ def recommendation_coverage(ratings: DataFrame, catalog: DataFrame) -> DataFrame
     an item adds ``picks * (b - a)`` to the sum of differences, so no pairs of items are formed.
     """
     tally = stored_tally(ratings)
-    picked = best_new_items(own_candidates(tally), 1).selectExpr("item_id", "1L AS picks")
+    picked = best_new_items(own_candidates(tally, best=1), 1).selectExpr("item_id", "1L AS picks")
     items = tally.selectExpr("item_id", "0L AS picks").union(picked).groupBy("item_id")
     levels = (
         with_category(items.agg(*named(picks="sum(picks)")), catalog)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
+from pairpick.operators.blocked_product import Term
 from pairpick.operators.cooccurrence import count_pairs, upper_counts
 from pairpick.operators.neighbours import strongest_cells
 from pairpick.operators.ratings import stored_tally, stored_times
-from pairpick.operators.scoring import score_candidates
+from pairpick.operators.scoring import SCORE, score_candidates
 from pairpick.operators.selection import both_picks
 from pairpick.schemas import CELL
 from pairpick.sources.scratch import materialize
@@ -61,10 +62,15 @@ def pruned_try_picks(matrix: DataFrame, tally: DataFrame, neighbours: int) -> Da
     loss, gain = "cut * least(rating, 0)", "cut * greatest(rating, 0)"
     cuts = materialize(kept.where("rank = 1 AND cut > 0").selectExpr("item_b AS item_id", "cut"))
     doubt = tally.join(cuts, "item_id").groupBy("user_id")
-    sums = {"low": f"cnt * rating - {loss}", "high": f"cnt * rating - {gain}"}
+    sums = {
+        **SCORE,
+        "loss": Term("cut", "least(rating, 0)"),
+        "gain": Term("cut", "greatest(rating, 0)"),
+    }
     unrated = "FILTER (WHERE rating IS NULL)"
     return (
-        score_candidates(kept.select(*CELL, "cnt", "cut"), tally, sums)
+        score_candidates(kept.select(*CELL, "cnt", "cut"), tally, sums=sums)
+        .selectExpr("*", "score - loss AS low", "score - gain AS high")
         .groupBy("user_id")
         .agg(*named(best=f"min(struct(-low AS cost, item_id)) {unrated}", high=f"max(high) {unrated}"))
         .join(doubt.agg(*named(loss=f"sum({loss})", gain=f"sum({gain})")), "user_id", "left")
@@ -92,5 +98,5 @@ def approx_try_pick(ratings: DataFrame, neighbours: int = 20, quality: float = 0
         )
     )
     unsettled = materialize(tally.join(guesses.where("NOT settled"), "user_id", "left_semi"))
-    exact = both_picks(score_candidates(matrix, unsettled), floor=None)
+    exact = both_picks(score_candidates(matrix, unsettled, best=1), floor=None)
     return guesses.where("settled").drop("settled").union(exact.drop("buy_again_item"))

@@ -35,3 +35,8 @@ def exceeds(name: str, floor: float | None) -> Column:
     value = F.col(name)
     high_enough = value.isNotNull() if floor is None else value > floor
     return high_enough & ~F.isnan(value)
+
+
+def rounded(name: str, decimals: int) -> Column:
+    """The column rounded for comparison: as NumPy does it, and far faster than Spark's ``round``."""
+    return F.expr(f"rint({name} * 1e{decimals}) / 1e{decimals}")

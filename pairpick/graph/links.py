@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from pairpick.operators.skew import copy_to_pieces, hot_keys, split_hot
+from pairpick.operators.skew import HotKeys
 from pairpick.session import task_count
 from pairpick.sources.scratch import materialize
 
@@ -21,15 +21,14 @@ def sender(links: DataFrame, hub_links: int = HUB_LINKS) -> Iterator[Callable[[D
     are stored first; a lost executor's share is rebuilt from that table.
     """
     links = materialize(links)
-    hubs = materialize(hot_keys(links, ["source"], hub_links))
-    has_hubs = not hubs.isEmpty()
-    keys = ["source", "piece"] if has_hubs else ["source"]
-    if has_hubs:
-        links = split_hot(links, hubs, ["source"], by=["target"])
+    hubs = HotKeys(links, ["source"], hub_links)
+    keys = ["source", "piece"] if hubs else ["source"]
+    if hubs:
+        links = hubs.split(links, by=["target"])
     links = links.repartition(task_count(links.sparkSession), *keys).sortWithinPartitions(keys)
 
     def send(values: DataFrame) -> DataFrame:
-        return links.join(copy_to_pieces(values, hubs, ["source"]) if has_hubs else values, keys)
+        return links.join(hubs.copy(values) if hubs else values, keys)
 
     try:
         links.persist().count()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
 from pairpick.learning.logistic import predicted_chance, train_logistic
+from pairpick.operators.blocked_product import Term
 from pairpick.operators.catalog import with_category
 from pairpick.operators.cooccurrence import mirrored, upper_counts
 from pairpick.operators.holdout import HOLDOUT_DAYS, split_at
@@ -95,7 +96,8 @@ def _shortlist(tally: DataFrame, n: int) -> DataFrame:
     triangle = upper_counts(tally, n_both="count(*)")
     raters = materialize(rater_counts(tally)).toDF("item_b", "n_b")
     matrix = materialize(mirrored(triangle).join(raters, "item_b"))
-    candidates = score_candidates(matrix, tally, {**SCORE, "shared_raters": "n_both / n_b"})
+    sums = {**SCORE, "shared_raters": Term("n_both / n_b", "1")}
+    candidates = score_candidates(matrix, tally, best=n, sums=sums)
     return best_new_items(candidates, n).withColumnRenamed("rank", "score_rank")
 
 

@@ -26,7 +26,8 @@ def pair_side(entries: DataFrame, side: str, group: Sequence[str] = BY_USER) ->
 
 def paired(entries: DataFrame, group: Sequence[str] = BY_USER) -> DataFrame:
     """The entries of each group side by side, each also with itself. ``entries`` is stored."""
-    return tiled_join(pair_side(entries, "a", group), pair_side(entries, "b", group), [*group])
+    left, right = (pair_side(entries, side, group) for side in "ab")
+    return tiled_join(left, right, [*group], same_keys=True)
 
 
 def mirrored(triangle: DataFrame) -> DataFrame:

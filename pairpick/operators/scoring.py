@@ -11,68 +11,91 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from pairpick.operators.skew import hot_keys, split_hot, tiled_join
+from pairpick.functions.naming import named
+from pairpick.operators.blocked_product import Term, blocked_scores, plan_grid
+from pairpick.operators.skew import tiled_join
 from pairpick.schemas import MATRIX, RATINGS, SCORES, USER_ITEM, check_shape
 from pairpick.session import task_count
+from pairpick.sources.scratch import materialize
 
 # A matrix is broadcast only if its cells are measured to fit in this many bytes.
 BROADCAST_BYTES = 64 * 1024 * 1024
 # What a cell takes in a hash table besides the text of its two ids.
 CELL_OVERHEAD_BYTES = 80
 
-SCORE = {"score": "cnt * rating"}
+SCORE = {"score": Term("cnt", "rating")}
 
 
-def _meetings(matrix: DataFrame, rated: DataFrame) -> DataFrame:
-    raters = rated.selectExpr("user_id", "item_id AS item_b", "rating")
-    return tiled_join(raters, matrix, ["item_b"])
-
-
-def partial_products(matrix: DataFrame, rated: DataFrame) -> DataFrame:
+def partial_products(
+    matrix: DataFrame, rated: DataFrame, sums: Mapping[str, Term] = SCORE
+) -> DataFrame:
     """``user_id, item_id, score``: one term per cell ``(a, b)`` and rater of ``b``, not summed."""
     check_shape(matrix, MATRIX, "matrix")
     check_shape(rated, RATINGS, "ratings")
-    return _meetings(matrix, rated).selectExpr(
-        "user_id", "item_a AS item_id", "cnt * rating AS score"
-    )
+    raters = rated.selectExpr("user_id", "item_id AS item_b", "rating")
+    meetings = tiled_join(raters, matrix, ["item_b"])
+    return meetings.selectExpr("user_id", "item_a AS item_id", *_terms(sums))
 
 
 def sum_scores(products: DataFrame) -> DataFrame:
     """Add up the terms of each user and item. Nothing is normalised."""
     check_shape(products, SCORES, "products")
-    return products.groupBy(USER_ITEM).agg(F.expr("sum(score) AS score"))
+    return products.groupBy(USER_ITEM).agg(*named(score="sum(score)"))
+
+
+def score_items(matrix: DataFrame, rated: DataFrame) -> DataFrame:
+    """``user_id, item_id, score`` for every item in a user's reach, rated or not."""
+    return score_candidates(matrix, rated).where("score IS NOT NULL").drop("rating")
 
 
 def score_candidates(
     matrix: DataFrame,
     rated: DataFrame,
-    sums: Mapping[str, str] = SCORE,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    best: int | None = None,
+    decimals: int | None = None,
+    sums: Mapping[str, Term] = SCORE,
 ) -> DataFrame:
     """``user_id, item_id, score, rating`` for every item that a user reaches or has rated.
 
-    ``rating`` is null for an unrated item, and ``score`` for a rated one out of reach. The ratings
-    ride along as extra terms, which saves joining them to the much larger scores afterwards. A
-    user's scores end up in one task, so picking from them shuffles only the winners; a heavy
-    user's are split by item. ``sums`` names the terms to add up, as SQL over a cell and a rating.
+    ``rating`` is null for an unrated item, and ``score`` for a rated one out of reach. Carrying
+    the ratings along saves joining them to the much larger scores afterwards.
+
+    A small matrix is broadcast, and a large one goes through the blocked product; neither way
+    shuffles a term. A plain join takes what the blocked product can't: ratings of an exact type,
+    and users too heavy for one tile.
+
+    Args:
+        best: Says that only each user's so many highest-scoring unrated items are needed, smallest
+            id first among equals. Other unrated items may then be left out.
+        decimals: The places to which scores are rounded for that comparison.
+        sums: The sums to form in place of ``score``. ``best`` goes by the first.
     """
     check_shape(matrix, MATRIX, "matrix")
     check_shape(rated, RATINGS, "ratings")
     rated = rated.select(*USER_ITEM, "rating")
-    terms = [f"{term} AS {name}" for name, term in sums.items()]
-    lay_out = _broadcast_terms if _matrix_bytes(matrix) <= broadcast_bytes else _shuffled_terms
-    return (
-        lay_out(matrix, rated, terms)
-        .groupBy(*USER_ITEM, "piece")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums), F.expr("max(rating) AS rating"))
-        .drop("piece")
-    )
+    if _matrix_bytes(matrix) <= BROADCAST_BYTES:
+        return _broadcast_scores(matrix, rated, sums)
+    if rated.schema["rating"].dataType != DoubleType():
+        return _joined_scores(matrix, rated, sums)
 
+    grid = plan_grid(matrix, rated)
+    heavy = materialize(rated.groupBy("user_id").count().where(f"count > {grid.user_ratings}"))
+    if heavy.isEmpty():
+        return blocked_scores(matrix, rated, grid, sums, best, decimals)
+    of_light, of_heavy = (materialize(rated.join(heavy, "user_id", how)) for how in ("anti", "semi"))
+    light_scores = blocked_scores(matrix, of_light, grid, sums, best, decimals)
+    return light_scores.union(_joined_scores(matrix, of_heavy, sums))
 
-def score_items(matrix: DataFrame, rated: DataFrame) -> DataFrame:
-    """``user_id, item_id, score`` for every item in a user's reach, rated or not."""
-    return score_candidates(matrix, rated).where("score IS NOT NULL").drop("rating")
+
+def _terms(sums: Mapping[str, Term]) -> list[str]:
+    return [f"({term.of_cell}) * ({term.of_rating}) AS {name}" for name, term in sums.items()]
+
+
+def _summed(terms_and_ratings: DataFrame, sums: Mapping[str, Term]) -> DataFrame:
+    totals = {name: f"sum({name})" for name in sums}
+    return terms_and_ratings.groupBy(USER_ITEM).agg(*named(**totals, rating="max(rating)"))
 
 
 def _matrix_bytes(matrix: DataFrame) -> int:
@@ -80,12 +103,12 @@ def _matrix_bytes(matrix: DataFrame) -> int:
     return matrix.selectExpr(f"sum({id_bytes} + {CELL_OVERHEAD_BYTES})").first()[0] or 0
 
 
-def _broadcast_terms(matrix: DataFrame, rated: DataFrame, terms: list[str]) -> DataFrame:
+def _broadcast_scores(matrix: DataFrame, rated: DataFrame, sums: Mapping[str, Term]) -> DataFrame:
     """Bring a small matrix to the users; no user can have more terms than it has cells.
 
     Each rating is also looked up under null, which matches nothing and yields its own row.
     """
-    return (
+    rows = (
         rated.repartition(task_count(rated.sparkSession), "user_id")
         .sortWithinPartitions("user_id")
         .selectExpr("*", "explode(array(item_id, NULL)) AS item_b")
@@ -93,16 +116,13 @@ def _broadcast_terms(matrix: DataFrame, rated: DataFrame, terms: list[str]) -> D
         .selectExpr(
             "user_id",
             "coalesce(item_a, item_id) AS item_id",
-            *terms,
+            *_terms(sums),
             "if(item_b IS NULL, rating, NULL) AS rating",
-            "0 AS piece",
         )
     )
+    return _summed(rows, sums)
 
 
-def _shuffled_terms(matrix: DataFrame, rated: DataFrame, terms: list[str]) -> DataFrame:
-    """Make the terms item by item, then send them to their users in a single shuffle."""
-    products = _meetings(matrix, rated).selectExpr("user_id", "item_a AS item_id", *terms)
-    rows = products.unionByName(rated, allowMissingColumns=True)
-    pieces = split_hot(rows, hot_keys(rated, ["user_id"]), ["user_id"], by=["item_id"])
-    return pieces.repartition(task_count(rated.sparkSession), "user_id", "piece")
+def _joined_scores(matrix: DataFrame, rated: DataFrame, sums: Mapping[str, Term]) -> DataFrame:
+    products = partial_products(matrix, rated, sums)
+    return _summed(products.unionByName(rated, allowMissingColumns=True), sums)

@@ -3,11 +3,14 @@
 Adaptive execution splits a join partition that is large in bytes, which is enough for lookups.
 It cannot foresee a many-to-many join whose small input has a huge output, as with a bestseller
 or a reseller. Those joins go through :func:`tiled_join`.
+
+Everything here first counts its keys in a job of its own, so pass stored tables.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairpick.functions.naming import named
 from pairpick.session import task_count
 
 # A key with more rows than this is cut into pieces, so a tile yields about a million pairs.
@@ -21,80 +24,86 @@ MAX_HOT_KEYS = 50_000
 
 def group_sizes(rows: DataFrame, keys: list[str]) -> tuple[int, int]:
     """The number of rows in the largest group, and in all groups together."""
-    sizes = rows.groupBy(keys).count().selectExpr("max(count)", "sum(count)").first()
-    return sizes[0] or 0, sizes[1] or 0
+    largest, total = rows.groupBy(keys).count().selectExpr("max(count)", "sum(count)").first()
+    return largest or 0, total or 0
 
 
-def _pieces(size: str, piece_rows: int) -> str:
-    return f"int(least(ceil({size} / {piece_rows}), {MAX_PIECES}))"
+def _heaviest(sizes: DataFrame, keys: list[str], piece_rows: int) -> DataFrame | None:
+    """Turn columns of row counts into counts of pieces, for the keys that need more than one."""
+    counts = [name for name in sizes.columns if name not in keys]
+    hot = (
+        sizes.where(" OR ".join(f"{n} > {piece_rows}" for n in counts))
+        .orderBy(F.expr(" * ".join(f"({n} + 1d)" for n in counts)).desc())
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, *named(**{n: f"least(ceil({n} / {piece_rows}), {MAX_PIECES})" for n in counts}))
+        .toArrow()
+    )
+    return F.broadcast(sizes.sparkSession.createDataFrame(hot)) if hot.num_rows else None
 
 
 def _own_piece(columns: list[str], pieces: str) -> str:
-    return f"if({pieces} > 1, int(pmod(xxhash64({', '.join(columns)}), {pieces})), 0)"
+    return f"if({pieces} > 1, pmod(xxhash64({', '.join(columns)}), {pieces}), 0)"
 
 
 def _every_piece(pieces: str) -> str:
-    return f"explode(sequence(0, greatest({pieces}, 1) - 1))"
+    return f"explode(sequence(0L, greatest({pieces}, 1) - 1))"
 
 
-def hot_keys(rows: DataFrame, keys: list[str], piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """The heaviest keys of ``rows`` and the number of ``pieces`` each needs. Safe to broadcast."""
-    return (
-        rows.groupBy(keys)
-        .count()
-        .where(f"count > {piece_rows}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"{_pieces('count', piece_rows)} AS pieces")
-    )
+class HotKeys:
+    """The keys of ``rows`` that are too heavy for one task. False if there are none."""
 
+    def __init__(self, rows: DataFrame, keys: list[str], piece_rows: int = PIECE_ROWS):
+        self._keys = keys
+        self._hot = _heaviest(rows.groupBy(keys).agg(*named(pieces="count(*)")), keys, piece_rows)
 
-def split_hot(rows: DataFrame, hot: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
-    """Add ``piece``: 0 for an ordinary key, and for a hot one a share chosen by the ``by`` columns."""
-    return rows.join(F.broadcast(hot), keys, "left").selectExpr(
-        *rows.columns, f"{_own_piece(by, 'pieces')} AS piece"
-    )
+    def __bool__(self) -> bool:
+        return self._hot is not None
 
+    def split(self, rows: DataFrame, by: list[str]) -> DataFrame:
+        """Add ``piece``: 0 for an ordinary key, and for a hot one a share chosen by ``by``."""
+        return self._with_piece(rows, _own_piece(by, "pieces"))
 
-def copy_to_pieces(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``piece``, repeating a hot key's rows so that they meet every piece of `split_hot`."""
-    return rows.join(F.broadcast(hot), keys, "left").selectExpr(
-        *rows.columns, f"{_every_piece('pieces')} AS piece"
-    )
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Add ``piece``, repeating a hot key's rows so that they meet each of its shares."""
+        return self._with_piece(rows, _every_piece("pieces"))
+
+    def _with_piece(self, rows: DataFrame, piece: str) -> DataFrame:
+        if not self:
+            return rows.selectExpr("*", "0L AS piece")
+        return rows.join(self._hot, self._keys, "left").selectExpr(*rows.columns, f"{piece} AS piece")
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: list[str], piece_rows: int = PIECE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    piece_rows: int = PIECE_ROWS,
+    same_keys: bool = False,
 ) -> DataFrame:
     """The inner join of ``left`` and ``right`` on ``keys``, with hot keys spread over many tasks.
 
     Both sides of a hot key are cut into pieces, and each pair of pieces (a tile) is joined on its
-    own. Every matching pair of rows falls into exactly one tile. Both inputs are read twice, so
-    pass stored tables or cheap projections of them.
+    own. Every matching pair of rows falls into exactly one tile. ``same_keys`` says that the sides
+    hold each key equally often, as in a self-join, so that only one of them is counted.
     """
-    sides = left.selectExpr(*keys, "1 AS on_left").union(right.selectExpr(*keys, "0 AS on_left"))
-    grid = F.broadcast(
-        sides.groupBy(keys)
-        .agg(F.expr("sum(on_left) AS n_left"), F.expr("sum(1 - on_left) AS n_right"))
-        .where(f"greatest(n_left, n_right) > {piece_rows}")
-        .orderBy(F.expr("-(n_left + 1d) * (n_right + 1d)"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(
-            *keys,
-            f"{_pieces('n_left', piece_rows)} AS left_pieces",
-            f"{_pieces('n_right', piece_rows)} AS right_pieces",
-        )
-    )
-    tile = [*keys, "left_piece", "right_piece"]
-    tasks = task_count(left.sparkSession)
-
-    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-        placed = rows.join(grid, keys, "left").selectExpr(
+    if same_keys:
+        sizes = left.groupBy(keys).agg(*named(n_left="count(*)", n_right="count(*)"))
+    else:
+        sides = left.selectExpr(*keys, "1 AS on_left").union(right.selectExpr(*keys, "0"))
+        sizes = sides.groupBy(keys).agg(*named(n_left="sum(on_left)", n_right="sum(1 - on_left)"))
+    hot = _heaviest(sizes, keys, piece_rows)
+
+    def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return rows.join(hot, keys, "left").selectExpr(
             *rows.columns,
-            f"{_own_piece(rows.columns, f'{side}_pieces')} AS {side}_piece",
-            f"{_every_piece(f'{other}_pieces')} AS {other}_piece",
+            f"{_own_piece(rows.columns, f'n_{side}')} AS {side}_piece",
+            f"{_every_piece(f'n_{other}')} AS {other}_piece",
         )
-        return placed.repartition(tasks, *tile)
 
-    joined = tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), tile)
+    tile = keys
+    if hot is not None:
+        left, right = in_tiles(left, "left", "right"), in_tiles(right, "right", "left")
+        tile = [*keys, "left_piece", "right_piece"]
+    tasks = task_count(left.sparkSession)
+    joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
     return joined.drop("left_piece", "right_piece")

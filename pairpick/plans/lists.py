@@ -18,7 +18,7 @@ def recommend_top_n(
     ratings: DataFrame, n: int = 10, floor: float | None = DEFAULT_FLOOR
 ) -> DataFrame:
     """``user_id, rank, item_id, score``: each user's ``n`` best unrated items."""
-    return best_new_items(own_candidates(stored_tally(ratings)), n, floor)
+    return best_new_items(own_candidates(stored_tally(ratings), best=n), n, floor)
 
 
 def recommend_with_fallback(
@@ -30,7 +30,7 @@ def recommend_with_fallback(
     the user has not rated, so users without one usable rating get the bestsellers.
     """
     tally = stored_tally(ratings)
-    modelled = materialize(best_new_items(own_candidates(tally), n, floor).drop("score"))
+    modelled = materialize(best_new_items(own_candidates(tally, best=n), n, floor).drop("score"))
     everyone = ratings.select("user_id").dropna().distinct()
     short = materialize(everyone.join(modelled.where(f"rank = {n}"), "user_id", "left_anti"))
 
@@ -61,7 +61,7 @@ def explain_try_pick(
     """
     tally = stored_tally(ratings)
     matrix = materialize(count_pairs(tally))
-    picks = best_new_items(score_candidates(matrix, tally), 1, floor)
+    picks = best_new_items(score_candidates(matrix, tally, best=1), 1, floor)
     terms = (
         tally.selectExpr("user_id", "item_id AS item_b", "rating")
         .join(materialize(picks.selectExpr("user_id", "item_id AS item_a", "score")), "user_id")

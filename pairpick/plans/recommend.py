@@ -10,9 +10,11 @@ from pairpick.operators.selection import DEFAULT_FLOOR, both_picks
 from pairpick.sources.scratch import materialize
 
 
-def own_candidates(tally: DataFrame) -> DataFrame:
+def own_candidates(
+    tally: DataFrame, best: int | None = None, decimals: int | None = None
+) -> DataFrame:
     """Score the users of a stored tally against the matrix built from that same tally."""
-    return score_candidates(materialize(count_pairs(tally)), tally)
+    return score_candidates(materialize(count_pairs(tally)), tally, best, decimals)
 
 
 def recommend(
@@ -29,7 +31,7 @@ def recommend(
         seed: Spreads tied try picks by a repeatable lot instead of taking the smallest id.
         strict: Fail on a row without both ids and a finite rating instead of skipping it.
     """
-    return both_picks(own_candidates(stored_tally(ratings, strict)), floor, seed)
+    return both_picks(own_candidates(stored_tally(ratings, strict), best=1), floor, seed)
 
 
 def recommend_with_matrix(
@@ -39,12 +41,13 @@ def recommend_with_matrix(
     seed: int | None = None,
 ) -> DataFrame:
     """Both picks from a stored matrix that was built earlier, perhaps from other ratings."""
-    return both_picks(score_candidates(matrix, stored_tally(ratings)), floor, seed)
+    return both_picks(score_candidates(matrix, stored_tally(ratings), best=1), floor, seed)
 
 
 def recommend_distinct_users(ratings: DataFrame, floor: float | None = DEFAULT_FLOOR) -> DataFrame:
     """Both picks from a matrix that counts a user once per pair, so repeats can't inflate it."""
-    return both_picks(own_candidates(stored_tally(ratings).withColumn("times", F.lit(1))), floor)
+    once_each = stored_tally(ratings).withColumn("times", F.lit(1))
+    return both_picks(own_candidates(once_each, best=1), floor)
 
 
 def recommend_available_items(
@@ -58,7 +61,7 @@ def recommend_available_items(
     tally = stored_tally(ratings)
     on_sale = catalog.where("available")
     matrix = count_pairs(tally).join(on_sale.selectExpr("item_id AS item_a"), "item_a", "left_semi")
-    picks = both_picks(score_candidates(materialize(matrix), tally), floor)
+    picks = both_picks(score_candidates(materialize(matrix), tally, best=1), floor)
     for kind in ("try", "buy_again"):
         titles = on_sale.selectExpr(f"item_id AS {kind}_item", f"title AS {kind}_title")
         picks = picks.join(titles, f"{kind}_item", "left")

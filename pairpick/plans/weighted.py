@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pairpick.functions.dates import utc_date
 from pairpick.functions.naming import named
+from pairpick.functions.numbers import rounded
 from pairpick.operators.cooccurrence import count_pairs, mirrored
 from pairpick.operators.holdout import last_load
 from pairpick.operators.neighbours import COSINE, rater_overlaps
@@ -28,7 +29,7 @@ DECAY_DECIMALS = 6
 def _best_by_rounded_score(
     candidates: DataFrame, n: int, decimals: int, floor: float | None
 ) -> DataFrame:
-    unrated = candidates.where("rating IS NULL").withColumn("rounded", F.round("score", decimals))
+    unrated = candidates.where("rating IS NULL").withColumn("rounded", rounded("score", decimals))
     best = top_k(unrated, ["user_id"], [F.expr("-rounded"), "item_id"], n)
     return above_floor(best, "rounded", floor).select("user_id", "rank", "item_id", "score")
 
@@ -41,12 +42,11 @@ def recommend_pruned_cosine(
     Cosine takes popularity out of the counts, and pruning bounds the terms per rating.
     """
     tally = stored_tally(ratings)
-    similar = rater_overlaps(tally).selectExpr(
-        *CELL, f"{COSINE} AS cosine", f"round({COSINE}, {COSINE_DECIMALS}) AS rounded"
-    )
-    kept = top_k(mirrored(similar), ["item_b"], [F.desc("rounded"), "item_a"], neighbours)
+    similar = mirrored(rater_overlaps(tally).selectExpr(*CELL, f"{COSINE} AS cosine"))
+    kept = top_k(similar, ["item_b"], [-rounded("cosine", COSINE_DECIMALS), "item_a"], neighbours)
     model = materialize(kept.selectExpr(*CELL, "cosine AS cnt"))
-    return _best_by_rounded_score(score_candidates(model, tally), n, COSINE_DECIMALS, floor)
+    candidates = score_candidates(model, tally, n, COSINE_DECIMALS)
+    return _best_by_rounded_score(candidates, n, COSINE_DECIMALS, floor)
 
 
 def recommend_time_decay(
@@ -62,7 +62,7 @@ def recommend_time_decay(
     decayed = tally_ratings(dated, last_day="max(day)").selectExpr(
         *USER_ITEM, "times", f"rating * power(0.5d, {age} / double({half_life_days})) AS rating"
     )
-    candidates = own_candidates(materialize(decayed))
+    candidates = own_candidates(materialize(decayed), 1, DECAY_DECIMALS)
     return _best_by_rounded_score(candidates, 1, DECAY_DECIMALS, floor).drop("rank")
 
 

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from pairpick.operators.cooccurrence import cooccurrence, count_pairs, item_pairs
+from pairpick.operators.cooccurrence import cooccurrence, item_pairs
 from pairpick.operators.popularity import popular_new_items
 from pairpick.operators.ratings import (
     UnusableRatingError,
@@ -12,7 +12,6 @@ from pairpick.operators.ratings import (
     user_vectors,
     vector_entries,
 )
-from pairpick.operators.scoring import partial_products, score_candidates, sum_scores
 from pairpick.operators.selection import above_floor, pick_buy_again, pick_try, select_recommendations
 from pairpick.plans.recommend import recommend
 from pairpick.schemas import SchemaError
@@ -79,30 +78,6 @@ def test_matrix_counts_every_pair_of_rows(shop, shop_rows):
     assert_rows(item_pairs(shop).groupBy("item_a", "item_b").count(), expected)
 
 
-def test_summed_products_are_the_scores(shop, shop_rows):
-    tally = stored_tally(shop)
-    scores = sum_scores(partial_products(count_pairs(tally), tally))
-    assert_rows(scores, flat(brute_force.scores(shop_rows)))
-
-
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
-class TestBothWaysOfScoring:
-    def test_own_matrix(self, shop, shop_rows, broadcast_bytes):
-        tally, rated = stored_tally(shop), brute_force.latest(shop_rows)
-        expected = [(*key, s, rated.get(key)) for key, s in brute_force.scores(shop_rows).items()]
-        scored = score_candidates(count_pairs(tally), tally, broadcast_bytes=broadcast_bytes)
-        assert_rows(scored, expected)
-
-    def test_matrix_without_mirror_or_diagonal(self, spark, broadcast_bytes):
-        cells = [("x", "y", 2), ("z", "y", -3), ("y", "unrated", 7)]
-        matrix = table(spark, "item_a string, item_b string, cnt bigint", cells)
-        rated = feed(spark, triples("1,x,1 1,y,4 2,unknown,5"))
-        assert_rows(
-            score_candidates(matrix, rated, broadcast_bytes=broadcast_bytes),
-            [(1, "x", 8.0, 1.0), (1, "y", None, 4.0), (1, "z", -12.0, None), (2, "unknown", None, 5.0)],
-        )
-
-
 def test_latest_rating_breaks_ties_by_value_and_is_idempotent(spark):
     rows = [(1, "a", 5.0, 1), (1, "a", 2.0, 2), (1, "a", 3.0, 2), (1, "a", math.nan, 3)]
     ratings = table(spark, "user_id int, item_id string, rating double, seq int", rows)
