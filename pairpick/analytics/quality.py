@@ -81,9 +81,8 @@ def audit_matrix(saved_cells: DataFrame) -> DataFrame:
 
 def matrix_inflating_users(ratings: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` users whose repeats add most to the matrix: rows squared minus items squared."""
-    users = materialize(
-        tally_ratings(ratings).groupBy("user_id").agg(*named(n_rows="sum(times)", n_items="count(*)"))
-    )
+    by_user = tally_ratings(ratings).groupBy("user_id")
+    users = materialize(by_user.agg(*named(n_rows="sum(times)", n_items="count(*)")))
     matrix_total = users.selectExpr("sum(power(n_rows, 2))").scalar()
     order = [F.desc("excess"), "user_id"]
     worst = (
@@ -100,7 +99,7 @@ def matrix_inflating_users(ratings: DataFrame, n: int = 100) -> DataFrame:
 
 
 def run_size_by_item(ratings: DataFrame) -> DataFrame:
-    """Per item, the pairs, cells and products that a full run makes, without making the products."""
+    """Per item, the pairs, cells and products of a full run, without making the products."""
     tally = stored_times(ratings)
     sizes = materialize(
         count_pairs(tally)

@@ -43,6 +43,7 @@ def _bursts(pushes: DataFrame, traffic: DataFrame, min_accounts: int) -> DataFra
     ``surprise`` is the Poisson log-likelihood ratio of the count against that expectation.
     """
     all_traffic = traffic.selectExpr("sum(traffic)").scalar()
+    surprise = "accounts * (ln(accounts / expected) - 1) + expected"
     return (
         pushes.groupBy(*LINK, "span")
         .agg(*named(accounts="count(*)"))
@@ -51,7 +52,7 @@ def _bursts(pushes: DataFrame, traffic: DataFrame, min_accounts: int) -> DataFra
         .join(traffic, "span")
         .withColumn("expected", F.col("ever") * (F.col("traffic") / all_traffic))
         .where("accounts > expected")
-        .selectExpr(*LINK, "span", "accounts * (ln(accounts / expected) - 1) + expected AS surprise")
+        .selectExpr(*LINK, "span", f"{surprise} AS surprise")
     )
 
 
@@ -76,7 +77,9 @@ def detect_rating_rings(
     activity = materialize(_activity(ratings, span_days))
     traffic = materialize(activity.groupBy("span").agg(*named(traffic="count(*)")))
     pushes = materialize(_pushes(activity, praise))
-    bursts = materialize(_bursts(pushes, traffic, min_accounts).where(f"surprise >= {min_surprise}"))
+    bursts = materialize(
+        _bursts(pushes, traffic, min_accounts).where(f"surprise >= {min_surprise}")
+    )
 
     in_time = Window.partitionBy("pushed_item").orderBy("span")
     continues = F.col("span") - F.lag("span").over(in_time) < span_days
@@ -92,6 +95,8 @@ def detect_rating_rings(
         .agg(*named(n_anchors="count(DISTINCT anchor)", surprise="max(surprise)"))
     )
     rings = members.groupBy(RING).agg(
-        *named(n_accounts="count(*)", rater_share="count(*) / max(raters)", surprise="max(surprise)")
+        *named(
+            n_accounts="count(*)", rater_share="count(*) / max(raters)", surprise="max(surprise)"
+        )
     )
     return members.select(*RING, "user_id", "n_anchors").join(materialize(rings), RING)

@@ -10,7 +10,6 @@ from pairpick.operators.neighbours import strongest_cells
 from pairpick.operators.ratings import stored_tally, stored_times
 from pairpick.operators.scoring import SCORE, score_candidates
 from pairpick.operators.selection import both_picks
-from pairpick.schemas import CELL
 from pairpick.sources.scratch import materialize
 
 # Keeps a count that sits exactly on a threshold from being lost to floating-point rounding.
@@ -49,9 +48,11 @@ def frequent_pairs(ratings: DataFrame, min_share: float = 1e-4) -> DataFrame:
 def pruned_try_picks(matrix: DataFrame, tally: DataFrame, neighbours: int) -> DataFrame:
     """Try picks from each item's strongest cells, with bounds on what the other cells could add.
 
-    The pick's true score is ``at_least`` so much, and no unrated item's is above ``at_most``. A
-    dropped cell of item ``b`` lies between 0 and ``cut``, the largest one dropped, so a rating can
-    add at most ``cut * rating`` to any item that ``b`` did not keep.
+    The pick's true score is ``at_least`` so much, and no unrated item's is above ``at_most``.
+
+    A dropped cell lies between 0 and its column's ``cut``, the largest one dropped. If every cell
+    equalled its cut, all items would score alike. So the most promising items are those whose kept
+    cells have the greatest ``excess`` over the cuts.
     """
     first_dropped = F.expr(f"if(rank > {neighbours}, cnt, 0)")
     kept = materialize(
@@ -59,26 +60,23 @@ def pruned_try_picks(matrix: DataFrame, tally: DataFrame, neighbours: int) -> Da
         .withColumn("cut", F.max(first_dropped).over(Window.partitionBy("item_b")))
         .where(f"rank <= {neighbours}")
     )
-    loss, gain = "cut * least(rating, 0)", "cut * greatest(rating, 0)"
     cuts = materialize(kept.where("rank = 1 AND cut > 0").selectExpr("item_b AS item_id", "cut"))
-    doubt = tally.join(cuts, "item_id").groupBy("user_id")
-    sums = {
-        **SCORE,
-        "loss": Term("cut", "least(rating, 0)"),
-        "gain": Term("cut", "greatest(rating, 0)"),
-    }
-    unrated = "FILTER (WHERE rating IS NULL)"
+    doubt = (
+        tally.join(cuts, "item_id")
+        .groupBy("user_id")
+        .agg(*named(loss="sum(cut * least(rating, 0))", gain="sum(cut * greatest(rating, 0))"))
+    )
+    sums = {"excess": Term("cnt - cut", "rating"), **SCORE}
     return (
-        score_candidates(kept.select(*CELL, "cnt", "cut"), tally, sums=sums)
-        .selectExpr("*", "score - loss AS low", "score - gain AS high")
+        score_candidates(kept, tally, best=1, sums=sums)
         .groupBy("user_id")
-        .agg(*named(best=f"min(struct(-low AS cost, item_id)) {unrated}", high=f"max(high) {unrated}"))
-        .join(doubt.agg(*named(loss=f"sum({loss})", gain=f"sum({gain})")), "user_id", "left")
+        .agg(*named(pick="min((-excess, item_id, excess, score)) FILTER (WHERE rating IS NULL)"))
+        .join(doubt, "user_id", "left")
         .selectExpr(
             "user_id",
-            "best.item_id AS try_item",
-            "nvl(loss, 0) - best.cost AS at_least",
-            "nvl(gain, 0) + greatest(high, 0) AS at_most",
+            "pick.item_id AS try_item",
+            "nvl(loss, 0) + pick.score AS at_least",
+            "nvl(gain, 0) + greatest(pick.excess, 0) AS at_most",
         )
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pairpick.functions.hashing import bucket_of
 from pairpick.functions.naming import named
+from pairpick.functions.vectors import vector_of
 from pairpick.operators.cooccurrence import pair_side, paired
 from pairpick.operators.ordering import top_k, with_running_total
 from pairpick.operators.ratings import rated_pairs, rater_counts
@@ -19,16 +20,30 @@ from pairpick.sources.scratch import IterationState, materialize, scratch_scope
 CIRCLE_GROWTH = 16
 
 
+def _sketch_of(member: str) -> dict[str, str]:
+    """A set's ``size``, and 64 ``bits`` of which each member sets one."""
+    return {"size": "count(*)", "bits": f"bit_or(shiftleft(1L, pmod(hash({member}), 64)))"}
+
+
+def _may_reach(threshold: float, limit_a: str = "size_a", limit_b: str = "size_b") -> str:
+    """Whether two sets that share no more than either limit can be that similar.
+
+    Each bit that only one of them sets proves a member that they don't share.
+    """
+    shared = f"least({limit_a}, {limit_b}, (size_a + size_b - bit_count(bits_a ^ bits_b)) DIV 2)"
+    return f"{shared} / (size_a + size_b - {shared}) >= {threshold}"
+
+
 def exact_jaccard(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """``set_a, set_b, jaccard`` for the ``set_a, set_b, size_a, size_b`` candidates that overlap.
 
     ``members`` is a stored ``set_id, member`` table. The smaller set is looked up in the larger.
     """
-    oriented = candidates.distinct().selectExpr(
+    oriented = candidates.selectExpr(
         "set_a", "set_b", "size_a + size_b AS sizes", "if(size_a <= size_b, set_a, set_b) AS set_id"
     )
     return (
-        tiled_join(materialize(oriented), members, ["set_id"])
+        tiled_join(materialize(oriented.distinct()), members, ["set_id"])
         .withColumn("set_id", F.expr("if(set_id = set_a, set_b, set_a)"))
         .join(members, ["set_id", "member"], "left_semi")
         .groupBy("set_a", "set_b", "sizes")
@@ -44,19 +59,17 @@ def similar_items(ratings: DataFrame, threshold: float = 0.3, bands: int = 48) -
     ``s`` is missed with probability ``(1 - s**2) ** bands``: 1% at 0.3, and never when identical.
     """
     pairs = materialize(rated_pairs(ratings))
-    keys = ", ".join(
-        f"xxhash64(min(xxhash64({2 * band}, user_id)), min(xxhash64({2 * band + 1}, user_id)))"
-        for band in range(bands)
-    )
-    signatures = pairs.groupBy("item_id").agg(*named(size="count(*)", keys=f"array({keys})"))
+    minima = [f"min(xxhash64({seed}, user_id))" for seed in range(2 * bands)]
+    keys = vector_of(lambda band: f"xxhash64({minima[2 * band]}, {minima[2 * band + 1]})", bands)
+    signatures = pairs.groupBy("item_id").agg(*named(**_sketch_of("user_id"), keys=keys))
     buckets = materialize(signatures.withColumn("whole", F.xxhash64("keys"))).selectExpr(
-        "item_id AS set_id", "size", "whole", "posexplode(keys) AS (band, bucket)"
+        "item_id AS set_id", "size", "bits", "whole", "posexplode(keys) AS (band, bucket)"
     )
+    # Items with the same whole signature meet in every band; once is enough.
     candidates = (
-        paired(buckets, ["band", "bucket"])
-        .where("set_a < set_b AND (whole_a != whole_b OR band = 0)")
-        .where(f"least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}")
-        .select("set_a", "set_b", "size_a", "size_b")
+        paired(buckets, ["bucket"])
+        .where("set_a < set_b AND (whole_a != whole_b OR band_a = 0)")
+        .where(_may_reach(threshold))
     )
     found = exact_jaccard(candidates, pairs.selectExpr("item_id AS set_id", "user_id AS member"))
     return found.where(f"jaccard >= {threshold}").toDF("item_a", "item_b", "jaccard")
@@ -65,11 +78,9 @@ def similar_items(ratings: DataFrame, threshold: float = 0.3, bands: int = 48) -
 def _rarest_items(pairs: DataFrame, threshold: float, min_items: int) -> DataFrame:
     """Each user's rarest items, enough of them that any match must share one.
 
-    ``rest`` counts the user's items from this one on, and ``bits`` is a 64-bit sketch of them all.
+    ``rest`` counts the user's items from this one on, which bounds what a match can share.
     """
-    users = pairs.groupBy("user_id").agg(
-        *named(size="count(*)", bits="bit_or(shiftleft(1L, pmod(hash(item_id), 64)))")
-    )
+    users = pairs.groupBy("user_id").agg(*named(**_sketch_of("item_id")))
     entries = materialize(
         pairs.join(materialize(users.where(f"size >= {min_items}")), "user_id").join(
             materialize(rater_counts(pairs)), "item_id"
@@ -81,13 +92,10 @@ def _rarest_items(pairs: DataFrame, threshold: float, min_items: int) -> DataFra
 
 
 def _possible_matches(seekers: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """The users who meet in a circle, unless their sizes, positions or sketches rule a match out."""
+    """The users who meet in a circle, unless sizes, positions or sketches rule a match out."""
     circle = ["item_id", "circle"]
     met = tiled_join(pair_side(seekers, "a", circle), pair_side(others, "b", circle), circle)
-    most_shared = "least(rest_a, rest_b, (size_a + size_b - bit_count(bits_a ^ bits_b)) DIV 2)"
-    return met.where(
-        f"set_a != set_b AND {most_shared} / (size_a + size_b - {most_shared}) >= {threshold}"
-    ).select("set_a", "set_b", "size_a", "size_b")
+    return met.where("set_a != set_b").where(_may_reach(threshold, "rest_a", "rest_b"))
 
 
 def similar_users(

@@ -38,5 +38,5 @@ def exceeds(name: str, floor: float | None) -> Column:
 
 
 def rounded(name: str, decimals: int) -> Column:
-    """The column rounded for comparison: as NumPy does it, and far faster than Spark's ``round``."""
+    """The column rounded for comparison: as NumPy does it, and faster than Spark's ``round``."""
     return F.expr(f"rint({name} * 1e{decimals}) / 1e{decimals}")

@@ -36,9 +36,8 @@ def frequent_item_sets(
     # The miner rounds a share of the baskets up to a count; aiming half a user low makes it exact.
     share = (support - 0.5) / max(baskets.count(), support)
     miner = FPGrowth(minSupport=share, numPartitions=task_count(ratings.sparkSession))
-    sets = materialize(
-        miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS item_set", "freq AS n_users")
-    )
+    mined = miner.fit(baskets).freqItemsets
+    sets = materialize(mined.selectExpr("sort_array(items) AS item_set", "freq AS n_users"))
     return (
         sets.where("size(item_set) >= 2")
         .selectExpr("*", "explode(transform(item_set, i -> array_remove(item_set, i))) AS premise")

@@ -1,4 +1,4 @@
-"""Dividing the catalog: into islands, into taste communities, and into a dense core and the rest."""
+"""Dividing the catalog: into islands, into taste communities, or into a dense core and a rest."""
 
 from pyspark.sql import DataFrame
 

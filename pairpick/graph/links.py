@@ -1,4 +1,4 @@
-"""Passing values along the links of a graph, many times over."""
+"""Passing values along the ``source, target, weight`` links of a graph, many times over."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,10 +12,24 @@ from pairpick.sources.scratch import materialize
 # A node with more outgoing links than this has them spread over several tasks.
 HUB_LINKS = 20_000
 
+Send = Callable[[DataFrame], DataFrame]
+
+
+def translated(rows: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
+    """Replace the values in ``columns`` by way of a stored two-column ``dictionary``.
+
+    Jobs with many passes swap text ids for numbers, which join, sort and shuffle much faster.
+    """
+    result = rows
+    for column in columns:
+        found = result.join(dictionary.toDF(column, "translation"), column)
+        result = found.drop(column).withColumnRenamed("translation", column)
+    return result.select(rows.columns)
+
 
 @contextmanager
-def sender(links: DataFrame, hub_links: int = HUB_LINKS) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins per-``source`` values to ``source, target, weight`` links.
+def sender(links: DataFrame, hub_links: int = HUB_LINKS) -> Iterator[Send]:
+    """Yield a function that joins a table of values per ``source`` to the links.
 
     The links are partitioned, sorted and cached once, so each call shuffles only the values. They
     are stored first; a lost executor's share is rebuilt from that table.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from pairpick.functions.naming import named
-from pairpick.graph.links import sender
-from pairpick.sources.scratch import IterationState
+from pairpick.graph.links import Send, sender, translated
+from pairpick.sources.scratch import IterationState, materialize
 
 MAX_STEPS = 500
 
@@ -14,48 +14,52 @@ class NotConvergedError(RuntimeError):
 
 
 def solve(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """``node, diagonal, x`` such that no entry of ``A x - rhs`` exceeds ``tolerance`` in size.
+    """Add ``x`` to ``nodes`` such that no entry of ``A x - rhs`` exceeds ``tolerance`` in size.
 
     ``nodes`` holds ``node, diagonal, rhs``, and ``links`` the other entries of ``A`` as ``source,
     target, weight`` in both directions.
+    """
+    nodes = materialize(nodes.selectExpr("*", "monotonically_increasing_id() AS source"))
+    with sender(translated(links, nodes.select("node", "source"), "source", "target")) as send:
+        solution = _conjugate_gradients(nodes, send, tolerance)
+    return nodes.join(solution, "source").drop("source")
+
 
-    The method is conjugate gradients, preconditioned with the diagonal. The state has the solution
-    ``x``, the residual ``r``, the search direction ``p`` and ``q = A p``. The inner products are
-    observed while it is written, and the next residual's is expanded from them, so a step is one
-    pass over the links and only five numbers leave the cluster.
+def _conjugate_gradients(nodes: DataFrame, send: Send, tolerance: float) -> DataFrame:
+    """Conjugate gradients, preconditioned with the diagonal.
+
+    The state has the solution ``x``, the residual ``r``, the search direction ``p`` and
+    ``q = A p``. The inner products are observed while it is written, and the next residual's is
+    expanded from them, so a step is one pass over the links and collects just five numbers.
     """
-    with sender(links) as send:
 
-        def with_product(vectors: DataFrame) -> DataFrame:
-            received = send(vectors.selectExpr("node AS source", "p"))
-            terms = vectors.selectExpr("*", "diagonal * p AS q").unionByName(
-                received.selectExpr("target AS node", "weight * p AS q"), allowMissingColumns=True
-            )
-            return terms.groupBy("node").agg(*named(**{c: f"sum({c})" for c in terms.columns[1:]}))
+    def with_product(vectors: DataFrame) -> DataFrame:
+        received = send(vectors.select("source", "p")).groupBy(*named(source="target"))
+        return vectors.join(
+            received.agg(*named(received="sum(weight * p)")).hint("merge"), "source", "left"
+        ).selectExpr(*vectors.columns, "diagonal * p + nvl(received, 0) AS q")
 
-        start = nodes.selectExpr(
-            "node", "double(diagonal) AS diagonal", "0d AS x", "double(rhs) AS r", "rhs / diagonal AS p"
-        )
-        state = IterationState(
-            with_product(start),
-            worst="nvl(max(abs(r)), 0)",
-            rr="sum(r * r / diagonal)",
-            rq="sum(r * q / diagonal)",
-            qq="sum(q * q / diagonal)",
-            pq="sum(p * q)",
+    start = nodes.selectExpr("source", "diagonal", "0d AS x", "rhs AS r", "rhs / diagonal AS p")
+    state = IterationState(
+        with_product(start),
+        worst="nvl(max(abs(r)), 0)",
+        rr="sum(r * r / diagonal)",
+        rq="sum(r * q / diagonal)",
+        qq="sum(q * q / diagonal)",
+        pq="sum(p * q)",
+    )
+    for _ in range(MAX_STEPS):
+        sums = state.measures
+        if sums["worst"] <= tolerance:
+            return state.rows.select("source", "x")
+        step = sums["rr"] / sums["pq"]
+        turn = max(1 - step * (2 * sums["rq"] - step * sums["qq"]) / sums["rr"], 0.0)
+        moved = state.rows.selectExpr(
+            "source",
+            "diagonal",
+            f"x + {step!r}d * p AS x",
+            f"r - {step!r}d * q AS r",
+            f"(r - {step!r}d * q) / diagonal + {turn!r}d * p AS p",
         )
-        for _ in range(MAX_STEPS):
-            sums = state.measures
-            if sums["worst"] <= tolerance:
-                return state.rows.select("node", "diagonal", "x")
-            step = sums["rr"] / sums["pq"]
-            turn = max(1 - step * (2 * sums["rq"] - step * sums["qq"]) / sums["rr"], 0.0)
-            moved = state.rows.selectExpr(
-                "node",
-                "diagonal",
-                f"x + {step!r}d * p AS x",
-                f"r - {step!r}d * q AS r",
-                f"(r - {step!r}d * q) / diagonal + {turn!r}d * p AS p",
-            )
-            state.advance(with_product(moved))
+        state.advance(with_product(moved))
     raise NotConvergedError(f"residual is {state.measures['worst']} after {MAX_STEPS} steps")

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
+from pairpick.graph.links import translated
 from pairpick.graph.solver import solve
 from pairpick.operators.cooccurrence import cooccurrence
 from pairpick.operators.neighbours import strongest_cells
+from pairpick.schemas import CELL
+from pairpick.session import task_count
 from pairpick.sources.scratch import IterationState, materialize
 
 
@@ -21,7 +24,7 @@ def item_pagerank(ratings: DataFrame, damping: float = 0.85, tolerance: float =
     """
     matrix = materialize(cooccurrence(ratings))
     nodes = matrix.groupBy(*named(node="item_a")).agg(
-        *named(diagonal="nvl(sum(cnt) FILTER (WHERE item_a != item_b), 1)", rhs="1")
+        *named(diagonal="nvl(sum(cnt) FILTER (WHERE item_a != item_b), 1)", rhs="1d")
     )
     links = matrix.where("item_a != item_b").selectExpr(
         "item_a AS source", "item_b AS target", f"-{damping!r}d * cnt AS weight"
@@ -49,20 +52,31 @@ def related_items_by_walk(
     passes = max(math.ceil(math.log(tolerance / 2, go_on)) - 1, 1)
     tiny = (tolerance - go_on ** (passes + 1)) * stop / go_on
 
-    strongest = strongest_cells(cooccurrence(ratings), links_per_item)
+    strongest = materialize(strongest_cells(cooccurrence(ratings), links_per_item))
+    items = materialize(
+        strongest.where("rank = 1").selectExpr("item_b", "monotonically_increasing_id() AS number")
+    )
     share = F.col("cnt") / F.sum("cnt").over(Window.partitionBy("item_b"))
-    links = materialize(strongest.withColumn("share", share))
-    starts = links.where("rank = 1").selectExpr("item_b AS item_id", "item_b AS related_item")
+    links = materialize(translated(strongest, items, *CELL).withColumn("share", share))
 
-    ends = IterationState(starts.withColumn("probability", F.lit(1.0)))
+    # An item's distribution travels as one short list, and is unpacked only where it is summed.
+    ends = IterationState(items.selectExpr("number AS item_a", "array((number, 1d)) AS ends"))
     for _ in range(passes):
-        moved = links.join(ends.rows.withColumnRenamed("item_id", "item_a"), "item_a").selectExpr(
-            "item_b AS item_id", "related_item", f"{go_on!r}d * share * probability AS probability"
-        )
         ends.advance(
-            moved.union(starts.withColumn("probability", F.lit(stop)))
-            .groupBy("item_id", "related_item")
-            .agg(*named(probability="sum(probability)"))
-            .where(f"probability >= {tiny!r}d")
+            links.join(ends.rows, "item_a")
+            .repartition(task_count(ratings.sparkSession), "item_b")
+            .selectExpr("item_b", "share", "inline(ends) AS (place, chance)")
+            .groupBy("item_b", "place")
+            .agg(*named(chance=f"{go_on!r}d * sum(share * chance)"))
+            .groupBy("item_b")
+            .agg(*named(ends=f"collect_list((place, chance)) FILTER (WHERE chance >= {tiny!r}d)"))
+            .selectExpr(
+                "item_b AS item_a",
+                f"array_append(ends, (item_b AS place, {stop!r}d AS chance)) AS ends",
+            )
         )
-    return ends.rows.where(f"item_id != related_item AND probability >= {min_probability!r}d")
+    likely = (
+        ends.rows.selectExpr("item_a AS item_id", "inline(ends) AS (related_item, probability)")
+        .where(f"item_id != related_item AND probability >= {min_probability!r}d")
+    )
+    return translated(likely, items.select("number", "item_b"), "item_id", "related_item")

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
 from pairpick.graph.solver import solve
-from pairpick.operators.ratings import (
-    HIGHEST_RATING,
-    LOWEST_RATING,
-    is_on_scale,
-    stored_tally,
-)
+from pairpick.operators.ratings import HIGHEST_RATING, LOWEST_RATING, is_on_scale, stored_tally
 
 
 class Biases(NamedTuple):
@@ -32,22 +27,26 @@ def fit_biases(rated: DataFrame, penalty: float = 5.0, tolerance: float = 0.005)
     """
     middle = (LOWEST_RATING + HIGHEST_RATING) / 2
     mean = rated.selectExpr(f"nvl(double(avg(rating)), {middle})").first()[0]
-    ends = rated.selectExpr("'u' || user_id AS user_node", "'i' || item_id AS item_node", "rating")
-    links = ends.selectExpr(
-        "stack(2, user_node, item_node, item_node, user_node) AS (source, target)", "rating"
-    )
+    user, item = "'user:' || user_id", "'item:' || item_id"
+    links = rated.selectExpr(f"stack(2, {user}, {item}, {item}, {user}) AS (source, target)", "*")
     nodes = links.groupBy(*named(node="source")).agg(
-        *named(diagonal=f"count(*) + double({penalty})", rhs=f"sum(rating - {mean!r}d)")
+        *named(
+            n_ratings="count(*)",
+            diagonal=f"count(*) + {penalty!r}d",
+            rhs=f"sum(rating - {mean!r}d)",
+        )
     )
     solved = solve(nodes, links.selectExpr("source", "target", "1 AS weight"), penalty * tolerance)
 
-    def side(key: str) -> DataFrame:
-        return solved.where(F.col("node").startswith(key[0])).select(
-            F.expr("substring(node, 2)").cast(rated.schema[key].dataType).alias(key),
-            *named(n_ratings=f"bigint(rint(diagonal - {penalty}))", bias="x"),
+    def side(kind: str) -> DataFrame:
+        key = rated.schema[f"{kind}_id"]
+        return solved.where(F.col("node").startswith(kind)).select(
+            F.substr("node", F.lit(len(kind) + 2)).try_cast(key.dataType).alias(key.name),
+            "n_ratings",
+            F.col("x").alias("bias"),
         )
 
-    return Biases(mean, side("user_id"), side("item_id"))
+    return Biases(mean, side("user"), side("item"))
 
 
 def rating_biases(ratings: DataFrame, penalty: float = 5.0) -> DataFrame:

@@ -22,9 +22,9 @@ def item_vectors(ratings: DataFrame, dimensions: int = 32, passes: int = 3) -> D
     """
 
     def unit(rows: DataFrame) -> DataFrame:
-        length = f"sqrt({dot('vector', 'vector', dimensions)})"
+        measured = rows.selectExpr("*", f"sqrt({dot('vector', 'vector', dimensions)}) AS length")
         scaled = vector_of(lambda at: f"vector[{at}] / length", dimensions)
-        return rows.selectExpr("*", f"{length} AS length").selectExpr("source", f"{scaled} AS vector")
+        return measured.selectExpr("source", f"{scaled} AS vector")
 
     pairs = materialize(rated_pairs(ratings))
     items = materialize(rater_counts(pairs))

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
@@ -29,12 +29,14 @@ def _profiles(ratings: DataFrame, catalog: DataFrame, categories: list[str]) ->
         .groupBy("user_id", "category")
         .count()
         .groupBy("user_id")
-        .agg(*named(n_items="sum(count)", counts="map_from_entries(collect_list((category, count)))"))
+        .agg(*named(n_items="sum(count)", counts="collect_list((category, count))"))
+        .withColumn("counts", F.map_from_entries("counts"))
     )
-    shares = F.transform(
-        F.lit(categories), lambda name: F.zeroifnull(F.try_element_at("counts", name)) / F.col("n_items")
-    )
-    return counts.select("user_id", "n_items", shares.alias("profile"))
+
+    def share(category: Column) -> Column:
+        return F.zeroifnull(F.try_element_at("counts", category)) / F.col("n_items")
+
+    return counts.withColumn("profile", F.transform(F.lit(categories), share)).drop("counts")
 
 
 def user_segments(
@@ -52,13 +54,15 @@ def user_segments(
         return profiles.selectExpr("user_id", "n_items", "0 AS segment")
 
     features = array_to_vector(F.col("profile"))
-    points = materialize(profiles.groupBy("profile").count())
     # A fixed layout makes the seeded starts independent of the input's order.
-    points = points.repartition(task_count(spark), "profile").sortWithinPartitions("profile")
-    fits = (
-        KMeans(k=k, seed=seed, weightCol="count", maxIter=100).fit(points.withColumn("features", features))
-        for seed in range(starts)
+    points = (
+        materialize(profiles.groupBy("profile").count())
+        .repartition(task_count(spark), "profile")
+        .sortWithinPartitions("profile")
+        .withColumn("features", features)
     )
+    k_means = KMeans(k=k, weightCol="count", maxIter=100)
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
 
     centres = [

@@ -2,7 +2,7 @@
 
 A plain window sends a whole group to one task. Where a group is too large for that, the rows are
 range-partitioned into slices, the window runs within each slice, and one summary row per slice
-boundary carries the result across.
+boundary carries the result across. What is collected or broadcast here is one row per slice.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,7 @@ def top_k(rows: DataFrame, group: list[str], order: Order, k: int) -> DataFrame:
 
 
 def key_order(keys: list[str], as_text: bool) -> Order:
-    """Sort by the keys' own types, or by their colon-joined text, where ``10:7`` precedes ``2:7``."""
+    """Sort by the keys' own types, or as colon-joined text, where ``10:7`` precedes ``2:7``."""
     return [F.concat_ws(":", *keys)] if as_text else keys
 
 
@@ -61,15 +61,12 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     sliced = _in_slices(rows, order)
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=1)
-    shifts = pa.table(
-        {
-            "_slice": pa.array([number for number, _, _ in slices], pa.int32()),
-            "_shift": pa.array([at - first for (_, first, _), at in zip(slices, starts)], pa.int64()),
-        }
-    )
-    return sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice").selectExpr(
-        *rows.columns, f"_place + _shift AS {name}"
+    shifts = pa.Table.from_pylist(
+        [{"_slice": n, "_shift": start - first} for (n, first, _), start in zip(slices, starts)],
+        pa.schema({"_slice": pa.int32(), "_shift": pa.int64()}),
     )
+    shifted = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice")
+    return shifted.selectExpr(*rows.columns, f"_place + _shift AS {name}")
 
 
 def _fits_window(rows: DataFrame, group: list[str], window_rows: int) -> bool:
@@ -95,7 +92,8 @@ def with_running_total(
 
     sliced = _in_slices(rows, [*group, *order])
     piece = [*group, "_slice"]
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*group).orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(piece)
         .agg(F.sum(value).alias("_total"))

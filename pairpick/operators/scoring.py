@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType
 
 from pairpick.functions.naming import named
 from pairpick.operators.blocked_product import Term, blocked_scores, plan_grid
-from pairpick.operators.skew import tiled_join
+from pairpick.operators.skew import HotKeys, tiled_join
 from pairpick.schemas import MATRIX, RATINGS, SCORES, USER_ITEM, check_shape
 from pairpick.session import task_count
 from pairpick.sources.scratch import materialize
@@ -81,12 +81,12 @@ def score_candidates(
         return _joined_scores(matrix, rated, sums)
 
     grid = plan_grid(matrix, rated)
-    heavy = materialize(rated.groupBy("user_id").count().where(f"count > {grid.user_ratings}"))
-    if heavy.isEmpty():
+    if not HotKeys(rated, ["user_id"], grid.user_ratings):
         return blocked_scores(matrix, rated, grid, sums, best, decimals)
-    of_light, of_heavy = (materialize(rated.join(heavy, "user_id", how)) for how in ("anti", "semi"))
-    light_scores = blocked_scores(matrix, of_light, grid, sums, best, decimals)
-    return light_scores.union(_joined_scores(matrix, of_heavy, sums))
+    users = materialize(rated.groupBy("user_id").count().where(f"count > {grid.user_ratings}"))
+    light, heavy = (materialize(rated.join(users, "user_id", how)) for how in ("anti", "semi"))
+    light_scores = blocked_scores(matrix, light, grid, sums, best, decimals)
+    return light_scores.union(_joined_scores(matrix, heavy, sums))
 
 
 def _terms(sums: Mapping[str, Term]) -> list[str]:

@@ -4,7 +4,8 @@ Adaptive execution splits a join partition that is large in bytes, which is enou
 It cannot foresee a many-to-many join whose small input has a huge output, as with a bestseller
 or a reseller. Those joins go through :func:`tiled_join`.
 
-Everything here first counts its keys in a job of its own, so pass stored tables.
+Everything here first sizes up its keys in a job of its own, so pass stored tables. The sizes only
+decide where rows go. Every row is always joined, so they can be estimates.
 """
 
 from pyspark.sql import DataFrame
@@ -20,25 +21,32 @@ MAX_PIECES = 8_192
 # Bounds the broadcast list of hot keys. A key that misses the list is still joined in full, in
 # one task, and causes at most 1 / MAX_HOT_KEYS of the work.
 MAX_HOT_KEYS = 50_000
+# Sizes are estimated from this many rows per piece, which is good to about a fifth.
+PROBES_PER_PIECE = 25
 
 
 def group_sizes(rows: DataFrame, keys: list[str]) -> tuple[int, int]:
-    """The number of rows in the largest group, and in all groups together."""
+    """The exact number of rows in the largest group, and in all groups together."""
     largest, total = rows.groupBy(keys).count().selectExpr("max(count)", "sum(count)").first()
     return largest or 0, total or 0
 
 
-def _heaviest(sizes: DataFrame, keys: list[str], piece_rows: int) -> DataFrame | None:
-    """Turn columns of row counts into counts of pieces, for the keys that need more than one."""
-    counts = [name for name in sizes.columns if name not in keys]
+def _pieces_of_hot_keys(
+    rows: DataFrame, keys: list[str], piece_rows: int, **counts: str
+) -> DataFrame | None:
+    """For the keys that need it, into how many pieces each of their row ``counts`` is cut."""
+    probes = min(PROBES_PER_PIECE, piece_rows)
+    pieces = {name: f"least(ceil({sql} / {probes}), {MAX_PIECES})" for name, sql in counts.items()}
     hot = (
-        sizes.where(" OR ".join(f"{n} > {piece_rows}" for n in counts))
-        .orderBy(F.expr(" * ".join(f"({n} + 1d)" for n in counts)).desc())
+        rows.sample(probes / piece_rows, seed=0)
+        .groupBy(keys)
+        .agg(*named(**pieces))
+        .where(" OR ".join(f"{name} > 1" for name in pieces))
+        .orderBy(F.expr(" * ".join(f"({name} + 1)" for name in pieces)).desc())
         .limit(MAX_HOT_KEYS)
-        .select(*keys, *named(**{n: f"least(ceil({n} / {piece_rows}), {MAX_PIECES})" for n in counts}))
         .toArrow()
     )
-    return F.broadcast(sizes.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
 
 
 def _own_piece(columns: list[str], pieces: str) -> str:
@@ -54,7 +62,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: list[str], piece_rows: int = PIECE_ROWS):
         self._keys = keys
-        self._hot = _heaviest(rows.groupBy(keys).agg(*named(pieces="count(*)")), keys, piece_rows)
+        self._hot = _pieces_of_hot_keys(rows, keys, piece_rows, pieces="count(*)")
 
     def __bool__(self) -> bool:
         return self._hot is not None
@@ -70,40 +78,32 @@ class HotKeys:
     def _with_piece(self, rows: DataFrame, piece: str) -> DataFrame:
         if not self:
             return rows.selectExpr("*", "0L AS piece")
-        return rows.join(self._hot, self._keys, "left").selectExpr(*rows.columns, f"{piece} AS piece")
+        sized = rows.join(self._hot, self._keys, "left")
+        return sized.selectExpr(*rows.columns, f"{piece} AS piece")
 
 
 def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    piece_rows: int = PIECE_ROWS,
-    same_keys: bool = False,
+    left: DataFrame, right: DataFrame, keys: list[str], piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """The inner join of ``left`` and ``right`` on ``keys``, with hot keys spread over many tasks.
 
     Both sides of a hot key are cut into pieces, and each pair of pieces (a tile) is joined on its
-    own. Every matching pair of rows falls into exactly one tile. ``same_keys`` says that the sides
-    hold each key equally often, as in a self-join, so that only one of them is counted.
+    own. Every matching pair of rows falls into exactly one tile.
     """
-    if same_keys:
-        sizes = left.groupBy(keys).agg(*named(n_left="count(*)", n_right="count(*)"))
-    else:
-        sides = left.selectExpr(*keys, "1 AS on_left").union(right.selectExpr(*keys, "0"))
-        sizes = sides.groupBy(keys).agg(*named(n_left="sum(on_left)", n_right="sum(1 - on_left)"))
-    hot = _heaviest(sizes, keys, piece_rows)
+    sides = left.selectExpr(*keys, "1 AS on_left").union(right.selectExpr(*keys, "0"))
+    hot = _pieces_of_hot_keys(
+        sides, keys, piece_rows, left_pieces="sum(on_left)", right_pieces="sum(1 - on_left)"
+    )
 
     def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own, every = _own_piece(rows.columns, f"{side}_pieces"), _every_piece(f"{other}_pieces")
         return rows.join(hot, keys, "left").selectExpr(
-            *rows.columns,
-            f"{_own_piece(rows.columns, f'n_{side}')} AS {side}_piece",
-            f"{_every_piece(f'n_{other}')} AS {other}_piece",
+            *rows.columns, f"{own} AS {side}_piece", f"{every} AS {other}_piece"
         )
 
     tile = keys
     if hot is not None:
         left, right = in_tiles(left, "left", "right"), in_tiles(right, "right", "left")
         tile = [*keys, "left_piece", "right_piece"]
-    tasks = task_count(left.sparkSession)
-    joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
-    return joined.drop("left_piece", "right_piece")
+    left, right = (rows.repartition(task_count(rows.sparkSession), *tile) for rows in (left, right))
+    return left.join(right.hint("merge"), tile).drop("left_piece", "right_piece")

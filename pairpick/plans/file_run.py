@@ -1,7 +1,7 @@
 """The whole recommender, files to files, saving every stage so that a stopped run can resume.
 
 The output folder gets ``ratings`` and ``quarantine`` as tables, the five results ``histories``,
-``matrix``, ``products``, ``scores`` and ``picks`` as text, and a receipt per stage in ``_receipts``.
+``matrix``, ``products``, ``scores`` and ``picks`` as text, and ``_receipts``, one per stage.
 A receipt is blanked before its stage starts and filled in after it ends, with a fingerprint of
 the input and the settings. So a half-written stage is never taken for a finished one, and a
 folder without a receipt is known not to be this job's.
@@ -20,7 +20,13 @@ from pairpick.sources import text_readers, text_writers
 from pairpick.sources.filesystem import Location, refuse_overlap
 from pairpick.sources.scratch import materialize
 from pairpick.sources.staging import stage_ratings
-from pairpick.sources.text_readers import SKIP, BadLines
+from pairpick.sources.text_formats import (
+    parse_history_lines,
+    parse_matrix_lines,
+    parse_pick_lines,
+    parse_score_lines,
+)
+from pairpick.sources.text_readers import BadLines
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +44,7 @@ def run_files(
     strict: bool = False,
     until: str = STAGES[-1],
 ) -> list[str]:
-    """Run the stages that are not yet finished for this input, and return their names.
+    """From rating lines to saved picks, skipping the stages already finished for this input.
 
     Args:
         source: A file or folder of ``user,item,rating`` lines.
@@ -47,6 +53,9 @@ def run_files(
         seed: Spreads tied try picks by a repeatable lot instead of taking the smallest id.
         strict: Fail on a line that can't be used instead of putting it in quarantine.
         until: The last stage to run.
+
+    Returns:
+        The names of the stages that had to run.
     """
     wanted = STAGES[: STAGES.index(until) + 1]
     refuse_overlap(spark, [source], [f"{out}/{name}" for name in (*STAGES, QUARANTINE, RECEIPTS)])
@@ -121,7 +130,9 @@ class _Run:
 
     def _stage_ratings(self, dest: str) -> None:
         bad_lines = BadLines(f"{self._out}/{QUARANTINE}", self._strict)
-        self._ratings = stage_ratings(self._spark, self._source, dest, bad_lines, allow_colons=False)
+        self._ratings = stage_ratings(
+            self._spark, self._source, dest, bad_lines, allow_colons=False
+        )
 
     def _save_histories(self, dest: str) -> None:
         vectors = user_vectors(self._ratings, text_writers.MAX_LINE_ENTRIES)
@@ -153,20 +164,17 @@ def summarize_run(spark: SparkSession, out: str) -> DataFrame:
     ``total`` sums the ratings, counts, products or scores; for the picks it counts those that are
     not empty. In a sound run, products and scores have the same total.
     """
-    readers = {
-        "histories": (text_readers.read_user_vectors, "reduce(items, 0d, (t, e) -> t + e.rating)"),
-        "matrix": (text_readers.read_cooccurrence, "cnt"),
-        "products": (text_readers.read_scores, "score"),
-        "scores": (text_readers.read_scores, "score"),
-        "picks": (
-            text_readers.read_recommendations,
-            "size(array_compact(array(try_item, buy_again_item)))",
-        ),
+    formats = {
+        "histories": (parse_history_lines, "reduce(items.rating, 0d, (a, b) -> a + b)"),
+        "matrix": (parse_matrix_lines, "cnt"),
+        "products": (parse_score_lines, "score"),
+        "scores": (parse_score_lines, "score"),
+        "picks": (parse_pick_lines, "nvl2(try_item, 1, 0) + nvl2(buy_again_item, 1, 0)"),
     }
     summaries = [
-        read(spark, f"{out}/{stage}", SKIP).selectExpr(
-            f"'{stage}' AS stage", "count(*) AS n_lines", f"double(nvl(sum({value}), 0)) AS total"
+        parse(text_readers.read_lines(spark, f"{out}/{stage}")).selectExpr(
+            f"'{stage}' AS stage", "count(*) AS n_lines", f"nvl(sum(double({value})), 0) AS total"
         )
-        for stage, (read, value) in readers.items()
+        for stage, (parse, value) in formats.items()
     ]
     return reduce(DataFrame.union, summaries)

@@ -109,7 +109,11 @@ def parse_matrix_lines(lines: DataFrame) -> DataFrame:
         item_b=column,
         cnt=whole_number(value),
     )
-    return _with_reason(parsed, bad_shape=~F.col("shaped"), bad_count=F.isnull("cnt")).drop("shaped")
+    return _with_reason(
+        parsed,
+        bad_shape=~F.col("shaped"),
+        bad_count=F.isnull("cnt"),
+    ).drop("shaped")
 
 
 def parse_score_lines(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pairpick.schemas import UPLOADED_LINES, USER_ITEM
 from pairpick.sources.scratch import materialize
 from pairpick.sources.text_formats import parse_rating_lines
 from pairpick.sources.versioned import Table, VersionedTables
-from pairpick.streaming.job import StreamJob
+from pairpick.streaming.job import StreamJob, not_before
 
 
 class RatingLineIngest(StreamJob):
@@ -80,9 +80,7 @@ class LatestRatings(StreamJob):
 
     def apply(self, label: str, batch: DataFrame) -> None:
         key = [*USER_ITEM, "seq"]
-        # In a feed that is roughly in order, this bound skips nearly all files of earlier batches.
-        oldest = batch.selectExpr("min(seq)").first()[0]
-        seen = self.tables.read("seen").where(F.col("seq") >= oldest)
+        seen = not_before(self.tables.read("seen"), batch, "seq")
         ratings = materialize(
             batch.groupBy(key)
             .agg(*named(rating="max(rating)"))

@@ -25,7 +25,7 @@ def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
 
 
 def feed_rows(rows: list[tuple]) -> list[tuple]:
-    """Full feed rows from ``(user, item, rating)`` or ``(user, item, rating, days after START)``."""
+    """Feed rows from ``(user, item, rating)`` or ``(user, item, rating, days after START)``."""
     full = []
     for seq, (user, item, rating, *days) in enumerate(rows):
         moment = START + datetime.timedelta(*days)

@@ -29,8 +29,8 @@ def test_the_audit_is_exact_for_the_largest_counts(spark):
 
 def test_a_session_ends_only_after_more_than_the_gap(spark):
     gap, tick = datetime.timedelta(minutes=30), datetime.timedelta(microseconds=1)
-    moments = {"a": START - gap, "b": START, "c": START + gap + tick, "d": START + 2 * gap, "e": None}
-    rows = [(1, 1, item, 3.0, moment, START.date()) for item, moment in moments.items()]
+    moments = [START - gap, START, START + gap + tick, START + 2 * gap, None]
+    rows = [(1, 1, item, 3.0, moment, START.date()) for item, moment in zip("abcde", moments)]
     sessions = cooccurrence_by_session(table(spark, RATING_FEED, rows * 2))
     assert_rows(sessions, [("a", "b", 1, 1), ("c", "d", 1, 1)])
 

@@ -17,7 +17,8 @@ from tests.support import assert_rows, feed, rows_of, table
 
 @pytest.fixture(scope="module")
 def catalog(spark):
-    return table(spark, "item_id string, category string", [("x", "tea"), ("y", "tea"), ("7", None)])
+    rows = [("x", "tea"), ("y", "tea"), ("7", None)]
+    return table(spark, "item_id string, category string", rows)
 
 
 def test_reach_is_close_at_every_level(spark, catalog):
@@ -37,8 +38,9 @@ def test_reach_is_close_at_every_level(spark, catalog):
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, catalog):
     draw = random.Random(5)
-    values = {"tea": [round(draw.expovariate(0.1), 2) for _ in range(20_000)], "unknown": [3.0, -1.0]}
-    rows = [("x", value) for value in values["tea"]] + [("7", 3.0), ("unlisted", -1.0)]
+    tea = [round(draw.expovariate(0.1), 2) for _ in range(20_000)]
+    values = {"tea": tea, "unknown": [3.0, -1.0]}
+    rows = [("x", value) for value in tea] + [("7", 3.0), ("unlisted", -1.0)]
     rows += [("x", odd) for odd in (None, math.nan, math.inf)]
     found = rows_of(score_quantiles(table(spark, "item_id string, score double", rows), catalog))
 
@@ -73,9 +75,9 @@ def test_similar_items_are_true_and_nearly_complete(spark, shop_rows):
 
 
 def test_every_user_gets_five_matches_or_all_they_have(spark):
-    crowd = [(user, item, 1.0) for user in range(2000, 2300) for item in ("b0", "b1", f"own-{user}")]
+    crowd = [(u, item, 1.0) for u in range(2000, 2300) for item in ("b0", "b1", f"own-{u}")]
     rows = brute_force.small_shop(seed=2, users=200, rows=1400) + crowd
-    sets = {user: items for user, items in brute_force.items_by_user(rows).items() if len(items) >= 3}
+    sets = {u: items for u, items in brute_force.items_by_user(rows).items() if len(items) >= 3}
     overlaps = ((u, v, jaccard(sets[u], sets[v])) for u, v in permutations(sets, 2))
     true = {match for match in overlaps if match[2] >= 0.5}
 

@@ -6,8 +6,8 @@ from pairpick.sources import text_writers
 from pairpick.sources.text_readers import MalformedLineError
 from tests.support import assert_rows, lines_in, write_lines
 
-LINES = """1,101,5.0 1,102,4.5 1,103,3.5  2,101,3.0 2,102,4.0 2,104,4.0  3,101,2.0 3,103,5.0 3,105,1.5
-    4,101,4.0 4,102,1.0 4,103,2.5 4,104,4.5  5,100,3.0 5,104,3.0  10,107,2.0""".split()
+LINES = """1,101,5.0 1,102,4.5 1,103,3.5  2,101,3.0 2,102,4.0 2,104,4.0  3,101,2.0 3,103,5.0
+    3,105,1.5  4,101,4.0 4,102,1.0 4,103,2.5 4,104,4.5  5,100,3.0 5,104,3.0  10,107,2.0""".split()
 # Made up for the tests: a header, and an item that no text result can hold.
 UNUSABLE_LINES = ["user,item,rating", "6,set:1,5.0"]
 PICKS = [

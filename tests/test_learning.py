@@ -80,14 +80,15 @@ def test_factors_predict_held_out_ratings_better_than_the_mean(spark, sample):
     new = brute_force.latest(on_scale(sample.test)).keys() - brute_force.latest(training).keys()
     assert sorted(zip(found.user_id, found.item_id)) == sorted(new)
     assert found.predicted.between(0.5, 5).all()
-    mean = np.mean([rating for _, _, rating in training])
-    assert np.linalg.norm(found.rating - found.predicted) <= 0.8 * np.linalg.norm(found.rating - mean)
+    error_of_mean = np.linalg.norm(found.rating - np.mean([rating for _, _, rating in training]))
+    assert np.linalg.norm(found.rating - found.predicted) <= 0.8 * error_of_mean
 
 
 def test_implicit_lists_beat_the_bestsellers(spark, sample):
     own, later = (brute_force.items_by_user(rows) for rows in (sample.training, sample.test))
     lists = defaultdict(list)
-    for user, rank, item, score in sorted(rows_of(queries.learn_implicit_top_n(spark, sample.folder))):
+    found = rows_of(queries.learn_implicit_top_n(spark, sample.folder))
+    for user, rank, item, score in sorted(found):
         assert item not in own[user] and rank == len(lists[user]) + 1 and np.isfinite(score)
         assert all(item != earlier and score <= higher for earlier, higher in lists[user])
         lists[user].append((item, score))
@@ -108,11 +109,13 @@ def test_item_vectors_put_companions_before_strangers(spark, sample, shop, shop_
 
 def test_segments_are_a_settled_clustering(spark, sample):
     catalog = pd.read_parquet(f"{sample.folder}/item_catalog.parquet").set_index("item_id")
-    pairs = pd.DataFrame(list(brute_force.latest(sample.training + sample.test)), columns=["u", "i"])
-    profiles = pd.crosstab(pairs.u, pairs.i.map(catalog.category).fillna("unknown"), normalize="index")
+    rated = brute_force.latest(sample.training + sample.test)
+    pairs = pd.DataFrame(list(rated), columns=["user_id", "item_id"])
+    categories = pairs.item_id.map(catalog.category).fillna("unknown")
+    profiles = pd.crosstab(pairs.user_id, categories, normalize="index")
 
     found = queries.learn_user_segments(spark, sample.folder).toPandas().set_index("user_id")
-    assert found.n_items.to_dict() == pairs.u.value_counts().to_dict()
+    assert found.n_items.to_dict() == pairs.user_id.value_counts().to_dict()
     segments = found.segment[profiles.index].to_numpy()
     centres = profiles.groupby(segments).mean().to_numpy()
     distances = ((profiles.to_numpy()[:, None] - centres) ** 2).sum(axis=2)

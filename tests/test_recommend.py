@@ -1,5 +1,4 @@
 import math
-from decimal import Decimal
 
 import pytest
 
@@ -12,7 +11,12 @@ from pairpick.operators.ratings import (
     user_vectors,
     vector_entries,
 )
-from pairpick.operators.selection import above_floor, pick_buy_again, pick_try, select_recommendations
+from pairpick.operators.selection import (
+    above_floor,
+    pick_buy_again,
+    pick_try,
+    select_recommendations,
+)
 from pairpick.plans.recommend import recommend
 from pairpick.schemas import SchemaError
 from pairpick.sources.interactions import ratings_from_events, ratings_from_orders
@@ -166,8 +170,8 @@ def test_only_json_integers_name_an_item(spark):
     rows += [(n, 2, value, '{"k": 2}') for n, value in enumerate([1.005, -2.675, math.nan, None])]
     events = table(spark, "event_id bigint, user_id bigint, value double, props string", rows)
     assert_rows(
-        ratings_from_events(events).dropna().select("item_id", "rating"),
-        [(1, Decimal("1.00")), (-(2**63), Decimal("1.00")), (2, Decimal("1.01")), (2, Decimal("-2.68"))],
+        ratings_from_events(events).dropna().selectExpr("item_id", "string(rating)"),
+        [(1, "1.00"), (-(2**63), "1.00"), (2, "1.01"), (2, "-2.68")],
     )
 
 

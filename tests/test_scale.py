@@ -38,7 +38,8 @@ def folder_of(rows) -> Path:
 def lopsided_rows():
     """``(key, at, value)``, where one key has most rows."""
     draw = random.Random(3)
-    return [(draw.choice(["hot"] * 6 + ["a", "m", "z"]), at, draw.randint(1, 9)) for at in range(240)]
+    keys = ["hot"] * 6 + ["a", "m", "z"]
+    return [(draw.choice(keys), at, draw.randint(1, 9)) for at in range(240)]
 
 
 @pytest.fixture(scope="module")

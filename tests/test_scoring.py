@@ -35,12 +35,13 @@ def layout(request, monkeypatch):
 
 
 def test_summed_products_are_the_scores(model, shop_rows):
-    assert_rows(sum_scores(partial_products(*model)), brute_force.flat(brute_force.scores(shop_rows)))
+    expected = brute_force.flat(brute_force.scores(shop_rows))
+    assert_rows(sum_scores(partial_products(*model)), expected)
 
 
 def test_scores_and_picks(layout, model, shop_rows):
-    rated = brute_force.latest(shop_rows)
-    expected = [(*key, score, rated.get(key)) for key, score in brute_force.scores(shop_rows).items()]
+    rated, scores = brute_force.latest(shop_rows), brute_force.scores(shop_rows)
+    expected = [(*pair, score, rated.get(pair)) for pair, score in scores.items()]
     assert_rows(score_candidates(*model), expected)
     assert_rows(both_picks(score_candidates(*model, best=1)), brute_force.picks(shop_rows))
 

@@ -1,21 +1,19 @@
 """Every job whose result SQL can state is compared with DuckDB on the sample tables."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from pairpick.cli import named_queries
 from tests.support import assert_matches_sql
 
-PACKAGES = ["operators", "sources", "plans", "analytics", "maintenance", "streaming", "graph"]
-
 
 def jobs_with_sql():
-    for package in PACKAGES:
-        definitions = vars(import_module(f"pairpick.{package}.sql"))
-        module = import_module(f"pairpick.{package}.queries")
-        for name, job in vars(module).items():
-            sql = definitions.get(f"{name.upper()}_SQL")
-            if sql and getattr(job, "__module__", None) == module.__name__:
+    for name, job in named_queries().items():
+        definitions = job.__module__.replace(".queries", ".sql")
+        if find_spec(definitions):
+            if sql := getattr(import_module(definitions), f"{name.upper()}_SQL", None):
                 yield pytest.param(job, sql, id=name)
 
 

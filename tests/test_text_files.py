@@ -145,7 +145,8 @@ def test_cells_and_scores_are_ordered_as_text_and_read_back(spark, tmp_path):
 
 
 def test_missing_picks_are_written_empty(spark, tmp_path):
-    picks = table(spark, "user_id int, try_item int, buy_again_item int", [(2, 5, None), (10, None, 7)])
+    rows = [(2, 5, None), (10, None, 7)]
+    picks = table(spark, "user_id int, try_item int, buy_again_item int", rows)
     text_writers.write_recommendations(picks, str(tmp_path))
     assert lines_in(tmp_path) == ["10\tT:, BA:7", "2\tT:5, BA:"]
 

@@ -143,10 +143,10 @@ def test_a_basket_is_answered_once_however_often_it_comes(spark, tmp_path):
 
 
 def test_a_late_row_corrects_its_own_day_and_the_next(spark, tmp_path):
-    first = [(1, "a", 1.0, 1.9), (2, "a", 1.0, 1.9), (3, "b", 1.0, 1), (1, "a", 1.0, 90)]
-    second = [(1, "a", 2.0, 1.1), (3, "a", 1.0, 0.99), (4, "a", 1.0, 0)]
+    first = feed_rows([(1, "a", 1.0, 1.9), (2, "a", 1.0, 1.9), (3, "b", 1.0, 1), (1, "a", 1.0, 90)])
+    second = feed_rows([(1, "a", 2.0, 1.1), (3, "a", 1.0, 0.99), (4, "a", 1.0, 0)])
     job = TrendingItems(spark, str(tmp_path / "job"))
-    result = stream_with_a_crash(job, tmp_path / "in", RATING_FEED, *map(feed_rows, (first, second)))
+    result = stream_with_a_crash(job, tmp_path / "in", RATING_FEED, first, second)
     assert_rows(
         result,
         [
