@@ -41,7 +41,7 @@ def test_walk_probabilities_stay_within_their_tolerance(spark, shop_rows):
     for row in links:
         row[np.argsort(-row, kind="stable")[10:]] = 0
     moves = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
-    ends = 0.4 * np.linalg.inv(np.eye(len(items)) - 0.6 * moves)
+    ends = sum(0.4 * np.linalg.matrix_power(0.6 * moves, length) for length in range(60))
     true = {(a, b): p for a, row in zip(items, ends) for b, p in zip(items, row) if a != b}
 
     found = {(a, b): p for a, b, p in rows_of(related_items_by_walk(feed(spark, rows)))}

@@ -59,7 +59,10 @@ def test_biases_reach_the_ridge_optimum(shop, shop_rows):
     counts = Counter(entity for pair in ends for entity in pair)
     design = np.array([[float(entity in pair) for entity in counts] for pair in ends])
     centred = np.array(list(rated.values())) - np.mean(list(rated.values()))
-    best = np.linalg.solve(design.T @ design + 5 * np.eye(len(counts)), design.T @ centred)
+    normal = design.T @ design + 5 * np.eye(len(counts))
+    best = np.zeros(len(counts))
+    while np.abs(residual := design.T @ centred - normal @ best).max() > 1e-12:
+        best += residual / normal.diagonal()
 
     found = rows_of(rating_biases(shop))
     assert {row[:2]: row[2] for row in found} == counts
