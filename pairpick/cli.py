@@ -58,7 +58,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, dest: str) -> None:
     queries = named_queries()
     if name not in queries:
         raise SystemExit(f"there is no job {name}; choose from: {', '.join(sorted(queries))}")
-    save_table(queries[name](spark, data_dir), dest, mode="error")
+    save_table(queries[name](spark, data_dir), dest, replace=False)
 
 
 # Each command's job, its positional arguments, and its options.

@@ -61,7 +61,7 @@ def run_files(
     refuse_overlap(spark, [source], [f"{out}/{name}" for name in (*STAGES, QUARANTINE, RECEIPTS)])
     receipts = {stage: Location(spark, f"{out}/{RECEIPTS}/{stage}") for stage in wanted}
     for name, receipt in {**receipts, QUARANTINE: receipts["ratings"]}.items():
-        if not receipt.exists() and Location(spark, f"{out}/{name}").names():
+        if not receipt.exists() and Location(spark, f"{out}/{name}").count_entries():
             raise FileExistsError(f"{out}/{name} was not written by this job; it is left as it is")
 
     fingerprint = source_fingerprint(spark, source)
@@ -70,7 +70,7 @@ def run_files(
     ran = []
     for stage, receipt in receipts.items():
         finished = f"finished {fingerprint} {settings.get(stage, '')}"
-        if receipt.read_note() == finished and Location(spark, f"{out}/{stage}").names():
+        if receipt.read_note() == finished and Location(spark, f"{out}/{stage}").count_entries():
             log.info("stage %s is already finished", stage)
             continue
         log.info("running stage %s", stage)

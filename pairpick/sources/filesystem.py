@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The names that Spark leaves in an output folder, checksum files included.
+OUTPUT_NAMES = "{part-*,_*,.*.crc}"
+
 
 class Location:
     """A path, resolved with the session's Hadoop configuration."""
@@ -25,6 +28,15 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def count_entries(self, pattern: str | None = None) -> int:
+        """How many entries this folder has, or how many match a glob. A file counts as one entry.
+
+        Unlike :meth:`names`, this stays cheap for a folder of many thousand files.
+        """
+        if pattern:
+            return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")) or [])
+        return len(self._fs.listStatus(self._path)) if self.exists() else 0
+
     def matches(self) -> list[str]:
         """The full names of the existing paths that this path or glob pattern stands for."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
@@ -82,3 +94,15 @@ def refuse_overlap(spark: SparkSession, sources: list[str], outputs: list[str |
             for target in targets:
                 if f"{match}/".startswith(target) or target.startswith(f"{match}/"):
                     raise ValueError(f"source {match} overlaps {target}, which this job replaces")
+
+
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is free or holds nothing but a job's earlier output, and else raise.
+
+    Spark's overwrite mode empties whatever it is given, so a mistyped path would be costly.
+    """
+    folder = Location(spark, path)
+    entries = folder.count_entries()
+    if entries and entries > folder.count_entries(OUTPUT_NAMES):
+        raise FileExistsError(f"{path} holds files that no job wrote; it is left as it is")
+    return path

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pairpick.functions.naming import named
-from pairpick.sources.filesystem import OwnFolder
+from pairpick.sources.filesystem import OwnFolder, replaceable
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -67,15 +67,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_current_folder(spark)}/{name}-{uuid.uuid4().hex[:16]}"
 
 
-def save_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``rows`` as Parquet and return the written table."""
-    rows.write.parquet(path, mode=mode)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def save_table(rows: DataFrame, path: str, replace: bool = True) -> DataFrame:
+    """Write ``rows`` as Parquet, by default in place of an earlier table, and return the table."""
+    spark = rows.sparkSession
+    if replace:
+        rows.write.parquet(replaceable(spark, path), mode="overwrite")
+    else:
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read."""
-    return save_table(rows, scratch_path(rows.sparkSession, "table"), mode="error")
+    return save_table(rows, scratch_path(rows.sparkSession, "table"), replace=False)
 
 
 class IterationState:
@@ -95,7 +99,7 @@ class IterationState:
         observation = Observation()
         if self._aggregates:
             rows = rows.observe(observation, *self._aggregates)
-        self.rows = save_table(rows, f"{folder}/rows", mode="error")
+        self.rows = save_table(rows, f"{folder}/rows", replace=False)
         if self._aggregates:
             self.measures = observation.get
         if self._folder:

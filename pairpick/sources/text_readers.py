@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairpick.schemas import CELL, USER_ITEM
 from pairpick.sources import text_formats
-from pairpick.sources.scratch import scratch_path
+from pairpick.sources.scratch import save_table, scratch_path
 
 Paths = str | list[str]
 
@@ -37,7 +37,7 @@ class BadLines:
         if self.strict and (found := faulty.first()):
             raise MalformedLineError(f"{found.reason} in {found.file}: {found.line!r}")
         if self.quarantine:
-            faulty.write.parquet(self.quarantine, mode="overwrite")
+            save_table(faulty, self.quarantine)
         return parsed.where("reason IS NULL")
 
 

@@ -7,6 +7,7 @@ the order of their names.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairpick.sources.filesystem import replaceable
 from pairpick.sources.text_formats import TEXT_ID
 
 # A line is written and read whole, so a history longer than this continues on a further line.
@@ -37,7 +38,8 @@ def _write_lines(rows: DataFrame, key: Column, value: Column, path: str, ordered
     lines = rows.select(key.alias("key"), value.alias("value"))
     if ordered:
         lines = lines.orderBy("key")
-    lines.select(F.concat_ws("\t", "key", "value")).write.mode("overwrite").text(path)
+    writer = lines.select(F.concat_ws("\t", "key", "value")).write.mode("overwrite")
+    writer.text(replaceable(rows.sparkSession, path))
 
 
 def write_user_vectors(vectors: DataFrame, path: str, ordered: bool = True) -> None:

@@ -156,3 +156,12 @@ def test_an_id_that_would_not_read_back_fails_the_write(spark, tmp_path, item):
     scores = table(spark, "user_id int, item_id string, score double", [(1, item, 1.0)])
     with pytest.raises(PySparkException, match="cannot be written"):
         text_writers.write_scores(scores, str(tmp_path))
+
+
+def test_a_sink_replaces_only_earlier_output(spark, tmp_path):
+    scores = table(spark, "user_id int, item_id string, score double", [(1, "a", 1.0)])
+    write_lines(tmp_path, ["keep me"], "notes.txt")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="no job wrote"):
+            text_writers.write_scores(scores, str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me\n"
