@@ -25,10 +25,15 @@ def _activity(ratings: DataFrame, span_days: int) -> DataFrame:
     )
 
 
-def _pushes(activity: DataFrame, praise: float) -> DataFrame:
-    """Each time a user praised an item and also rated a more widely rated one, its ``anchor``."""
+def _pushes(activity: DataFrame, praise: float, min_accounts: int) -> DataFrame:
+    """Each time a user praised an item and also rated a more widely rated one, its ``anchor``.
+
+    An item that never had ``min_accounts`` raters in one span can't be in a burst, so isn't paired.
+    """
+    busy = activity.groupBy("item_id", "span").count().where(f"count >= {min_accounts}")
     raters = activity.groupBy("item_id").agg(*named(raters="count(DISTINCT user_id)"))
-    known = materialize(activity.join(materialize(raters), "item_id"))
+    items = materialize(raters.join(busy, "item_id", "left_semi"))
+    known = materialize(activity.join(items, "item_id"))
     praised = known.where(f"rating >= {praise}").selectExpr(
         "user_id", "span", "item_id AS pushed_item", "raters"
     )
@@ -76,7 +81,7 @@ def detect_rating_rings(
     """
     activity = materialize(_activity(ratings, span_days))
     traffic = materialize(activity.groupBy("span").agg(*named(traffic="count(*)")))
-    pushes = materialize(_pushes(activity, praise))
+    pushes = materialize(_pushes(activity, praise, min_accounts))
     bursts = materialize(
         _bursts(pushes, traffic, min_accounts).where(f"surprise >= {min_surprise}")
     )

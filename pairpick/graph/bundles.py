@@ -1,16 +1,42 @@
 """Sets of items, of any size, that many users rated together."""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from pairpick.functions.naming import named
-from pairpick.operators.ratings import rated_pairs, rater_counts
-from pairpick.session import task_count
+from pairpick.operators.cooccurrence import paired
+from pairpick.operators.ratings import rated_pairs
 from pairpick.sources.scratch import materialize
 
+# A set is its greatest item and the sorted list of its other items.
+SET = ["stem", "item_id"]
+
+
+def _frequent_by_size(pairs: DataFrame, support: int) -> Iterator[DataFrame]:
+    """The sets of one item, then of two and so on, that at least ``support`` users hold.
+
+    A set can only be frequent if its subsets are. So each size comes from joining a user's frequent
+    sets of the size before that share a stem (Eclat; Zaki, 2000). Unlike a prefix tree, this never
+    holds a user's items in one place, and a reseller's are spread like any hot key.
+    """
+    held = pairs.selectExpr("user_id", "slice(array(item_id), 1, 0) AS stem", "item_id")
+    while True:
+        counted = held.groupBy(SET).agg(*named(n_users="count(*)"))
+        frequent = materialize(counted.where(f"n_users >= {support}"))
+        yield frequent
+        if frequent.isEmpty():
+            return
+        survivors = materialize(held.join(frequent, SET, "left_semi"))
+        held = (
+            paired(survivors, ["user_id", "stem"])
+            .where("item_a < item_b")
+            .selectExpr("user_id", "array_append(stem, item_a) AS stem", "item_b AS item_id")
+        )
+
 
 def frequent_item_sets(
     ratings: DataFrame, min_users: int = 10, min_share: Fraction = Fraction(1, 1000)
@@ -19,25 +45,12 @@ def frequent_item_sets(
 
     A set is frequent if at least ``min_users`` users, and ``min_share`` of all, rated the whole of
     it. ``confidence`` is that of its best rule with a single item as the conclusion.
-
-    Rare items are removed before baskets are formed. At most the mean history length over
-    ``min_share`` items remain, which bounds every basket however heavy its user is.
     """
     pairs = materialize(rated_pairs(ratings))
-    all_users = pairs.select("user_id").distinct().count()
-    support = max(min_users, math.ceil(all_users * min_share))
-    frequent = materialize(rater_counts(pairs).where(f"n_users >= {support}"))
-    baskets = materialize(
-        pairs.join(frequent, "item_id", "left_semi")
-        .groupBy("user_id")
-        .agg(*named(items="collect_list(item_id)"))
-        .select("items")
+    support = max(min_users, math.ceil(pairs.select("user_id").distinct().count() * min_share))
+    sets = reduce(DataFrame.union, _frequent_by_size(pairs, support)).selectExpr(
+        "array_append(stem, item_id) AS item_set", "n_users"
     )
-    # The miner rounds a share of the baskets up to a count; aiming half a user low makes it exact.
-    share = (support - 0.5) / max(baskets.count(), support)
-    miner = FPGrowth(minSupport=share, numPartitions=task_count(ratings.sparkSession))
-    mined = miner.fit(baskets).freqItemsets
-    sets = materialize(mined.selectExpr("sort_array(items) AS item_set", "freq AS n_users"))
     return (
         sets.where("size(item_set) >= 2")
         .selectExpr("*", "explode(transform(item_set, i -> array_remove(item_set, i))) AS premise")

@@ -74,3 +74,10 @@ def test_frequent_sets_are_all_found(shop, shop_rows):
     ]
     assert max(len(items) for items, _, _ in expected) >= 4
     assert_rows(frequent_item_sets(shop, min_users=3), expected)
+
+
+def test_frequent_sets_survive_a_user_who_rated_everything(spark):
+    catalog = [f"i{n:04}" for n in range(1500)]
+    rows = [(user, item, 1.0) for n, item in enumerate(catalog) for user in (-1, n)]
+    found = frequent_item_sets(feed(spark, [*rows, (0, "i0001", 1.0)]), min_users=2)
+    assert_rows(found, [(["i0000", "i0001"], 2, 1.0)])
