@@ -75,8 +75,6 @@ def related_items_by_walk(
                 f"array_append(ends, (item_b AS place, {stop!r}d AS chance)) AS ends",
             )
         )
-    likely = (
-        ends.rows.selectExpr("item_a AS item_id", "inline(ends) AS (related_item, probability)")
-        .where(f"item_id != related_item AND probability >= {min_probability!r}d")
-    )
+    pairs = ends.rows.selectExpr("item_a AS item_id", "inline(ends) AS (related_item, probability)")
+    likely = pairs.where(f"item_id != related_item AND probability >= {min_probability!r}d")
     return translated(likely, items.select("number", "item_b"), "item_id", "related_item")

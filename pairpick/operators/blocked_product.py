@@ -1,4 +1,4 @@
-"""Multiplying ratings with a matrix too large to broadcast, without shuffling the terms.
+"""A large product of ratings and matrix, without broadcasting either or shuffling the terms.
 
 The terms outnumber the ratings by the length of a matrix column, from dozens to thousands of
 times. So users are hashed into blocks and items into stripes, and a task takes one block and one
@@ -8,8 +8,7 @@ since a bestseller simply goes to every block. The tile's scores are then comple
 which can keep just the best of them.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,19 +17,13 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pairpick.functions.hashing import bucket_of
-from pairpick.functions.naming import named
 from pairpick.operators import tile_product
+from pairpick.operators.product_size import Grid
 from pairpick.schemas import CELL, USER_ITEM
 from pairpick.session import task_count
 
 cloudpickle.register_pickle_by_value(tile_product)
 
-# What a task is planned to hold, and what a cell or a rating takes of it besides its item id.
-TILE_BYTES = 128 * 1024 * 1024
-CELL_BYTES = 24
-RATING_BYTES = 96
-# Stripes are narrow enough that a user with this many ratings fits into a tile.
-MIN_USER_RATINGS = 200
 # Beyond this many tiles, a task works through several in turn.
 MAX_TASKS = 20_000
 # How many copies of one packed row a task may make.
@@ -44,68 +37,6 @@ class Term(NamedTuple):
     of_rating: str
 
 
-class Grid(NamedTuple):
-    """A layout of the product. It has room for users with up to ``user_ratings`` ratings."""
-
-    blocks: int
-    stripes: int
-    user_ratings: int
-
-    @property
-    def tiles(self) -> int:
-        return self.blocks * self.stripes
-
-
-def choose_grid(
-    column_bytes: Sequence[tuple[float, int]], tallest: int, rating_bytes: int, tasks: int
-) -> Grid:
-    """The grid that moves the fewest bytes while filling all tasks and keeping each tile small.
-
-    More blocks copy the columns more often, though never more than once per rater; more stripes
-    copy the ratings. ``column_bytes`` pairs a number of raters with the total size of the columns
-    that have about that many, and ``tallest`` is the size of the largest column.
-    """
-    options = []
-    for blocks in {math.ceil(2 ** (step / 2)) for step in range(56)}:
-        columns = sum(size * min(raters, blocks) for raters, size in column_bytes)
-        if rating_bytes / blocks <= TILE_BYTES:
-            widest = max(columns / blocks, tallest * MIN_USER_RATINGS)
-            stripes = math.ceil(max(widest / TILE_BYTES, tasks / blocks))
-            idle_tasks = -(blocks * stripes) % tasks
-            moved = (columns + stripes * rating_bytes) * (1 + idle_tasks / (blocks * stripes))
-            options.append((moved, blocks, stripes))
-    _, blocks, stripes = min(options)
-    return Grid(blocks, stripes, int(TILE_BYTES / (tallest / stripes + RATING_BYTES)))
-
-
-def plan_grid(matrix: DataFrame, rated: DataFrame) -> Grid:
-    """Measure both inputs, in a few dozen numbers, and choose their grid."""
-    cells = matrix.selectExpr(
-        "item_b", f"octet_length(string(item_a)) + {CELL_BYTES} AS size", "0 AS raters"
-    )
-    classes = (
-        cells.union(rated.selectExpr("item_id", "0", "1"))
-        .groupBy("item_b")
-        .agg(*named(size="sum(size)", raters="sum(raters)"))
-        .groupBy(F.expr("ceil(log2(raters + 1))"))
-        .agg(
-            *named(
-                mean_raters="greatest(avg(raters), 1)",
-                total="sum(size)",
-                tallest="max(size)",
-                ratings=f"sum(raters * (octet_length(string(item_b)) + {RATING_BYTES}))",
-            )
-        )
-        .collect()
-    )
-    return choose_grid(
-        [(row.mean_raters, row.total) for row in classes],
-        max((row.tallest for row in classes), default=0),
-        sum(row.ratings for row in classes),
-        task_count(rated.sparkSession),
-    )
-
-
 def blocked_scores(
     matrix: DataFrame,
     rated: DataFrame,

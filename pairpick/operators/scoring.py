@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from pairpick.functions.naming import named
-from pairpick.operators.blocked_product import Term, blocked_scores, plan_grid
+from pairpick.operators.blocked_product import Term, blocked_scores
+from pairpick.operators.product_size import choose_grid, measure_product
 from pairpick.operators.skew import HotKeys, tiled_join
 from pairpick.schemas import MATRIX, RATINGS, SCORES, USER_ITEM, check_shape
 from pairpick.session import task_count
@@ -22,8 +23,8 @@ from pairpick.sources.scratch import materialize
 
 # A matrix is broadcast only if its cells are measured to fit in this many bytes.
 BROADCAST_BYTES = 64 * 1024 * 1024
-# What a cell takes in a hash table besides the text of its two ids.
-CELL_OVERHEAD_BYTES = 80
+# From about this many terms, the blocked product is faster than a join with a broadcast matrix.
+BLOCKED_TERMS = 20_000_000
 
 SCORE = {"score": Term("cnt", "rating")}
 
@@ -62,9 +63,9 @@ def score_candidates(
     ``rating`` is null for an unrated item, and ``score`` for a rated one out of reach. Carrying
     the ratings along saves joining them to the much larger scores afterwards.
 
-    A small matrix is broadcast, and a large one goes through the blocked product; neither way
-    shuffles a term. A plain join takes what the blocked product can't: ratings of an exact type,
-    and users too heavy for one tile.
+    A small product broadcasts its matrix, and a large one is blocked; neither way shuffles a term.
+    A join takes what the blocked product can't: ratings of an exact type, and users too heavy for
+    one tile.
 
     Args:
         best: Says that only each user's so many highest-scoring unrated items are needed, smallest
@@ -75,12 +76,14 @@ def score_candidates(
     check_shape(matrix, MATRIX, "matrix")
     check_shape(rated, RATINGS, "ratings")
     rated = rated.select(*USER_ITEM, "rating")
-    if _matrix_bytes(matrix) <= BROADCAST_BYTES:
+    size = measure_product(matrix, rated)
+    is_exact = rated.schema["rating"].dataType != DoubleType()
+    if size.broadcast_bytes <= BROADCAST_BYTES and (is_exact or size.terms < BLOCKED_TERMS):
         return _broadcast_scores(matrix, rated, sums)
-    if rated.schema["rating"].dataType != DoubleType():
+    if is_exact:
         return _joined_scores(matrix, rated, sums)
 
-    grid = plan_grid(matrix, rated)
+    grid = choose_grid(size, best, task_count(rated.sparkSession))
     if not HotKeys(rated, ["user_id"], grid.user_ratings):
         return blocked_scores(matrix, rated, grid, sums, best, decimals)
     users = materialize(rated.groupBy("user_id").count().where(f"count > {grid.user_ratings}"))
@@ -98,11 +101,6 @@ def _summed(terms_and_ratings: DataFrame, sums: Mapping[str, Term]) -> DataFrame
     return terms_and_ratings.groupBy(USER_ITEM).agg(*named(**totals, rating="max(rating)"))
 
 
-def _matrix_bytes(matrix: DataFrame) -> int:
-    id_bytes = "octet_length(string(item_a)) + octet_length(string(item_b))"
-    return matrix.selectExpr(f"sum({id_bytes} + {CELL_OVERHEAD_BYTES})").first()[0] or 0
-
-
 def _broadcast_scores(matrix: DataFrame, rated: DataFrame, sums: Mapping[str, Term]) -> DataFrame:
     """Bring a small matrix to the users; no user can have more terms than it has cells.
 

@@ -31,11 +31,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step that multiplies its rows should run in.
 
     Adaptive execution sizes partitions by their input, so it would fold a small input with a
-    huge output into one task. Such steps fix their partition count with this number instead.
+    huge output into one task. Such steps use the configured shuffle partitions instead, and at
+    least one per core.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unless_set = "1" if is_local(spark) else "200"
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", unless_set))
     return max(configured, spark.sparkContext.defaultParallelism)

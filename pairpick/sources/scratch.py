@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pairpick.functions.naming import named
+from pairpick.session import is_local
 from pairpick.sources.filesystem import OwnFolder, replaceable
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,11 +25,10 @@ _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=Non
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"
 

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pairpick.operators import blocked_product, scoring, tile_product
-from pairpick.operators.blocked_product import TILE_BYTES, Grid, choose_grid
 from pairpick.operators.cooccurrence import count_pairs
+from pairpick.operators.product_size import TILE_BYTES, Grid, ProductSize, choose_grid
 from pairpick.operators.ratings import stored_tally
 from pairpick.operators.scoring import partial_products, score_candidates, sum_scores
 from pairpick.operators.selection import both_picks
@@ -29,7 +29,7 @@ def layout(request, monkeypatch):
     if request.param != "broadcast":
         monkeypatch.setattr(scoring, "BROADCAST_BYTES", -1)
     if "heavy" in request.param:
-        monkeypatch.setattr(scoring, "plan_grid", lambda *inputs: Grid(5, 7, user_ratings=6))
+        monkeypatch.setattr(scoring, "choose_grid", lambda *inputs: Grid(5, 7, user_ratings=6))
         monkeypatch.setattr(blocked_product, "COPIES_PER_TASK", 2)
         monkeypatch.setattr(blocked_product, "MAX_TASKS", 1)
 
@@ -109,10 +109,12 @@ def test_one_tile_matches_loops(cells, rated, best, batch_terms, dense_ratio):
 
 @pytest.mark.parametrize("column", [1_200, 40_000, 10**9], ids=["sparse", "dense", "bestseller"])
 @pytest.mark.parametrize("n_items", [10**4, 10**7, 10**10])
-def test_tiles_stay_small_at_any_scale(n_items, column):
-    classes = [(15, n_items * min(column, 40_000)), (n_items * 5, column)]
-    grid = choose_grid(classes, column, n_items * 20 * 100, tasks=4000)
-    tiles = grid.blocks * grid.stripes
-    assert tiles >= 4000 and grid.user_ratings >= 100
-    assert sum(size * min(raters, grid.blocks) for raters, size in classes) / tiles <= TILE_BYTES
-    assert n_items * 20 * 100 / grid.blocks <= TILE_BYTES
+@pytest.mark.parametrize("best", [None, 10])
+def test_tiles_stay_small_at_any_scale(best, n_items, column):
+    columns = [(15, n_items * min(column, 40_000)), (n_items * 5, column)]
+    size = ProductSize(columns, column, 0, n_items * 20, n_items * 20 * 100, 0)
+    grid = choose_grid(size, best, tasks=4000)
+    assert grid.tiles >= 4000 and grid.user_ratings >= 100
+    assert sum(n * min(raters, grid.blocks) for raters, n in columns) / grid.tiles <= TILE_BYTES
+    assert size.rating_bytes / grid.blocks <= TILE_BYTES
+    assert best or sum(n * raters for raters, n in columns) / grid.tiles <= TILE_BYTES
