@@ -65,6 +65,15 @@ def test_a_load_is_added_once_or_not_at_all(spark, tmp_path, shop_rows):
     assert_rows(model.ratings().drop("seq"), brute_force.usable(shop_rows))
 
 
+def test_only_missing_daily_loads_are_added_even_out_of_order(spark, tmp_path):
+    rows = [(1, "a", 1.0, 0), (1, "a", 2.0, 1), (1, "b", 3.0, 1), (2, "b", None, 2)]
+    model = SavedModel(spark, str(tmp_path))
+    model.add_daily_loads(feed(spark, rows[1:3]))
+    model.add_daily_loads(feed(spark, rows))
+    assert model.tables.version == 3
+    assert_rows(model.matrix(), flat(brute_force.matrix(rows)))
+
+
 def test_withdrawing_equals_rebuilding_and_can_be_repeated(spark, tmp_path, shop, shop_rows):
     asked = [(0, ""), (0, ""), (1, None), (1, "b0"), (901, "alone"), (None, "7"), (5, "unrated")]
     requests = table(spark, "user_id bigint, item_id string", asked)
