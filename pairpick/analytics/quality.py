@@ -122,20 +122,20 @@ def item_rating_summary(ratings: DataFrame) -> DataFrame:
         .groupBy("item_id", "rating")
         .agg(*named(rows="sum(times)", users="count(*)", repeaters="count_if(first_seq < seq)"))
     )
-    counted = with_running_total(histogram, ["item_id"], ["rating"], "users", "up_to")
-    totals = materialize(histogram.groupBy("item_id").agg(*named(total="sum(users)")))
-    lower = "min(rating) FILTER (WHERE 2 * up_to >= total)"
-    upper = "min(rating) FILTER (WHERE 2 * up_to > total)"
-    return (
-        counted.join(totals, "item_id")
-        .groupBy("item_id")
-        .agg(
+    items = materialize(
+        histogram.groupBy("item_id").agg(
             *named(
                 n_rows="sum(rows)",
                 n_users="sum(users)",
                 n_repeat_users="sum(repeaters)",
                 mean_rating="sum(rating * users) / sum(users)",
-                median_rating=f"{lower} / 2 + {upper} / 2",
             )
         )
     )
+    middle = materialize(
+        with_running_total(histogram, ["item_id"], ["rating"], "users", "up_to")
+        .join(items, "item_id")
+        .where("n_users BETWEEN 2 * (up_to - users) AND 2 * up_to")
+        .select("item_id", "rating")
+    )
+    return items.join(middle.groupBy("item_id").agg(*named(median_rating="avg(rating)")), "item_id")

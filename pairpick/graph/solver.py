@@ -29,7 +29,7 @@ def _conjugate_gradients(nodes: DataFrame, send: Send, tolerance: float) -> Data
     """Conjugate gradients, preconditioned with the diagonal.
 
     The state has the solution ``x``, the residual ``r``, the search direction ``p`` and
-    ``q = A p``. The inner products are observed while it is written, and the next residual's is
+    ``q = A p``. Its inner products are taken together, and that of the next residual is
     expanded from them, so a step is one pass over the links and collects just five numbers.
     """
 

@@ -3,8 +3,8 @@
 The output folder gets ``ratings`` and ``quarantine`` as tables, the five results ``histories``,
 ``matrix``, ``products``, ``scores`` and ``picks`` as text, and ``_receipts``, one per stage.
 A receipt is blanked before its stage starts and filled in after it ends, with a fingerprint of
-the input and the settings. So a half-written stage is never taken for a finished one, and a
-folder without a receipt is known not to be this job's.
+the input, the settings and the size of the output. So a half-written or damaged stage is never
+taken for a finished one, and a folder without a receipt is known not to be this job's.
 """
 
 import logging
@@ -66,17 +66,21 @@ def run_files(
 
     fingerprint = source_fingerprint(spark, source)
     settings = {"ratings": f"strict={strict}", "picks": f"floor={floor} seed={seed}"}
+
+    def finished(stage: str) -> str:
+        written = Location(spark, f"{out}/{stage}").extent()
+        return f"{written} from input {fingerprint} {settings.get(stage, '')}"
+
     run = _Run(spark, source, out, floor, seed, strict)
     ran = []
     for stage, receipt in receipts.items():
-        finished = f"finished {fingerprint} {settings.get(stage, '')}"
-        if receipt.read_note() == finished and Location(spark, f"{out}/{stage}").count_entries():
+        if receipt.read_note() == finished(stage):
             log.info("stage %s is already finished", stage)
             continue
         log.info("running stage %s", stage)
         receipt.write_note("")
         run.steps[stage](f"{out}/{stage}")
-        receipt.write_note(finished)
+        receipt.write_note(finished(stage))
         ran.append(stage)
     return ran
 

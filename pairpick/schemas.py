@@ -22,6 +22,13 @@ _ID = (IntegralType, StringType)
 _NUMBER = (NumericType,)
 
 RATINGS: Shape = {"user_id": _ID, "item_id": _ID, "rating": _NUMBER}
+# Ratings that are kept across loads have fixed id types, and need ``seq`` to tell which is later.
+STORED_RATINGS: Shape = {
+    "user_id": (IntegralType,),
+    "item_id": (StringType,),
+    "rating": _NUMBER,
+    "seq": (IntegralType,),
+}
 SCORES: Shape = {"user_id": _ID, "item_id": _ID, "score": _NUMBER}
 MATRIX: Shape = {"item_a": _ID, "item_b": _ID, "cnt": _NUMBER}
 

@@ -37,6 +37,13 @@ class Location:
             return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")) or [])
         return len(self._fs.listStatus(self._path)) if self.exists() else 0
 
+    def extent(self) -> str:
+        """How many files and bytes lie under this path, in words."""
+        if not self.exists():
+            return "nothing"
+        summary = self._fs.getContentSummary(self._path)
+        return f"{summary.getFileCount()} files of {summary.getLength()} bytes"
+
     def matches(self) -> list[str]:
         """The full names of the existing paths that this path or glob pattern stands for."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]

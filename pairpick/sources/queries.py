@@ -11,7 +11,6 @@ from pairpick.sources import staging, text_readers, text_writers
 from pairpick.sources.scratch import scratch_path
 from pairpick.sources.tables import load_table, unpack_text_files
 from pairpick.sources.text_readers import SKIP, scratch_quarantine
-from pairpick.sources.text_writers import fits_text
 
 
 def _numbered_entries(vectors: DataFrame) -> DataFrame:
@@ -20,8 +19,8 @@ def _numbered_entries(vectors: DataFrame) -> DataFrame:
 
 
 def _exportable(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows of a table whose item can be spelled in the text formats."""
-    return load_table(spark, data_dir, name).where(fits_text("item_id"))
+    rows = load_table(spark, data_dir, name)
+    return text_writers.exportable(rows, scratch_path(spark, "quarantine"))
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

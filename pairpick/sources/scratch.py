@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pairpick.functions.naming import named
 from pairpick.session import is_local
@@ -86,7 +86,7 @@ class IterationState:
     """The table that an iterative job carries from step to step. Only the newest is kept."""
 
     def __init__(self, rows: DataFrame, **measures: str):
-        """``measures`` are SQL aggregates that are taken of every state while it is written."""
+        """``measures`` are SQL aggregates that are taken of every state once it is written."""
         self._aggregates = named(**measures)
         self._parent = _current_folder(rows.sparkSession)
         self._folder: OwnFolder | None = None
@@ -96,12 +96,9 @@ class IterationState:
     def advance(self, rows: DataFrame) -> None:
         """Replace the state with ``rows``, which may be derived from it."""
         folder = OwnFolder(rows.sparkSession, self._parent, "state")
-        observation = Observation()
-        if self._aggregates:
-            rows = rows.observe(observation, *self._aggregates)
         self.rows = save_table(rows, f"{folder}/rows", replace=False)
         if self._aggregates:
-            self.measures = observation.get
+            self.measures = self.rows.agg(*self._aggregates).collect()[0].asDict()
         if self._folder:
             self._folder.remove()
         self._folder = folder

@@ -8,15 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairpick.sources.filesystem import replaceable
+from pairpick.sources.scratch import save_table
 from pairpick.sources.text_formats import TEXT_ID
 
 # A line is written and read whole, so a history longer than this continues on a further line.
 MAX_LINE_ENTRIES = 5_000_000
 
 
-def fits_text(name: str) -> Column:
-    """Whether an id can be written: it is not empty and holds no separator or line break."""
-    return F.col(name).cast("string").rlike(TEXT_ID)
+def exportable(rows: DataFrame, quarantine: str) -> DataFrame:
+    """The rows whose ``item_id`` text can spell. The others replace the ``quarantine`` table.
+
+    Text can't spell an id that is null or empty, or holds a separator or a line break.
+    """
+    fits = F.isnotnull("item_id") & F.col("item_id").cast("string").rlike(TEXT_ID)
+    save_table(rows.where(~fits), quarantine)
+    return rows.where(fits)
 
 
 def _id_text(value: Column) -> Column:

@@ -70,7 +70,7 @@ def test_the_stages_run_one_by_one_give_the_same_files(spark, finished, tmp_path
     assert saved(tmp_path) == saved(finished)
 
 
-def test_a_run_resumes_after_a_failure_and_notices_new_settings_and_input(
+def test_a_run_resumes_after_a_failure_and_notices_damage_new_settings_and_new_input(
     spark, finished, tmp_path, monkeypatch
 ):
     source, out = write_lines(tmp_path / "in", LINES), tmp_path / "out"
@@ -86,6 +86,10 @@ def test_a_run_resumes_after_a_failure_and_notices_new_settings_and_input(
     assert run_files(spark, source, str(out)) == ["products", "scores", "picks"]
     assert saved(out) == saved(finished)
 
+    max((out / "matrix").glob("part-*")).write_text("")
+    assert run_files(spark, source, str(out)) == ["matrix"]
+    assert saved(out) == saved(finished)
+
     assert run_files(spark, source, str(out), floor=21.0) == ["picks"]
     assert lines_in(out / "picks")[:3] == ["1\tT:104, BA:", "10\tT:, BA:", "2\tT:, BA:"]
 

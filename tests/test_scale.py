@@ -101,7 +101,7 @@ def test_filters_and_projections_reach_the_scan(shop, capsys):
     assert "LessThan(rating,Infinity)" in plan
 
 
-def test_the_recommender_stays_in_the_jvm_and_forms_no_cross_product(shop, capsys):
+def test_a_small_product_stays_in_the_jvm_and_forms_no_cross_product(shop, capsys):
     plan = plan_of(recommend(shop), capsys)
     assert not any(step in plan for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 

@@ -158,6 +158,12 @@ def test_an_id_that_would_not_read_back_fails_the_write(spark, tmp_path, item):
         text_writers.write_scores(scores, str(tmp_path))
 
 
+def test_unspellable_items_can_be_set_aside_before_an_export(spark, tmp_path):
+    items = table(spark, "item_id string", [("a b",), ("a:b",), ("",), (None,)])
+    assert_rows(text_writers.exportable(items, str(tmp_path)), [("a b",)])
+    assert_rows(spark.read.parquet(str(tmp_path)), [("a:b",), ("",), (None,)])
+
+
 def test_a_sink_replaces_only_earlier_output(spark, tmp_path):
     scores = table(spark, "user_id int, item_id string, score double", [(1, "a", 1.0)])
     write_lines(tmp_path, ["keep me"], "notes.txt")

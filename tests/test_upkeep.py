@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from pairpick.maintenance.model import SavedModel
 from pairpick.maintenance.published import PublishedPicks
-from pairpick.schemas import GUEST_BASKETS, RATING_FEED, UPLOADED_LINES
+from pairpick.schemas import GUEST_BASKETS, RATING_FEED, UPLOADED_LINES, SchemaError
 from pairpick.sources import versioned
 from pairpick.sources.filesystem import Location
 from pairpick.sources.versioned import Table, VersionedTables
@@ -65,6 +65,11 @@ def test_a_load_is_added_once_or_not_at_all(spark, tmp_path, shop_rows):
     assert_rows(model.ratings().drop("seq"), brute_force.usable(shop_rows))
 
 
+def test_a_load_without_an_order_is_refused(spark, tmp_path, shop):
+    with pytest.raises(SchemaError, match="seq is missing"):
+        SavedModel(spark, str(tmp_path)).add("load", shop.drop("seq"))
+
+
 def test_only_missing_daily_loads_are_added_even_out_of_order(spark, tmp_path):
     rows = [(1, "a", 1.0, 0), (1, "a", 2.0, 1), (1, "b", 3.0, 1), (2, "b", None, 2)]
     model = SavedModel(spark, str(tmp_path))
