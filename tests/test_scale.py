@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from pairpick.graph.links import sender
+from pairpick.graph.links import sender, translated
 from pairpick.operators.ordering import (
     order_by_key,
     top_k,
@@ -18,7 +18,7 @@ from pairpick.operators.ordering import (
     with_previous,
     with_running_total,
 )
-from pairpick.operators.ratings import rated_pairs
+from pairpick.operators.ratings import rated_pairs, rater_counts
 from pairpick.operators.skew import tiled_join
 from pairpick.plans.recommend import recommend
 from pairpick.sources.scratch import IterationState, materialize, scratch_scope, shared_folder
@@ -58,6 +58,20 @@ def test_tiled_join_is_exact_and_spreads_a_hot_key(spark, lopsided, lopsided_row
     assert max(per_task.values()) < len(expected) / 3
 
 
+def test_a_lookup_on_a_hot_key_is_split_by_adaptive_execution(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    rows = session.range(30_000, numPartitions=8)
+    pairs = rows.selectExpr("id AS user_id", "if(id % 10 = 0, id, -1) AS item_id")
+    looked_up = translated(pairs, materialize(rater_counts(pairs)), "item_id")
+
+    assert Counter(raters for _, raters in looked_up.collect()) == {27_000: 27_000, 1: 3_000}
+    assert "skew=true" in plan_of(looked_up, capsys)
+
+
 @pytest.mark.parametrize("window_rows", [1, 1000], ids=["sliced", "plain"])
 def test_running_totals_and_previous_rows(lopsided, lopsided_rows, window_rows):
     totals, previous = [], []
