@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a join partition that is large in bytes, which is enough for lookups.
-It cannot foresee a many-to-many join whose small input has a huge output, as with a bestseller
-or a reseller. Those joins go through :func:`tiled_join`.
+Adaptive execution splits a join partition that is large in bytes, but not if a neighbouring step
+shares the join's partitioning; :func:`lookup_join` splits a hot key in any plan. Nor can it
+foresee a many-to-many join whose small input has a huge output, as with a bestseller or a
+reseller. Those joins go through :func:`tiled_join`.
 
 Everything here first sizes up its keys in a job of its own, so pass stored tables. The sizes only
 decide where rows go. Every row is always joined, so they can be estimates.
@@ -82,6 +83,29 @@ class HotKeys:
         return sized.selectExpr(*rows.columns, f"{piece} AS piece")
 
 
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    spread_by: list[str],
+    how: str = "inner",
+    piece_rows: int = PIECE_ROWS,
+) -> DataFrame:
+    """The inner or left join of ``rows`` with a ``table`` that has few rows per key.
+
+    The rows of a hot key are spread over tasks by their ``spread_by`` columns, and the table's
+    rows for that key follow them. Keys are tracked by hash, so they may be wide, but they need the
+    same types on both sides.
+    """
+    route = F.xxhash64(*keys).alias("route")
+    hot = HotKeys(rows.select(route), ["route"], piece_rows)
+    if not hot:
+        return rows.join(table, keys, how)
+    shares = hot.split(rows.select("*", route), spread_by).drop("route")
+    copies = hot.copy(table.select("*", route)).drop("route")
+    return shares.join(copies, [*keys, "piece"], how).drop("piece")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: list[str], piece_rows: int = PIECE_ROWS
 ) -> DataFrame:

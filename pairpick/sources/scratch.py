@@ -6,7 +6,7 @@ them live in one folder per application, which is removed when the application e
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -82,6 +82,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession, "table"), replace=False)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the intermediate tables it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return save_table(build(), path, replace=False)
+
+
 class IterationState:
     """The table that an iterative job carries from step to step. Only the newest is kept."""
 
