@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairpick.llm import bpe, exact_dedup, language_id, mixing, pii, quality, sharding
+from pairpick.llm.embedding_dedup import embedding_duplicates
+from pairpick.llm.jaccard_join import near_duplicates
+from pairpick.llm.language_model import score_documents, train_language_model
 from pairpick.llm.words import word_count
 from pairpick.operators.ordering import with_running_total
 from pairpick.sources.scratch import materialize
@@ -53,6 +56,11 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of equally labelled vectors that cosines of 0.98 or more link."""
+    return embedding_duplicates(load_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles learned from three quarters of the corpus."""
     docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(2, 4)
@@ -79,6 +87,26 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return near_duplicates(load_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def score_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model learned from nine tenths of the corpus."""
+    docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(0, 10)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays among those equal to it up to white space."""
     docs = load_table(spark, data_dir, "documents")

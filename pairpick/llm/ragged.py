@@ -38,8 +38,8 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values))
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
 def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
