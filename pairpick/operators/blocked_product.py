@@ -13,14 +13,16 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pairpick.functions.hashing import bucket_of
 from pairpick.operators import tile_product
 from pairpick.operators.product_size import Grid
+from pairpick.operators.skew import lookup_join
 from pairpick.schemas import CELL, USER_ITEM
 from pairpick.session import task_count
+from pairpick.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(tile_product)
 
@@ -37,27 +39,64 @@ class Term(NamedTuple):
     of_rating: str
 
 
+class Trim(NamedTuple):
+    """Which of a user's unrated items are needed: all, or the ``best`` few by the first sum.
+
+    Sums are compared after rounding to ``decimals`` places, if that is set. Among equals the
+    smallest ids come first, unless ``keep_ties`` asks for all of them.
+    """
+
+    best: int | None = None
+    decimals: int | None = None
+    keep_ties: bool = False
+
+
+class Stripes:
+    """Knows the stripes in which a rating of an item is needed."""
+
+    def __init__(self, cells: DataFrame, grid: Grid):
+        self._count = grid.stripes
+        self._reached = None
+        if grid.routed:
+            stripes = F.collect_set(self.of("item_a")).alias("reached")
+            self._reached = materialize(cells.groupBy(F.expr("item_b AS item_id")).agg(stripes))
+
+    def of(self, item: str) -> Column:
+        return bucket_of([item], self._count)
+
+    def copy(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Repeat each row about an ``item_id`` with every ``stripe`` that needs it."""
+        if self._reached is None:
+            return rows.selectExpr("*", f"explode(sequence(0, {self._count - 1})) AS stripe")
+        own = F.array(self.of("item_id"))
+        needed = F.explode(F.array_union(F.coalesce("reached", own), own)).alias("stripe")
+        known = lookup_join(rows, self._reached, ["item_id"], [spread_by], "left")
+        return known.select(*rows.columns, needed)
+
+
 def blocked_scores(
-    matrix: DataFrame,
-    rated: DataFrame,
-    grid: Grid,
-    sums: Mapping[str, Term],
-    best: int | None,
-    decimals: int | None,
+    matrix: DataFrame, rated: DataFrame, grid: Grid, sums: Mapping[str, Term], trim: Trim
 ) -> DataFrame:
     """``user_id, item_id``, the ``sums`` as doubles, and ``rating``, computed tile by tile."""
-    names = list(sums)
+    names, options = list(sums), trim._asdict()
 
     def multiply(ratings: pa.Table, columns: pa.Table) -> pa.Table:
-        return tile_product.multiply_tile(ratings, columns, names, best, decimals)
+        return tile_product.multiply_tile(ratings, columns, names, **options)
 
-    tile = f"block * {grid.stripes} + stripe AS tile"
+    item = rated.schema["item_id"].dataType.simpleString()
+    cells = matrix.selectExpr(
+        *(f"cast({name} AS {item}) AS {name}" for name in CELL),
+        *(f"double({term.of_cell}) AS {name}" for name, term in sums.items()),
+    )
+    stripes = Stripes(cells, grid)
     blocked = rated.withColumn("block", bucket_of(["user_id"], grid.blocks))
-    columns = _copied_to_blocks(_packed_columns(matrix, blocked, grid, sums), grid).selectExpr(
+
+    tile = f"bigint(block) * {grid.stripes} + stripe AS tile"
+    columns = _copied_to_blocks(_packed_columns(cells, blocked, stripes, grid), grid).selectExpr(
         "item_b", "item_a", *names, tile
     )
-    placed = blocked.withColumn("own_stripe", bucket_of(["item_id"], grid.stripes))
-    ratings = _copied_to_stripes(placed, grid).selectExpr(
+    placed = blocked.withColumn("own_stripe", stripes.of("item_id"))
+    ratings = stripes.copy(placed, "user_id").selectExpr(
         *USER_ITEM,
         *(f"double({term.of_rating}) AS {name}" for name, term in sums.items()),
         "if(stripe = own_stripe, rating, NULL) AS rating",
@@ -67,35 +106,29 @@ def blocked_scores(
     return tiles.applyInArrow(multiply, ratings.drop("tile").schema.toNullable())
 
 
-def _packed_columns(
-    matrix: DataFrame, blocked: DataFrame, grid: Grid, sums: Mapping[str, Term]
-) -> DataFrame:
+def _packed_columns(cells: DataFrame, blocked: DataFrame, stripes: Stripes, grid: Grid) -> DataFrame:
     """One row per stripe of each rated item's column, with the ``blocks`` that rated the item.
 
     Arrow packs a task's share of the cells several times faster than ``collect_list`` and a join.
     """
-    names = list(sums)
+    names = [name for name in cells.columns if name not in CELL]
 
     def pack(cells: pa.Table, requests: pa.Table) -> pa.Table:
         return tile_product.pack_columns(cells, requests, names)
 
     def in_shares(rows: DataFrame) -> GroupedData:
-        share = bucket_of(["stripe", "item_b"], grid.tiles)
+        share = F.pmod(F.xxhash64("stripe", "item_b"), grid.tiles)
         return _dealt(rows.withColumn("share", share), "share", grid)
 
-    item = blocked.schema["item_id"].dataType.simpleString()
-    cells = matrix.selectExpr(
-        *(f"cast({name} AS {item}) AS {name}" for name in CELL),
-        *(f"double({term.of_cell}) AS {name}" for name, term in sums.items()),
-    ).withColumn("stripe", bucket_of(["item_a"], grid.stripes))
-    requests = _copied_to_stripes(blocked.selectExpr("item_id AS item_b", "block").distinct(), grid)
+    requests = stripes.copy(blocked.select("item_id", "block").distinct(), "block")
+    sides = (
+        in_shares(cells.withColumn("stripe", stripes.of("item_a"))),
+        in_shares(requests.withColumnRenamed("item_id", "item_b")),
+    )
+    item = cells.schema["item_a"].dataType.simpleString()
     factors = ", ".join(f"{name} array<double>" for name in names)
     schema = f"item_b {item}, stripe int, item_a array<{item}>, {factors}, blocks array<int>"
-    return in_shares(cells).cogroup(in_shares(requests)).applyInArrow(pack, schema)
-
-
-def _copied_to_stripes(rows: DataFrame, grid: Grid) -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(0, {grid.stripes - 1})) AS stripe")
+    return GroupedData.cogroup(*sides).applyInArrow(pack, schema)
 
 
 def _copied_to_blocks(packed: DataFrame, grid: Grid) -> DataFrame:
@@ -114,5 +147,7 @@ def _tasks(rows: DataFrame, grid: Grid) -> int:
 
 
 def _dealt(rows: DataFrame, number: str, grid: Grid) -> GroupedData:
-    """Group by a small number, dealing the groups to tasks in turn; hashing so few is uneven."""
-    return rows.repartitionById(_tasks(rows, grid), number).groupBy(number)
+    """Group by a 64-bit number, dealing the groups to tasks in turn; hashing few is uneven."""
+    tasks = _tasks(rows, grid)
+    numbered = rows.selectExpr("*", f"int({number} % {tasks}) AS task")
+    return numbered.repartitionById(tasks, "task").groupBy("task", number)

@@ -17,14 +17,24 @@ RATING_BYTES = 72
 HASHED_CELL_BYTES = 80
 # Stripes are narrow enough that a user with this many ratings fits into a tile.
 MIN_USER_RATINGS = 200
+USER_SHARE_OF_TILE = MIN_USER_RATINGS * RATING_BYTES / TILE_BYTES
+# Looking up the stripes of each rating's column costs about as much as this many copies of it.
+ROUTING_COPIES = 3
 BLOCK_COUNTS = sorted({math.ceil(2 ** (step / 2)) for step in range(56)})
 
 
-class ProductSize(NamedTuple):
-    """``columns`` pairs a number of raters with the bytes of all columns with about so many."""
+class Columns(NamedTuple):
+    """A ``number`` of matrix columns with about so many ``raters`` and ``cells`` each."""
+
+    number: int
+    raters: float
+    cells: float
+    total_bytes: int
+    tallest_bytes: int
 
-    columns: list[tuple[float, int]]
-    tallest_column_bytes: int
+
+class ProductSize(NamedTuple):
+    columns: list[Columns]
     broadcast_bytes: int
     ratings: int
     rating_bytes: int
@@ -32,11 +42,15 @@ class ProductSize(NamedTuple):
 
 
 class Grid(NamedTuple):
-    """Users in ``blocks`` and items in ``stripes``, with room for ``user_ratings`` per user."""
+    """Users in ``blocks`` and items in ``stripes``, with room for ``user_ratings`` per user.
+
+    A rating goes to all stripes, or if ``routed`` only to its own and those its column reaches.
+    """
 
     blocks: int
     stripes: int
     user_ratings: int
+    routed: bool = False
 
     @property
     def tiles(self) -> int:
@@ -44,7 +58,7 @@ class Grid(NamedTuple):
 
 
 def measure_product(matrix: DataFrame, rated: DataFrame) -> ProductSize:
-    """Size up both inputs in one pass. Only one row per power of two of raters is collected."""
+    """Size up both inputs in one pass. One row per power of two of raters and of cells is kept."""
     cells = matrix.selectExpr("item_b", "1 AS cell", "octet_length(string(item_a)) AS text")
     items = (
         cells.union(rated.selectExpr("item_id", "0", "0"))
@@ -54,11 +68,13 @@ def measure_product(matrix: DataFrame, rated: DataFrame) -> ProductSize:
     )
     column_bytes = f"text + cells * {CELL_BYTES}"
     classes = (
-        items.groupBy(F.expr("ceil(log2(raters + 1))"))
+        items.groupBy(F.expr("ceil(log2(raters + 1))"), F.expr("ceil(log2(cells + 1))"))
         .agg(
             *named(
+                number="count(*)",
                 mean_raters="greatest(avg(raters), 1)",
-                column_bytes=f"sum({column_bytes})",
+                mean_cells="avg(cells)",
+                total=f"sum({column_bytes})",
                 tallest=f"max({column_bytes})",
                 broadcast_bytes=f"sum(text + cells * (own_text + {HASHED_CELL_BYTES}))",
                 ratings="sum(raters)",
@@ -70,30 +86,61 @@ def measure_product(matrix: DataFrame, rated: DataFrame) -> ProductSize:
     )
     totals = ("broadcast_bytes", "ratings", "rating_bytes", "terms")
     return ProductSize(
-        columns=[(row.mean_raters, row.column_bytes) for row in classes],
-        tallest_column_bytes=max((row.tallest for row in classes), default=0),
+        [Columns(c.number, c.mean_raters, c.mean_cells, c.total, c.tallest) for c in classes],
         **{name: sum(row[name] for row in classes) for name in totals},
     )
 
 
+def _tallest_first(size: ProductSize) -> list[Columns]:
+    return sorted(size.columns, key=lambda columns: -columns.tallest_bytes)
+
+
+def _bytes_of_tallest(size: ProductSize, n: int) -> int:
+    """The most that the columns of a user with ``n`` ratings can hold. None is rated twice."""
+    total = 0
+    for columns in _tallest_first(size):
+        total += min(n, columns.number) * columns.tallest_bytes
+        n -= min(n, columns.number)
+    return total
+
+
+def _ratings_that_fit(size: ProductSize, stripes: int) -> int:
+    """How many ratings of one user fit a tile, even if they are of the tallest columns."""
+    room, n = TILE_BYTES, 0
+    for columns in _tallest_first(size):
+        each = columns.tallest_bytes / stripes + RATING_BYTES
+        if columns.number * each > room:
+            return n + int(room / each)
+        room, n = room - columns.number * each, n + columns.number
+    return n + int(room / RATING_BYTES)
+
+
+def _routed_copies(size: ProductSize, stripes: int) -> float:
+    """What routing costs per rating, in copies of it."""
+    copies = sum(c.number * c.raters * min(c.cells + 1, stripes) for c in size.columns)
+    return copies / max(size.ratings, 1) + ROUTING_COPIES
+
+
 def choose_grid(size: ProductSize, best: int | None, tasks: int) -> Grid:
     """The grid that moves the fewest bytes while filling all tasks and keeping each tile small.
 
     More blocks copy the columns more often, though never more than once per rater; more stripes
-    copy the ratings. A tile also holds its result: ``best`` scores per user, or else all of them.
+    copy the ratings, though never more than once per cell of their own column. A tile also holds
+    its result: ``best`` scores per user, or else all of them.
     """
     if best is None:
-        per_stripe, scores = size.rating_bytes, sum(raters * n for raters, n in size.columns)
+        per_stripe, scores = size.rating_bytes, sum(c.raters * c.total_bytes for c in size.columns)
     else:
         per_stripe, scores = size.rating_bytes + size.ratings * best * CELL_BYTES, 0
+    one_user = _bytes_of_tallest(size, MIN_USER_RATINGS) / (1 - USER_SHARE_OF_TILE)
 
     options = []
     for blocks in (n for n in BLOCK_COUNTS if per_stripe / n <= TILE_BYTES):
-        columns = sum(min(raters, blocks) * n for raters, n in size.columns)
-        width = max(columns / blocks, scores / blocks, size.tallest_column_bytes * MIN_USER_RATINGS)
+        columns = sum(min(c.raters, blocks) * c.total_bytes for c in size.columns)
+        width = max(columns / blocks, scores / blocks, one_user)
         stripes = math.ceil(max(width / TILE_BYTES, tasks / blocks))
+        copies = min(stripes, _routed_copies(size, stripes))
         busy_share = blocks * stripes / (math.ceil(blocks * stripes / tasks) * tasks)
-        options.append(((columns + stripes * per_stripe) / busy_share, blocks, stripes))
-    _, blocks, stripes = min(options)
-    per_rating = size.tallest_column_bytes / stripes + RATING_BYTES
-    return Grid(blocks, stripes, int(TILE_BYTES / per_rating))
+        options.append(((columns + copies * per_stripe) / busy_share, blocks, stripes, copies))
+    _, blocks, stripes, copies = min(options)
+    return Grid(blocks, stripes, _ratings_that_fit(size, stripes), routed=copies < stripes)

@@ -11,11 +11,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DecimalType, IntegralType
 
 from pairpick.functions.naming import named
-from pairpick.operators.blocked_product import Term, blocked_scores
-from pairpick.operators.product_size import choose_grid, measure_product
+from pairpick.operators.blocked_product import Term, Trim, blocked_scores
+from pairpick.operators.product_size import Grid, choose_grid, measure_product
 from pairpick.operators.skew import HotKeys, tiled_join
 from pairpick.schemas import MATRIX, RATINGS, SCORES, USER_ITEM, check_shape
 from pairpick.session import task_count
@@ -25,6 +25,8 @@ from pairpick.sources.scratch import materialize
 BROADCAST_BYTES = 64 * 1024 * 1024
 # From about this many terms, the blocked product is faster than a join with a broadcast matrix.
 BLOCKED_TERMS = 20_000_000
+# Below this, doubles add whole numbers exactly, and a decimal can be scaled to one exactly.
+EXACT_LIMIT = 2**50
 
 SCORE = {"score": Term("cnt", "rating")}
 
@@ -57,6 +59,7 @@ def score_candidates(
     best: int | None = None,
     decimals: int | None = None,
     sums: Mapping[str, Term] = SCORE,
+    keep_ties: bool = False,
 ) -> DataFrame:
     """``user_id, item_id, score, rating`` for every item that a user reaches or has rated.
 
@@ -64,32 +67,63 @@ def score_candidates(
     the ratings along saves joining them to the much larger scores afterwards.
 
     A small product broadcasts its matrix, and a large one is blocked; neither way shuffles a term.
-    A join takes what the blocked product can't: ratings of an exact type, and users too heavy for
-    one tile.
+    A join takes the users that the blocked product can't: those too heavy for one tile, and those
+    whose exact sums might not fit a double. All three ways give the same scores, of the same type.
 
     Args:
         best: Says that only each user's so many highest-scoring unrated items are needed, smallest
             id first among equals. Other unrated items may then be left out.
         decimals: The places to which scores are rounded for that comparison.
         sums: The sums to form in place of ``score``. ``best`` goes by the first.
+        keep_ties: Every item that ties with one of the ``best`` is needed too, as for a lot.
     """
     check_shape(matrix, MATRIX, "matrix")
     check_shape(rated, RATINGS, "ratings")
     rated = rated.select(*USER_ITEM, "rating")
     size = measure_product(matrix, rated)
-    is_exact = rated.schema["rating"].dataType != DoubleType()
-    if size.broadcast_bytes <= BROADCAST_BYTES and (is_exact or size.terms < BLOCKED_TERMS):
+    if size.broadcast_bytes <= BROADCAST_BYTES and size.terms < BLOCKED_TERMS:
         return _broadcast_scores(matrix, rated, sums)
-    if is_exact:
-        return _joined_scores(matrix, rated, sums)
+    # All of a user's scores may tie, so a tile that keeps ties needs room for all.
+    grid = choose_grid(size, None if keep_ties else best, task_count(rated.sparkSession))
+    return _large_scores(matrix, rated, grid, sums, Trim(best, decimals, keep_ties))
 
-    grid = choose_grid(size, best, task_count(rated.sparkSession))
-    if not HotKeys(rated, ["user_id"], grid.user_ratings):
-        return blocked_scores(matrix, rated, grid, sums, best, decimals)
-    users = materialize(rated.groupBy("user_id").count().where(f"count > {grid.user_ratings}"))
+
+def _decimal_places(rows: DataFrame, sql: str) -> int | None:
+    """The places of a decimal or whole-number expression; None for a floating-point one."""
+    kind = rows.selectExpr(sql).schema[0].dataType
+    if isinstance(kind, DecimalType):
+        return kind.scale
+    return 0 if isinstance(kind, IntegralType) else None
+
+
+def _large_scores(
+    matrix: DataFrame, rated: DataFrame, grid: Grid, sums: Mapping[str, Term], trim: Trim
+) -> DataFrame:
+    """The blocked product. It works in doubles, so exact factors enter it as whole numbers."""
+    types = dict(_broadcast_scores(matrix, rated, sums).dtypes)
+    scaled, unscaled, unfit = dict(sums), {}, [f"count(*) > {grid.user_ratings}"]
+    for name, term in sums.items():
+        places = [_decimal_places(rows, sql) for rows, sql in zip((matrix, rated), term)]
+        if None in places:
+            continue
+        whole = scaled[name] = Term(*(f"rint(double({f}) * 1e{n})" for f, n in zip(term, places)))
+        unscaled[name] = F.expr(f"bigint({name}) * 1e-{sum(places)}BD").cast(types[name])
+        largest = matrix.selectExpr(f"greatest(max(abs({whole.of_cell})), 1)").first()[0]
+        unfit.append(f"sum(abs({whole.of_rating})) >= {EXACT_LIMIT / largest!r}d")
+    if trim.decimals is not None and next(iter(sums)) in unscaled:
+        trim = Trim()
+
+    def blocked(rows: DataFrame) -> DataFrame:
+        return blocked_scores(matrix, rows, grid, scaled, trim).withColumns(unscaled)
+
+    if not unscaled and not HotKeys(rated, ["user_id"], grid.user_ratings):
+        return blocked(rated)
+    judged = rated.groupBy("user_id").agg(*named(unfit=" OR ".join(unfit)))
+    users = materialize(judged.where("unfit"))
+    if users.isEmpty():
+        return blocked(rated)
     light, heavy = (materialize(rated.join(users, "user_id", how)) for how in ("anti", "semi"))
-    light_scores = blocked_scores(matrix, light, grid, sums, best, decimals)
-    return light_scores.union(_joined_scores(matrix, heavy, sums))
+    return blocked(light).union(_joined_scores(matrix, heavy, sums))
 
 
 def _terms(sums: Mapping[str, Term]) -> list[str]:

@@ -94,10 +94,10 @@ def lookup_join(
     """The inner or left join of ``rows`` with a ``table`` that has few rows per key.
 
     The rows of a hot key are spread over tasks by their ``spread_by`` columns, and the table's
-    rows for that key follow them. Keys are tracked by hash, so they may be wide, but they need the
-    same types on both sides.
+    rows for that key follow them. Keys are tracked by hash, so they may be wide, or null.
     """
-    route = F.xxhash64(*keys).alias("route")
+    route = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    route = route.alias("route")
     hot = HotKeys(rows.select(route), ["route"], piece_rows)
     if not hot:
         return rows.join(table, keys, how)

@@ -40,7 +40,12 @@ def pack_columns(cells: pa.Table, requests: pa.Table, sums: list[str]) -> pa.Tab
 
 
 def multiply_tile(
-    ratings: pa.Table, columns: pa.Table, sums: list[str], best: int | None, decimals: int | None
+    ratings: pa.Table,
+    columns: pa.Table,
+    sums: list[str],
+    best: int | None,
+    decimals: int | None,
+    keep_ties: bool = False,
 ) -> pa.Table:
     """Score a block of users on a stripe of items.
 
@@ -51,6 +56,7 @@ def multiply_tile(
         sums: The names of the sums to form.
         best: If set, only this many unrated items per user are returned, by the first sum.
         decimals: If set, the first sum is compared after rounding to this many places.
+        keep_ties: Also return every item that ties with one of the best.
 
     Returns:
         ``user_id, item_id``, the sums and ``rating``, for the items reached or rated.
@@ -82,7 +88,7 @@ def multiply_tile(
         if best is not None:
             merits = totals[0].copy() if decimals is None else totals[0].round(decimals)
             merits[own_place[reached]] = np.nan
-            winners = _best_places(merits, np.searchsorted(slots, np.unique(row)), best)
+            winners = _best_places(merits, np.searchsorted(slots, np.unique(row)), best, keep_ties)
             kept = np.union1d(winners, own_place[reached])
         found.append((slots[kept] + first_slot, rating_at[kept], *(t[kept] for t in totals)))
 
@@ -138,16 +144,16 @@ def _sum_by_slot(slots: np.ndarray, terms: list[np.ndarray]) -> tuple[np.ndarray
     return occupied, [np.bincount(slots, values)[occupied] for values in terms]
 
 
-def _best_places(merits: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+def _best_places(merits: np.ndarray, starts: np.ndarray, n: int, keep_ties: bool) -> np.ndarray:
     """The places of each segment's ``n`` highest merits, which are overwritten with NaN.
 
-    The first of equal merits wins, and NaN never does.
+    Of equal merits the first wins, or with ``keep_ties`` all of them. NaN never does.
     """
     lengths = np.diff(starts, append=len(merits))
     chosen = []
     for _ in range(n):
         ties = np.flatnonzero(merits == np.repeat(np.fmax.reduceat(merits, starts), lengths))
         firsts = np.searchsorted(ties, starts)
-        chosen.append(ties[firsts[firsts < len(ties)]])
+        chosen.append(ties if keep_ties else ties[firsts[firsts < len(ties)]])
         merits[chosen[-1]] = np.nan
     return np.concatenate(chosen)

@@ -9,6 +9,7 @@ from pairpick.operators.popularity import popular_new_items
 from pairpick.operators.ratings import stored_tally
 from pairpick.operators.scoring import score_candidates
 from pairpick.operators.selection import DEFAULT_FLOOR, above_floor, best_new_items
+from pairpick.operators.skew import lookup_join
 from pairpick.plans.recommend import own_candidates
 from pairpick.schemas import CELL, USER_ITEM
 from pairpick.sources.scratch import materialize
@@ -62,17 +63,15 @@ def explain_try_pick(
     tally = stored_tally(ratings)
     matrix = materialize(count_pairs(tally))
     picks = best_new_items(score_candidates(matrix, tally, best=1), 1, floor)
-    terms = (
-        tally.selectExpr("user_id", "item_id AS item_b", "rating")
-        .join(materialize(picks.selectExpr("user_id", "item_id AS item_a", "score")), "user_id")
-        .join(matrix, CELL)
-        .selectExpr(
-            "user_id",
-            "item_a AS try_item",
-            "score",
-            "item_b AS because_item",
-            "cnt * rating AS contribution",
-        )
+    picks = materialize(picks.selectExpr("user_id", "item_id AS item_a", "score"))
+    own = tally.selectExpr("user_id", "item_id AS item_b", "rating")
+    wanted = materialize(lookup_join(own, picks, ["user_id"], ["item_b"]))
+    terms = lookup_join(wanted, matrix, CELL, ["user_id"]).selectExpr(
+        "user_id",
+        "item_a AS try_item",
+        "score",
+        "item_b AS because_item",
+        "cnt * rating AS contribution",
     )
     largest = top_k(terms, ["user_id"], [F.desc("contribution"), "because_item"], reasons)
     return largest.select("user_id", "rank", "try_item", "score", "because_item", "contribution")

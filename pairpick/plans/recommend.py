@@ -7,6 +7,7 @@ from pairpick.operators.cooccurrence import count_pairs
 from pairpick.operators.ratings import stored_tally
 from pairpick.operators.scoring import score_candidates
 from pairpick.operators.selection import DEFAULT_FLOOR, both_picks
+from pairpick.operators.skew import lookup_join
 from pairpick.sources.scratch import materialize
 
 
@@ -17,6 +18,14 @@ def own_candidates(
     return score_candidates(materialize(count_pairs(tally)), tally, best, decimals)
 
 
+def picks_from(
+    matrix: DataFrame, tally: DataFrame, floor: float | None, seed: int | None = None
+) -> DataFrame:
+    """Both picks from a stored matrix and tally. A lot is drawn among all items tied for best."""
+    candidates = score_candidates(matrix, tally, best=1, keep_ties=seed is not None)
+    return both_picks(candidates, floor, seed)
+
+
 def recommend(
     ratings: DataFrame,
     floor: float | None = DEFAULT_FLOOR,
@@ -31,7 +40,8 @@ def recommend(
         seed: Spreads tied try picks by a repeatable lot instead of taking the smallest id.
         strict: Fail on a row without both ids and a finite rating instead of skipping it.
     """
-    return both_picks(own_candidates(stored_tally(ratings, strict), best=1), floor, seed)
+    tally = stored_tally(ratings, strict)
+    return picks_from(materialize(count_pairs(tally)), tally, floor, seed)
 
 
 def recommend_with_matrix(
@@ -41,7 +51,7 @@ def recommend_with_matrix(
     seed: int | None = None,
 ) -> DataFrame:
     """Both picks from a stored matrix that was built earlier, perhaps from other ratings."""
-    return both_picks(score_candidates(matrix, stored_tally(ratings), best=1), floor, seed)
+    return picks_from(matrix, stored_tally(ratings), floor, seed)
 
 
 def recommend_distinct_users(ratings: DataFrame, floor: float | None = DEFAULT_FLOOR) -> DataFrame:
@@ -61,8 +71,8 @@ def recommend_available_items(
     tally = stored_tally(ratings)
     on_sale = catalog.where("available")
     matrix = count_pairs(tally).join(on_sale.selectExpr("item_id AS item_a"), "item_a", "left_semi")
-    picks = both_picks(score_candidates(materialize(matrix), tally, best=1), floor)
+    picks = picks_from(materialize(matrix), tally, floor)
     for kind in ("try", "buy_again"):
         titles = on_sale.selectExpr(f"item_id AS {kind}_item", f"title AS {kind}_title")
-        picks = picks.join(titles, f"{kind}_item", "left")
+        picks = lookup_join(materialize(picks), titles, [f"{kind}_item"], ["user_id"], "left")
     return picks.select("user_id", "try_item", "try_title", "buy_again_item", "buy_again_title")

@@ -19,7 +19,7 @@ from pairpick.operators.ordering import (
     with_running_total,
 )
 from pairpick.operators.ratings import rated_pairs, rater_counts
-from pairpick.operators.skew import tiled_join
+from pairpick.operators.skew import lookup_join, tiled_join
 from pairpick.plans.recommend import recommend
 from pairpick.sources.scratch import IterationState, materialize, scratch_scope, shared_folder
 from tests.support import assert_rows, table
@@ -58,6 +58,25 @@ def test_tiled_join_is_exact_and_spreads_a_hot_key(spark, lopsided, lopsided_row
     assert max(per_task.values()) < len(expected) / 3
 
 
+def test_lookup_join_is_exact_and_spreads_hot_and_null_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [((1, None, n)[n % 3], n) for n in range(900)]
+    names = {1: "hot", 2: "cold", 3: "unused"}
+    found = lookup_join(
+        table(session, "key int, n int", rows),
+        table(session, "key bigint, name string", list(names.items())),
+        ["key"],
+        ["n"],
+        "left",
+        piece_rows=10,
+    )
+    assert_rows(found, [(key, n, names.get(key)) for key, n in rows])
+    per_task = Counter(row[0] for row in found.select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) < len(rows) / 4
+
+
 def test_a_lookup_on_a_hot_key_is_split_by_adaptive_execution(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,21 +1,25 @@
 """Every way of forming the product gives the same scores."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pairpick.operators import blocked_product, scoring, tile_product
+from pairpick.operators.blocked_product import Stripes, Term
 from pairpick.operators.cooccurrence import count_pairs
-from pairpick.operators.product_size import TILE_BYTES, Grid, ProductSize, choose_grid
+from pairpick.operators.product_size import TILE_BYTES, Columns, Grid, ProductSize, choose_grid
 from pairpick.operators.ratings import stored_tally
-from pairpick.operators.scoring import partial_products, score_candidates, sum_scores
-from pairpick.operators.selection import both_picks
+from pairpick.operators.scoring import SCORE, partial_products, score_candidates, sum_scores
+from pairpick.operators.selection import both_picks, select_recommendations
+from pairpick.plans.recommend import recommend, recommend_with_matrix
 from pairpick.sources.scratch import materialize
 from tests import brute_force
-from tests.support import assert_rows, feed, table, triples
+from tests.support import assert_rows, feed, rows_of, table, triples
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +33,8 @@ def layout(request, monkeypatch):
     if request.param != "broadcast":
         monkeypatch.setattr(scoring, "BROADCAST_BYTES", -1)
     if "heavy" in request.param:
-        monkeypatch.setattr(scoring, "choose_grid", lambda *inputs: Grid(5, 7, user_ratings=6))
+        grid = Grid(5, 7, user_ratings=6, routed=True)
+        monkeypatch.setattr(scoring, "choose_grid", lambda *inputs: grid)
         monkeypatch.setattr(blocked_product, "COPIES_PER_TASK", 2)
         monkeypatch.setattr(blocked_product, "MAX_TASKS", 1)
 
@@ -64,6 +69,71 @@ def test_id_and_rating_types_are_kept(layout, spark, rating_type):
     assert_rows(both_picks(scored), [("ann", 9, 1)])
 
 
+def test_a_lot_is_drawn_among_all_tied_items(layout, spark):
+    rows = [(user, "hub", 3.0) for user in range(300)] + [(0, f"tied-{n}", 1.0) for n in range(20)]
+    rows += [(1, f"own-{n}", -2.0) for n in range(8)]
+    ratings = feed(spark, rows)
+    scores = brute_force.flat(brute_force.scores(rows))
+    scores = table(spark, "user_id bigint, item_id string, score double", scores)
+    expected = rows_of(select_recommendations(scores, ratings, seed=42))
+
+    assert len({row[1] for row in expected if row[0]}) > 20
+    assert_rows(recommend(ratings, seed=42), expected)
+    matrix = materialize(count_pairs(stored_tally(ratings)))
+    assert_rows(recommend_with_matrix(matrix, ratings, seed=42), expected)
+
+
+def test_several_sums_are_trimmed_by_the_first_after_rounding(layout, spark):
+    cells = [(f"i{n:02}", "own", 1 + n * 1e-9) for n in range(30)] + [("a", "own", 0.99)]
+    matrix = table(spark, "item_a string, item_b string, cnt double", cells)
+    rated = feed(spark, triples("1,own,2 2,own,-1") + [(2, f"x{n}", 1.0) for n in range(9)])
+    sums = {**SCORE, "reach": Term("length(item_a)", "1")}
+    scored = score_candidates(matrix, rated, best=1, decimals=6, sums=sums)
+    best = scored.where("rating IS NULL").groupBy("user_id")
+    best = best.agg(F.expr("min(struct(-round(score, 6), item_id, score, reach)) AS best"))
+    assert dict(scored.dtypes)["reach"] == "bigint"
+    assert_rows(
+        best.select("user_id", "best.item_id", "best.score", "best.reach"),
+        [(1, "i00", 2.0, 3), (2, "a", -0.99, 1)],
+    )
+
+
+def test_decimal_scores_are_exact_however_large(layout, spark):
+    cells = [("p", "a", 3), ("q", "b", 1), ("q", "c", 1)]
+    matrix = table(spark, "item_a string, item_b string, cnt bigint", cells)
+    huge = 10**20
+    rows = [(1, "a", "0.10"), (1, "b", "0.10"), (1, "c", "0.20")]
+    rows += [(2, "a", f"{huge}"), (2, "b", f"{huge}.01"), (2, "c", f"{2 * huge}")]
+    schema = "user_id int, item_id string, rating decimal(38, 2)"
+    rated = table(spark, schema, [(user, item, Decimal(value)) for user, item, value in rows])
+
+    expected = [(1, "p", "0.30"), (1, "q", "0.30")]
+    expected += [(2, "p", f"{3 * huge}.00"), (2, "q", f"{3 * huge}.01")]
+    scored = score_candidates(matrix, rated).where("rating IS NULL")
+    assert_rows(scored.selectExpr("user_id", "item_id", "string(score)"), expected)
+    picks = both_picks(score_candidates(matrix, rated, best=1))
+    assert_rows(picks, [(1, "p", None), (2, "q", None)])
+
+
+def test_a_rating_is_copied_no_more_often_than_its_own_column_is_long(spark):
+    catalog = [f"i{n}" for n in range(500)]
+    cells = [cell for i in catalog for cell in ((i, "best"), ("best", i), (i, i))]
+    matrix = table(spark, "item_a string, item_b string", cells)
+    rated = feed(spark, [(1, item, 1.0) for item in ("best", "unknown", *catalog)])
+    copied = Stripes(matrix, Grid(1, 50, 200, routed=True)).copy(rated, "user_id")
+    copies = Counter(row.item_id for row in copied.collect())
+    assert (copies.pop("best"), copies.pop("unknown"), max(copies.values())) == (50, 1, 2)
+
+
+def test_tiles_may_outnumber_32_bits(monkeypatch, spark):
+    grid = Grid(2**20, 2**20, user_ratings=100, routed=True)
+    monkeypatch.setattr(scoring, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(scoring, "choose_grid", lambda *inputs: grid)
+    monkeypatch.setattr(blocked_product, "MAX_TASKS", 1)
+    rows = triples("1,a,5 2,a,3 2,b,4 3,b,2 3,c,1")
+    assert_rows(recommend(feed(spark, rows)), brute_force.picks(rows))
+
+
 items = st.sampled_from(brute_force.ODD_ITEMS)
 numbers = st.integers(-2, 3).map(float)
 
@@ -107,14 +177,27 @@ def test_one_tile_matches_loops(cells, rated, best, batch_terms, dense_ratio):
         assert_rows(tile_product.multiply_tile(ratings, packed, ["score"], best, None), expected)
 
 
+def shop_size(n_items: int, usual_bytes: int, bestseller_bytes: int) -> ProductSize:
+    usual = Columns(n_items, 15, usual_bytes / 30, n_items * usual_bytes, usual_bytes)
+    bestseller = Columns(1, n_items * 5, bestseller_bytes / 30, bestseller_bytes, bestseller_bytes)
+    return ProductSize([usual, bestseller], 0, n_items * 20, n_items * 20 * 100, 0)
+
+
 @pytest.mark.parametrize("column", [1_200, 40_000, 10**9], ids=["sparse", "dense", "bestseller"])
 @pytest.mark.parametrize("n_items", [10**4, 10**7, 10**10])
 @pytest.mark.parametrize("best", [None, 10])
 def test_tiles_stay_small_at_any_scale(best, n_items, column):
-    columns = [(15, n_items * min(column, 40_000)), (n_items * 5, column)]
-    size = ProductSize(columns, column, 0, n_items * 20, n_items * 20 * 100, 0)
+    size = shop_size(n_items, min(column, 40_000), column)
     grid = choose_grid(size, best, tasks=4000)
     assert grid.tiles >= 4000 and grid.user_ratings >= 100
-    assert sum(n * min(raters, grid.blocks) for raters, n in columns) / grid.tiles <= TILE_BYTES
+    copied = sum(c.total_bytes * min(c.raters, grid.blocks) for c in size.columns)
+    assert copied / grid.tiles <= TILE_BYTES
     assert size.rating_bytes / grid.blocks <= TILE_BYTES
-    assert best or sum(n * raters for raters, n in columns) / grid.tiles <= TILE_BYTES
+    assert best or sum(c.total_bytes * c.raters for c in size.columns) / grid.tiles <= TILE_BYTES
+
+
+@pytest.mark.parametrize("column", [10**8, 10**9, 10**11])
+def test_one_tall_column_does_not_multiply_all_ratings(column):
+    grid = choose_grid(shop_size(10**9, 1_200, column), 1, tasks=4000)
+    assert grid.stripes <= 20 + 2 * column / TILE_BYTES
+    assert grid.routed or grid.stripes <= 44
