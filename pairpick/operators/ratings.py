@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pairpick.functions.naming import named
 from pairpick.functions.numbers import is_finite
 from pairpick.operators.ordering import with_running_total
-from pairpick.operators.skew import group_sizes
 from pairpick.schemas import RATINGS, USER_ITEM, check_shape
 from pairpick.sources.scratch import materialize
 
@@ -89,9 +88,14 @@ def user_vectors(ratings: DataFrame, max_entries: int = MAX_LIST_ENTRIES) -> Dat
     ``part`` from 0, and is never held by a single task.
     """
     entries = usable_ratings(ratings).select(*USER_ITEM, "rating")
-    longest, _ = group_sizes(entries, ["user_id"])
-    if longest > max_entries:
-        return _vectors_in_parts(entries, max_entries)
+    heavy = materialize(entries.groupBy("user_id").count().where(f"count > {max_entries}"))
+    if heavy.isEmpty():
+        return _whole_vectors(entries)
+    short, long = (entries.join(heavy, "user_id", how) for how in ("left_anti", "left_semi"))
+    return _whole_vectors(short).union(_vectors_in_parts(long, max_entries))
+
+
+def _whole_vectors(entries: DataFrame) -> DataFrame:
     return entries.groupBy("user_id").agg(
         F.expr("0 AS part"), F.expr("sort_array(collect_list(struct(item_id, rating))) AS items")
     )

@@ -139,8 +139,7 @@ class _Run:
         )
 
     def _save_histories(self, dest: str) -> None:
-        vectors = user_vectors(self._ratings, text_writers.MAX_LINE_ENTRIES)
-        text_writers.write_user_vectors(vectors, dest)
+        text_writers.write_user_vectors(user_vectors(self._ratings), dest)
 
     def _save_matrix(self, dest: str) -> None:
         self._matrix = materialize(count_pairs(self._tally))
@@ -159,7 +158,7 @@ class _Run:
             picks = select_recommendations(scores, self._ratings, self._floor, self._seed)
         else:
             picks = both_picks(self._candidates, self._floor, self._seed)
-        text_writers.write_recommendations(picks, dest)
+        text_writers.write_recommendations(materialize(picks), dest)
 
 
 def summarize_run(spark: SparkSession, out: str) -> DataFrame:

@@ -22,8 +22,7 @@ def build_history_files(
     """Group rating lines into one history line per user."""
     refuse_overlap(spark, [ratings], [dest, bad_lines.quarantine])
     rows = text_readers.read_ratings(spark, ratings, bad_lines, allow_colons=False)
-    vectors = user_vectors(materialize(rows.drop("seq")), text_writers.MAX_LINE_ENTRIES)
-    text_writers.write_user_vectors(vectors, dest)
+    text_writers.write_user_vectors(user_vectors(rows), dest)
 
 
 def build_cooccurrence_files(spark: SparkSession, histories: str, dest: str) -> None:
@@ -31,7 +30,7 @@ def build_cooccurrence_files(spark: SparkSession, histories: str, dest: str) ->
     refuse_overlap(spark, [histories], [dest])
     items = text_readers.read_history_items(spark, histories)
     tally = materialize(items.groupBy("history", "item_id").agg(*named(times="count(*)")))
-    text_writers.write_cooccurrence(count_pairs(tally, ["history"]), dest)
+    text_writers.write_cooccurrence(materialize(count_pairs(tally, ["history"])), dest)
 
 
 def build_product_files(
@@ -50,7 +49,7 @@ def build_score_files(
     """Sum saved terms into one saved score per user and item."""
     refuse_overlap(spark, [products], [dest, bad_lines.quarantine])
     terms = text_readers.read_scores(spark, products, bad_lines)
-    text_writers.write_scores(sum_scores(terms), dest)
+    text_writers.write_scores(materialize(sum_scores(terms)), dest)
 
 
 def build_recommendation_files(
@@ -66,4 +65,5 @@ def build_recommendation_files(
     refuse_overlap(spark, [scores, ratings], [dest, bad_lines.quarantine])
     scored = text_readers.read_latest_scores(spark, scores, bad_lines.of("scores"))
     rows = text_readers.read_ratings(spark, ratings, bad_lines.of("ratings"), allow_colons=False)
-    text_writers.write_recommendations(select_recommendations(scored, rows, floor, seed), dest)
+    picks = materialize(select_recommendations(scored, rows, floor, seed))
+    text_writers.write_recommendations(picks, dest)

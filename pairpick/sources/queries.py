@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairpick.functions.numbers import is_finite
 from pairpick.operators.cooccurrence import cooccurrence
 from pairpick.operators.ratings import user_vectors
 from pairpick.operators.selection import select_recommendations
@@ -18,9 +17,9 @@ def _numbered_entries(vectors: DataFrame) -> DataFrame:
     return entries.selectExpr("user_id", "pos + 1 AS pos", "entry.*")
 
 
-def _exportable(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _exportable(spark: SparkSession, data_dir: str, name: str, *numbers: str) -> DataFrame:
     rows = load_table(spark, data_dir, name)
-    return text_writers.exportable(rows, scratch_path(spark, "quarantine"))
+    return text_writers.exportable(rows, scratch_path(spark, "quarantine"), numbers)
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def write_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the histories of the ratings table as text, and return the written entries."""
     dest = scratch_path(spark, "histories")
     ratings = _exportable(spark, data_dir, "ratings")
-    text_writers.write_user_vectors(user_vectors(ratings, text_writers.MAX_LINE_ENTRIES), dest)
+    text_writers.write_user_vectors(user_vectors(ratings), dest)
     return _numbered_entries(text_readers.read_user_vectors(spark, dest, SKIP))
 
 
@@ -90,9 +89,9 @@ def write_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the finite candidate scores as text, and return them as read back."""
+    """Export the candidate scores that text can spell, and return them as read back."""
     dest = scratch_path(spark, "scores")
-    scores = _exportable(spark, data_dir, "candidate_scores").where(is_finite("score"))
+    scores = _exportable(spark, data_dir, "candidate_scores", "score")
     text_writers.write_scores(scores, dest)
     return text_readers.read_scores(spark, dest, SKIP)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairpick.schemas import CELL, USER_ITEM
 from pairpick.sources import text_formats
-from pairpick.sources.scratch import save_table, scratch_path
+from pairpick.sources.scratch import materialize, save_table, scratch_path
 
 Paths = str | list[str]
 
@@ -31,14 +31,21 @@ class BadLines:
         """The same policy for one of a job's several inputs, with its own quarantine table."""
         return replace(self, quarantine=f"{self.quarantine}/{name}") if self.quarantine else self
 
-    def set_aside(self, parsed: DataFrame) -> DataFrame:
-        """Deal with the malformed lines among ``parsed`` and return the others."""
-        faulty = parsed.where("reason IS NOT NULL").select("seq.file", "reason", "line")
+    def set_aside(self, parsed: DataFrame, *columns: str) -> DataFrame:
+        """Deal with the malformed lines among ``parsed``, and return ``columns`` of the others.
+
+        The text is parsed once, into a table whose ``fault`` column is empty for good lines.
+        """
+        fault = "if(reason IS NULL, NULL, struct(seq.file AS file, reason, line)) AS fault"
+        rows = parsed.selectExpr(*columns, fault)
+        if self.strict or self.quarantine:
+            rows = materialize(rows)
+        faulty = rows.where("fault.reason IS NOT NULL").select("fault.*")
         if self.strict and (found := faulty.first()):
             raise MalformedLineError(f"{found.reason} in {found.file}: {found.line!r}")
         if self.quarantine:
             save_table(faulty, self.quarantine)
-        return parsed.where("reason IS NULL")
+        return rows.where("fault.reason IS NULL").drop("fault")
 
 
 STRICT = BadLines(strict=True)
@@ -70,13 +77,13 @@ def read_ratings(
 ) -> DataFrame:
     """``user_id, item_id, rating, seq``: one row per rating line, repeats included."""
     parsed = text_formats.parse_rating_lines(read_lines(spark, paths), allow_colons)
-    return bad_lines.set_aside(parsed).select(*USER_ITEM, "rating", "seq")
+    return bad_lines.set_aside(parsed, *USER_ITEM, "rating", "seq")
 
 
 def read_user_vectors(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT) -> DataFrame:
     """``user_id, items``: one row per history line, with its entries in written order."""
     parsed = text_formats.parse_history_lines(read_lines(spark, paths))
-    return bad_lines.set_aside(parsed).select("user_id", "items")
+    return bad_lines.set_aside(parsed, "user_id", "items")
 
 
 def read_history_items(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -95,28 +102,30 @@ def read_history_items(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_cooccurrence(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT) -> DataFrame:
     """``item_a, item_b, cnt``: one row per saved cell. Of several lines, the last one counts."""
-    cells = bad_lines.set_aside(text_formats.parse_matrix_lines(read_lines(spark, paths)))
+    parsed = text_formats.parse_matrix_lines(read_lines(spark, paths))
+    cells = bad_lines.set_aside(parsed, *CELL, "cnt", "seq")
     return cells.groupBy(CELL).agg(F.expr("max_by(cnt, seq) AS cnt"))
 
 
 def read_scores(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT) -> DataFrame:
     """``user_id, item_id, score``: one row per score or product line. Nothing is summed."""
     parsed = text_formats.parse_score_lines(read_lines(spark, paths))
-    return bad_lines.set_aside(parsed).select(*USER_ITEM, "score")
+    return bad_lines.set_aside(parsed, *USER_ITEM, "score")
 
 
 def read_latest_scores(
     spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT
 ) -> DataFrame:
     """``user_id, item_id, score``: the last saved score of each user and item."""
-    scores = bad_lines.set_aside(text_formats.parse_score_lines(read_lines(spark, paths)))
+    parsed = text_formats.parse_score_lines(read_lines(spark, paths))
+    scores = bad_lines.set_aside(parsed, *USER_ITEM, "score", "seq")
     return scores.groupBy(USER_ITEM).agg(F.expr("max_by(score, seq) AS score"))
 
 
 def read_mixed(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT) -> DataFrame:
     """``kind, row_id, col_id, value``: rating, matrix and score files as one tagged table."""
     parsed = text_formats.parse_mixed_lines(read_lines(spark, paths))
-    return bad_lines.set_aside(parsed).select("kind", "row_id", "col_id", "value")
+    return bad_lines.set_aside(parsed, "kind", "row_id", "col_id", "value")
 
 
 def read_recommendations(
@@ -124,4 +133,4 @@ def read_recommendations(
 ) -> DataFrame:
     """``user_id, try_item, buy_again_item, line``: one row per saved line of picks."""
     parsed = text_formats.parse_pick_lines(read_lines(spark, paths))
-    return bad_lines.set_aside(parsed).select("user_id", "try_item", "buy_again_item", "line")
+    return bad_lines.set_aside(parsed, "user_id", "try_item", "buy_again_item", "line")

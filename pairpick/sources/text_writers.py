@@ -1,26 +1,38 @@
 """Sinks for the text formats. Each replaces the earlier output in its folder.
 
 Ordered output is range-partitioned: every file is sorted, and the files follow each other in
-the order of their names.
+the order of their names. The ranges come from a sample, so pass stored tables to be ordered.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairpick.functions.naming import named
+from pairpick.functions.numbers import is_finite
 from pairpick.sources.filesystem import replaceable
-from pairpick.sources.scratch import save_table
+from pairpick.sources.scratch import materialize, save_table
 from pairpick.sources.text_formats import TEXT_ID
 
-# A line is written and read whole, so a history longer than this continues on a further line.
-MAX_LINE_ENTRIES = 5_000_000
+# Spark writes and reads a line as one value, and no value can reach 2 GiB.
+MAX_LINE_BYTES = 2_000_000_000
+
 
+class HistoryTooLongError(ValueError):
+    """A user's history does not fit on one line. It is never split, since pairs would be lost."""
 
-def exportable(rows: DataFrame, quarantine: str) -> DataFrame:
-    """The rows whose ``item_id`` text can spell. The others replace the ``quarantine`` table.
 
-    Text can't spell an id that is null or empty, or holds a separator or a line break.
+def exportable(rows: DataFrame, quarantine: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """The rows whose ``item_id`` and ``numbers`` text can spell. The others replace ``quarantine``.
+
+    Text can't spell an id that is null or empty, or holds a separator or a line break; nor a
+    number that is null or not finite.
     """
     fits = F.isnotnull("item_id") & F.col("item_id").cast("string").rlike(TEXT_ID)
+    for name in numbers:
+        fits &= is_finite(name)
     save_table(rows.where(~fits), quarantine)
     return rows.where(fits)
 
@@ -33,7 +45,12 @@ def _id_text(value: Column) -> Column:
 
 
 def _number_text(value: Column) -> Column:
-    return value.cast("double").cast("string")
+    """A number as text. The write fails on one that no reader would accept."""
+    number = value.cast("double")
+    complaint = F.format_string("number %s cannot be written in a text format", number)
+    return F.when(F.abs(number) < math.inf, number.cast("string")).otherwise(
+        F.raise_error(complaint)
+    )
 
 
 def _pair_text(first: str, second: str) -> Column:
@@ -48,12 +65,39 @@ def _write_lines(rows: DataFrame, key: Column, value: Column, path: str, ordered
     writer.text(replaceable(rows.sparkSession, path))
 
 
+def _joined_parts(parts: DataFrame) -> DataFrame:
+    """``user_id, entries`` from stored ``user_id, part, entries``. Most users have one part."""
+    continued = parts.where("part > 0").select("user_id").distinct()
+    if continued.isEmpty():
+        return parts
+    continued = materialize(continued)
+    whole, split = (parts.join(continued, "user_id", how) for how in ("left_anti", "left_semi"))
+    sizes = split.groupBy("user_id").agg(*named(size="sum(octet_length(entries) + 1)"))
+    if found := sizes.where(f"size > {MAX_LINE_BYTES}").first():
+        raise HistoryTooLongError(
+            f"the history of user {found.user_id} needs a line of {found.size} bytes; "
+            "save the histories as a table instead"
+        )
+    in_order = "sort_array(collect_list(struct(part, entries))).entries"
+    joined = split.groupBy("user_id").agg(*named(entries=f"array_join({in_order}, ',')"))
+    return whole.drop("part").union(joined)
+
+
 def write_user_vectors(vectors: DataFrame, path: str, ordered: bool = True) -> None:
-    """Write one history line per row of ``vectors``, ordered by user as a number."""
-    entries = F.transform(
+    """Write one history line per user, ordered by user as a number.
+
+    The numbered parts of a long history are formatted in parallel and joined only as text. If the
+    line can't be held, nothing is written. Without a ``part`` column, each row is one line.
+    """
+    spelled = F.transform(
         "items", lambda e: F.concat_ws(":", _id_text(e["item_id"]), _number_text(e["rating"]))
     )
-    _write_lines(vectors, F.col("user_id"), F.array_join(entries, ","), path, ordered)
+    entries = F.array_join(spelled, ",").alias("entries")
+    if "part" in vectors.columns:
+        lines = _joined_parts(materialize(vectors.select("user_id", "part", entries)))
+    else:
+        lines = vectors.select("user_id", entries)
+    _write_lines(lines, F.col("user_id"), F.col("entries"), path, ordered)
 
 
 def write_cooccurrence(matrix: DataFrame, path: str, ordered: bool = True) -> None:
@@ -63,7 +107,7 @@ def write_cooccurrence(matrix: DataFrame, path: str, ordered: bool = True) -> No
 
 def write_scores(scores: DataFrame, path: str, ordered: bool = True) -> None:
     """Write one line per score or product, ordered by ``user:item`` as text."""
-    value = F.col("score").cast("double")
+    value = _number_text(F.col("score"))
     _write_lines(scores, _pair_text("user_id", "item_id"), value, path, ordered)
 
 

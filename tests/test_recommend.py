@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.errors import PySparkException
 
 from pairpick.operators.cooccurrence import cooccurrence, item_pairs
 from pairpick.operators.popularity import popular_new_items
@@ -154,6 +155,8 @@ def test_only_json_integers_name_an_item(spark):
         '{"k": 9223372036854775808}',
         '{"k": 7} trailing',
         '{"k": 8},{"k": 8}',
+        '{"k": 8},{}] junk',
+        '{"k": 8},{"k": 8}] junk',
         '[{"k": 9}]',
         "{'k': 10}",
         '{"k": 11, "x": NaN}',
@@ -175,6 +178,14 @@ def test_only_json_integers_name_an_item(spark):
     )
 
 
+def test_a_value_too_large_for_exact_sums_is_named_unless_it_is_skipped_anyway(spark):
+    rows = [(1, 1, 9e35, '{"k": 1}'), (2, None, 1e40, '{"k": 1}'), (3, 1, 1e40, "{}")]
+    schema = "event_id bigint, user_id bigint, value double, props string"
+    assert_rows(recommend(ratings_from_events(table(spark, schema, rows))), [(1, None, 1)])
+    with pytest.raises(PySparkException, match="event 77 has the value -1.0E40"):
+        recommend(ratings_from_events(table(spark, schema, [(77, 1, -1e40, '{"k": 1}')])))
+
+
 def test_the_last_order_line_gives_the_rating(spark):
     orders = table(spark, "o_orderkey bigint, o_custkey bigint", [(1, 10), (2, 10), (3, None)])
     lines = [(1, 7, 9, 50.0), (2, 7, None, 40.0), (2, 7, 1, 2.0), (2, 7, 1, 3.0), (3, 7, 1, 1.0)]

@@ -1,12 +1,16 @@
 """The text formats. All lines here are made up for the tests, many deliberately corrupted."""
 
+import math
+
 import pytest
 from pyspark.errors import PySparkException
 
 from pairpick.operators.ratings import user_vectors, vector_entries
+from pairpick.plans.file_stages import build_cooccurrence_files
 from pairpick.sources import text_formats, text_readers, text_writers
 from pairpick.sources.staging import number_repeats, stage_ratings
 from pairpick.sources.text_readers import BadLines, MalformedLineError
+from tests import brute_force
 from tests.support import assert_rows, feed, lines_in, rows_of, table, triples, write_lines
 
 RATING_LINES = {
@@ -130,6 +134,44 @@ def test_histories_are_ordered_by_number_and_read_back(spark, tmp_path):
     assert_rows(vector_entries(text_readers.read_user_vectors(spark, str(tmp_path))), rows)
 
 
+def test_a_history_in_many_parts_is_one_line_and_loses_no_pair(spark, tmp_path):
+    rows = [(1, f"i{n % 12:02}", 1.0) for n in range(25)] + triples("2,a,1 2,i00,2")
+    histories, matrix = tmp_path / "histories", tmp_path / "matrix"
+    text_writers.write_user_vectors(user_vectors(feed(spark, rows), max_entries=2), str(histories))
+    long = ",".join(sorted(f"{item}:1.0" for _, item, _ in rows[:25]))
+    assert lines_in(histories) == [f"1\t{long}", "2\ta:1.0,i00:2.0"]
+
+    build_cooccurrence_files(spark, str(histories), str(matrix))
+    expected = brute_force.flat(brute_force.matrix(rows))
+    assert_rows(text_readers.read_cooccurrence(spark, str(matrix)), expected)
+
+
+def test_a_history_that_no_line_can_hold_names_its_user(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_writers, "MAX_LINE_BYTES", 20)
+    vectors = user_vectors(feed(spark, triples("7,a,1 7,b,1 7,c,1 7,d,1 8,a,1")), max_entries=2)
+    with pytest.raises(text_writers.HistoryTooLongError, match="user 7"):
+        text_writers.write_user_vectors(vectors, str(tmp_path))
+    assert lines_in(tmp_path) == []
+
+
+def test_text_is_parsed_only_once(spark, tmp_path):
+    source = write_lines(tmp_path / "in", ["header", "1,a,5"])
+    ratings = text_readers.read_ratings(spark, source, BadLines(str(tmp_path / "quarantine")))
+    write_lines(tmp_path / "in", ["header", "2,b,1"])
+    assert_rows(ratings.drop("seq"), [(1, "a", 5.0)])
+
+
+@pytest.mark.parametrize("score", [None, math.nan, -math.inf])
+def test_a_score_that_would_not_read_back_is_refused_or_set_aside(spark, tmp_path, score):
+    rows = [(1, "a", score), (1, "b", 2.0)]
+    scores = table(spark, "user_id int, item_id string, score double", rows)
+    with pytest.raises(PySparkException, match="cannot be written"):
+        text_writers.write_scores(scores, str(tmp_path / "scores"))
+    quarantine = str(tmp_path / "quarantine")
+    assert_rows(text_writers.exportable(scores, quarantine, ["score"]), rows[1:])
+    assert_rows(spark.read.parquet(quarantine), rows[:1])
+
+
 def test_cells_and_scores_are_ordered_as_text_and_read_back(spark, tmp_path):
     cells = [("2", "7", 1), ("1", "7", 2**40), ("10", "7", -3)]
     matrix = table(spark, "item_a string, item_b string, cnt bigint", cells)
