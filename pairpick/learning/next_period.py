@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
-from pairpick.learning.logistic import predicted_chance, train_logistic
+from pairpick.learning.logistic import MAX_EXAMPLES, predicted_chance, train_logistic
 from pairpick.operators.blocked_product import Term
 from pairpick.operators.catalog import with_category
 from pairpick.operators.cooccurrence import mirrored, upper_counts
 from pairpick.operators.holdout import HOLDOUT_DAYS, split_at
-from pairpick.operators.ordering import top_k
+from pairpick.operators.ordering import top_k, with_running_total
 from pairpick.operators.ratings import HIGHEST_RATING, rated_pairs, rater_counts, tally_ratings
 from pairpick.operators.scoring import SCORE, score_candidates
-from pairpick.operators.selection import best_new_items
+from pairpick.operators.selection import above_floor
+from pairpick.operators.skew import lookup_join
 from pairpick.schemas import USER_ITEM
 from pairpick.sources.scratch import materialize
 
@@ -60,7 +61,8 @@ def _with_activity(pairs: DataFrame, tally: DataFrame, days: int) -> DataFrame:
             item_recent_users=f"count_if(idle < {days})",
         )
     )
-    return pairs.join(materialize(items), "item_id").join(materialize(users), "user_id")
+    with_items = lookup_join(pairs, materialize(items), ["item_id"], ["user_id"])
+    return with_items.join(materialize(users), "user_id")
 
 
 def with_outcome(pairs: DataFrame, later: DataFrame, name: str) -> DataFrame:
@@ -88,8 +90,8 @@ def buy_again_chance(
     return described(ratings, today).select(*USER_ITEM, chance.alias("probability"))
 
 
-def _shortlist(tally: DataFrame, n: int) -> DataFrame:
-    """Each user's best new items by score.
+def _new_items(tally: DataFrame) -> DataFrame:
+    """Every unrated item that a user's score puts above the floor, with its ``score_rank``.
 
     ``shared_raters`` adds up, over the user's items, the share of their raters who rated it too.
     """
@@ -97,8 +99,9 @@ def _shortlist(tally: DataFrame, n: int) -> DataFrame:
     raters = materialize(rater_counts(tally)).toDF("item_b", "n_b")
     matrix = materialize(mirrored(triangle).join(raters, "item_b"))
     sums = {**SCORE, "shared_raters": Term("n_both / n_b", "1")}
-    candidates = score_candidates(matrix, tally, best=n, sums=sums)
-    return best_new_items(candidates, n).withColumnRenamed("rank", "score_rank")
+    unrated = score_candidates(matrix, tally, sums=sums).where("rating IS NULL").drop("rating")
+    eligible, best_first = materialize(above_floor(unrated)), [F.desc("score"), "item_id"]
+    return materialize(with_running_total(eligible, ["user_id"], best_first, F.lit(1), "score_rank"))
 
 
 def rerank_try_candidates(
@@ -107,25 +110,26 @@ def rerank_try_candidates(
     today: datetime.date,
     dest: str,
     n: int = 10,
-    shortlist: int = 20,
     days: int = HOLDOUT_DAYS,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Each user's ``n`` new items most likely to be rated within ``days`` days.
 
-    They are taken from the user's ``shortlist`` best by co-occurrence, whose own order is kept as
-    ``score_rank``. ``ratings`` are those loaded up to ``today``. The model is saved at ``dest``.
+    All of the user's co-occurrence candidates are scored; their own order is kept as
+    ``score_rank``. ``ratings`` are those loaded up to ``today``. The model is fitted to about
+    ``max_examples`` labelled candidates at most, and saved at ``dest``.
     """
 
     def described(rows: DataFrame, day: datetime.date) -> DataFrame:
         tally = _dated_tally(rows, day)
-        candidates = with_category(_shortlist(tally, shortlist), catalog)
+        candidates = with_category(_new_items(tally), catalog)
         taste = ["user_id", "category"]
         tastes = with_category(tally, catalog).groupBy(taste).agg(*named(category_items="count(*)"))
-        return _with_activity(candidates.join(tastes, taste, "left"), tally, days)
+        return _with_activity(materialize(candidates.join(tastes, taste, "left")), tally, days)
 
     past = split_at(ratings, today - datetime.timedelta(days))
     examples = with_outcome(described(past.training, past.cutoff), past.test, "tried")
-    train_logistic(examples, TRY_FEATURES, "tried", dest)
+    train_logistic(examples, TRY_FEATURES, "tried", dest, max_examples)
     chance = predicted_chance(ratings.sparkSession, TRY_FEATURES, dest)
     scored = described(ratings, today).withColumn("probability", chance)
     best = top_k(scored, ["user_id"], [F.desc("probability"), "score_rank"], n)

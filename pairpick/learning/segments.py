@@ -1,42 +1,41 @@
 """Taste segments: users clustered by the categories they rate."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pairpick.functions.naming import named
-from pairpick.operators.catalog import UNKNOWN_CATEGORY, with_category
+from pairpick.operators.catalog import with_category
+from pairpick.operators.ordering import with_position
 from pairpick.operators.ratings import rated_pairs
+from pairpick.operators.skew import lookup_join
 from pairpick.session import task_count
 from pairpick.sources.scratch import materialize, save_table
 
-# A profile is a dense vector with one place per category.
-MAX_CATEGORIES = 2_000
 
-
-def _category_names(catalog: DataFrame) -> list[str]:
-    listed = catalog.select("category").dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(listed) > MAX_CATEGORIES:
-        raise ValueError(f"profiles can hold at most {MAX_CATEGORIES} categories; use coarser ones")
-    return sorted({UNKNOWN_CATEGORY, *(row.category for row in listed)})
-
-
-def _profiles(ratings: DataFrame, catalog: DataFrame, categories: list[str]) -> DataFrame:
-    counts = (
-        with_category(rated_pairs(ratings), catalog)
-        .groupBy("user_id", "category")
-        .count()
+def _profiles(counts: DataFrame, places: DataFrame) -> DataFrame:
+    """``user_id, n_items, profile``, where a profile lists the ``place, share`` of own categories."""
+    return (
+        lookup_join(counts, places, ["category"], ["user_id"])
         .groupBy("user_id")
-        .agg(*named(n_items="sum(count)", counts="collect_list((category, count))"))
-        .withColumn("counts", F.map_from_entries("counts"))
+        .agg(*named(n_items="sum(count)", counts="sort_array(collect_list((place, count)))"))
+        .selectExpr(
+            "user_id",
+            "n_items",
+            "transform(counts, c -> (c.place AS place, c.count / n_items AS share)) AS profile",
+        )
     )
 
-    def share(category: Column) -> Column:
-        return F.zeroifnull(F.try_element_at("counts", category)) / F.col("n_items")
 
-    return counts.withColumn("profile", F.transform(F.lit(categories), share)).drop("counts")
+def _sparse_vector(size: int) -> Column:
+    """A ``profile`` for MLlib. JSON is the only way to make a sparse vector inside the JVM."""
+    fields = f"'type', 0, 'size', {size}, 'indices', profile.place, 'values', profile.share"
+    spelled = F.expr(f"to_json(named_struct('vector', named_struct({fields})))")
+    return F.from_json(spelled, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def user_segments(
@@ -44,32 +43,34 @@ def user_segments(
 ) -> DataFrame:
     """``user_id, n_items, segment`` by k-means on each user's shares of items per category.
 
-    Equal profiles are clustered once, with a weight. The best of several seeded ``starts`` wins,
-    and its centres are saved at ``dest`` as ``segment, category, share``.
+    Profiles are sparse, so only the ``k`` centres grow with the number of categories. Equal
+    profiles are clustered once, with a weight. The best of several seeded ``starts`` wins, and its
+    centres are saved at ``dest`` as ``segment, category, share``, without the shares of 0.
     """
     spark = ratings.sparkSession
-    categories = _category_names(catalog)
-    profiles = materialize(_profiles(ratings, catalog, categories))
-    if profiles.isEmpty():
-        return profiles.selectExpr("user_id", "n_items", "0 AS segment")
+    categorised = with_category(materialize(rated_pairs(ratings)), catalog)
+    counts = materialize(categorised.groupBy("user_id", "category").count())
+    if counts.isEmpty():
+        return counts.selectExpr("user_id", "count AS n_items", "0 AS segment")
+    numbered = with_position(counts.select("category").distinct(), ["category"], "nth")
+    places = materialize(numbered.selectExpr("category", "nth - 1 AS place"))
+    profiles = materialize(_profiles(counts, places))
 
-    features = array_to_vector(F.col("profile"))
+    features = _sparse_vector(places.count())
     # A fixed layout makes the seeded starts independent of the input's order.
     points = (
-        materialize(profiles.groupBy("profile").count())
+        materialize(profiles.groupBy("profile").count().withColumn("features", features))
         .repartition(task_count(spark), "profile")
         .sortWithinPartitions("profile")
-        .withColumn("features", features)
     )
     k_means = KMeans(k=k, weightCol="count", maxIter=100)
     fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
 
-    centres = [
-        {"segment": segment, "category": category, "share": float(share)}
-        for segment, centre in enumerate(best.clusterCenters())
-        for category, share in zip(categories, centre)
-    ]
-    save_table(spark.createDataFrame(pa.Table.from_pylist(centres)), dest)
+    centres = np.array(best.clusterCenters())
+    segment, place = centres.nonzero()
+    shares = pa.table({"segment": segment, "place": place, "share": centres[segment, place]})
+    described = spark.createDataFrame(shares).join(places, "place")
+    save_table(described.select("segment", "category", "share"), dest)
     segmented = best.transform(profiles.withColumn("features", features))
     return segmented.selectExpr("user_id", "n_items", "prediction AS segment")

@@ -76,6 +76,13 @@ class HotKeys:
         """Add ``piece``, repeating a hot key's rows so that they meet each of its shares."""
         return self._with_piece(rows, _every_piece("pieces"))
 
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that says whether the row's key is hot."""
+        if not self:
+            return rows.withColumn(name, F.lit(False))
+        sized = rows.join(self._hot, self._keys, "left")
+        return sized.select(*rows.columns, F.isnotnull("pieces").alias(name))
+
     def _with_piece(self, rows: DataFrame, piece: str) -> DataFrame:
         if not self:
             return rows.selectExpr("*", "0L AS piece")

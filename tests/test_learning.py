@@ -12,14 +12,15 @@ import pytest
 from pairpick.learning import queries
 from pairpick.learning.biases import rating_biases
 from pairpick.learning.embeddings import item_vectors
-from pairpick.learning.factors import factorize
+from pairpick.learning.least_squares import factorize
 from pairpick.learning.logistic import predicted_chance, train_logistic
 from pairpick.learning.next_period import rerank_try_candidates
 from pairpick.learning.segments import user_segments
 from pairpick.operators.holdout import hold_out
+from pairpick.plans.lists import recommend_top_n
 from pairpick.sources.tables import load_table
 from tests import brute_force
-from tests.support import feed, rows_of, table, triples
+from tests.support import assert_rows, feed, rows_of, table, triples
 
 
 @pytest.fixture(scope="module")
@@ -69,12 +70,20 @@ def test_biases_reach_the_ridge_optimum(shop, shop_rows):
     assert {row[:2]: row[3] for row in found} == pytest.approx(dict(zip(counts, best)), abs=0.005)
 
 
-def test_stand_ins_for_hot_ids_still_learn_the_pattern(spark):
-    rows = [(u, f"i{i}", 1.0 if (u + i) % 2 else -1.0) for u in range(60) for i in range(8)]
-    users, items = factorize(feed(spark, rows), rank=2, stand_in_rows=20, regParam=0.01, maxIter=5)
-    users, items = dict(rows_of(users)), dict(rows_of(items))
-    assert (len(users), len(items)) == (60, 8)
-    assert all(abs(np.dot(users[u], items[i]) - rating) < 0.2 for u, i, rating in rows)
+@pytest.mark.parametrize("confidence", [None, 5.0])
+def test_factors_are_optimal_and_do_not_depend_on_how_hot_ids_are_split(spark, confidence):
+    given = np.fromfunction(lambda user, item: (user + item) % 3, (60, 8))
+    entries = feed(spark, [(int(u), f"i{i}", given[u, i]) for u, i in np.argwhere(given)])
+
+    def fitted(split_rows: int) -> list[np.ndarray]:
+        sides = factorize(entries, 3, 0.1, passes=2, confidence=confidence, split_rows=split_rows)
+        return [np.array([factors for _, factors in sorted(rows_of(side))]) for side in sides]
+
+    users, items = fitted(split_rows=4)
+    assert all(map(np.allclose, (users, items), fitted(split_rows=10**6)))
+    weights, goals = (given > 0, given) if confidence is None else (1 + confidence * given, given > 0)
+    slopes = (weights * (users @ items.T - goals)) @ items
+    assert np.allclose(slopes + 0.1 * (given > 0).sum(axis=1, keepdims=True) * users, 0)
 
 
 def test_factors_predict_held_out_ratings_better_than_the_mean(spark, sample):
@@ -136,6 +145,22 @@ def test_equal_profiles_share_a_segment_when_there_are_few(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).where("share = 1").count() == 2
 
 
+def test_segments_take_any_number_of_categories(spark, tmp_path):
+    catalog = table(spark, "item_id string, category string", [(f"{n}",) * 2 for n in range(2500)])
+    rows = [(user, f"{item}", 1.0) for user in range(2, 2500) for item in (user, user % 2)]
+    found = rows_of(user_segments(feed(spark, rows), catalog, str(tmp_path), k=2))
+    assert len(found) == 2498 and len({(user % 2, segment) for user, _, segment in found}) == 2
+    assert spark.read.parquet(str(tmp_path)).count() == 2500
+
+
+def test_a_sample_of_the_examples_gives_nearly_the_same_model(spark, tmp_path):
+    examples = spark.range(40_000).selectExpr("id", "id % 10 < 2 + 6 * (id div 20000) AS outcome")
+    features = {"half": "id div 20000"}
+    train_logistic(examples, features, "outcome", str(tmp_path), max_examples=4000)
+    chances = examples.select(predicted_chance(spark, features, str(tmp_path))).distinct()
+    assert [chance for (chance,) in rows_of(chances)] == pytest.approx([0.2, 0.8], abs=0.03)
+
+
 def test_buy_again_chances_discriminate_and_are_calibrated(spark, sample):
     found = queries.learn_buy_again_chance(spark, sample.folder).toPandas()
     later = brute_force.latest(sample.test)
@@ -156,14 +181,15 @@ def test_a_model_without_both_outcomes_predicts_their_frequency(spark, tmp_path,
     assert predicted.first()[0] == pytest.approx(chance)
 
 
-def test_reranking_orders_held_out_items_no_worse_than_the_scores(spark, sample, tmp_path):
+def test_reranking_scores_all_candidates_and_beats_the_score_order(spark, sample, tmp_path):
     split = hold_out(load_table(spark, sample.folder, "ratings"))
     catalog = load_table(spark, sample.folder, "item_catalog")
-    ranked = rerank_try_candidates(split.training, catalog, split.cutoff, str(tmp_path), n=20)
-    known, later = brute_force.latest(sample.training), brute_force.latest(sample.test)
-
-    rows = ranked.collect()
-    assert not any((row.user_id, row.item_id) in known for row in rows)
-    tried = [row for row in rows if (row.user_id, row.item_id) in later]
-    assert len(tried) > 500
-    assert sum(row["rank"] for row in tried) <= sum(row.score_rank for row in tried)
+    ranked = rerank_try_candidates(split.training, catalog, split.cutoff, str(tmp_path), n=10**6)
+    ranked = ranked.toArrow()
+    by_score = recommend_top_n(split.training, n=10**6)
+    assert_rows(ranked.select(["user_id", "score_rank", "item_id", "score"]), rows_of(by_score))
+
+    later = brute_force.latest(sample.test)
+    tried = [row for row in ranked.to_pylist() if (row["user_id"], row["item_id"]) in later]
+    hits = {order: sum(row[order] <= 10 for row in tried) for order in ("rank", "score_rank")}
+    assert hits["rank"] > 1.03 * hits["score_rank"] > 500
