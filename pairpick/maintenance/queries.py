@@ -32,3 +32,10 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     published = PublishedPicks(spark, scratch_path(spark, "picks"))
     published.refresh("earlier-loads", loads.training)
     return published.refresh("last-load", loads.test)
+
+
+def withdraw_published_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the picks, honour the withdrawal requests, and report whose picks change or go."""
+    published = PublishedPicks(spark, scratch_path(spark, "picks"))
+    published.refresh("all-loads", load_table(spark, data_dir, "ratings"))
+    return published.withdraw("withdrawals", load_table(spark, data_dir, "withdrawals"))

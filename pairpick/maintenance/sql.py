@@ -11,14 +11,13 @@ SELECT item_a, item_b, coalesce(fresh.cnt, 0) + coalesce(saved.cnt, 0) AS cnt,
         AS origin
 FROM matrix fresh FULL JOIN (FROM saved_matrix WHERE cnt > 0) saved USING (item_a, item_b)"""
 
+not_withdrawn = f"""used AS (
+    FROM ratings r WHERE {USABLE} AND NOT EXISTS (
+        FROM withdrawals w
+        WHERE w.user_id = r.user_id AND (w.item_id IS NULL OR w.item_id = r.item_id)))"""
+
 WITHDRAW_RATINGS_SQL = f"""
-WITH old AS ({COOCCURRENCE_SQL}),
-new AS (
-    WITH used AS (
-        FROM ratings r WHERE {USABLE} AND NOT EXISTS (
-            FROM withdrawals w
-            WHERE w.user_id = r.user_id AND (w.item_id IS NULL OR w.item_id = r.item_id))),
-    {matrix} FROM matrix)
+WITH old AS ({COOCCURRENCE_SQL}), new AS (WITH {not_withdrawn}, {matrix} FROM matrix)
 SELECT item_a, item_b, old.cnt AS old_cnt, coalesce(new.cnt, 0) AS new_cnt
 FROM old LEFT JOIN new USING (item_a, item_b) WHERE new_cnt < old_cnt"""
 
@@ -30,3 +29,8 @@ old AS (
 SELECT user_id, if(user_id IN (SELECT user_id FROM old), 'update', 'insert') AS change_kind,
     try_item, buy_again_item
 FROM (FROM new EXCEPT FROM old)"""
+
+WITHDRAW_PUBLISHED_PICKS_SQL = f"""
+WITH old AS ({RECOMMEND_SQL}), new AS (WITH {not_withdrawn}, {picks_of_used} FROM picks)
+SELECT user_id, 'update' AS change_kind, try_item, buy_again_item FROM (FROM new EXCEPT FROM old)
+UNION ALL SELECT user_id, 'delete', NULL, NULL FROM old ANTI JOIN new USING (user_id)"""

@@ -10,11 +10,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Lookups on a bestseller are split even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams accept rows however late, so their state outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

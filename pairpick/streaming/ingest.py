@@ -70,6 +70,7 @@ class LatestRatings(StreamJob):
             root,
             latest=Table(
                 "user_id bigint, item_id string, rating double, seq bigint, n_ratings bigint",
+                "user_id",
                 _latest,
             ),
             seen=Table("user_id bigint, item_id string, seq bigint"),

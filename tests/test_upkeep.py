@@ -14,12 +14,18 @@ from pairpick.sources import versioned
 from pairpick.sources.filesystem import Location
 from pairpick.sources.versioned import Table, VersionedTables
 from pairpick.streaming.ingest import LatestRatings, RatingLineIngest
-from pairpick.streaming.live_model import LiveCooccurrence
+from pairpick.streaming.live_model import LiveCooccurrence, LiveRecommendations
 from pairpick.streaming.visitors import GuestPicks, TrendingItems
 from tests import brute_force
 from tests.brute_force import flat
 from tests.support import assert_rows, feed, feed_rows, table, triples
 
+TOTALS = Table("id bigint, n bigint", "id", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+
+
+def folders_of(rows) -> set[str]:
+    return {path.rpartition("/")[0] for path in rows.inputFiles()}
+
 
 @contextmanager
 def failing(owner, method: str, after_running: bool = False):
@@ -38,9 +44,8 @@ def failing(owner, method: str, after_running: bool = False):
 
 
 def test_commits_merge_compact_and_leave_earlier_states_readable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
-    totals = Table("id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
-    tables = VersionedTables(spark, str(tmp_path), totals=totals)
+    monkeypatch.setattr(versioned, "MERGED_FOLDERS", 3)
+    tables = VersionedTables(spark, str(tmp_path), totals=TOTALS)
     assert_rows(tables.read("totals"), [])
 
     states = []
@@ -51,6 +56,38 @@ def test_commits_merge_compact_and_leave_earlier_states_readable(spark, tmp_path
     assert tables.version == 3 and len(tables.superseded_folders()) == 3
 
 
+def test_tables_without_a_merge_are_compacted_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGED_FOLDERS", 3)
+    tables = VersionedTables(spark, str(tmp_path), log=Table("id bigint"))
+    for n in range(20):
+        tables.commit(f"{n}", add={"log": spark.range(n, n + 1)})
+        assert len(folders_of(tables.read("log"))) <= 6
+    assert_rows(tables.read("log"), [(n,) for n in range(20)])
+
+
+def test_small_changes_read_and_rewrite_only_their_buckets(spark, tmp_path, monkeypatch):
+    rows = [(user, f"{user // 2}-{n}", 3.0) for user in range(200) for n in range(1 + user % 2)]
+    published = PublishedPicks(spark, str(tmp_path), buckets=16)
+    published.refresh("all", feed(spark, rows))
+    before = folders_of(published.model.ratings())
+
+    scanned, scan = [], VersionedTables._scan
+
+    def recording(tables, name, folders):
+        scanned.append({folder.bucket for folder in folders})
+        return scan(tables, name, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTables, "_scan", recording)
+        reopened = PublishedPicks(spark, str(tmp_path))
+        reopened.refresh("one", feed(spark, triples("4,new,5")))
+        reopened.withdraw("gone", table(spark, "user_id int, item_id string", [(9, None)]))
+    assert len(before) == 16 and max(map(len, scanned)) <= 3
+    assert len(before - folders_of(published.model.ratings())) == 1
+    left = [row for row in rows if row[0] != 9] + triples("4,new,5")
+    assert_rows(published.picks(), brute_force.picks(left))
+
+
 def test_a_load_is_added_once_or_not_at_all(spark, tmp_path, shop_rows):
     first, second = shop_rows[:150], shop_rows[150:]
     SavedModel(spark, str(tmp_path)).add("first", feed(spark, first))
@@ -107,6 +144,23 @@ def test_a_refresh_reaches_other_users_and_finishes_after_a_failure(spark, tmp_p
     assert_rows(published.picks(), brute_force.picks(earlier + load))
 
 
+def test_withdrawals_reach_the_published_picks_and_stay_out(spark, tmp_path):
+    def requests(*asked):
+        return table(spark, "user_id bigint, item_id string", list(asked))
+
+    published = PublishedPicks(spark, str(tmp_path))
+    published.refresh("all", feed(spark, triples("1,a,5 2,a,3 2,b,4 3,c,2 3,d,1 4,c,1")))
+    with failing(published.tables, "commit"):
+        published.withdraw("first", requests((2, None)))
+    changes = [(1, "update", None, "a"), (2, "delete", None, None)]
+    assert_rows(published.withdraw("first", requests((2, None))), changes)
+    assert_rows(published.withdraw("again", requests((2, None), (None, "a"))), [])
+
+    published.model.withdraw(requests((3, "d")))
+    assert_rows(published.refresh("back", feed(spark, triples("2,z,1"))), [(2, "insert", None, "z")])
+    assert_rows(published.picks(), brute_force.picks(triples("1,a,5 3,c,2 4,c,1 2,z,1")))
+
+
 def stream_with_a_crash(job, inbox, schema: str, first: list[tuple], second: list[tuple]):
     """Two deliveries. The stream dies between committing the second and recording that it did."""
 
@@ -146,6 +200,13 @@ def test_new_ratings_pair_with_earlier_batches(spark, tmp_path, shop_rows):
     assert_rows(result, flat(brute_force.matrix(shop_rows)))
 
 
+def test_live_picks_equal_a_full_run_after_a_crash(spark, tmp_path, shop_rows):
+    rows = feed_rows(shop_rows)
+    job = LiveRecommendations(spark, str(tmp_path / "job"))
+    result = stream_with_a_crash(job, tmp_path / "in", RATING_FEED, rows[200:], rows[:200])
+    assert_rows(result, brute_force.picks(shop_rows))
+
+
 def test_a_basket_is_answered_once_however_often_it_comes(spark, tmp_path):
     cells = [("a", "a", 2), ("b", "a", 1), ("c", "a", 1), ("b", "b", 1)]
     matrix = table(spark, "item_a string, item_b string, cnt bigint", cells)
@@ -169,3 +230,4 @@ def test_a_late_row_corrects_its_own_day_and_the_next(spark, tmp_path):
             (datetime.date(2025, 4, 1), 1, "a", 1, 1),
         ],
     )
+    assert not (tmp_path / "job" / "_checkpoint" / "state").exists()
