@@ -4,13 +4,15 @@ Both jobs propose candidates cheaply and then report only those whose exact Jacc
 reaches the threshold. No set is ever gathered into one row.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairpick.functions.hashing import bucket_of
 from pairpick.functions.naming import named
 from pairpick.functions.vectors import vector_of
-from pairpick.operators.cooccurrence import pair_side, paired
+from pairpick.operators.cooccurrence import pair_side
 from pairpick.operators.ordering import top_k, with_running_total
 from pairpick.operators.ratings import rated_pairs, rater_counts
 from pairpick.operators.skew import tiled_join
@@ -18,6 +20,8 @@ from pairpick.sources.scratch import IterationState, materialize, scratch_scope
 
 # Users first meet about this many raters of an item, and this many times more in each later pass.
 CIRCLE_GROWTH = 16
+# Sizes within this ratio may share a class. Each size up to 8 has a class of its own.
+SIZE_CLASS_RATIO = 1.14
 
 
 def _sketch_of(member: str) -> dict[str, str]:
@@ -34,6 +38,10 @@ def _may_reach(threshold: float, limit_a: str = "size_a", limit_b: str = "size_b
     return f"{shared} / (size_a + size_b - {shared}) >= {threshold}"
 
 
+def _size_class(size: str, ratio: float = SIZE_CLASS_RATIO) -> str:
+    return f"floor(log({ratio!r}d, {size}))"
+
+
 def exact_jaccard(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """``set_a, set_b, jaccard`` for the ``set_a, set_b, size_a, size_b`` candidates that overlap.
 
@@ -52,12 +60,14 @@ def exact_jaccard(candidates: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def similar_items(ratings: DataFrame, threshold: float = 0.3, bands: int = 48) -> DataFrame:
+def similar_items(ratings: DataFrame, threshold: float = 0.3, recall: float = 0.95) -> DataFrame:
     """``item_a < item_b`` whose raters have a ``jaccard`` of at least ``threshold``, by MinHash.
 
-    Two items are compared if they agree on both minimum hashes of some band. A pair of similarity
-    ``s`` is missed with probability ``(1 - s**2) ** bands``: 1% at 0.3, and never when identical.
+    Two items are compared if they agree on both minimum hashes of some band. There are as many
+    bands as find a pair right at the threshold with a chance of ``recall``; identical raters are
+    always found. Buckets are also split by size, so that a bestseller meets no rare items.
     """
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - min(threshold, 0.99) ** 2))
     pairs = materialize(rated_pairs(ratings))
     minima = [f"min(xxhash64({seed}, user_id))" for seed in range(2 * bands)]
     keys = vector_of(lambda band: f"xxhash64({minima[2 * band]}, {minima[2 * band + 1]})", bands)
@@ -65,14 +75,21 @@ def similar_items(ratings: DataFrame, threshold: float = 0.3, bands: int = 48) -
     buckets = materialize(signatures.withColumn("whole", F.xxhash64("keys"))).selectExpr(
         "item_id AS set_id", "size", "bits", "whole", "posexplode(keys) AS (band, bucket)"
     )
+    # The larger of two similar sets is in the smaller one's size class, or in the next.
+    own = _size_class("size", SIZE_CLASS_RATIO / threshold)
+    smaller = buckets.selectExpr("*", f"explode(array({own}, {own} + 1)) AS size_class")
+    larger = buckets.selectExpr("*", f"{own} AS size_class")
+    key = ["bucket", "size_class"]
     # Items with the same whole signature meet in every band; once is enough.
     candidates = (
-        paired(buckets, ["bucket"])
-        .where("set_a < set_b AND (whole_a != whole_b OR band_a = 0)")
+        tiled_join(pair_side(smaller, "a", key), pair_side(larger, "b", key), key)
+        .where("(size_a, set_a) < (size_b, set_b) AND (whole_a != whole_b OR band_a = 0)")
         .where(_may_reach(threshold))
     )
     found = exact_jaccard(candidates, pairs.selectExpr("item_id AS set_id", "user_id AS member"))
-    return found.where(f"jaccard >= {threshold}").toDF("item_a", "item_b", "jaccard")
+    return found.where(f"jaccard >= {threshold}").selectExpr(
+        "least(set_a, set_b) AS item_a", "greatest(set_a, set_b) AS item_b", "jaccard"
+    )
 
 
 def _rarest_items(pairs: DataFrame, threshold: float, min_items: int) -> DataFrame:
@@ -91,10 +108,22 @@ def _rarest_items(pairs: DataFrame, threshold: float, min_items: int) -> DataFra
     return counted.where(f"rest / size >= {threshold}").withColumnRenamed("user_id", "set_id")
 
 
+def _meetings(seekers: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """The users of a circle whose sizes and positions allow a match, side by side.
+
+    Each side lists the size classes that it could match, and both classes are part of the join key.
+    So a crowd that shares a bestseller, but too little besides, is never paired up.
+    """
+    smallest, largest = f"ceil({threshold} * size)", f"floor(rest + rest / {threshold}) - size"
+    wanted = f"explode(sequence({_size_class(smallest)}, {_size_class(largest)}))"
+    own, key = _size_class("size"), ["item_id", "circle", "seeker_class", "other_class"]
+    seekers = seekers.selectExpr("*", f"{own} AS seeker_class", f"{wanted} AS other_class")
+    others = others.selectExpr("*", f"{wanted} AS seeker_class", f"{own} AS other_class")
+    return tiled_join(pair_side(seekers, "a", key), pair_side(others, "b", key), key)
+
+
 def _possible_matches(seekers: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """The users who meet in a circle, unless sizes, positions or sketches rule a match out."""
-    circle = ["item_id", "circle"]
-    met = tiled_join(pair_side(seekers, "a", circle), pair_side(others, "b", circle), circle)
+    met = _meetings(seekers, others, threshold)
     return met.where("set_a != set_b").where(_may_reach(threshold, "rest_a", "rest_b"))
 
 
@@ -106,7 +135,8 @@ def similar_users(
     Users can only match through one of their rarest items. An item's raters are dealt into small
     circles, and users are compared within them. Whoever has ``n`` matches stops looking, which
     ends the search at once for the crowds around bestsellers. For the others the circles grow
-    until one holds all of the item's raters, so no user is left short of a match that exists.
+    until one holds all of the item's raters of a fitting size, so no user is left short of a match
+    that exists.
     """
     pairs = materialize(rated_pairs(ratings))
     members = pairs.selectExpr("user_id AS set_id", "item_id AS member")

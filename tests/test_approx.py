@@ -5,6 +5,7 @@ from itertools import combinations, permutations
 
 import pytest
 
+from pairpick.approx import similar_sets
 from pairpick.approx.pruning import approx_try_pick, frequent_pairs, pruned_try_picks
 from pairpick.approx.similar_sets import similar_items, similar_users
 from pairpick.approx.sketches import estimate_reach, reach_sketches, score_quantiles
@@ -87,6 +88,22 @@ def test_every_user_gets_five_matches_or_all_they_have(spark):
     assert Counter(user for user, _, _ in found) == {u: min(n, 5) for u, n in available.items()}
 
 
+def test_comparisons_grow_linearly_with_a_crowd_that_has_no_matches(spark, monkeypatch):
+    meetings, comparisons = similar_sets._meetings, Counter()
+    for n_users in (2000, 4000):
+
+        def counting(*arguments, n_users=n_users):
+            met = meetings(*arguments)
+            comparisons[n_users] += met.count()
+            return met
+
+        monkeypatch.setattr(similar_sets, "_meetings", counting)
+        rows = [(u, item, 1.0) for u in range(n_users) for item in ("b0", "b1", f"own-{u}")]
+        rows += [(u, f"also-{u}", 1.0) for u in range(n_users) if u % 4]
+        assert similar_users(feed(spark, rows)).count() == 5 * n_users / 4
+    assert comparisons[4000] < 2.5 * comparisons[2000] and comparisons[4000] < 20 * 4000
+
+
 def test_pruned_picks_are_bounded_truly_and_nearly_best(spark, shop_rows):
     rows = shop_rows + [(4, "b0", -3.0), (7, "b1", -2.0)]
     scores, rated = brute_force.scores(rows), brute_force.latest(rows)
