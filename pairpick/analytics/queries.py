@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairpick.analytics import evaluation, quality, rings, sequences, similarity
+from pairpick.analytics import bursts, evaluation, quality, rings, sequences, similarity
 from pairpick.schemas import CELL
 from pairpick.sources.tables import load_table
 from pairpick.sources.text_formats import parse_matrix_lines
@@ -102,3 +102,8 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts suspected of rating in concert to push an item, ring by ring."""
     return rings.detect_rating_rings(load_table(spark, data_dir, "ratings"))
+
+
+def detect_public_rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts of the public review page that push an item under shared cover, ring by ring."""
+    return bursts.detect_covered_bursts(load_table(spark, data_dir, "public_ratings"))

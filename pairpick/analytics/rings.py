@@ -1,5 +1,7 @@
 """Finding accounts that rate in concert to push an item into other users' picks."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def _bursts(pushes: DataFrame, traffic: DataFrame, min_accounts: int) -> DataFra
 def detect_rating_rings(
     ratings: DataFrame,
     min_accounts: int = 3,
-    min_surprise: float = 8.0,
+    false_alarms: float = 0.1,
     praise: float = 4.5,
     span_days: int = 2,
 ) -> DataFrame:
@@ -78,13 +80,17 @@ def detect_rating_rings(
     The evidence is ``n_accounts``, their ``rater_share`` among all raters of the item, the number
     of anchors that each used, and the ``surprise`` of the ring's strongest burst. A real craze
     can look similar, so start from the highest surprise and share.
+
+    Every link is tested in every span, and chance passes a test with surprise ``s`` less often than
+    ``exp(-s)``. The bar therefore rises with the number of tests, so that honest traffic of any
+    size yields fewer than ``false_alarms`` bursts on average.
     """
     activity = materialize(_activity(ratings, span_days))
     traffic = materialize(activity.groupBy("span").agg(*named(traffic="count(*)")))
     pushes = materialize(_pushes(activity, praise, min_accounts))
-    bursts = materialize(
-        _bursts(pushes, traffic, min_accounts).where(f"surprise >= {min_surprise}")
-    )
+    n_tests = pushes.select(LINK).distinct().count() * traffic.count()
+    is_surprising = F.col("surprise") >= math.log(max(n_tests, 1) / false_alarms)
+    bursts = materialize(_bursts(pushes, traffic, min_accounts).where(is_surprising))
 
     in_time = Window.partitionBy("pushed_item").orderBy("span")
     continues = F.col("span") - F.lag("span").over(in_time) < span_days

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairpick.operators import allocation, ordering, ratings, scoring, selection
 from pairpick.operators import cooccurrence as pairing
-from pairpick.operators import ordering, ratings, scoring, selection
 from pairpick.schemas import USER_ITEM
 from pairpick.sources.scratch import materialize
 from pairpick.sources.tables import load_table
@@ -95,6 +95,11 @@ def select_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.select_recommendations(*_scores_and_ratings(spark, data_dir))
 
 
+def allocate_try_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trial offer per user at most, and three users per item, best scores first."""
+    return allocation.allocate_try_picks(*_scores_and_ratings(spark, data_dir), quota=3)
+
+
 def order_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's position when keys are ordered as numbers, and when ordered as text."""
     keys = load_table(spark, data_dir, "candidate_scores").select(USER_ITEM)

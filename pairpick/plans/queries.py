@@ -5,7 +5,7 @@ Jobs that write put their output in the application's scratch folder and return
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairpick.plans import file_run, file_stages, lists, saved_model, weighted
+from pairpick.plans import file_run, file_stages, lists, reconcile, saved_model, weighted
 from pairpick.plans import recommend as recommender
 from pairpick.schemas import CELL
 from pairpick.sources import text_readers
@@ -152,3 +152,10 @@ def build_recommendation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     dest = scratch_path(spark, "picks")
     file_stages.build_recommendation_files(spark, scores, ratings, dest, scratch_quarantine(spark))
     return _pick_lines(spark, dest)
+
+
+def reconcile_saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every disagreement between the saved score files and a run on the uploaded rating files."""
+    scores = unpack_text_files(spark, data_dir, "score_lines")
+    ratings = unpack_text_files(spark, data_dir, "rating_lines")
+    return reconcile.reconcile_saved_scores(spark, scores, ratings, scratch_quarantine(spark))

@@ -161,3 +161,13 @@ BUILD_RECOMMENDATION_FILES_SQL = f"""
 WITH {used_lines}, {latest}, {score_rows},
 scores AS (SELECT user_id, item_id, arg_max(score, line_no) AS score FROM score_rows GROUP BY ALL),
 {picks} {PICK_LINES}"""
+
+RECONCILE_SAVED_SCORES_SQL = f"""
+WITH {used_lines}, {latest}, {matrix}, {scores}, {score_rows},
+saved AS (
+    SELECT user_id, item_id, arg_max(score, line_no) AS saved_score FROM score_rows GROUP BY ALL)
+SELECT user_id, item_id,
+    if(saved_score IS NULL, 'not_saved', if(score IS NULL, 'only_saved', 'differs')) AS problem,
+    saved_score, score AS fresh_score
+FROM saved FULL JOIN scores USING (user_id, item_id)
+WHERE (abs(saved_score - score) <= 1e-9 * greatest(1, abs(saved_score), abs(score))) IS NOT TRUE"""

@@ -63,9 +63,10 @@ def matrix(rows: list[tuple]) -> Counter:
     return Counter(pair for items in histories.values() for pair in product(items, items))
 
 
-def scores(rows: list[tuple]) -> dict:
+def scores(rows: list[tuple], cells: dict | None = None) -> dict:
+    """The scores from the given matrix, by default from that of ``rows`` themselves."""
     columns = defaultdict(list)
-    for (a, b), count in matrix(rows).items():
+    for (a, b), count in (matrix(rows) if cells is None else cells).items():
         columns[b].append((a, count))
     sums = defaultdict(float)
     for (user, b), rating in latest(rows).items():
@@ -74,10 +75,10 @@ def scores(rows: list[tuple]) -> dict:
     return sums
 
 
-def picks(rows: list[tuple], floor: float = -1.0) -> list[tuple]:
+def picks(rows: list[tuple], floor: float = -1.0, cells: dict | None = None) -> list[tuple]:
     rated = latest(rows)
     new, known = defaultdict(list), defaultdict(list)
-    for (user, item), score in scores(rows).items():
+    for (user, item), score in scores(rows, cells).items():
         if (user, item) not in rated and score > floor:
             new[user].append((-score, item))
         elif rated.get((user, item), floor) > floor:
@@ -88,6 +89,33 @@ def picks(rows: list[tuple], floor: float = -1.0) -> list[tuple]:
     ]
 
 
+def candidates(rows: list[tuple], cells: dict | None = None) -> dict:
+    """The scores above the floor of items that their user has not rated."""
+    rated = latest(rows)
+    return {pair: s for pair, s in scores(rows, cells).items() if pair not in rated and s > -1}
+
+
+def best(values: dict, n: int, decimals: int = 9) -> list[tuple]:
+    """``(group, rank, member, value)`` for each group's ``n`` highest, smallest member first."""
+    groups = defaultdict(list)
+    for (group, member), value in values.items():
+        groups[group].append((-round(value, decimals), member, value))
+    return [
+        (group, rank, member, value)
+        for group, members in groups.items()
+        for rank, (_, member, value) in enumerate(sorted(members)[:n], 1)
+    ]
+
+
+def shared_raters(rows: list[tuple]) -> Counter:
+    """The matrix in which a user counts once per item."""
+    return matrix(flat(latest(rows)))
+
+
+def companions(cells: dict) -> dict:
+    return {(a, b): value for (a, b), value in cells.items() if a != b}
+
+
 def jaccard(first: set, second: set) -> float:
     return len(first & second) / len(first | second)
 

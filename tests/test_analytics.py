@@ -1,6 +1,10 @@
 import datetime
 import random
+from collections import defaultdict
 
+import pytest
+
+from pairpick.analytics.bursts import detect_covered_bursts
 from pairpick.analytics.quality import audit_matrix
 from pairpick.analytics.rings import detect_rating_rings
 from pairpick.analytics.sequences import cooccurrence_by_session
@@ -61,3 +65,46 @@ def test_planted_rings_are_found_and_steady_fans_are_not(spark):
         rings.setdefault((row.pushed_item, row.started, row.n_accounts), set()).add(row.user_id)
     assert [(item, size) for item, _, size in sorted(rings)] == [("pushed", 8), ("pushed", 10)]
     assert [rings[ring] for ring in sorted(rings)] == [set(first), set(second)]
+
+
+def honest_visits(n_users: int) -> list[tuple]:
+    """Made-up traffic without any concert: each user makes one visit to a few related items."""
+    draw, rows = random.Random(n_users), []
+    for user in range(n_users):
+        day, shelf = 60 * draw.random(), draw.randrange(n_users // 40)
+        for item in (f"best-{draw.randrange(3)}", *(f"{shelf}-{draw.randrange(8)}" for _ in "ab")):
+            rows.append((user, item, draw.choice([2.0, 4.0, 5.0]), day))
+    return rows
+
+
+@pytest.mark.parametrize("n_users", [2_000, 20_000])
+@pytest.mark.parametrize("detect", [detect_rating_rings, detect_covered_bursts])
+def test_honest_traffic_of_any_size_has_no_rings(spark, detect, n_users):
+    assert_rows(detect(feed(spark, honest_visits(n_users))), [])
+
+
+def test_rings_with_cover_are_told_from_sales_households_clubs_and_panels(spark):
+    # Made up for the test. Per group: its size, the days between its accounts, and what each rates.
+    groups = {
+        "ring": (6, 0.01, [("pushed", 5.0, 20), ("best-0", 3.0, 12), ("1-1", 4.0, 12)]),
+        "second ring": (40, 0.002, [("pushed", 5.0, 40.95), ("2-2", 3.0, 40.95)]),
+        "sale": (60, 0.001, [("on sale", 5.0, 30)]),
+        "household": (3, 0.001, [("sofa", 5.0, 10), ("lamp", 5.0, 10)]),
+        "club": (12, 2, [("novel", 5.0, 5), ("poems", 5.0, 5)]),
+        "panel": (15, 0.001, [("soap", 4.5, 50), ("towel", 3.0, 50)]),
+    }
+    accounts = {name: range(-100 * n - 100, -100 * n)[: groups[name][0]] for n, name in enumerate(groups)}
+    planted = [
+        (user, item, rating, day + place * pace)
+        for name, (_, pace, rated) in groups.items()
+        for place, user in enumerate(accounts[name])
+        for item, rating, day in rated
+    ]
+    bystander = (7, "pushed", 5.0, 20.02)
+    found = defaultdict(set)
+    for row in detect_covered_bursts(feed(spark, [*honest_visits(2000), *planted, bystander])).collect():
+        found[row.started, row.pushed_item, row.n_cover].add(row.user_id)
+    assert [(*ring[1:], found[ring]) for ring in sorted(found)] == [
+        ("pushed", 2, set(accounts["ring"])),
+        ("pushed", 1, set(accounts["second ring"])),
+    ]
