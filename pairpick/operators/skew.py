@@ -32,22 +32,33 @@ def group_sizes(rows: DataFrame, keys: list[str]) -> tuple[int, int]:
     return largest or 0, total or 0
 
 
-def _pieces_of_hot_keys(
-    rows: DataFrame, keys: list[str], piece_rows: int, **counts: str
-) -> DataFrame | None:
-    """For the keys that need it, into how many pieces each of their row ``counts`` is cut."""
-    probes = min(PROBES_PER_PIECE, piece_rows)
-    pieces = {name: f"least(ceil({sql} / {probes}), {MAX_PIECES})" for name, sql in counts.items()}
+def _heaviest(sized: DataFrame, keys: list[str], per_piece: int) -> DataFrame | None:
+    """For the keys that need it, into how many pieces each of their row counts is cut."""
+    counts = [name for name in sized.columns if name not in keys]
+    pieces = {name: f"least(ceil({name} / {per_piece}), {MAX_PIECES})" for name in counts}
     hot = (
-        rows.sample(probes / piece_rows, seed=0)
-        .groupBy(keys)
-        .agg(*named(**pieces))
+        sized.select(*keys, *named(**pieces))
         .where(" OR ".join(f"{name} > 1" for name in pieces))
         .orderBy(F.expr(" * ".join(f"({name} + 1)" for name in pieces)).desc())
         .limit(MAX_HOT_KEYS)
         .toArrow()
     )
-    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+    return F.broadcast(sized.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+
+
+def _pieces_of_hot_keys(
+    rows: DataFrame, keys: list[str], piece_rows: int, **counts: str
+) -> DataFrame | None:
+    """:func:`_heaviest`, with the ``counts`` estimated from a sample."""
+    probes = min(PROBES_PER_PIECE, piece_rows)
+    sampled = rows.sample(probes / piece_rows, seed=0).groupBy(keys).agg(*named(**counts))
+    return _heaviest(sampled, keys, probes)
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows ``table`` to be within the session's limit for a broadcast."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def _own_piece(columns: list[str], pieces: str) -> str:
@@ -59,11 +70,23 @@ def _every_piece(pieces: str) -> str:
 
 
 class HotKeys:
-    """The keys of ``rows`` that are too heavy for one task. False if there are none."""
+    """The keys of ``rows`` that are too heavy for one task. False if there are none.
+
+    With ``counted_in``, there is one row per key, and that column says how many it stands for.
+    """
 
-    def __init__(self, rows: DataFrame, keys: list[str], piece_rows: int = PIECE_ROWS):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        piece_rows: int = PIECE_ROWS,
+        counted_in: str | None = None,
+    ):
         self._keys = keys
-        self._hot = _pieces_of_hot_keys(rows, keys, piece_rows, pieces="count(*)")
+        if counted_in:
+            self._hot = _heaviest(rows.select(*keys, *named(pieces=counted_in)), keys, piece_rows)
+        else:
+            self._hot = _pieces_of_hot_keys(rows, keys, piece_rows, pieces="count(*)")
 
     def __bool__(self) -> bool:
         return self._hot is not None
@@ -97,15 +120,19 @@ def lookup_join(
     spread_by: list[str],
     how: str = "inner",
     piece_rows: int = PIECE_ROWS,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """The inner or left join of ``rows`` with a ``table`` that has few rows per key.
 
     The rows of a hot key are spread over tasks by their ``spread_by`` columns, and the table's
     rows for that key follow them. Keys are tracked by hash, so they may be wide, or null.
+    If a column of the table already counts each key's rows, ``counted_in`` saves sampling them.
     """
+    if _is_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
     route = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     route = route.alias("route")
-    hot = HotKeys(rows.select(route), ["route"], piece_rows)
+    hot = HotKeys((table if counted_in else rows).select("*", route), ["route"], piece_rows, counted_in)
     if not hot:
         return rows.join(table, keys, how)
     shares = hot.split(rows.select("*", route), spread_by).drop("route")
