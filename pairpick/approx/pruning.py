@@ -81,20 +81,26 @@ def pruned_try_picks(matrix: DataFrame, tally: DataFrame, neighbours: int) -> Da
     )
 
 
-def approx_try_pick(ratings: DataFrame, neighbours: int = 20, quality: float = 0.9) -> DataFrame:
+def approx_try_pick(
+    ratings: DataFrame, neighbours: int = 20, quality: float = 0.9, coverage: float = 1.0
+) -> DataFrame:
     """``user_id, try_item``: an unrated item with at least ``quality`` of the best true score.
 
-    The pruned product settles every user whose bounds prove that, or prove that no score is
-    positive. Only the remaining users are scored against the whole matrix.
+    That is guaranteed for a share of ``coverage`` of the users whose best score is positive. The
+    pruned product settles every user whose bounds prove it, or prove that no score is positive.
+    Only if too many remain are those scored against the whole matrix.
     """
     tally = stored_tally(ratings)
     matrix = materialize(count_pairs(tally))
     is_settled = f"at_most <= 0 OR (at_least >= {quality} * at_most) IS TRUE"
     guesses = materialize(
-        pruned_try_picks(matrix, tally, neighbours).selectExpr(
-            "user_id", "try_item", f"{is_settled} AS settled"
-        )
+        pruned_try_picks(matrix, tally, neighbours).selectExpr("*", f"{is_settled} AS settled")
     )
+    counts = guesses.selectExpr("count_if(settled AND at_least > 0)", "count_if(NOT settled)")
+    proven, doubtful = counts.first()
+    if proven >= coverage * (proven + doubtful):
+        return guesses.select("user_id", "try_item")
     unsettled = materialize(tally.join(guesses.where("NOT settled"), "user_id", "left_semi"))
     exact = both_picks(score_candidates(matrix, unsettled, best=1), floor=None)
-    return guesses.where("settled").drop("settled").union(exact.drop("buy_again_item"))
+    settled = guesses.where("settled").select("user_id", "try_item")
+    return settled.union(exact.drop("buy_again_item"))

@@ -28,7 +28,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_try_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearly best try pick for every user, from a pruned product."""
-    return pruning.approx_try_pick(load_table(spark, data_dir, "ratings"))
+    return pruning.approx_try_pick(load_table(spark, data_dir, "ratings"), coverage=0.97)
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
