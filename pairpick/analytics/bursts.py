@@ -38,7 +38,8 @@ def _bursts(events: DataFrame, gap: datetime.timedelta, min_accounts: int) -> Da
         .where(f"size >= {min_accounts}")
     )
     found = lookup_join(runs, materialize(large), ["item_id", "run"], ["user_id"])
-    return found.selectExpr("item_id AS pushed_item", "started", "ended", "size", "user_id").distinct()
+    members = found.selectExpr("item_id AS pushed_item", "started", "ended", "size", "user_id")
+    return members.distinct()
 
 
 def _cover(shared: DataFrame, events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pairpick.functions.vectors import vector_of
 from pairpick.graph.links import sender
 from pairpick.learning import normal_equations
+from pairpick.learning.normal_equations import of_entries, of_partial_sums, solve
 from pairpick.operators.skew import HotKeys
 from pairpick.sources.scratch import IterationState, materialize
 
@@ -39,7 +40,7 @@ def _gram(factors: DataFrame, rank: int) -> np.ndarray:
 def _solved(rows: DataFrame, read: Callable, gram: np.ndarray, penalty: float) -> DataFrame:
     target = rows.schema["target"].dataType.simpleString()
     return rows.sortWithinPartitions("target").mapInArrow(
-        lambda batches: normal_equations.solve(read(batches), gram, penalty),
+        lambda batches: solve(read(batches), gram, penalty),
         f"target {target}, is_split boolean, numbers array<double>",
     )
 
@@ -55,11 +56,11 @@ def _half_step(
 
         def step(factors: DataFrame, gram: np.ndarray) -> DataFrame:
             sent = send(factors.toDF("source", "factors")).drop("source")
-            rows = _solved(sent.repartition("target", "share"), normal_equations.of_entries, gram, penalty)
+            rows = _solved(sent.repartition("target", "share"), of_entries, gram, penalty)
             if hot:
                 rows = materialize(rows)
                 sums = rows.where("is_split").selectExpr("target", "false AS is_split", "numbers")
-                joined = _solved(sums.repartition("target"), normal_equations.of_partial_sums, gram, penalty)
+                joined = _solved(sums.repartition("target"), of_partial_sums, gram, penalty)
                 rows = rows.where("NOT is_split").union(joined)
             return rows.selectExpr("target", "numbers AS factors")
 
@@ -93,7 +94,8 @@ def factorize(
 
     spread = math.sqrt(3 / rank) / 2**63
     start = vector_of(lambda at: f"xxhash64({SEED}, {at}, user_id) * {spread!r}d", rank)
-    users = IterationState(entries.select("user_id").distinct().selectExpr("*", f"{start} AS factors"))
+    user_ids = entries.select("user_id").distinct()
+    users = IterationState(user_ids.selectExpr("user_id", f"{start} AS factors"))
     items = IterationState(users.rows.limit(0))
     with half_step("user_id", "item_id") as fit_items, half_step("item_id", "user_id") as fit_users:
         for _ in range(passes):

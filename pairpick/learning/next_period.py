@@ -101,7 +101,8 @@ def _new_items(tally: DataFrame) -> DataFrame:
     sums = {**SCORE, "shared_raters": Term("n_both / n_b", "1")}
     unrated = score_candidates(matrix, tally, sums=sums).where("rating IS NULL").drop("rating")
     eligible, best_first = materialize(above_floor(unrated)), [F.desc("score"), "item_id"]
-    return materialize(with_running_total(eligible, ["user_id"], best_first, F.lit(1), "score_rank"))
+    ranked = with_running_total(eligible, ["user_id"], best_first, F.lit(1), "score_rank")
+    return materialize(ranked)
 
 
 def rerank_try_candidates(

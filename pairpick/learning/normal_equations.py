@@ -66,5 +66,6 @@ def solve(equations: Equations, shared_gram: np.ndarray, penalty: float) -> Batc
         yield _with_numbers(ids.filter(is_split), sums[is_split])
         grams, sides, counts = np.split(sums[~is_split], [rank * rank, rank * rank + rank], axis=1)
         ridge = penalty * counts[:, :, None] * np.eye(rank)
-        factors = np.linalg.solve(grams.reshape(-1, rank, rank) + shared_gram + ridge, sides[..., None])
+        matrices = grams.reshape(-1, rank, rank) + shared_gram + ridge
+        factors = np.linalg.solve(matrices, sides[..., None])
         yield _with_numbers(ids.filter(~is_split), factors[..., 0])

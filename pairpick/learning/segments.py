@@ -18,7 +18,7 @@ from pairpick.sources.scratch import materialize, save_table
 
 
 def _profiles(counts: DataFrame, places: DataFrame) -> DataFrame:
-    """``user_id, n_items, profile``, where a profile lists the ``place, share`` of own categories."""
+    """``user_id, n_items, profile``, listing the ``place, share`` of each own category."""
     return (
         lookup_join(counts, places, ["category"], ["user_id"])
         .groupBy("user_id")

@@ -44,10 +44,10 @@ def allocate_try_picks(
     eligible = above_floor(unrated_candidates(scores, ratings), "score", floor)
     offers = IterationState(eligible.select(*USER_ITEM, "score"), size="count(*)")
     users = materialize(offers.rows.select("user_id").distinct())
-    earlier_size = None
+    room, earlier_size = {"item_id": quota, "user_id": 1}, None
     while offers.measures["size"] != earlier_size:
         earlier_size = offers.measures["size"]
-        for side in ("item_id", "user_id"):
+        for side in room:
             with scratch_scope(scores.sparkSession):
-                offers.advance(_without_hopeless(offers.rows, side, {"user_id": 1, "item_id": quota}))
+                offers.advance(_without_hopeless(offers.rows, side, room))
     return users.join(offers.rows, "user_id", "left")

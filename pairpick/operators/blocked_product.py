@@ -106,7 +106,9 @@ def blocked_scores(
     return tiles.applyInArrow(multiply, ratings.drop("tile").schema.toNullable())
 
 
-def _packed_columns(cells: DataFrame, blocked: DataFrame, stripes: Stripes, grid: Grid) -> DataFrame:
+def _packed_columns(
+    cells: DataFrame, blocked: DataFrame, stripes: Stripes, grid: Grid
+) -> DataFrame:
     """One row per stripe of each rated item's column, with the ``blocks`` that rated the item.
 
     Arrow packs a task's share of the cells several times faster than ``collect_list`` and a join.
@@ -121,14 +123,12 @@ def _packed_columns(cells: DataFrame, blocked: DataFrame, stripes: Stripes, grid
         return _dealt(rows.withColumn("share", share), "share", grid)
 
     requests = stripes.copy(blocked.select("item_id", "block").distinct(), "block")
-    sides = (
-        in_shares(cells.withColumn("stripe", stripes.of("item_a"))),
-        in_shares(requests.withColumnRenamed("item_id", "item_b")),
-    )
+    held = in_shares(cells.withColumn("stripe", stripes.of("item_a")))
+    wanted = in_shares(requests.withColumnRenamed("item_id", "item_b"))
     item = cells.schema["item_a"].dataType.simpleString()
     factors = ", ".join(f"{name} array<double>" for name in names)
     schema = f"item_b {item}, stripe int, item_a array<{item}>, {factors}, blocks array<int>"
-    return GroupedData.cogroup(*sides).applyInArrow(pack, schema)
+    return held.cogroup(wanted).applyInArrow(pack, schema)
 
 
 def _copied_to_blocks(packed: DataFrame, grid: Grid) -> DataFrame:

@@ -132,7 +132,8 @@ def lookup_join(
         return rows.join(F.broadcast(table), keys, how)
     route = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     route = route.alias("route")
-    hot = HotKeys((table if counted_in else rows).select("*", route), ["route"], piece_rows, counted_in)
+    measured = table if counted_in else rows
+    hot = HotKeys(measured.select("*", route), ["route"], piece_rows, counted_in)
     if not hot:
         return rows.join(table, keys, how)
     shares = hot.split(rows.select("*", route), spread_by).drop("route")

@@ -10,7 +10,9 @@ from pairpick.sources.text_readers import STRICT, BadLines, read_latest_scores,
 TOLERANCE = 1e-9
 
 
-def score_disagreements(saved: DataFrame, fresh: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def score_disagreements(
+    saved: DataFrame, fresh: DataFrame, tolerance: float = TOLERANCE
+) -> DataFrame:
     """``user_id, item_id, problem, saved_score, fresh_score`` wherever two score tables disagree.
 
     The problem is ``not_saved``, ``only_saved`` or ``differs``. Scores differ by more than

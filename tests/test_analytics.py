@@ -1,4 +1,5 @@
 import datetime
+import itertools
 import random
 from collections import defaultdict
 
@@ -93,7 +94,8 @@ def test_rings_with_cover_are_told_from_sales_households_clubs_and_panels(spark)
         "club": (12, 2, [("novel", 5.0, 5), ("poems", 5.0, 5)]),
         "panel": (15, 0.001, [("soap", 4.5, 50), ("towel", 3.0, 50)]),
     }
-    accounts = {name: range(-100 * n - 100, -100 * n)[: groups[name][0]] for n, name in enumerate(groups)}
+    ids = itertools.count(10**6)
+    accounts = {name: list(itertools.islice(ids, size)) for name, (size, _, _) in groups.items()}
     planted = [
         (user, item, rating, day + place * pace)
         for name, (_, pace, rated) in groups.items()
@@ -101,8 +103,8 @@ def test_rings_with_cover_are_told_from_sales_households_clubs_and_panels(spark)
         for item, rating, day in rated
     ]
     bystander = (7, "pushed", 5.0, 20.02)
-    found = defaultdict(set)
-    for row in detect_covered_bursts(feed(spark, [*honest_visits(2000), *planted, bystander])).collect():
+    ratings, found = feed(spark, [*honest_visits(2000), *planted, bystander]), defaultdict(set)
+    for row in detect_covered_bursts(ratings).collect():
         found[row.started, row.pushed_item, row.n_cover].add(row.user_id)
     assert [(*ring[1:], found[ring]) for ring in sorted(found)] == [
         ("pushed", 2, set(accounts["ring"])),

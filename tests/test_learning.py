@@ -81,9 +81,10 @@ def test_factors_are_optimal_and_do_not_depend_on_how_hot_ids_are_split(spark, c
 
     users, items = fitted(split_rows=4)
     assert all(map(np.allclose, (users, items), fitted(split_rows=10**6)))
-    weights, goals = (given > 0, given) if confidence is None else (1 + confidence * given, given > 0)
+    rated = given > 0
+    weights, goals = (rated, given) if confidence is None else (1 + confidence * given, rated)
     slopes = (weights * (users @ items.T - goals)) @ items
-    assert np.allclose(slopes + 0.1 * (given > 0).sum(axis=1, keepdims=True) * users, 0)
+    assert np.allclose(slopes + 0.1 * rated.sum(axis=1, keepdims=True) * users, 0)
 
 
 def test_factors_predict_held_out_ratings_better_than_the_mean(spark, sample):

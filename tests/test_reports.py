@@ -12,7 +12,7 @@ import pytest
 from pairpick.analytics import evaluation, quality, sequences, similarity
 from pairpick.schemas import RATING_FEED
 from tests import brute_force
-from tests.brute_force import best, candidates, companions, flat, latest, matrix, shared_raters, usable
+from tests.brute_force import best, candidates, companions, latest, matrix, shared_raters, usable
 from tests.support import START, assert_rows, feed, table
 
 
@@ -49,7 +49,7 @@ def test_similarity_and_significance_count_each_user_once(spark):
         similar.append((a, b, both, both / math.sqrt(x * y), both / (x + y - both), lift))
         observed = [both, x - both, y - both, users - x - y + both]
         expected = [p * q / users for p in (x, users - x) for q in (y, users - y)]
-        ratio = 2 * sum(seen * math.log(seen / due) for seen, due in zip(observed, expected) if seen)
+        ratio = 2 * sum(o * math.log(o / e) for o, e in zip(observed, expected) if o)
         significant += [(a, b, both, ratio)] * (lift > 1 and ratio >= 10.83)
     assert 0 < len(significant) < len(similar)
     assert_rows(similarity.item_similarity(feed(spark, rows)), similar)
@@ -68,7 +68,7 @@ def test_an_order_counts_once_and_also_when_it_holds_nothing_else(spark):
 def test_capped_histories_keep_the_most_recent_items(shop, shop_rows):
     arrivals = {row[:2]: seq for seq, row in enumerate(usable(shop_rows))}
     kept = [(user, item, 1.0) for user, _, item, _ in best(arrivals, 3)]
-    assert_rows(sequences.cooccurrence_capped_histories(shop, 3), flat(matrix(kept)))
+    assert_rows(sequences.cooccurrence_capped_histories(shop, 3), brute_force.flat(matrix(kept)))
 
 
 def test_moves_follow_the_users_clock_and_skip_repeats(shop, shop_rows):
@@ -81,7 +81,8 @@ def test_moves_follow_the_users_clock_and_skip_repeats(shop, shop_rows):
 def test_a_load_profile_counts_every_kind_of_row(spark):
     first, second = START.date(), START.date() + datetime.timedelta(1)
     rows = [(1, 1, "a", math.nan, None, first)] * 2 + [(2, None, "a", 10.0, START, first)]
-    rows += [(3, 1, "a", 0.5, START, second), (4, 2, "a", 0.0, START + datetime.timedelta(1), second)]
+    rows += [(3, 1, "a", 0.5, START, second)]
+    rows += [(4, 2, "a", 0.0, START + datetime.timedelta(1), second)]
     expected = [(first, 3, 1, 3, 1, 0, 1, 1), (second, 2, 0, 0, 1, 1, 2, 1)]
     assert_rows(quality.profile_rating_loads(table(spark, RATING_FEED, rows)), expected)
 
@@ -144,7 +145,8 @@ def test_ranking_measures_are_means_over_users_with_new_items(shop, split):
         for user, items in ((user, items) for user, items in relevant.items() if items):
             hits = [rank for u, rank, item, _ in lists if u == user and item in items and rank <= k]
             ndcg = gain(hits) / gain(range(1, min(k, len(items)) + 1))
-            measures.append((len(hits) / k, len(hits) / len(items), ndcg, 1 / min(hits, default=math.inf)))
+            first = min(hits, default=math.inf)
+            measures.append((len(hits) / k, len(hits) / len(items), ndcg, 1 / first))
         expected.append((k, len(measures), *map(mean, zip(*measures))))
     assert_rows(evaluation.evaluate_top_n(shop), expected)
 

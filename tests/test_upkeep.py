@@ -20,7 +20,7 @@ from tests import brute_force
 from tests.brute_force import flat
 from tests.support import assert_rows, feed, feed_rows, table, triples
 
-TOTALS = Table("id bigint, n bigint", "id", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+TOTALS = Table("id long, n long", "id", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
 
 
 def folders_of(rows) -> set[str]:
@@ -157,7 +157,8 @@ def test_withdrawals_reach_the_published_picks_and_stay_out(spark, tmp_path):
     assert_rows(published.withdraw("again", requests((2, None), (None, "a"))), [])
 
     published.model.withdraw(requests((3, "d")))
-    assert_rows(published.refresh("back", feed(spark, triples("2,z,1"))), [(2, "insert", None, "z")])
+    changes = published.refresh("back", feed(spark, triples("2,z,1")))
+    assert_rows(changes, [(2, "insert", None, "z")])
     assert_rows(published.picks(), brute_force.picks(triples("1,a,5 3,c,2 4,c,1 2,z,1")))
 
 

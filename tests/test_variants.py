@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -29,7 +30,8 @@ def test_repeats_do_not_inflate_the_distinct_user_model(shop, shop_rows):
 
 def test_only_available_items_are_picked_though_all_items_count(spark, shop, shop_rows):
     items = sorted(brute_force.users_by_item(shop_rows))[1:]
-    listed = [(item, f" {item}'s", (True, False, True, None)[n % 4]) for n, item in enumerate(items)]
+    states = cycle([True, False, True, None])
+    listed = [(item, f" {item}'s", available) for item, available in zip(items, states)]
     titles = {item: title for item, title, available in listed if available}
     cells = {(a, b): count for (a, b), count in matrix(shop_rows).items() if a in titles}
     expected = [
@@ -72,7 +74,7 @@ def test_a_pick_is_explained_by_its_largest_terms(shop, shop_rows):
 
 def test_cosine_neighbours_are_pruned_per_rated_item(shop, shop_rows):
     n = shared_raters(shop_rows)
-    cosines = {(b, a): both / math.sqrt(n[a, a] * n[b, b]) for (a, b), both in companions(n).items()}
+    cosines = {(b, a): n[a, b] / math.sqrt(n[a, a] * n[b, b]) for a, b in companions(n)}
     kept = {(a, b): cosine for b, _, a, cosine in best(cosines, 4)}
     expected = best(candidates(shop_rows, kept), 10)
     assert_rows(weighted.recommend_pruned_cosine(shop, neighbours=4), expected)
@@ -91,7 +93,7 @@ def test_ratings_fade_from_the_last_day_on_which_they_were_given(shop, shop_rows
 
 def test_a_prediction_is_a_weighted_mean_of_the_users_other_ratings(spark):
     ratings = feed(spark, triples("1,a,5 1,b,2 1,c,1 2,a,1 2,a,3 2,x,4 3,b,1 3,x,1"))
-    wanted = table(spark, "user_id bigint, item_id string", [(1, "x"), (1, "a"), (1, "?"), (9, "a")])
+    wanted = table(spark, "user_id long, item_id string", [(1, "x"), (1, "a"), (1, "?"), (9, "a")])
     expected = [(1, "x", 2, 4.0), (1, "a", 2, 1.5), (1, "?", 0, None), (9, "a", 0, None)]
     assert_rows(weighted.predict_ratings(ratings, wanted), expected)
 
@@ -156,7 +158,7 @@ def test_reconciling_lists_only_real_disagreements(spark, tmp_path):
     ratings = write_lines(tmp_path / "r", ["1,a,9", "01,a,2", "1,b,0", "2,b,-1", "2,c:d,5"])
     # The last line is cut off on purpose.
     lines = ["1:a\t7", "01:a\t8.000000001", "1:b,4.1", "2:a\t-2e0", "3:a\t0", "2:b"]
-    assert_rows(
-        reconcile_saved_scores(spark, write_lines(tmp_path / "s", lines), ratings, SKIP),
-        [(1, "b", "differs", 4.1, 4.0), (2, "b", "not_saved", None, -2.0), (3, "a", "only_saved", 0.0, None)],
-    )
+    expected = [(1, "b", "differs", 4.1, 4.0), (2, "b", "not_saved", None, -2.0)]
+    expected += [(3, "a", "only_saved", 0.0, None)]
+    scores = write_lines(tmp_path / "s", lines)
+    assert_rows(reconcile_saved_scores(spark, scores, ratings, SKIP), expected)
