@@ -8,7 +8,7 @@ Shingles are compared by 56 bits of a hash, so two sets of a thousand shingles h
 miscounted, by one, with a chance of about 1e-11.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
+from pairpick.functions.vectors import vector_of
 from pairpick.llm import ragged
 from pairpick.llm.components import FOREST, smallest_reachable, spanning_forest, with_component
 from pairpick.llm.prefix_tree import PrefixTree
@@ -29,7 +30,11 @@ from pairpick.sources.scratch import materialize, materialize_only
 
 # One trie takes about this many shingles, or this many sets if they are small.
 TRIE_SHINGLES = 1 << 20
-TRIE_SETS = 192
+TRIE_SETS = 128
+# Where every trie must be searched, tries take this many times more sets, to copy each less often.
+TILE_FACTOR = 4
+# An oversized group has this many hubs, which go to all of its tries.
+N_HUBS = 8
 
 
 class JaccardJoin:
@@ -50,112 +55,123 @@ class JaccardJoin:
         texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
         self._documents = materialize(describe_sets(texts, width))
         self._nodes = materialize(
-            self._documents.where("n_shingles > 0").groupBy(IDENTITY).agg(*named(node="min(doc_id)"))
+            self._documents.where("n_shingles > 0")
+            .groupBy(IDENTITY)
+            .agg(*named(node="min(doc_id)", copies="count(*)"))
         )
         linkable = materialize(linkable_sets(texts, self._nodes, width, self._threshold))
         self._sets = materialize(ordered_sets(texts, linkable, width, self._threshold))
-        self._members = materialize(self._group_members(TRIE_SHINGLES // trie_sets))
+        self._trie_sets = trie_sets
+        self._members = materialize(self._group_members())
 
-    def _group_members(self, least_weight: int) -> DataFrame:
-        """``group, node, weight, n_tries`` for the groups of more than one set."""
-        members = self._sets.selectExpr(
-            "explode(groups) AS group", "node", f"greatest(n_shingles, {least_weight}) AS weight"
-        )
-        groups = (
-            members.groupBy("group")
-            .agg(*named(n_sets="count(*)", n_tries=f"ceil(sum(weight) / {TRIE_SHINGLES})"))
-            .where("n_sets > 1")
+    def _group_members(self) -> DataFrame:
+        """``group, node, n_shingles, n_tries, is_hub`` for the groups of more than one set.
+
+        A group's hubs are the smallest nodes of ``N_HUBS`` random parts of it.
+        """
+        members = self._sets.selectExpr("explode(groups) AS group", "node", "n_shingles")
+        hubs = vector_of(lambda n: f"min(if(pmod(hash(node), {N_HUBS}) = {n}, node, NULL))", N_HUBS)
+        n_tries = f"ceil(sum({_weight(self._trie_sets)}) / {TRIE_SHINGLES})"
+        groups = members.groupBy("group").agg(*named(n_sets="count(*)", n_tries=n_tries, hubs=hubs))
+        groups = materialize(groups.where("n_sets > 1"))
+        return lookup_join(members, groups, ["group"], ["node"], counted_in="n_sets").selectExpr(
+            *members.columns, "n_tries", "array_contains(hubs, node) IS TRUE AS is_hub"
         )
-        return lookup_join(members, materialize(groups.drop("n_sets")), ["group"], ["node"])
 
-    def _filled(self, tiles: DataFrame) -> DataFrame:
-        return tiles.join(self._sets.drop("groups"), "node")
+    def _search(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
+        filled = tiles.join(self._sets.drop("groups"), "node")
+        return map_groups(filled, TILE, partial(report, self._threshold), schema)
 
-    def _forest(self, tiles: DataFrame) -> DataFrame:
-        return map_groups(self._filled(tiles), TILE, partial(_span, self._threshold), FOREST)
+    def _probe_tiles(self, members: DataFrame) -> DataFrame:
+        weight = F.expr(_weight(TILE_FACTOR * self._trie_sets))
+        return probe_tiles(members.withColumn("weight", weight), TRIE_SHINGLES)
 
     def membership(self) -> DataFrame:
         """``doc_id, n_shingles, node``, where ``node`` is the smallest id with the same set."""
         return self._per_document(self._nodes, "node")
 
     def _per_document(self, nodes: DataFrame, name: str) -> DataFrame:
-        joined = lookup_join(self._documents, nodes, IDENTITY, ["doc_id"], "left")
-        return joined.selectExpr("doc_id", "n_shingles", f"nvl({name}, doc_id) AS {name}")
+        worded = self._documents.where("n_shingles > 0")
+        joined = lookup_join(worded, nodes, IDENTITY, ["doc_id"], counted_in="copies")
+        alone = self._documents.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")
+        return joined.select("doc_id", "n_shingles", name).union(alone)
 
     def links(self) -> DataFrame:
         """``node_a, node_b, similarity`` for every link between different sets, smaller id first.
 
         A group of n near copies has up to n² / 2 of them; :meth:`components` avoids that.
         """
-        tiles = probe_tiles(self._members.withColumn("probes", F.lit(True)), TRIE_SHINGLES)
-        schema = "node_a long, node_b long, similarity double"
-        work = partial(_list_links, self._threshold)
-        return map_groups(self._filled(tiles), TILE, work, schema).distinct()
+        tiles = self._probe_tiles(self._members.withColumn("probes", F.lit(True)))
+        return self._search(tiles, _links, "node_a long, node_b long, similarity double").distinct()
 
     def components(self) -> DataFrame:
         """``doc_id, n_shingles, component_id``: the smallest id that links lead to.
 
-        At first each set of an oversized group goes to only two of its tries, which is enough to
-        connect a mass of near copies in linear time. Links within that mass can add nothing, so
-        only the sets outside the group's largest component are then searched against all of it.
+        At first each set of an oversized group goes to just one of its tries. The hubs go to all,
+        which connects a mass of near copies in linear time. More links within that mass could add
+        nothing, so only the sets outside it are then searched against the whole group.
         """
-        tries = "if(n_tries = 1, 0, pmod(xxhash64(node, turn), 2 * n_tries))"
-        scattered = self._members.selectExpr(
-            "group",
-            "0L AS tile_row",
-            f"explode(array_distinct(transform(array(1, 2), turn -> {tries}))) AS tile_column",
-            "node",
-            "true AS probes",
-            "true AS indexed",
-        )
-        found = smallest_reachable(self._forest(scattered))
+        tries = "if(is_hub, sequence(0L, n_tries - 1), array(pmod(xxhash64(node), n_tries)))"
+        placed = self._members.selectExpr("group", "0L", f"explode({tries})", "node")
+        scattered = placed.toDF(*TILE, "node").selectExpr("*", "true AS probes", "true AS indexed")
+        found = materialize(self._search(scattered, _trees, f"{FOREST}, group long"))
+
         oversized = self._members.where("n_tries > 1")
         if oversized.count():
-            found = materialize(found)
-            members = _mark_outsiders(materialize(with_component(oversized, found)))
-            if members.where("probes").count():
-                further = self._forest(probe_tiles(members, TRIE_SHINGLES))
-                found = smallest_reachable(further.union(found))
-        nodes = materialize(with_component(self._nodes, found))
-        return self._per_document(nodes, "component_id")
+            tiles = self._probe_tiles(materialize(_mark_outsiders(oversized, found)))
+            found = found.union(self._search(tiles, _trees, f"{FOREST}, group long"))
+        nodes = with_component(self._nodes, smallest_reachable(found.drop("group")))
+        return self._per_document(materialize(nodes), "component_id")
+
 
+def _weight(sets_per_trie: int) -> str:
+    return f"greatest(n_shingles, {TRIE_SHINGLES // sets_per_trie})"
 
-def _mark_outsiders(members: DataFrame) -> DataFrame:
-    """Add ``probes``: whether a member lies outside the largest component of its group."""
+
+def _mark_outsiders(members: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add ``probes``: whether a member is outside the largest of its group's ``trees``."""
+    smallest = trees.groupBy("group", "node").agg(*named(parent="min(parent)"))
+    rooted = materialize(
+        members.join(smallest, ["group", "node"], "left").selectExpr(
+            *members.columns, "nvl(parent, node) AS root"
+        )
+    )
     largest = (
-        members.groupBy("group", "component_id")
+        rooted.groupBy("group", "root")
         .count()
         .groupBy("group")
-        .agg(*named(largest="max(struct(count, component_id)).component_id"))
+        .agg(*named(largest="max_by(root, count)", n_sets="sum(count)"))
     )
-    marked = lookup_join(members, materialize(largest), ["group"], ["node"])
-    return marked.selectExpr("group", "node", "weight", "component_id != largest AS probes")
+    marked = lookup_join(rooted, materialize(largest), ["group"], ["node"], counted_in="n_sets")
+    return marked.selectExpr(*members.columns, "root != largest AS probes")
 
 
-def _search(
-    threshold: Fraction, tiles: Batches
+def _matches(
+    threshold: Fraction, tile: pa.RecordBatch
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The two nodes and the similarity of all links between a tile's probes and indexed sets."""
-    for tile in tiles:
-        nodes, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
-        sets = ragged.split(*ragged.from_binary(tile["tokens"], np.uint64))
-        indexed, probes = (np.flatnonzero(tile[role]) for role in ("indexed", "probes"))
-        if not len(indexed):
-            continue
+    nodes, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
+    sets = ragged.split(*ragged.from_binary(tile["tokens"], np.uint64))
+    indexed, probes = (np.flatnonzero(tile[role]) for role in ("indexed", "probes"))
+    if len(indexed):
         tree = PrefixTree([sets[n] for n in indexed], sizes[indexed])
-        for one, others, overlaps in tree.search([sets[n] for n in probes], sizes[probes], threshold):
+        found = tree.search([sets[n] for n in probes], sizes[probes], threshold)
+        for one, others, overlaps in found:
             one, others = indexed[one], probes[others]
             similarities = overlaps / (sizes[one] + sizes[others] - overlaps)
             yield np.full(len(others), nodes[one]), nodes[others], similarities
 
 
-def _span(threshold: Fraction, tiles: Batches) -> Batches:
-    return spanning_forest((ones, others) for ones, others, _ in _search(threshold, tiles))
+def _trees(threshold: Fraction, tiles: Batches) -> Batches:
+    """Link each set to the smallest that it can reach within its tile."""
+    for tile in tiles:
+        for links in spanning_forest(match[:2] for match in _matches(threshold, tile)):
+            yield links.append_column("group", pa.repeat(tile["group"][0], len(links)))
 
 
-def _list_links(threshold: Fraction, tiles: Batches) -> Batches:
+def _links(threshold: Fraction, tiles: Batches) -> Batches:
     for tile in tiles:
-        if found := list(_search(threshold, iter([tile]))):
+        if found := list(_matches(threshold, tile)):
             ones, others, similarities = map(np.concatenate, zip(*found))
             links = pa.record_batch({"node_a": ones, "node_b": others, "similarity": similarities})
             yield links.filter(ones < others)

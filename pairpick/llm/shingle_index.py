@@ -20,7 +20,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairpick.functions.naming import named
 from pairpick.llm import ragged
 from pairpick.llm.tasks import PIECE_BYTES, Batches, map_groups, pieces
 from pairpick.llm.words import shingle_sets
@@ -54,7 +53,7 @@ def _blocks_for(rows: DataFrame, n_shingles: float) -> int:
 
 
 def _by_hash_range(hashes: np.ndarray, span: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row of packed ``columns`` for each range of ``span`` values that sorted hashes fall in."""
+    """One row of packed ``columns`` per range of ``span`` values that sorted hashes fall in."""
     buckets = (hashes // np.uint64(min(span, 2**64 - 1))).view(np.int64)
     starts = ragged.run_starts(buckets)
     lengths = np.diff(starts, append=len(hashes))
@@ -95,12 +94,21 @@ def _claim_shingles(width: int, highest: int, span: int, batches: Batches) -> Ba
         yield _by_hash_range(claimed, span, shingles=claimed.astype(np.uint32), owners=owners)
 
 
-def _count_private(buckets: Batches) -> Batches:
+def _count_private(span: int, buckets: Batches) -> Batches:
+    """How many of a bucket's shingles each set has to itself, packed by range of fingerprints."""
     for bucket in buckets:
         shingles, _ = ragged.from_binary(bucket["shingles"], np.uint32)
-        _, owners = _sole_owners(shingles, ragged.from_binary(bucket["owners"], np.int64)[0])
-        counted = np.unique(owners[owners != SHARED], return_counts=True)
-        yield pa.record_batch(list(counted), ["fingerprint", "n_private"])
+        _, owners = _sole_owners(shingles, ragged.from_binary(bucket["owners"], np.uint64)[0])
+        owners, counts = np.unique(owners[owners != SHARED], return_counts=True)
+        yield _by_hash_range(owners, span, owners=owners, counts=counts.astype(np.uint32))
+
+
+def _sum_private(buckets: Batches) -> Batches:
+    for bucket in buckets:
+        owners, _ = ragged.from_binary(bucket["owners"], np.int64)
+        owners, places = np.unique(owners, return_inverse=True)
+        totals = np.bincount(places, ragged.from_binary(bucket["counts"], np.uint32)[0])
+        yield pa.record_batch({"fingerprint": owners, "n_private": totals.astype(np.int64)})
 
 
 def linkable_sets(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -117,11 +125,13 @@ def linkable_sets(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fra
         partial(_claim_shingles, width, highest, highest // n_buckets + 1),
         "bucket long, shingles binary, owners binary",
     )
-    private = (
-        map_groups(claims, ["bucket"], _count_private, "fingerprint long, n_private long")
-        .groupBy("fingerprint")
-        .agg(*named(n_private="sum(n_private)"))
+    counts = map_groups(
+        claims,
+        ["bucket"],
+        partial(_count_private, 2**64 // n_buckets + 1),
+        "bucket long, owners binary, counts binary",
     )
+    private = map_groups(counts, ["bucket"], _sum_private, "fingerprint long, n_private long")
     part, whole = threshold.as_integer_ratio()
     may_link = f"{whole} * (n_shingles - zeroifnull(n_private)) >= {part} * n_shingles"
     return nodes.join(private, "fingerprint", "left").where(may_link).select(nodes.columns)
@@ -226,8 +236,8 @@ def ordered_sets(texts: DataFrame, nodes: DataFrame, width: int, threshold: Frac
         "block long, bucket long, levels binary, anchors binary",
     )
     tasks = task_count(texts.sparkSession)
-    blocks, answers = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
-    return blocks.cogroup(answers).applyInArrow(
+    asked, told = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
+    return asked.cogroup(told).applyInArrow(
         lambda block, answered: _order_block(width, threshold, block, answered),
         "node long, n_shingles long, tokens binary, groups array<long>",
     )

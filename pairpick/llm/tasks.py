@@ -16,6 +16,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take many times the size of their text, so a task reads this much at a time.
 PIECE_BYTES = 1 << 20
+BATCH_OVERHEAD_BYTES = 1 << 10
 # Vectors are added up in slices of this many numbers, each slice in a task of its own.
 SLICE_NUMBERS = 1 << 11
 
@@ -49,6 +50,19 @@ def runs(batches: Batches, keys: list[str]) -> Iterator[Batches]:
         yield (part for _, part in run)
 
 
+def _gathered(batches: Batches) -> Batches:
+    """Join tiny batches, each of which would cost a trip to the JVM."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes + BATCH_OVERHEAD_BYTES
+        if size >= PIECE_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:
@@ -58,7 +72,7 @@ def map_groups(
     """
 
     def whole_groups(batches: Batches) -> Batches:
-        return work(pa.concat_batches(list(run)) for run in runs(batches, keys))
+        return _gathered(work(pa.concat_batches(list(run)) for run in runs(batches, keys)))
 
     placed = rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(keys)
     return placed.mapInArrow(whole_groups, schema)

@@ -10,7 +10,7 @@ TILE = ["group", "tile_row", "tile_column"]
 
 
 def probe_tiles(members: DataFrame, side_weight: int) -> DataFrame:
-    """Place ``group, node, weight, probes`` rows as ``TILE, node, probes, indexed`` rows.
+    """Place stored ``group, node, weight, probes`` rows as ``TILE, node, probes, indexed`` rows.
 
     Each member that ``probes`` meets each member of its group, itself included, in exactly one
     tile. Both sides of a tile weigh about ``side_weight``. A group without probes gets no tile.
@@ -19,13 +19,14 @@ def probe_tiles(members: DataFrame, side_weight: int) -> DataFrame:
         members.groupBy("group")
         .agg(
             *named(
+                n_members="count(*)",
                 n_rows=f"ceil(sum(if(probes, weight, 0)) / {side_weight})",
                 n_columns=f"ceil(sum(weight) / {side_weight})",
             )
         )
         .where("n_rows > 0")
     )
-    sized = materialize(lookup_join(members, grids, ["group"], ["node"]))
+    sized = lookup_join(members, grids, ["group"], ["node"], counted_in="n_members")
 
     def own(pieces: str) -> str:
         return f"pmod(xxhash64(node), {pieces})"
