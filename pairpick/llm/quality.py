@@ -1,11 +1,16 @@
 """Quality selection by importance resampling (Xie, Santurkar, Ma and Liang, 2023).
 
-Two generative models over hashed word unigrams and bigrams are fitted: one to the documents known
-to be good, one to the whole corpus. A document's importance weight is the ratio of its two
-likelihoods. Adding Gumbel noise to the log weights and taking the k largest draws k documents
-without replacement, in proportion to those weights.
+Two generative models over hashed unigrams and bigrams are fitted: one to the documents known to be
+good, one to the whole corpus. A document's importance weight is the ratio of its two likelihoods.
+Adding Gumbel noise to the log weights and taking the k largest draws k documents without
+replacement, in proportion to those weights.
+
+The method compares examples of equal length. Whole documents are not, and the slightest mismatch
+in a long one would outweigh the worst short one. So log weights are scaled to a standard length.
 """
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pairpick.llm import ragged
 from pairpick.llm.tasks import Batches, ids_and_texts, pieces, sum_over_tasks
-from pairpick.llm.words import hash_windows, hash_words
+from pairpick.llm.words import MULTIPLIER, hash_windows, hash_words, split_words
 from pairpick.operators.ordering import with_position
 from pairpick.sources.scratch import materialize
 
@@ -22,19 +27,49 @@ BUCKETS = 1 << 16
 MAX_TARGET_DOCUMENTS = 500_000
 # Added to a bucket's seen and expected counts in the target, so that rare buckets say little.
 PRIOR_COUNT = 5.0
+# A text's log weight is that of this many features like its own. A few neutral ones are mixed in,
+# because a very short text says little.
+STANDARD_FEATURES = 512
+NEUTRAL_FEATURES = 16
+# In a word's shape, all lower-case and non-ASCII letters look alike, as do capitals, and digits.
+SHAPE_CLASSES = {
+    "a": string.ascii_lowercase.encode() + bytes(range(128, 256)),
+    "A": string.ascii_uppercase.encode(),
+    "0": string.digits.encode(),
+}
+# The share of the labels of either kind that may be wrong without moving the cut between them.
+LABEL_NOISE = 0.1
+
+
+def _hash_shapes(words: pa.Array) -> np.ndarray:
+    """A hash of the kinds of each word's first two and last two bytes, as in ``Aaa.``."""
+    kinds = np.arange(256, dtype=np.uint8)
+    for kind, members in SHAPE_CLASSES.items():
+        kinds[list(members)] = ord(kind)
+    data, lengths = ragged.from_binary(words, np.uint8)
+    offsets, step = ragged.offsets_of(lengths), lengths > 1
+    first, last = offsets[:-1], offsets[1:] - 1
+    shapes = np.stack([kinds[data[at]] for at in (first, first + step, last - step, last)], axis=1)
+    return shapes.view("<u4").ravel() * MULTIPLIER >> np.uint64(32)
 
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every unigram and bigram, and the number of the text it is from.
+    """Per word, the buckets of its unigram and bigram and of those of its shape; and word counts.
 
-    All bigrams of a word with itself share bucket 0. Hashed apart, each would be too rare to show.
+    Shapes carry what rare words have in common. For the same reason, all bigrams of a word with
+    itself share bucket 0: hashed apart, each would be too rare to show.
     """
-    words, counts = hash_words(texts)
-    owners = ragged.owners_of(counts)
-    within = owners[1:] == owners[:-1]
-    bigrams = np.where(words[1:] == words[:-1], np.uint64(0), hash_windows(words, 2))
-    features = np.concatenate([words, bigrams[within]]) % np.uint64(buckets)
-    return features.view(np.int64), np.concatenate([owners, owners[1:][within]])
+    words, counts = split_words(texts)
+    hashes, shapes = hash_words(words), _hash_shapes(words)
+    openings = ragged.offsets_of(counts)[:-1][counts > 0]
+    repeats = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+    features = np.empty((4, len(words)), np.uint64)
+    for row, unigrams in enumerate((hashes, shapes)):
+        features[row], bigrams = unigrams, features[row + 2]
+        bigrams[1:] = hash_windows(unigrams, 2)
+        bigrams[repeats] = 0
+        bigrams[openings] = ~unigrams[openings]
+    return (features % np.uint64(buckets)).view(np.int64), counts
 
 
 def fit_log_ratios(
@@ -55,9 +90,10 @@ def fit_log_ratios(
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(2 * buckets, np.int64)
         for piece in pieces(batches):
-            features, owners = _features(piece["text"], buckets)
+            features, n_words = _features(piece["text"], buckets)
             is_target = piece["is_target"].is_valid().to_numpy(zero_copy_only=False)
-            counts += np.bincount(features + (buckets * is_target)[owners], minlength=2 * buckets)
+            features += (buckets * is_target).repeat(n_words)
+            counts += np.bincount(features.ravel(), minlength=2 * buckets)
         return counts
 
     marked = ids_and_texts(docs).join(F.broadcast(sample), "doc_id", "left")
@@ -74,9 +110,10 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
 
     def weigh(batches: Batches) -> Batches:
         for piece in pieces(batches):
-            features, owners = _features(piece["text"], len(log_ratios))
-            weights = np.bincount(owners, log_ratios[features], len(piece)).astype(np.float64)
-            weights = pa.array(weights, mask=np.bincount(owners, minlength=len(piece)) == 0)
+            features, n_words = _features(piece["text"], len(log_ratios))
+            totals = ragged.sums(log_ratios[features].sum(axis=0), n_words)
+            means = totals / (len(features) * n_words + NEUTRAL_FEATURES)
+            weights = pa.array(STANDARD_FEATURES * means, mask=n_words == 0)
             yield pa.record_batch({"doc_id": piece["doc_id"], "log_weight": weights})
 
     return ids_and_texts(docs).mapInArrow(weigh, "doc_id long, log_weight double")
@@ -99,6 +136,20 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return drawn.withColumn("kept", (F.col("draw") <= k) & F.col("log_weight").isNotNull())
 
 
+def _estimate_good(weights: DataFrame, labels: DataFrame) -> int:
+    """How many documents lie above the middle of the gap between the bad and the good labels.
+
+    Weights are rounded for the percentiles, which then have few distinct values to hold.
+    """
+    judged = weights.join(labels.select("doc_id", "quality").distinct(), "doc_id")
+    best_bad, worst_good = (
+        f"percentile(bigint(log_weight), {share}) FILTER (WHERE quality = {label})"
+        for label, share in ((0, 1 - LABEL_NOISE), (1, LABEL_NOISE))
+    )
+    cut = judged.selectExpr(f"nvl(({best_bad} + {worst_good}) / 2, double('-inf'))").first()[0]
+    return weights.where(F.col("log_weight") >= cut).count()
+
+
 def select_by_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -106,20 +157,14 @@ def select_by_quality(
     max_targets: int = MAX_TARGET_DOCUMENTS,
     seed: int = 0,
 ) -> DataFrame:
-    """``doc_id, log_weight, draw, kept`` for every row. ``labels`` has ``doc_id, quality`` (0 or 1).
+    """``doc_id, log_weight, draw, kept`` for every row, from ``doc_id, quality`` labels of 0 or 1.
 
-    By default ``k`` estimates how many documents are good, erring towards keeping them: the larger
-    of the labels' share of good ones, and the number that the target model finds at least as likely
-    as the raw one does. So a corpus that is all good loses nothing.
+    By default ``k`` is the estimated number of good documents, so no quota forces any out.
 
-    Texts that are null or have no words are rejected. Null labels are ignored, and without a good
-    label every other text is kept. Repeated rows and rows without an id are each weighed and drawn;
-    ties go to the smaller id. An empty table gives no rows.
+    Texts that are null or have no words are rejected. Null labels are ignored, and without labels
+    of both kinds every other text is kept. Repeated rows and rows without an id are each weighed
+    and drawn; ties go to the smaller id. An empty table gives no rows.
     """
     log_ratios = fit_log_ratios(docs, labels.where("quality = 1"), max_targets=max_targets)
     weights = materialize(importance_weights(docs, log_ratios))
-    if k is None:
-        good_share = labels.selectExpr("avg(int(quality = 1))").first()[0] or 0.0
-        weighed, likely = weights.selectExpr("count(log_weight)", "count_if(log_weight >= 0)").first()
-        k = max(likely, round(good_share * weighed))
-    return gumbel_top_k(weights, k, seed)
+    return gumbel_top_k(weights, _estimate_good(weights, labels) if k is None else k, seed)

@@ -22,7 +22,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each list, in double precision."""
-    return np.bincount(owners_of(lengths), values, len(lengths)).astype(np.float64)
+    totals, filled = np.zeros(len(lengths)), lengths > 0
+    totals[filled] = np.add.reduceat(values, offsets_of(lengths)[:-1][filled], dtype=np.float64)
+    return totals
 
 
 def split(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:

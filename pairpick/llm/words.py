@@ -26,13 +26,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`split_words`, with a 64-bit hash in place of each word."""
-    words, counts = split_words(texts)
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
     coded = words.cast(pa.large_binary()).dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()], counts
+    return hashes[coded.indices.to_numpy()]
 
 
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -51,11 +50,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A-Z count as lower case. A shorter text is one shingle, and a text without words has none.
     """
-    hashes, n_words = hash_words(pc.ascii_lower(texts))
+    words, n_words = split_words(pc.ascii_lower(texts))
     room = np.where(n_words > 0, np.maximum(n_words, width), 0)
     starts = ragged.offsets_of(room)[:-1]
     padded = np.zeros(room.sum(), np.uint64)
-    padded[ragged.ranges(starts, n_words)] = hashes
+    padded[ragged.ranges(starts, n_words)] = hash_words(words)
 
     counts = np.maximum(room - width + 1, 0)
     shingles = hash_windows(padded, width)[ragged.ranges(starts, counts)]

@@ -1,14 +1,12 @@
-import math
 import random
 from collections import Counter
 
 import pytest
 
 from pairpick.llm.quality import gumbel_top_k, select_by_quality
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import LABELS, documents, prose
 from tests.support import rows_of, table
 
-LABELS = "doc_id bigint, quality int"
 # Ways in which the tests spoil a text on purpose.
 SPOILERS = [
     lambda text: text.upper().replace(" ", "!! "),
@@ -32,7 +30,7 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, max_targets):
 
 
 def test_draws_follow_the_weights_and_repeat(spark):
-    weights = spark.range(20_000).selectExpr("id AS doc_id", f"id % 2 * {math.log(3)}D AS log_weight")
+    weights = spark.range(20_000).selectExpr("id AS doc_id", "id % 2 * ln(3) AS log_weight")
     drawn = kept_ids(gumbel_top_k(weights, 1000))
     assert drawn == kept_ids(gumbel_top_k(weights.repartition(3), 1000)) and len(drawn) == 1000
     assert drawn != kept_ids(gumbel_top_k(weights, 1000, seed=1))

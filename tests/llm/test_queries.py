@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from pairpick.llm import queries, sql
 from pairpick.llm.bpe import decode_documents
 from pairpick.sources.scratch import materialize
 from pairpick.sources.tables import load_table
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import LABELS, documents, edited, prose
 from tests.support import assert_matches_sql, table
 
 
@@ -52,7 +53,8 @@ def test_job_matches_its_sql(spark, data_dir, job, statement):
 def test_sixteen_shards_hold_nearly_equal_bytes(run):
     loads = Counter()
     for row, doc in run(queries.shard_documents):
-        assert (row.size, row.text_crc32) == (len(doc.text.encode()) + 1, zlib.crc32(doc.text.encode()))
+        text = doc.text.encode()
+        assert (row.size, row.text_crc32) == (len(text) + 1, zlib.crc32(text))
         loads[row.shard] += row.size
     assert sorted(loads) == list(range(16)) and max(loads.values()) < 1.001 * min(loads.values())
 
@@ -72,7 +74,16 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(run):
 
 
 def test_every_text_is_decoded_to_itself(run):
-    assert all(row.decoded_sha256 == sha256(doc.text) for row, doc in run(queries.encode_and_decode))
+    for row, doc in run(queries.encode_and_decode):
+        assert row.decoded_sha256 == sha256(doc.text)
+
+
+def test_prose_stays_and_junk_goes_whether_labelled_or_not(run):
+    outcomes = Counter()
+    for row, doc in run(queries.select_by_quality):
+        is_junk = re.search(r"!!|[#%&*$]{3}| \||( \S+)\1{3} ", doc.text) is not None
+        outcomes[is_junk, row.kept] += 1
+    assert outcomes[False, False] == 0 and outcomes[True, True] < 0.1 * outcomes[True, False]
 
 
 def test_personal_data_is_counted_and_digested(run):
@@ -92,7 +103,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts |= {120 + n: prose(draw, 200).upper().replace(" ", "!! ") for n in range(30)}
     rows = [(n, text, None, ("a", "b", None)[n % 3]) for n, text in texts.items()]
     rows += [rows[0], (None, texts[1]), (200, None), (201, "")]
-    labels = table(spark, "doc_id bigint, quality int", [(n, int(n < 120)) for n in range(0, 150, 2)])
+    labels = table(spark, LABELS, [(n, int(n < 120)) for n in range(0, 150, 2)])
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 
     results = [documents(spark, rows)]
@@ -110,6 +121,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    table(spark, "doc_id bigint, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
+    table(spark, LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.isEmpty()
