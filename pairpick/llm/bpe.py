@@ -3,6 +3,9 @@
 The distinct words of a batch are sorted into padded matrices by length. In every step each row
 merges its leftmost pair of lowest rank, closes the gap, and looks up only the two pairs that the
 merge created. Rows without a pair to merge leave the matrix.
+
+Words are cut by the ``regex`` package. If its Unicode tables are newer than tiktoken's, a letter or
+digit that only they know can be cut differently. Such a text still decodes to itself.
 """
 
 import base64
@@ -124,7 +127,7 @@ class Codec:
         return [self._ranks[word[start:end]] for start, end in enumerate(end_of[:-1]) if end]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and how many each has. A word that is a token is not taken apart."""
+        """The ids of all words, and how many each has. A word that is a token stays whole."""
         data, lengths = ragged.from_binary(words, np.uint8)
         spelled = words.to_numpy(zero_copy_only=False)
         starts = ragged.offsets_of(lengths)[:-1]
@@ -185,8 +188,8 @@ def encode_documents(docs: DataFrame, codec: Codec, packed: bool = False) -> Dat
                 {"doc_id": piece["doc_id"], "n_tokens": counts, "token_ids": column}
             )
 
-    ids_type = "binary" if packed else "array<int>"
-    return ids_and_texts(docs).mapInArrow(encode, f"doc_id long, n_tokens long, token_ids {ids_type}")
+    schema = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    return ids_and_texts(docs).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, codec: Codec) -> DataFrame:

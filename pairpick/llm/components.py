@@ -86,6 +86,6 @@ def smallest_reachable(forest: DataFrame) -> DataFrame:
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``component_id`` of each row's ``node``, which is its own if it has no smaller one."""
+    """Add the ``component_id`` of each row's ``node``: itself, if it reaches no smaller one."""
     joined = rows.join(components, "node", "left")
     return joined.selectExpr(*rows.columns, "nvl(component_id, node) AS component_id")

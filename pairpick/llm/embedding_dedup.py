@@ -149,7 +149,8 @@ def _count_in_tiles(threshold: float, tiles: Batches) -> Batches:
     for tile in tiles:
         probes, indexed = tile.filter(tile["probes"]), tile.filter(tile["indexed"])
         if len(probes) and len(indexed):
-            linked = _unit_rows(probes["embedding"]) @ _unit_rows(indexed["embedding"]).T >= threshold
+            cosines = _unit_rows(probes["embedding"]) @ _unit_rows(indexed["embedding"]).T
+            linked = cosines >= threshold
             linked |= probes["node"].to_numpy()[:, None] == indexed["node"].to_numpy()
             of_probes = linked @ indexed["copies"].to_numpy()
             of_indexed = probes["copies"].to_numpy() @ linked
@@ -171,7 +172,8 @@ def _count_close(points: DataFrame, components: DataFrame, threshold: float) ->
     roles = marked.selectExpr("group", "node", "1 AS weight", "NOT in_core AS probes")
     details = marked.drop("group").join(linked.select("node", "embedding"), "node")
     tiles = probe_tiles(roles, TILE_VECTORS).join(details, "node")
-    counted = map_groups(tiles, TILE, partial(_count_in_tiles, threshold), "node long, n_close long")
+    count = partial(_count_in_tiles, threshold)
+    counted = map_groups(tiles, TILE, count, "node long, n_close long")
     return within_cores.union(counted).groupBy("node").agg(*named(n_close="sum(n_close)"))
 
 

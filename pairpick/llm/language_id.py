@@ -137,4 +137,5 @@ def identify_languages(docs: DataFrame, profiles: Profiles, size: int = 300) ->
             names, scores = zip(*map(identify, piece["text"].to_pylist()))
             yield pa.record_batch({"doc_id": piece["doc_id"], "lang_pred": names, "score": scores})
 
-    return ids_and_texts(docs).mapInArrow(identify_all, "doc_id long, lang_pred string, score double")
+    schema = "doc_id long, lang_pred string, score double"
+    return ids_and_texts(docs).mapInArrow(identify_all, schema)

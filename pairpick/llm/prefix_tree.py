@@ -55,7 +55,8 @@ class PrefixTree:
             depth = shared[low : high - 1].min(initial=lengths[members[0]])
             ending = members[lengths[members] == depth]
             edge = paths[members[0]][start:depth]
-            siblings.append(Node(edge, lengths[members].max() - depth, sizes[members].min(), ending))
+            remaining = lengths[members].max() - depth
+            siblings.append(Node(edge, remaining, sizes[members].min(), ending))
             if (low := low + len(ending)) < high:
                 forks = low + 1 + np.flatnonzero(shared[low : high - 1] == depth)
                 children = siblings[-1].children
@@ -65,7 +66,7 @@ class PrefixTree:
     def search(
         self, probes: list[np.ndarray], sizes: np.ndarray, threshold: Fraction
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yield a set's number, the numbers of probes that reach ``threshold``, and the overlaps."""
+        """Yield a set's number, those of the probes that reach ``threshold``, and the overlaps."""
         at_a_time = max(TABLE_CELLS // max(len(self._tokens), 1), 1)
         for first in range(0, len(probes), at_a_time):
             some = slice(first, first + at_a_time)

@@ -1,5 +1,7 @@
 """What some corpus jobs return, stated in plain DuckDB SQL for the tests."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pairpick.llm.words import WORD
 
 EXACT_DUPLICATES_SQL = r"""
@@ -13,7 +15,7 @@ FROM plain WINDOW same AS (PARTITION BY text)"""
 SIMILAR_DOCUMENTS_SQL = f"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
-        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{WORD}') AS words
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest([

@@ -11,7 +11,8 @@ from tests.support import assert_rows, rows_of, table
 
 def embeddings(spark, rows: list[tuple]):
     extras = {name: F.lit("extra") for name in [*CLASHING, "scope", "copies", "n_links"]}
-    return table(spark, "vec_id bigint, embedding array<double>, label int", rows).withColumns(extras)
+    schema = "vec_id bigint, embedding array<double>, label int"
+    return table(spark, schema, rows).withColumns(extras)
 
 
 def by_all_pairs(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
@@ -77,7 +78,8 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
     rows += [(30, [1e308, 1e308], 1), (31, [1e-300, 1e-300], 1), (31, [1e-300, 1e-300], 1)]
-    rows += [(32, [1.1e308, 1e308], 1), (None, [1.0, 1.0], 1), (40, [0.0, 1.0], 2), (41, [-0.0, 1.0], 2)]
+    rows += [(32, [1.1e308, 1e308], 1), (None, [1.0, 1.0], 1)]
+    rows += [(40, [0.0, 1.0], 2), (41, [-0.0, 1.0], 2)]
     linked = [(30, 2, 30), (31, 2, 30), (32, 2, 30), (40, 1, 40), (41, 1, 40)]
     expected = alone + [(*row, row[0] == row[2]) for row in linked]
     assert_rows(embedding_duplicates(embeddings(spark, rows)), expected)

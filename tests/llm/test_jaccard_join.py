@@ -29,9 +29,10 @@ def test_the_trie_prunes_no_similar_set(indexed, probes, threshold):
     def arrays(sets):
         return [np.array(sorted(one)) for one in sets], np.array([len(one) for one in sets])
 
+    tree = PrefixTree(*arrays(indexed))
     found = [
         (member, probe, overlap)
-        for member, others, overlaps in PrefixTree(*arrays(indexed)).search(*arrays(probes), threshold)
+        for member, others, overlaps in tree.search(*arrays(probes), threshold)
         for probe, overlap in zip(others, overlaps)
     ]
     assert sorted(found) == [

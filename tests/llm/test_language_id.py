@@ -36,19 +36,20 @@ def nearest(text: str, profiles: dict[str, list[str]], size: int, penalty: int)
 
 def sample(seed: int, n_words: int) -> list[tuple]:
     draw = random.Random(seed)
-    names = [*SYLLABLES] * 25
-    return [(n, prose(draw, n_words, SYLLABLES[name]).title(), name) for n, name in enumerate(names)]
+    names = enumerate([*SYLLABLES] * 25)
+    return [(n, prose(draw, n_words, SYLLABLES[name]).title(), name) for n, name in names]
 
 
 def test_held_out_texts_get_the_language_at_the_least_distance(spark):
     training, held_out = sample(1, 60), sample(2, 12)
-    late_turn = prose(random.Random(3), 15_000) + " " + prose(random.Random(4), 60_000, SYLLABLES["ru"])
+    draw = random.Random(3)
+    late_turn = prose(draw, 15_000) + " " + prose(draw, 60_000, SYLLABLES["ru"])
     held_out += [held_out[0], (None, late_turn, "ru")]
     useless = [(900, None, "en"), (901, "123", "digits"), (902, "no label", None)]
     learned = learn_profiles(documents(spark, training + useless), size=120)
     found = identify_languages(documents(spark, held_out), learned, size=40)
 
-    profiles = {name: profile([t for _, t, own in training if own == name], 120) for name in SYLLABLES}
+    profiles = {n: profile([text for _, text, own in training if own == n], 120) for n in SYLLABLES}
     expected = [(doc_id, *nearest(text, profiles, 40, 120)) for doc_id, text, _ in held_out]
     assert_rows(found, expected)
     assert [row[1] for row in expected] == [row[2] for row in held_out]
