@@ -55,13 +55,13 @@ def endings_of(tokens: pa.Array) -> np.ndarray:
     """A number below ``N_ENDINGS`` from the last two bytes of each token."""
     data, lengths = ragged.from_binary(tokens, np.uint8)
     ends = ragged.offsets_of(lengths)[1:]
-    last_two = data[ends - np.minimum(lengths, 2)].astype(np.uint64) << np.uint64(8) | data[ends - 1]
+    last_two = data[ends - np.minimum(lengths, 2)] * np.uint64(256) + data[ends - 1]
     return (last_two * MULTIPLIER >> np.uint64(64 - ENDING_BITS)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent ``words`` and their ``counts`` by falling count, and each class's total count."""
+    """The frequent ``words`` and their ``counts`` by falling count, and each class's total."""
 
     words: pa.Array
     counts: np.ndarray
@@ -81,14 +81,16 @@ class Vocabulary:
         """The symbols before each use of a token, and its class. The last symbol opens a text."""
         endings, own = endings_of(tokens), N_ENDINGS + ranks
         opening = self.shape.n_symbols - 1
-        symbols = np.where(own < opening, own, endings)[uses]
-        classes = np.where(own < self.shape.n_classes, own, endings)[uses]
+        compact = np.min_scalar_type(max(opening, self.shape.n_classes))
+        symbols = np.where(own < opening, own, endings).astype(compact)[uses]
+        classes = np.where(own < self.shape.n_classes, own, endings).astype(compact)[uses]
 
-        width = self.shape.context
-        places = np.arange(len(uses)) + width * (ragged.owners_of(counts) + 1)
-        padded = np.full(len(uses) + width * len(counts), opening)
-        padded[places] = symbols
-        return np.stack([padded[places - back] for back in range(1, width + 1)], axis=1), classes
+        starts, earlier = ragged.offsets_of(counts)[:-1], []
+        for _ in range(self.shape.context):
+            symbols = np.roll(symbols, 1)
+            symbols[starts] = opening
+            earlier.append(symbols)
+        return np.stack(earlier, axis=1), classes
 
 
 @dataclass(frozen=True)
@@ -103,9 +105,13 @@ class LanguageModel:
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    for piece in pieces(batches, 4 * TEXT_BYTES):
-        tokens, uses, _ = _tokenize(piece["text"])
-        yield pa.record_batch({"token": tokens, "ending": endings_of(tokens), "n": np.bincount(uses)})
+    """Count in small pieces, and add those up before they reach the JVM."""
+    for large in pieces(batches, 8 * TEXT_BYTES):
+        parts = (_tokenize(piece["text"]) for piece in pieces(iter([large]), TEXT_BYTES))
+        counts = [pa.table({"token": tokens, "n": np.bincount(uses)}) for tokens, uses, _ in parts]
+        by_token = pa.concat_tables(counts).group_by("token", use_threads=False)
+        for batch in by_token.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches():
+            yield batch.append_column("ending", pa.array(endings_of(batch["token"])))
 
 
 def _vocabulary(
@@ -164,7 +170,7 @@ def train_language_model(
     texts = ids_and_texts(docs)
     counts = materialize(
         texts.select("text")
-        .mapInArrow(_count_tokens, "token string, ending long, n long")
+        .mapInArrow(_count_tokens, "token string, n long, ending long")
         .groupBy("token", "ending")
         .agg(*named(count="sum(n)"))
     )
@@ -184,14 +190,14 @@ def train_language_model(
 
 def _score_partition(vocabulary: Vocabulary, state: np.ndarray, batches: Batches) -> Batches:
     """All parts of the scores but the counts of rare words, which are listed instead."""
-    network = vocabulary.network(state)
+    log_probabilities = vocabulary.network(state).scorer()
     log_counts = np.append(np.log10(vocabulary.counts + SMOOTHING), 0.0)
     log_masses = np.log10(vocabulary.class_masses)
     for piece in pieces(batches, TEXT_BYTES):
         tokens, uses, counts = _tokenize(piece["text"])
         ranks = vocabulary.ranks(tokens)
         contexts, classes = vocabulary.examples(tokens, ranks, uses, counts)
-        log_classes = network.log_probabilities(contexts, classes) / math.log(10)
+        log_classes = log_probabilities(contexts, classes) / math.log(10)
         is_rare = (ranks == len(vocabulary.words))[uses]
         n_rare = ragged.sums(is_rare, counts).astype(np.int64)
         columns = {
@@ -226,7 +232,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             .agg(*named(n_seen="count(*)", log_seen=f"sum(log10(count + {SMOOTHING}D))"))
         )
         n_unseen = F.col("n_rare") - F.zeroifnull("n_seen")
-        log_counts = F.col("log_counts") + F.zeroifnull("log_seen") + n_unseen * math.log10(SMOOTHING)
+        log_rare = F.zeroifnull("log_seen") + n_unseen * math.log10(SMOOTHING)
+        log_counts = F.col("log_counts") + log_rare
         log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
         return (
             scored.withColumn("n_rare", F.size("rare"))

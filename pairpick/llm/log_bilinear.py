@@ -1,4 +1,4 @@
-"""A log-bilinear model (Mnih and Hinton, 2007) with noise-contrastive training (Mnih and Teh, 2012).
+"""A log-bilinear model (Mnih and Hinton, 2007) trained by noise-contrastive estimation.
 
 The vectors of the preceding symbols are mapped linearly to one predicted vector. A class scores
 the dot product of that with its own vector, plus a bias and the log of its overall frequency. An
@@ -6,6 +6,7 @@ untrained model is therefore the unigram model, and training only has to learn w
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,9 @@ LEARNING_RATE = 0.1
 NOISE_SAMPLES = 16
 NOISE_SHARED_BY = 32
 # Scoring multiplies this many rows at a time, which keeps their scores in the processor's cache.
-SCORED_ROWS = 1024
+SCORED_ROWS = 128
+# Scores are held above this, relative to the best, so that no product of factors underflows.
+LOWEST_SCORE = -80.0
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class LogBilinear:
-    """A working copy of a model. ``prior`` is each class's frequency, and the noise distribution."""
+    """A working copy of a model. ``prior`` holds the class frequencies, which noise follows."""
 
     def __init__(self, shape: Shape, state: np.ndarray, prior: np.ndarray):
         self.state = state.astype(np.float32)
@@ -58,6 +61,7 @@ class LogBilinear:
         parts = ragged.split(self.state, [*map(math.prod, tables), *(rows for rows, _ in tables)])
         self._tables = [part.reshape(table) for part, table in zip(parts, tables)]
         self._squares = parts[len(tables) :]
+        self._cells = [np.arange(math.prod(table)).reshape(table) for table in tables]
         self._prior = prior
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,10 +75,9 @@ class LogBilinear:
     def _ascend(self, table: int, rows: np.ndarray, gradients: np.ndarray) -> None:
         """One AdaGrad step on some rows of a table. A row may come several times."""
         weights, squares = self._tables[table], self._squares[table]
-        width = weights.shape[1]
-        np.add.at(squares, rows, np.einsum("ij,ij->i", gradients, gradients) / width)
-        steps = gradients * (LEARNING_RATE / np.sqrt(squares[rows]))[:, None]
-        np.add.at(weights.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), steps.ravel())
+        np.add.at(squares, rows, np.einsum("ij,ij->i", gradients, gradients) / weights.shape[1])
+        gradients *= (LEARNING_RATE / np.sqrt(squares)).take(rows)[:, None]
+        np.add.at(weights.ravel(), self._cells[table].take(rows, axis=0).ravel(), gradients.ravel())
 
     def _learn(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> None:
         """Make each target look more like data, and each sample of noise more like noise."""
@@ -88,7 +91,8 @@ class LogBilinear:
 
         to_predicted = (pull * true + (push @ false).reshape(true.shape))[:, :-1]
         to_noise = (push.swapaxes(1, 2) @ sharing).reshape(noise.size, -1)
-        self._ascend(0, contexts.ravel(), (to_predicted @ mixing.T).reshape(contexts.size, -1))
+        to_joined = to_predicted @ mixing.T.copy()
+        self._ascend(0, contexts.ravel(), to_joined.reshape(contexts.size, -1))
         self._ascend(1, np.arange(len(mixing)), joined.T @ to_predicted)
         self._ascend(2, np.append(targets, noise), np.concatenate([pull * predicted, to_noise]))
 
@@ -96,20 +100,36 @@ class LogBilinear:
         """One pass over the examples in random order. No step needs the sum over all classes."""
         n_shares = -(-len(targets) // NOISE_SHARED_BY)
         order = np.resize(random.permutation(len(targets)), (n_shares, NOISE_SHARED_BY))
-        noise = random.choice(len(self._prior), (n_shares, NOISE_SAMPLES), p=self._prior)
+        drawn = ragged.owners_of(random.multinomial(n_shares * NOISE_SAMPLES, self._prior))
+        noise = random.permutation(drawn).reshape(n_shares, NOISE_SAMPLES)
         for first in range(0, n_shares, BATCH // NOISE_SHARED_BY):
             shares = slice(first, first + BATCH // NOISE_SHARED_BY)
             batch = order[shares].ravel()
-            self._learn(contexts.take(batch, axis=0), targets[batch], noise[shares])
-
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log of each target's probability, normalised over all classes."""
-        classes, prior = self._tables[2], self._prior.astype(np.float32)
-        result = np.log(self._prior[targets])
-        for first in range(0, len(targets), SCORED_ROWS):
-            rows = slice(first, first + SCORED_ROWS)
-            scores = classes @ self._predict(contexts[rows])[1].T
-            scores -= scores.max(axis=0)
-            result[rows] += scores[targets[rows], np.arange(scores.shape[1])]
-            result[rows] -= np.log(prior @ np.exp(scores, out=scores))
-        return result
+            examples = (part.take(batch, axis=0).astype(np.intp) for part in (contexts, targets))
+            self._learn(*examples, noise[shares])
+
+    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function from contexts and targets to natural logs of normalised probabilities.
+
+        A class's score is a sum over the places of the context, so its exponential is a product.
+        One batched matrix product gives the factors of all symbols, places and classes, and each
+        token then costs no exponential at all.
+        """
+        symbols, mixing, classes = self._tables
+        per_place = mixing.reshape(-1, mixing.shape[1], mixing.shape[1])
+        scores = symbols @ per_place @ classes[:, :-1].T
+        scores -= scores.max(axis=2, keepdims=True)
+        factors = np.exp(np.maximum(scores, LOWEST_SCORE / len(scores)))
+        weights = (self._prior * np.exp(classes[:, -1])).astype(np.float32)
+
+        def log_probabilities(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            chances = weights[targets].astype(np.float64)
+            for first in range(0, len(targets), SCORED_ROWS):
+                rows = slice(first, first + SCORED_ROWS)
+                odds = factors[0].take(contexts[rows, 0], axis=0)
+                for place in range(1, len(factors)):
+                    odds *= factors[place].take(contexts[rows, place], axis=0)
+                chances[rows] *= odds[np.arange(len(odds)), targets[rows]] / (odds @ weights)
+            return np.log(chances)
+
+        return log_probabilities

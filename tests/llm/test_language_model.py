@@ -63,7 +63,7 @@ def test_class_probabilities_sum_to_one_after_training():
     contexts = random.integers(9, size=(5001, 2))
     network.train(contexts, contexts[:, 0] % 7, random)
     for context in contexts[:5]:
-        chances = np.exp(network.log_probabilities(np.tile(context, (7, 1)), np.arange(7)))
+        chances = np.exp(network.scorer()(np.tile(context, (7, 1)), np.arange(7)))
         assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
