@@ -88,9 +88,10 @@ def user_vectors(ratings: DataFrame, max_entries: int = MAX_LIST_ENTRIES) -> Dat
     ``part`` from 0, and is never held by a single task.
     """
     entries = usable_ratings(ratings).select(*USER_ITEM, "rating")
-    heavy = materialize(entries.groupBy("user_id").count().where(f"count > {max_entries}"))
+    heavy = entries.groupBy("user_id").count().where(f"count > {max_entries}")
     if heavy.isEmpty():
         return _whole_vectors(entries)
+    heavy = materialize(heavy)
     short, long = (entries.join(heavy, "user_id", how) for how in ("left_anti", "left_semi"))
     return _whole_vectors(short).union(_vectors_in_parts(long, max_entries))
 

@@ -2,6 +2,8 @@
 
 import datetime
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -76,15 +78,36 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives for ``sql``."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{got} != {wanted}"
     assert_rows(actual, rows_of(expected))
 
 
+def run_together(
+    request, spark: SparkSession, data_dir: str, jobs: Mapping[str, Callable]
+) -> Iterator[dict[str, Future]]:
+    """For a module's fixture: start the jobs that its selected tests ``name``, a few at a time.
+
+    One small job leaves most cores idle. Streams take turns, since they share PySpark's callbacks.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = {test.callspec.params.get("name") for test in tests if hasattr(test, "callspec")}
+    batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+
+    def start(name: str) -> Future:
+        pool = streams if name.startswith("stream_") else batches
+        return pool.submit(lambda: jobs[name](spark, data_dir).toArrow())
+
+    yield {name: start(name) for name in jobs if name in names}
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
 def write_lines(folder: Path, lines: list[str], name: str = "part-0.txt") -> str:
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")

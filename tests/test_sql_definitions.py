@@ -6,18 +6,22 @@ from importlib.util import find_spec
 import pytest
 
 from pairpick.cli import named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_together
 
 
-def jobs_with_sql():
+def definitions():
     for name, job in named_queries().items():
-        definitions = job.__module__.replace(".queries", ".sql")
-        if find_spec(definitions):
-            if sql := getattr(import_module(definitions), f"{name.upper()}_SQL", None):
-                yield pytest.param(job, sql, id=name)
+        module = job.__module__.replace(".queries", ".sql")
+        if find_spec(module):
+            if sql := getattr(import_module(module), f"{name.upper()}_SQL", None):
+                yield pytest.param(name, sql, id=name)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, data_root, job, sql):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_root):
+    yield from run_together(request, spark, str(data_root / "sf0.001"), named_queries())
+
+
+@pytest.mark.parametrize(("name", "sql"), list(definitions()))
+def test_job_matches_its_sql(results, data_root, name, sql):
+    assert_matches_sql(results[name].result(), sql, str(data_root / "sf0.001"))
