@@ -12,7 +12,7 @@ compared with the whole component, in tiles. Pairs never leave a task.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -38,6 +38,8 @@ from pairpick.sources.scratch import materialize, materialize_only
 KEY_BITS = 63
 WINDOW = 64
 MIN_PASSES = 6
+# Each pass shuffles the vectors once, so only this many run together.
+PASSES_PER_JOB = 8
 # A task compares this many windows' worth of neighbours at a time.
 BLOCK_WINDOWS = 8
 # Vectors on each side of a tile of the exact count.
@@ -74,10 +76,10 @@ def _by_dimension(batches: Batches) -> Batches:
             yield piece.filter(dimensions == dimension)
 
 
-def _sort_keys(n_passes: int, seed: int, batches: Batches) -> Batches:
+def _sort_keys(passes: range, seed: int, batches: Batches) -> Batches:
     for piece in _by_dimension(batches):
         units = _unit_rows(piece["embedding"])
-        for turn in range(n_passes):
+        for turn in passes:
             planes = np.random.default_rng([seed, turn]).normal(size=(units.shape[1], KEY_BITS))
             keys = (units @ planes > 0) @ (1 << np.arange(KEY_BITS))
             columns = [piece["node"], piece["scope"], np.full(len(keys), turn), keys]
@@ -99,15 +101,15 @@ def _window_links(threshold: float, window: int, blocks: Batches) -> Iterator[Li
 
 
 def _link_neighbours(
-    points: DataFrame, threshold: float, window: int, n_passes: int, seed: int
+    points: DataFrame, threshold: float, window: int, passes: range, seed: int
 ) -> DataFrame:
-    """A forest that spans the links of all passes.
+    """A forest that spans the links of some passes.
 
     Only keys are sorted. The order is then cut into blocks, and the first window of each block is
     also lent to the block before, so no pair is lost at a boundary.
     """
     keys = points.select("node", "scope", "embedding").mapInArrow(
-        partial(_sort_keys, n_passes, seed), "node long, scope long, turn long, key long"
+        partial(_sort_keys, passes, seed), "node long, scope long, turn long, key long"
     )
     ordered = with_position(materialize(keys), ["turn", "scope", "key", "node"], "position")
     rows = BLOCK_WINDOWS * window
@@ -213,7 +215,9 @@ def embedding_duplicates(
             .agg(*named(node="min(vec_id)", copies="count(*)"))
         )
         n_passes = passes_needed(group_sizes(points, ["scope"])[0], threshold, window, recall)
-        forest = _link_neighbours(points, threshold, window, n_passes, seed)
+        jobs = [range(n_passes)[n : n + PASSES_PER_JOB] for n in range(0, n_passes, PASSES_PER_JOB)]
+        forests = (_link_neighbours(points, threshold, window, passes, seed) for passes in jobs)
+        forest = reduce(lambda earlier, later: materialize(earlier).union(later), forests)
         components = materialize(smallest_reachable(forest))
         counts = _count_close(points, components, threshold)
         answers = materialize(with_component(points, components).join(counts, "node", "left"))
