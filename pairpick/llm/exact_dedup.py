@@ -48,7 +48,8 @@ def _split_groups(rows: DataFrame, width: int, carried: list[str]) -> DataFrame:
         .where("group_size > 1")
         .withColumn("twig", F.monotonically_increasing_id())
     )
-    return lookup_join(keyed, shared, ["branch", "digit"], ["doc_id"], "left").selectExpr(
+    keys = ["branch", "digit"]
+    return lookup_join(keyed, shared, keys, ["doc_id"], "left", counted_in="group_size").selectExpr(
         "doc_id",
         "nvl(keep_id, doc_id) AS keep_id",
         "nvl(group_size, 1) AS group_size",
