@@ -35,6 +35,8 @@ def pieces(batches: Batches, size: int = PIECE_BYTES, column: str = "text") -> B
         starts = ragged.offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
         for start, stop in pairwise([*ragged.run_starts(starts // size), len(batch)]):
             yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and would keep their peak memory while the JVM needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def runs(batches: Batches, keys: list[str]) -> Iterator[Batches]:
