@@ -8,10 +8,11 @@ tiles, so the work follows the number of distinct items per user and no user fil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
 from pairpick.operators.ratings import stored_times, usable_ratings
-from pairpick.operators.skew import tiled_join
+from pairpick.operators.skew import tiled_join, triangle_join
 from pairpick.schemas import CELL, USER_ITEM
 from pairpick.sources.scratch import materialize
 
@@ -29,6 +30,16 @@ def paired(entries: DataFrame, group: Sequence[str] = BY_USER) -> DataFrame:
     return tiled_join(pair_side(entries, "a", group), pair_side(entries, "b", group), [*group])
 
 
+def _upper_pairs(entries: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each pair of a group's items once, as ``item_a <= item_b``.
+
+    Only the items are put in order, so other columns must be used alike on both sides.
+    """
+    sides = (pair_side(entries, side, group) for side in "ab")
+    in_order = {"item_a": F.least(*CELL), "item_b": F.greatest(*CELL)}
+    return triangle_join(*sides, [*group], CELL).withColumns(in_order)
+
+
 def mirrored(triangle: DataFrame) -> DataFrame:
     """Complete a symmetric matrix from its cells with ``item_a <= item_b``."""
     cell = "named_struct('item_a', item_a, 'item_b', item_b)"
@@ -40,10 +51,9 @@ def mirrored(triangle: DataFrame) -> DataFrame:
 
 
 def upper_counts(tally: DataFrame, group: Sequence[str] = BY_USER, **extras: str) -> DataFrame:
-    """The cells of :func:`count_pairs` with ``item_a <= item_b``, and any further aggregates."""
+    """The cells of :func:`count_pairs` with ``item_a <= item_b``, and any symmetric aggregates."""
     return (
-        paired(tally.select(*group, "item_id", "times"), group)
-        .where("item_a <= item_b")
+        _upper_pairs(tally.select(*group, "item_id", "times"), group)
         .groupBy(CELL)
         .agg(*named(cnt="sum(times_a * times_b)", **extras))
     )
@@ -60,7 +70,7 @@ def count_shared(members: DataFrame, group: Sequence[str] = BY_USER) -> DataFram
     ``members`` is a stored table with one row per group and item.
     """
     return (
-        paired(members.select(*group, "item_id"), group)
+        _upper_pairs(members.select(*group, "item_id"), group)
         .where("item_a < item_b")
         .groupBy(CELL)
         .agg(*named(n_both="count(*)"))

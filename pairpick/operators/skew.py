@@ -25,6 +25,8 @@ MAX_HOT_KEYS = 50_000
 # Sizes are estimated from this many rows per piece, which is good to about a fifth.
 PROBES_PER_PIECE = 25
 
+TILE = ["left_piece", "right_piece"]
+
 
 def group_sizes(rows: DataFrame, keys: list[str]) -> tuple[int, int]:
     """The exact number of rows in the largest group, and in all groups together."""
@@ -160,9 +162,37 @@ def tiled_join(
             *rows.columns, f"{own} AS {side}_piece", f"{every} AS {other}_piece"
         )
 
-    tile = keys
-    if hot is not None:
-        left, right = in_tiles(left, "left", "right"), in_tiles(right, "right", "left")
-        tile = [*keys, "left_piece", "right_piece"]
-    left, right = (rows.repartition(task_count(rows.sparkSession), *tile) for rows in (left, right))
-    return left.join(right.hint("merge"), tile).drop("left_piece", "right_piece")
+    if hot is None:
+        return _join_in_all_tasks(left, right, keys)
+    left, right = in_tiles(left, "left", "right"), in_tiles(right, "right", "left")
+    return _join_in_all_tasks(left, right, [*keys, *TILE]).drop(*TILE)
+
+
+def triangle_join(
+    left: DataFrame, right: DataFrame, keys: list[str], ids: list[str], piece_rows: int = PIECE_ROWS
+) -> DataFrame:
+    """A table joined with itself on ``keys``, with each pair of its ids in one order only.
+
+    ``left`` and ``right`` are the same rows under two sets of names, and ``ids`` names the id on
+    either side. An id also meets itself, and null meets nothing. Which id of a pair is on the left
+    is not fixed, so a hot key needs only the tiles on and above the diagonal.
+    """
+    left_id, right_id = map(F.col, ids)
+    hot = _pieces_of_hot_keys(left, keys, piece_rows, pieces="count(*)")
+    if hot is None:
+        return _join_in_all_tasks(left, right, keys).where(left_id <= right_id)
+
+    def in_tiles(rows: DataFrame, *pieces: str) -> DataFrame:
+        tile = (f"{piece} AS {name}" for piece, name in zip(pieces, TILE))
+        return rows.join(hot, keys, "left").selectExpr(*rows.columns, *tile)
+
+    row, column = (_own_piece([name], "pieces") for name in ids)
+    left = in_tiles(left, row, f"explode(sequence({row}, greatest(pieces, 1) - 1))")
+    right = in_tiles(right, f"explode(sequence(0L, {column}))", column)
+    once = (left_id <= right_id) | (left_id > right_id) & F.expr("left_piece < right_piece")
+    return _join_in_all_tasks(left, right, [*keys, *TILE]).where(once).drop(*TILE)
+
+
+def _join_in_all_tasks(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    left, right = (rows.repartition(task_count(rows.sparkSession), *keys) for rows in (left, right))
+    return left.join(right.hint("merge"), keys)

@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, combinations_with_replacement
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairpick.graph.links import sender, translated
+from pairpick.operators.cooccurrence import upper_counts
 from pairpick.operators.ordering import (
     order_by_key,
     top_k,
@@ -19,7 +21,7 @@ from pairpick.operators.ordering import (
     with_running_total,
 )
 from pairpick.operators.ratings import rated_pairs, rater_counts
-from pairpick.operators.skew import lookup_join, tiled_join
+from pairpick.operators.skew import lookup_join, tiled_join, triangle_join
 from pairpick.plans.recommend import recommend
 from pairpick.sources.scratch import IterationState, materialize, scratch_scope, shared_folder
 from tests.support import assert_rows, table
@@ -58,6 +60,28 @@ def test_tiled_join_is_exact_and_spreads_a_hot_key(spark, lopsided, lopsided_row
     assert max(per_task.values()) < len(expected) / 3
 
 
+@pytest.mark.parametrize("piece_rows", [10, 1000], ids=["tiled", "plain"])
+def test_triangle_join_meets_each_pair_once(spark, lopsided_rows, piece_rows):
+    rows = [(key, at) for key, at, _ in lopsided_rows]
+    members = table(spark, "key string, at int", [*rows, ("hot", None), (None, 1)])
+    sides = (members.toDF("key", name) for name in "ab")
+    joined = triangle_join(*sides, ["key"], ["a", "b"], piece_rows)
+
+    pairs = combinations_with_replacement(rows, 2)
+    expected = [(key, a, b) for (key, a), (other, b) in pairs if key == other]
+    assert_rows(joined.selectExpr("key", "least(a, b)", "greatest(a, b)"), expected)
+
+
+def test_a_long_history_gives_the_same_cells_from_half_the_tiles(
+    lopsided, lopsided_rows, monkeypatch
+):
+    small_tiles = partial(triangle_join, piece_rows=10)
+    monkeypatch.setattr("pairpick.operators.cooccurrence.triangle_join", small_tiles)
+    pairs = combinations_with_replacement(lopsided_rows, 2)
+    expected = [(a, b, m * n) for (user, a, m), (other, b, n) in pairs if user == other]
+    assert_rows(upper_counts(lopsided.toDF("user_id", "item_id", "times")), expected)
+
+
 def test_lookup_join_is_exact_and_spreads_hot_and_null_keys(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
