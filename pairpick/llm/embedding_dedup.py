@@ -42,8 +42,12 @@ MIN_PASSES = 6
 PASSES_PER_JOB = 8
 # A task compares this many windows' worth of neighbours at a time.
 BLOCK_WINDOWS = 8
-# Vectors on each side of a tile of the exact count.
-TILE_VECTORS = 512
+# Each side of a tile of the exact count holds about this many numbers, or this many short vectors.
+# A vector is shuffled once per tile that it is in, so tiles are large.
+TILE_NUMBERS = 1 << 21
+TILE_VECTORS = 1 << 13
+# A task holds this many of a tile's cosines at a time.
+HELD_COSINES = 1 << 19
 # Keeps rounding from putting a vector in a component's core that lies just outside it.
 CORE_MARGIN = 1e-9
 
@@ -124,7 +128,7 @@ def _link_neighbours(
 
 
 def _mark_cores(linked: DataFrame, threshold: float) -> DataFrame:
-    """``group, node, copies, in_core`` for the points of components with more than one."""
+    """``group, node, copies, length, in_core`` for the points of components with more than one."""
     centres = materialize(
         linked.selectExpr("group", "posexplode(embedding) AS (axis, x)")
         .groupBy("group", "axis")
@@ -139,23 +143,38 @@ def _mark_cores(linked: DataFrame, threshold: float) -> DataFrame:
             with np.errstate(invalid="ignore"):
                 cosines = (_unit_rows(piece["embedding"]) * _unit_rows(piece["centre"])).sum(axis=1)
             in_core = pa.array(cosines >= core_cosine)
-            yield piece.select(["group", "node", "copies"]).append_column("in_core", in_core)
+            points = piece.select(["group", "node", "copies", "length"])
+            yield points.append_column("in_core", in_core)
 
-    return lookup_join(linked, centres, ["group"], ["node"]).mapInArrow(
-        mark, "group long, node long, copies long, in_core boolean"
+    sized = linked.withColumn("length", F.size("embedding"))
+    return lookup_join(sized, centres, ["group"], ["node"]).mapInArrow(
+        mark, "group long, node long, copies long, length int, in_core boolean"
     )
 
 
+def _partners(
+    threshold: float, probes: pa.RecordBatch, indexed: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the points of either side, how many vectors of the other side are close to each."""
+    units, others = _unit_rows(probes["embedding"]), _unit_rows(indexed["embedding"])
+    nodes, copies = probes["node"].to_numpy(), probes["copies"].to_numpy()
+    of_probes, of_indexed = np.zeros(len(probes), np.int64), np.zeros(len(indexed), np.int64)
+    step = max(HELD_COSINES // len(indexed), 1)
+    for first in range(0, len(probes), step):
+        rows = slice(first, first + step)
+        linked = units[rows] @ others.T >= threshold
+        linked |= nodes[rows, None] == indexed["node"].to_numpy()
+        of_probes[rows] = linked @ indexed["copies"].to_numpy()
+        of_indexed += np.einsum("i,ij->j", copies[rows], linked)
+    return of_probes, of_indexed
+
+
 def _count_in_tiles(threshold: float, tiles: Batches) -> Batches:
     """Credit each probe with all its partners, and each core point with those that are probes."""
     for tile in tiles:
         probes, indexed = tile.filter(tile["probes"]), tile.filter(tile["indexed"])
         if len(probes) and len(indexed):
-            cosines = _unit_rows(probes["embedding"]) @ _unit_rows(indexed["embedding"]).T
-            linked = cosines >= threshold
-            linked |= probes["node"].to_numpy()[:, None] == indexed["node"].to_numpy()
-            of_probes = linked @ indexed["copies"].to_numpy()
-            of_indexed = probes["copies"].to_numpy() @ linked
+            of_probes, of_indexed = _partners(threshold, probes, indexed)
             yield pa.record_batch({"node": probes["node"], "n_close": of_probes})
             credited = pa.record_batch({"node": indexed["node"], "n_close": of_indexed})
             yield credited.filter(indexed["in_core"])
@@ -171,9 +190,10 @@ def _count_close(points: DataFrame, components: DataFrame, threshold: float) ->
     core_sizes = materialize(cores.groupBy("group").agg(*named(n_close="sum(copies)")))
     within_cores = lookup_join(cores, core_sizes, ["group"], ["node"]).select("node", "n_close")
 
-    roles = marked.selectExpr("group", "node", "1 AS weight", "NOT in_core AS probes")
-    details = marked.drop("group").join(linked.select("node", "embedding"), "node")
-    tiles = probe_tiles(roles, TILE_VECTORS).join(details, "node")
+    weight = f"greatest(length, {TILE_NUMBERS // TILE_VECTORS}) AS weight"
+    roles = marked.selectExpr("group", "node", weight, "NOT in_core AS probes")
+    details = marked.drop("group", "length").join(linked.select("node", "embedding"), "node")
+    tiles = probe_tiles(roles, TILE_NUMBERS).join(details, "node")
     count = partial(_count_in_tiles, threshold)
     counted = map_groups(tiles, TILE, count, "node long, n_close long")
     return within_cores.union(counted).groupBy("node").agg(*named(n_close="sum(n_close)"))

@@ -35,6 +35,7 @@ def turned(random: np.random.Generator, vectors: np.ndarray, cosine: float) -> n
 
 def test_copies_clouds_and_chains_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 60)
+    monkeypatch.setattr(embedding_dedup, "HELD_COSINES", 1000)
     random = np.random.default_rng(1)
     lone = random.normal(size=(400, 32))
     chain = [lone[:1]]
