@@ -4,8 +4,8 @@ The distinct words of a batch are sorted into padded matrices by length. In ever
 merges its leftmost pair of lowest rank, closes the gap, and looks up only the two pairs that the
 merge created. Rows without a pair to merge leave the matrix.
 
-Words are cut by the ``regex`` package. If its Unicode tables are newer than tiktoken's, a letter or
-digit that only they know can be cut differently. Such a text still decodes to itself.
+Words are cut by the letters and digits of Unicode 16, as in tiktoken. The ``regex`` package knows
+later ones too, so those are hidden from it.
 """
 
 import base64
@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,18 @@ from pairpick.llm.words import MULTIPLIER
 
 # How byte-level vocabularies of the GPT-2 family cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The code points of the letters and digits that were added after Unicode 16.
+LATER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+LATER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", LATER_CODE_POINTS) + "]"
+# A code point that no version of Unicode will assign.
+UNASSIGNED = "\uffff"
 # A row of n bytes costs n steps of n cells, so longer words make the same merges through a heap.
 MATRIX_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 # Stands for padding, and for the rank of a pair that cannot be merged.
@@ -149,9 +162,18 @@ class Codec:
         used = np.flatnonzero(ids != NO_TOKEN)
         return ids[used], np.diff(np.searchsorted(used, ragged.offsets_of(lengths)))
 
+    def split(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text, which are encoded separately."""
+        words = [self._pattern.findall(text, concurrent=False) for text in texts]
+        column = pa.array(texts, pa.large_string())
+        for row in pc.indices_nonzero(pc.match_substring_regex(column, LATER_CHARACTER)).tolist():
+            hidden = pc.replace_substring_regex(column[row], LATER_CHARACTER, UNASSIGNED).as_py()
+            words[row] = [texts[row][m.start() : m.end()] for m in self._pattern.finditer(hidden)]
+        return words
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
-        split = [self._pattern.findall(text, concurrent=False) for text in texts]
+        split = self.split(texts)
         words = pa.array(list(chain.from_iterable(split)), pa.large_binary()).dictionary_encode()
         ids, counts = self._encode_words(words.dictionary)
         uses = words.indices.to_numpy()
