@@ -17,7 +17,7 @@ from pairpick.operators.ordering import top_k
 from pairpick.operators.ratings import stored_tally, tally_ratings
 from pairpick.operators.scoring import score_candidates
 from pairpick.operators.selection import DEFAULT_FLOOR, above_floor
-from pairpick.operators.skew import tiled_join
+from pairpick.operators.skew import lookup_join, tiled_join
 from pairpick.plans.recommend import own_candidates
 from pairpick.schemas import CELL, USER_ITEM
 from pairpick.sources.scratch import materialize
@@ -66,6 +66,27 @@ def recommend_time_decay(
     return _best_by_rounded_score(candidates, 1, DECAY_DECIMALS, floor).drop("rank")
 
 
+def _evidence(targets: DataFrame, own: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each ``user_id, item_a``, every ``item_b`` with both an own ``rating`` and a ``cnt``.
+
+    A target walks the shorter of its user's history and its item's matrix row, and looks each step
+    up in the other. So neither a reseller nor a bestseller multiplies the work of an ordinary one.
+    """
+    histories = materialize(own.groupBy("user_id").agg(*named(n_rated="count(*)")))
+    rows = materialize(cells.groupBy("item_a").agg(*named(n_cells="count(*)")))
+    sized = lookup_join(targets, histories, ["user_id"], ["item_a"])
+    sized = materialize(lookup_join(sized, rows, ["item_a"], ["user_id"]))
+    by_history, by_row = (
+        tiled_join(sized.where(shorter).select(targets.columns), walked, [key])
+        for shorter, walked, key in (
+            ("n_rated <= n_cells", own, "user_id"),
+            ("n_rated > n_cells", cells, "item_a"),
+        )
+    )
+    with_counts = lookup_join(by_history, cells, CELL, ["user_id"])
+    return with_counts.unionByName(lookup_join(by_row, own, ["user_id", "item_b"], ["item_a"]))
+
+
 def predict_ratings(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     """Predict a rating for each ``user_id, item_id`` in ``wanted``, which holds no pair twice.
 
@@ -74,11 +95,11 @@ def predict_ratings(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     tally = stored_tally(ratings)
     targets = wanted.select(USER_ITEM)
-    evidence = tiled_join(
+    evidence = _evidence(
         targets.withColumnRenamed("item_id", "item_a"),
         tally.selectExpr("user_id", "item_id AS item_b", "rating"),
-        ["user_id"],
-    ).join(materialize(count_pairs(tally).where("item_a != item_b")), CELL)
+        materialize(count_pairs(tally).where("item_a != item_b")),
+    )
     means = evidence.groupBy("user_id", F.expr("item_a AS item_id")).agg(
         *named(
             support="count(*)",

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import cycle
+from itertools import cycle, product
 
 import pytest
 
@@ -98,6 +98,17 @@ def test_a_prediction_is_a_weighted_mean_of_the_users_other_ratings(spark):
     assert_rows(weighted.predict_ratings(ratings, wanted), expected)
 
 
+def test_predictions_agree_whether_they_walk_a_history_or_a_matrix_row(spark, shop, shop_rows):
+    own, cells, expected = latest(shop_rows), matrix(shop_rows), []
+    for user, item in product(*map(set, zip(*own))):
+        terms = [(cells.get((item, b)), r) for (u, b), r in own.items() if u == user and b != item]
+        terms = [(cnt, rating) for cnt, rating in terms if cnt]
+        mean = sum(c * r for c, r in terms) / sum(c for c, _ in terms) if terms else None
+        expected.append((user, item, len(terms), mean))
+    wanted = table(spark, "user_id long, item_id string", [row[:2] for row in expected])
+    assert_rows(weighted.predict_ratings(shop, wanted), expected)
+
+
 def test_building_the_model_again_replaces_it(spark, tmp_path, shop, shop_rows):
     saved_model.build_cooccurrence_model(feed(spark, triples("1,old,1")), str(tmp_path))
     assert_rows(saved_model.build_cooccurrence_model(shop, str(tmp_path)), flat(matrix(shop_rows)))
