@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairpick.functions.dates import utc_date
 from pairpick.functions.naming import named
 from pairpick.operators.ratings import usable_ratings
-from pairpick.operators.skew import tiled_join
+from pairpick.operators.skew import lookup_join, tiled_join
 from pairpick.schemas import USER_ITEM
 from pairpick.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def _pushes(activity: DataFrame, praise: float, min_accounts: int) -> DataFrame:
     busy = activity.groupBy("item_id", "span").count().where(f"count >= {min_accounts}")
     raters = activity.groupBy("item_id").agg(*named(raters="count(DISTINCT user_id)"))
     items = materialize(raters.join(busy, "item_id", "left_semi"))
-    known = materialize(activity.join(items, "item_id"))
+    known = materialize(lookup_join(activity, items, ["item_id"], ["user_id"]))
     praised = known.where(f"rating >= {praise}").selectExpr(
         "user_id", "span", "item_id AS pushed_item", "raters"
     )

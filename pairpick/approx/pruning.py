@@ -10,6 +10,7 @@ from pairpick.operators.neighbours import strongest_cells
 from pairpick.operators.ratings import stored_tally, stored_times
 from pairpick.operators.scoring import SCORE, score_candidates
 from pairpick.operators.selection import both_picks
+from pairpick.operators.skew import lookup_join
 from pairpick.sources.scratch import materialize
 
 # Keeps a count that sits exactly on a threshold from being lost to floating-point rounding.
@@ -26,7 +27,7 @@ def frequent_pairs(ratings: DataFrame, min_share: float = 1e-4) -> DataFrame:
     tally = stored_times(ratings)
     users = materialize(tally.groupBy("user_id").agg(*named(rows="sum(times)", most="max(times)")))
     items = materialize(
-        tally.join(users, "user_id")
+        lookup_join(tally, users, ["user_id"], ["item_id"])
         .groupBy("item_id")
         .agg(
             *named(
@@ -37,9 +38,9 @@ def frequent_pairs(ratings: DataFrame, min_share: float = 1e-4) -> DataFrame:
     )
     total = items.selectExpr("nvl(sum(row_sum) / 2, 0)").first()[0]
     threshold = max(total * min_share * ROUNDING_ALLOWANCE, 1.0)
-    possible = items.where(F.col("cell_bound") >= threshold).select("item_id")
+    possible = materialize(items.where(F.col("cell_bound") >= threshold).select("item_id"))
     return (
-        upper_counts(tally.join(materialize(possible), "item_id", "left_semi"))
+        upper_counts(lookup_join(tally, possible, ["item_id"], ["user_id"], "left_semi"))
         .where(f"item_a < item_b AND cnt >= {threshold!r}d")
         .withColumnRenamed("cnt", "est_cnt")
     )
@@ -62,7 +63,7 @@ def pruned_try_picks(matrix: DataFrame, tally: DataFrame, neighbours: int) -> Da
     )
     cuts = materialize(kept.where("rank = 1 AND cut > 0").selectExpr("item_b AS item_id", "cut"))
     doubt = (
-        tally.join(cuts, "item_id")
+        lookup_join(tally, cuts, ["item_id"], ["user_id"])
         .groupBy("user_id")
         .agg(*named(loss="sum(cut * least(rating, 0))", gain="sum(cut * greatest(rating, 0))"))
     )
@@ -100,7 +101,8 @@ def approx_try_pick(
     proven, doubtful = counts.first()
     if proven >= coverage * (proven + doubtful):
         return guesses.select("user_id", "try_item")
-    unsettled = materialize(tally.join(guesses.where("NOT settled"), "user_id", "left_semi"))
+    users = guesses.where("NOT settled")
+    unsettled = materialize(lookup_join(tally, users, ["user_id"], ["item_id"], "left_semi"))
     exact = both_picks(score_candidates(matrix, unsettled, best=1), floor=None)
     settled = guesses.where("settled").select("user_id", "try_item")
     return settled.union(exact.drop("buy_again_item"))

@@ -15,7 +15,7 @@ from pairpick.functions.vectors import vector_of
 from pairpick.operators.cooccurrence import pair_side
 from pairpick.operators.ordering import top_k, with_running_total
 from pairpick.operators.ratings import rated_pairs, rater_counts
-from pairpick.operators.skew import tiled_join
+from pairpick.operators.skew import lookup_join, tiled_join
 from pairpick.sources.scratch import IterationState, materialize, scratch_scope
 
 # Users first meet about this many raters of an item, and this many times more in each later pass.
@@ -98,11 +98,9 @@ def _rarest_items(pairs: DataFrame, threshold: float, min_items: int) -> DataFra
     ``rest`` counts the user's items from this one on, which bounds what a match can share.
     """
     users = pairs.groupBy("user_id").agg(*named(**_sketch_of("item_id")))
-    entries = materialize(
-        pairs.join(materialize(users.where(f"size >= {min_items}")), "user_id").join(
-            materialize(rater_counts(pairs)), "item_id"
-        )
-    )
+    users, raters = map(materialize, (users.where(f"size >= {min_items}"), rater_counts(pairs)))
+    own = lookup_join(pairs, users, ["user_id"], ["item_id"], counted_in="size")
+    entries = materialize(lookup_join(own, raters, ["item_id"], ["user_id"], counted_in="n_users"))
     commonest_first = [F.desc("n_users"), "item_id"]
     counted = with_running_total(entries, ["user_id"], commonest_first, F.lit(1), "rest")
     return counted.where(f"rest / size >= {threshold}").withColumnRenamed("user_id", "set_id")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pairpick.functions.naming import named
 from pairpick.operators.cooccurrence import paired
 from pairpick.operators.ratings import rated_pairs
+from pairpick.operators.skew import lookup_join
 from pairpick.sources.scratch import materialize
 
 # A set is its greatest item and the sorted list of its other items.
@@ -30,7 +31,7 @@ def _frequent_by_size(pairs: DataFrame, support: int) -> Iterator[DataFrame]:
         yield frequent
         if frequent.isEmpty():
             return
-        survivors = materialize(held.join(frequent, SET, "left_semi"))
+        survivors = materialize(lookup_join(held, frequent, SET, ["user_id"], "left_semi"))
         held = (
             paired(survivors, ["user_id", "stem"])
             .where("item_a < item_b")

@@ -6,6 +6,7 @@ from pairpick.functions.naming import named
 from pairpick.graph.links import sender
 from pairpick.operators.cooccurrence import count_shared, mirrored
 from pairpick.operators.ratings import latest_ratings, rated_pairs
+from pairpick.operators.skew import lookup_join
 from pairpick.schemas import USER_ITEM
 from pairpick.sources.scratch import IterationState, materialize, scratch_scope
 
@@ -27,9 +28,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
             .agg(*named(leader=f"min_by(leader, xxhash64({len(moves)}, leader))"))
         )
         moves.append(move)
+        half_moved = lookup_join(graph.rows, move.toDF("a", "new_a"), ["a"], ["b"])
         graph.advance(
-            graph.rows.join(move.toDF("a", "new_a"), "a")
-            .join(move.toDF("b", "new_b"), "b")
+            lookup_join(half_moved, move.toDF("b", "new_b"), ["b"], ["a"])
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .where("a != b")
             .distinct()
@@ -50,7 +51,8 @@ def item_components(ratings: DataFrame) -> DataFrame:
     """
     pairs = materialize(rated_pairs(ratings))
     smallest = materialize(pairs.groupBy("user_id").agg(*named(a="min(item_id)")))
-    roots = component_roots(pairs.join(smallest, "user_id").selectExpr("a", "item_id AS b"))
+    edges = lookup_join(pairs, smallest, ["user_id"], ["item_id"])
+    roots = component_roots(edges.selectExpr("a", "item_id AS b"))
     items = materialize(
         pairs.select("item_id")
         .distinct()
@@ -58,7 +60,7 @@ def item_components(ratings: DataFrame) -> DataFrame:
         .selectExpr("item_id", "nvl(root, item_id) AS root")
     )
     islands = items.groupBy("root").agg(*named(component="min(item_id)", n_items="count(*)"))
-    return items.join(materialize(islands), "root").drop("root")
+    return lookup_join(items, materialize(islands), ["root"], ["item_id"]).drop("root")
 
 
 def item_communities(ratings: DataFrame, passes: int = 10) -> DataFrame:
@@ -87,7 +89,8 @@ def item_communities(ratings: DataFrame, passes: int = 10) -> DataFrame:
             )
     items = labels.rows.toDF("item_id", "community")
     sizes = materialize(items.groupBy("community").agg(*named(n_items="count(*)")))
-    return items.join(sizes, "community").select("item_id", "community", "n_items")
+    sized = lookup_join(items, sizes, ["community"], ["item_id"])
+    return sized.select("item_id", "community", "n_items")
 
 
 def ratings_dense_core(ratings: DataFrame, min_items: int = 5, min_users: int = 5) -> DataFrame:
@@ -99,7 +102,7 @@ def ratings_dense_core(ratings: DataFrame, min_items: int = 5, min_users: int =
 
     def peeled(pairs: DataFrame, key: str, minimum: int) -> DataFrame:
         thin = pairs.groupBy(key).count().where(f"count < {minimum}").select(key)
-        return pairs.join(materialize(thin), key, "left_anti")
+        return lookup_join(pairs, materialize(thin), [key], USER_ITEM, "left_anti")
 
     core = IterationState(latest_ratings(ratings).drop("seq"), size="count(*)")
     earlier_size = None

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pairpick.operators.ordering import top_k, with_position
 from pairpick.operators.ratings import rater_counts
-from pairpick.operators.skew import group_sizes
+from pairpick.operators.skew import group_sizes, lookup_join
+from pairpick.sources.scratch import materialize
 
 
 def popular_new_items(pairs: DataFrame, users: DataFrame, n: int) -> DataFrame:
@@ -18,12 +19,13 @@ def popular_new_items(pairs: DataFrame, users: DataFrame, n: int) -> DataFrame:
     ``pairs`` is a stored table with one row per user and item. Ties go to the smallest item id.
     """
     longest_history, _ = group_sizes(pairs, ["user_id"])
-    chart = (
+    chart = materialize(
         with_position(rater_counts(pairs), [F.desc("n_users"), "item_id"], "place")
         .where(f"place <= {longest_history + n}")
         .select("item_id", "place")
     )
-    taken = pairs.join(chart, "item_id").join(users, "user_id").select("user_id", "place")
+    charted = lookup_join(pairs, chart, ["item_id"], ["user_id"])
+    taken = charted.join(users, "user_id").select("user_id", "place")
     free = (
         taken.union(users.selectExpr("user_id", "0L AS place"))
         .selectExpr("user_id", "place AS origin", f"explode(sequence(place, place + {n})) AS place")
@@ -31,5 +33,6 @@ def popular_new_items(pairs: DataFrame, users: DataFrame, n: int) -> DataFrame:
         .agg(F.expr("bool_and(place != origin) AS is_free"))
         .where("is_free")
     )
-    first_free = top_k(free, ["user_id"], ["place"], n)
-    return first_free.join(chart, "place").select("user_id", "rank", "item_id")
+    first_free = materialize(top_k(free, ["user_id"], ["place"], n))
+    offers = lookup_join(first_free, chart, ["place"], ["user_id"])
+    return offers.select("user_id", "rank", "item_id")

@@ -124,7 +124,7 @@ def lookup_join(
     piece_rows: int = PIECE_ROWS,
     counted_in: str | None = None,
 ) -> DataFrame:
-    """The inner or left join of ``rows`` with a ``table`` that has few rows per key.
+    """The inner, left, semi or anti join of ``rows`` with a ``table`` of few rows per key.
 
     The rows of a hot key are spread over tasks by their ``spread_by`` columns, and the table's
     rows for that key follow them. Keys are tracked by hash, so they may be wide, or null.
