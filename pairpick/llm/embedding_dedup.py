@@ -4,6 +4,10 @@ Each pass sorts the vectors of a label by the signs of 63 random projections, re
 number. Close vectors tend to agree on a long prefix, so each is compared only with the next few in
 that order. The pairs that pass the exact cosine test in any pass are united into components.
 
+Where the vectors of a label share a direction, the run of keys with one prefix is far longer than
+the window. Such runs are finished in tiles, so a pair that agrees on the prefix in any pass ends up
+in one component however crowded its label is.
+
 A window cannot see all partners of a vector that has thousands, so the links within each component
 are then counted exactly. Vectors within half the threshold angle of their component's centre are
 all linked with each other, by the triangle inequality, and need only be counted. The others are
@@ -11,7 +15,7 @@ compared with the whole component, in tiles. Pairs never leave a task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -40,9 +44,11 @@ WINDOW = 64
 MIN_PASSES = 6
 # Each pass shuffles the vectors once, so only this many run together.
 PASSES_PER_JOB = 8
+# Stands in place of the pass for a run that is a whole label.
+WHOLE_LABEL = -1
 # A task compares this many windows' worth of neighbours at a time.
 BLOCK_WINDOWS = 8
-# Each side of a tile of the exact count holds about this many numbers, or this many short vectors.
+# Each side of a tile holds about this many numbers, or this many short vectors.
 # A vector is shuffled once per tile that it is in, so tiles are large.
 TILE_NUMBERS = 1 << 21
 TILE_VECTORS = 1 << 13
@@ -55,6 +61,11 @@ COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> nvl(abs(x) < double('inf'), false))"""
 
 
+def _bit_agreement(threshold: float) -> float:
+    """The chance that a pair at ``threshold`` agrees on one bit of its keys."""
+    return 1 - math.acos(min(threshold, 0.999)) / math.pi
+
+
 def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
     """How many passes find a pair at ``threshold`` among ``n_vectors`` with a chance of ``recall``.
 
@@ -62,10 +73,16 @@ def passes_needed(n_vectors: int, threshold: float, window: int, recall: float)
     log2(n / window) bits, and it agrees on each with a chance of 1 - angle / pi.
     """
     bits = math.log2(max(n_vectors / window, 2))
-    found = (1 - math.acos(min(threshold, 0.999)) / math.pi) ** bits
+    found = _bit_agreement(threshold) ** bits
     return max(MIN_PASSES, math.ceil(math.log(1 - recall) / math.log(1 - found)))
 
 
+def prefix_bits(n_passes: int, threshold: float, recall: float) -> int:
+    """The longest prefix that a pair at ``threshold`` shares in some pass, at that ``recall``."""
+    agrees = _bit_agreement(threshold)
+    return max(n for n in range(KEY_BITS + 1) if (1 - agrees**n) ** n_passes <= 1 - recall)
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of length 1, in double precision and without overflow."""
     rows = ragged.from_lists(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
@@ -90,6 +107,12 @@ def _sort_keys(passes: range, seed: int, batches: Batches) -> Batches:
             yield pa.record_batch(columns, ["node", "scope", "turn", "key"])
 
 
+def _keys(points: DataFrame, passes: range, seed: int) -> DataFrame:
+    return points.select("node", "scope", "embedding").mapInArrow(
+        partial(_sort_keys, passes, seed), "node long, scope long, turn long, key long"
+    )
+
+
 def _window_links(threshold: float, window: int, blocks: Batches) -> Iterator[Links]:
     for block in blocks:
         block = block.sort_by("position")
@@ -105,17 +128,14 @@ def _window_links(threshold: float, window: int, blocks: Batches) -> Iterator[Li
 
 
 def _link_neighbours(
-    points: DataFrame, threshold: float, window: int, passes: range, seed: int
+    points: DataFrame, keys: DataFrame, threshold: float, window: int
 ) -> DataFrame:
-    """A forest that spans the links of some passes.
+    """A forest that spans the links of the passes whose stored ``keys`` are given.
 
     Only keys are sorted. The order is then cut into blocks, and the first window of each block is
     also lent to the block before, so no pair is lost at a boundary.
     """
-    keys = points.select("node", "scope", "embedding").mapInArrow(
-        partial(_sort_keys, passes, seed), "node long, scope long, turn long, key long"
-    )
-    ordered = with_position(materialize(keys), ["turn", "scope", "key", "node"], "position")
+    ordered = with_position(keys, ["turn", "scope", "key", "node"], "position")
     rows = BLOCK_WINDOWS * window
     blocks = f"array_distinct(array(position div {rows}, (position - {window}) div {rows}))"
     filled = ordered.drop("key").join(points.select("node", "embedding"), "node")
@@ -127,6 +147,96 @@ def _link_neighbours(
     )
 
 
+def _tile_weight(length: str) -> str:
+    return f"greatest({length}, {TILE_NUMBERS // TILE_VECTORS}) AS weight"
+
+
+def _tile_links(threshold: float, tiles: Batches) -> Iterator[Links]:
+    """The pairs of components that a probe and a point close to it belong to, if they differ."""
+    for tile in tiles:
+        probes, indexed = tile.filter(tile["probes"]), tile.filter(tile["indexed"])
+        if len(probes) and len(indexed):
+            units, others = _unit_rows(probes["embedding"]), _unit_rows(indexed["embedding"])
+            own, theirs = probes["component_id"].to_numpy(), indexed["component_id"].to_numpy()
+            step = max(HELD_COSINES // len(indexed), 1)
+            for first in range(0, len(probes), step):
+                close = np.flatnonzero(units[first : first + step] @ others.T >= threshold)
+                rows, columns = np.divmod(close, len(indexed))
+                apart = own[first + rows] != theirs[columns]
+                if apart.any():
+                    yield own[first + rows[apart]], theirs[columns[apart]]
+
+
+def _long_runs(points: DataFrame, keys: DataFrame, window: int, bits: int) -> DataFrame:
+    """Stored ``job, group, node, weight, probes`` rows of the runs too long for the window.
+
+    A run holds the keys of one pass and label that agree on their first ``bits``. Its largest
+    component needs no links within itself, so only the others probe: a dense group is not paired.
+    If the runs of a label hold more pairs than the label does, it is taken whole, as one run.
+    """
+    run = ["scope", "turn", "prefix"]
+    prefixes = keys.withColumn("prefix", F.shiftright("key", KEY_BITS - bits)).select("node", *run)
+    wholes = points.selectExpr("node", "scope", f"{WHOLE_LABEL}L", "0L")
+    weighed = points.selectExpr("node", "component_id", _tile_weight("size(embedding)"))
+    members = materialize(prefixes.union(wholes).join(weighed, "node"))
+    runs = materialize(
+        members.groupBy(*run, "component_id")
+        .agg(*named(n="count(*)"))
+        .groupBy(run)
+        .agg(*named(n_members="sum(n)", largest="max(struct(n, component_id))"))
+        .where(f"n_members > greatest({window + 1}, largest.n)")
+        .withColumn("group", F.monotonically_increasing_id())
+    )
+
+    is_whole, pairs = f"(turn = {WHOLE_LABEL})", "double(n_members) * (n_members - largest.n)"
+    cheaper = named(take_whole=f"sum(if({is_whole}, -1, 1) * {pairs}) >= 0")
+    labels = materialize(runs.groupBy("scope").agg(*cheaper))
+    taken = lookup_join(runs, labels, ["scope"], ["group"]).where(f"take_whole = {is_whole}")
+    return materialize(
+        lookup_join(members, materialize(taken), run, ["node"], counted_in="n_members").selectExpr(
+            f"greatest(turn, 0) div {PASSES_PER_JOB} AS job",
+            "group",
+            "node",
+            "weight",
+            "component_id != largest.component_id AS probes",
+        )
+    )
+
+
+def _link_runs(points: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """A forest over the components of ``points`` that link within one of ``runs``."""
+    details = points.select("node", "component_id", "embedding")
+    return map_groups(
+        probe_tiles(runs, TILE_NUMBERS).join(details, "node"),
+        TILE,
+        lambda batches: spanning_forest(_tile_links(threshold, batches)),
+        FOREST,
+    )
+
+
+def _one_after_another(forests: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda earlier, later: materialize(earlier).union(later), forests)
+
+
+def _components(
+    points: DataFrame, threshold: float, window: int, recall: float, seed: int
+) -> DataFrame:
+    """Stored ``node, component_id`` rows: what the windows link, joined up through long runs."""
+    n_passes = passes_needed(group_sizes(points, ["scope"])[0], threshold, window, recall)
+    jobs = [range(n_passes)[n : n + PASSES_PER_JOB] for n in range(0, n_passes, PASSES_PER_JOB)]
+    keys = [materialize(_keys(points, passes, seed)) for passes in jobs]
+    near = (_link_neighbours(points, of_job, threshold, window) for of_job in keys)
+    components = materialize(smallest_reachable(_one_after_another(near)))
+
+    placed, bits = with_component(points, components), prefix_bits(n_passes, threshold, recall)
+    runs = _long_runs(placed, reduce(DataFrame.union, keys), window, bits)
+    far = (_link_runs(placed, runs.where(f"job = {n}"), threshold) for n in range(len(jobs)))
+    missed = materialize(_one_after_another(far))
+    if not missed.count():
+        return components
+    return materialize(smallest_reachable(missed.union(components)))
+
+
 def _mark_cores(linked: DataFrame, threshold: float) -> DataFrame:
     """``group, node, copies, length, in_core`` for the points of components with more than one."""
     centres = materialize(
@@ -190,8 +300,7 @@ def _count_close(points: DataFrame, components: DataFrame, threshold: float) ->
     core_sizes = materialize(cores.groupBy("group").agg(*named(n_close="sum(copies)")))
     within_cores = lookup_join(cores, core_sizes, ["group"], ["node"]).select("node", "n_close")
 
-    weight = f"greatest(length, {TILE_NUMBERS // TILE_VECTORS}) AS weight"
-    roles = marked.selectExpr("group", "node", weight, "NOT in_core AS probes")
+    roles = marked.selectExpr("group", "node", _tile_weight("length"), "NOT in_core AS probes")
     details = marked.drop("group", "length").join(linked.select("node", "embedding"), "node")
     tiles = probe_tiles(roles, TILE_NUMBERS).join(details, "node")
     count = partial(_count_in_tiles, threshold)
@@ -210,8 +319,9 @@ def embedding_duplicates(
 
     Vectors of equal label and length link if their cosine is at least ``threshold``; none link
     below it. The number of passes grows with the largest label, so that a lone pair right at the
-    threshold is found with a chance of about ``recall``. Closer pairs and larger groups are found
-    more surely, and exact copies always. The smallest id of each component is kept.
+    threshold is found with a chance of at least ``recall``, however the label's vectors lie. Closer
+    pairs and larger groups are found more surely, and exact copies always. The smallest id of each
+    component is kept.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero, or holds a null
     or non-finite number. A row without an id is left out, and rows that share an id are one vector:
@@ -234,11 +344,7 @@ def embedding_duplicates(
             .groupBy("scope", "embedding")
             .agg(*named(node="min(vec_id)", copies="count(*)"))
         )
-        n_passes = passes_needed(group_sizes(points, ["scope"])[0], threshold, window, recall)
-        jobs = [range(n_passes)[n : n + PASSES_PER_JOB] for n in range(0, n_passes, PASSES_PER_JOB)]
-        forests = (_link_neighbours(points, threshold, window, passes, seed) for passes in jobs)
-        forest = reduce(lambda earlier, later: materialize(earlier).union(later), forests)
-        components = materialize(smallest_reachable(forest))
+        components = _components(points, threshold, window, recall, seed)
         counts = _count_close(points, components, threshold)
         answers = materialize(with_component(points, components).join(counts, "node", "left"))
         return lookup_join(vectors, answers, ["scope", "embedding"], ["vec_id"], "left").selectExpr(

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pairpick.llm import embedding_dedup
@@ -68,6 +69,24 @@ def test_a_narrow_window_still_finds_pairs_at_the_threshold(spark):
     assert len(found) >= 495 and all(root == n - 5000 for n, _, root, _ in found)
 
 
+@pytest.mark.parametrize("n_topic, n_spread", [(3000, 0), (1200, 3000)], ids=["whole", "by run"])
+def test_pairs_are_found_where_vectors_share_a_direction(spark, monkeypatch, n_topic, n_spread):
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 500)
+    monkeypatch.setattr(embedding_dedup, "HELD_COSINES", 50_000)
+    random = np.random.default_rng(3)
+    topic = turned(random, np.ones((n_topic, 64)), 0.97)
+    cloud = turned(random, topic[[0] * 200], 0.999)
+    partners = turned(random, topic[:300], 0.981)
+    vectors = np.concatenate([topic, cloud, partners, random.normal(size=(n_spread, 64))])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    rows += [(len(vectors) + n, vector, 1) for n, vector in enumerate(topic[:50].tolist())]
+    expected = by_all_pairs(np.array([row[1] for row in rows]), np.array([row[2] for row in rows]))
+
+    found = rows_of(embedding_duplicates(embeddings(spark, rows), window=4))
+    # A recall of 0.999 may cost a pair or two of the 300, and each changes two rows.
+    assert len(found) == len(expected) and len(set(expected) - set(found)) <= 4
+
+
 def test_larger_labels_get_more_passes():
     passes = [passes_needed(10**power, 0.98, 64, 0.999) for power in (0, 3, 6, 9)]
     assert passes == sorted(passes) and passes[0] < passes[-1] < 40
