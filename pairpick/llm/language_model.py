@@ -28,6 +28,7 @@ from pairpick.llm.log_bilinear import LogBilinear, Shape
 from pairpick.llm.tasks import PIECE_BYTES, Batches, ids_and_texts, pieces, sum_over_tasks
 from pairpick.llm.words import MULTIPLIER, split_words
 from pairpick.operators.skew import lookup_join
+from pairpick.session import task_count
 from pairpick.sources.scratch import materialize, materialize_only
 
 # Ends every text. Words have A-Z in lower case, so none can be mistaken for it.
@@ -115,7 +116,7 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _vocabulary(
-    counts: DataFrame, floor: int, n_classes: int, n_symbols: int, context: int, dimensions: int
+    counts: DataFrame, floor: int, n_classes: int, context: int, dimensions: int
 ) -> Vocabulary:
     frequent = counts.where(F.col("count") > floor).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
@@ -130,7 +131,7 @@ def _vocabulary(
     np.subtract.at(n_words, frequent["ending"].to_numpy()[: len(own)], 1)
     masses = np.concatenate([n_uses + SMOOTHING * n_words, own + SMOOTHING])
 
-    n_symbols = min(n_symbols, N_ENDINGS + int((frequencies >= MIN_SYMBOL_COUNT).sum()) + 1)
+    n_symbols = N_ENDINGS + int((frequencies >= MIN_SYMBOL_COUNT).sum()) + 1
     shape = Shape(n_symbols, len(masses), context, dimensions)
     return Vocabulary(frequent["token"].combine_chunks(), frequencies, masses, shape)
 
@@ -153,7 +154,6 @@ def train_language_model(
     context: int = 3,
     dimensions: int = 16,
     n_classes: int = 192,
-    n_symbols: int = 4096,
     epochs: int = 1,
     averagings: int = 3,
     max_frequent_words: int = MAX_FREQUENT_WORDS,
@@ -164,9 +164,11 @@ def train_language_model(
     Each epoch takes the documents in ``averagings`` parts and averages the tasks' models after
     each. A null text counts as empty, and repeated rows count each time. With no rows at all, the
     model finds all endings equally likely.
+
+    Every frequent word that is seen ``MIN_SYMBOL_COUNT`` times has a context vector of its own.
     """
-    if min(n_classes, n_symbols) <= N_ENDINGS:
-        raise ValueError(f"there must be more than {N_ENDINGS} classes and symbols")
+    if n_classes <= N_ENDINGS:
+        raise ValueError(f"there must be more than {N_ENDINGS} classes")
     texts = ids_and_texts(docs)
     counts = materialize(
         texts.select("text")
@@ -176,13 +178,14 @@ def train_language_model(
     )
     n_tokens, n_distinct = counts.selectExpr("zeroifnull(sum(count))", "count(*)").first()
     floor = n_tokens // max_frequent_words
-    vocabulary = _vocabulary(counts, floor, n_classes, n_symbols, context, dimensions)
+    vocabulary = _vocabulary(counts, floor, n_classes, context, dimensions)
 
     state = vocabulary.shape.initial_state(seed)
     for step in range(epochs * averagings):
         part = texts.where(bucket_of(["doc_id"], averagings) == step % averagings).select("text")
         train = partial(_train_partition, vocabulary, state, [seed, step])
-        total = sum_over_tasks(part, train, len(state) + 1)
+        # Each task sends a whole model, so their number must not grow with the corpus.
+        total = sum_over_tasks(part.coalesce(task_count(docs.sparkSession)), train, len(state) + 1)
         state = (state + total[:-1] / max(total[-1], 1)).astype(np.float32)
     rare = counts.where(F.col("count") <= floor).select("token", "count")
     return LanguageModel(vocabulary, state, rare, n_tokens, n_distinct)

@@ -20,6 +20,10 @@ NOISE_SAMPLES = 16
 NOISE_SHARED_BY = 32
 # Scoring multiplies this many rows at a time, which keeps their scores in the processor's cache.
 SCORED_ROWS = 128
+# Scoring holds the factors of this many symbols, the commonest. Those of the others are worked out
+# for a stretch of this many rows at a time, so their memory does not grow with the vocabulary.
+HELD_SYMBOLS = 1 << 14
+STRETCH_ROWS = 1 << 13
 # Scores are held above this, relative to the best, so that no product of factors underflows.
 LOWEST_SCORE = -80.0
 
@@ -61,7 +65,6 @@ class LogBilinear:
         parts = ragged.split(self.state, [*map(math.prod, tables), *(rows for rows, _ in tables)])
         self._tables = [part.reshape(table) for part, table in zip(parts, tables)]
         self._squares = parts[len(tables) :]
-        self._cells = [np.arange(math.prod(table)).reshape(table) for table in tables]
         self._prior = prior
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +79,9 @@ class LogBilinear:
         """One AdaGrad step on some rows of a table. A row may come several times."""
         weights, squares = self._tables[table], self._squares[table]
         np.add.at(squares, rows, np.einsum("ij,ij->i", gradients, gradients) / weights.shape[1])
-        gradients *= (LEARNING_RATE / np.sqrt(squares)).take(rows)[:, None]
-        np.add.at(weights.ravel(), self._cells[table].take(rows, axis=0).ravel(), gradients.ravel())
+        gradients *= (LEARNING_RATE / np.sqrt(squares.take(rows)))[:, None]
+        cells = rows[:, None] * weights.shape[1] + np.arange(weights.shape[1])
+        np.add.at(weights.ravel(), cells.ravel(), gradients.ravel())
 
     def _learn(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> None:
         """Make each target look more like data, and each sample of noise more like noise."""
@@ -112,24 +116,42 @@ class LogBilinear:
         """A function from contexts and targets to natural logs of normalised probabilities.
 
         A class's score is a sum over the places of the context, so its exponential is a product.
-        One batched matrix product gives the factors of all symbols, places and classes, and each
-        token then costs no exponential at all.
+        One batched matrix product gives the factors of the common symbols for all places and
+        classes, and a token after those then costs no exponential at all.
         """
         symbols, mixing, classes = self._tables
         per_place = mixing.reshape(-1, mixing.shape[1], mixing.shape[1])
-        scores = symbols @ per_place @ classes[:, :-1].T
-        scores -= scores.max(axis=2, keepdims=True)
-        factors = np.exp(np.maximum(scores, LOWEST_SCORE / len(scores)))
         weights = (self._prior * np.exp(classes[:, -1])).astype(np.float32)
 
-        def log_probabilities(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        def factors_of(vectors: np.ndarray) -> np.ndarray:
+            scores = vectors @ per_place @ classes[:, :-1].T
+            scores -= scores.max(axis=2, keepdims=True)
+            return np.exp(np.maximum(scores, LOWEST_SCORE / len(scores), out=scores), out=scores)
+
+        n_held = min(len(symbols), HELD_SYMBOLS)
+        n_slots = min(len(symbols), n_held + len(per_place) * STRETCH_ROWS)
+        factors = np.empty((len(per_place), n_slots, len(classes)), np.float32)
+        factors[:, :n_held] = factors_of(symbols[:n_held])
+
+        def of_stretch(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            slots, is_other = contexts.astype(np.intp), contexts >= n_held
+            others, places = np.unique(slots[is_other], return_inverse=True)
+            factors[:, n_held : n_held + len(others)] = factors_of(symbols[others])
+            slots[is_other] = n_held + places
             chances = weights[targets].astype(np.float64)
             for first in range(0, len(targets), SCORED_ROWS):
                 rows = slice(first, first + SCORED_ROWS)
-                odds = factors[0].take(contexts[rows, 0], axis=0)
+                odds = factors[0].take(slots[rows, 0], axis=0)
                 for place in range(1, len(factors)):
-                    odds *= factors[place].take(contexts[rows, place], axis=0)
+                    odds *= factors[place].take(slots[rows, place], axis=0)
                 chances[rows] *= odds[np.arange(len(odds)), targets[rows]] / (odds @ weights)
             return np.log(chances)
 
+        def log_probabilities(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            logs = np.empty(len(targets))
+            for first in range(0, len(targets), STRETCH_ROWS):
+                rows = slice(first, first + STRETCH_ROWS)
+                logs[rows] = of_stretch(contexts[rows], targets[rows])
+            return logs
+
         return log_probabilities

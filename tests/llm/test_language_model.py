@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pairpick.llm import log_bilinear
 from pairpick.llm.language_model import N_ENDINGS, endings_of, score_documents, train_language_model
 from pairpick.llm.log_bilinear import LogBilinear, Shape
 from tests.llm.corpus import documents, prose, words
@@ -57,6 +58,29 @@ def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark):
     assert in_order > 0.5 * base and shuffled < base
 
 
+def test_the_last_words_of_a_large_vocabulary_are_told_apart_as_context(spark):
+    # Made-up text: 5,000 words with one ending, each followed by the parity of its number.
+    pairs = [f"w{n:04d}zz {'odd' if n % 2 else 'even'}" for n in range(5000)]
+    draw = random.Random(13)
+    training = [(n, " ".join(draw.sample(pairs, len(pairs)))) for n in range(60)]
+    rows = [(1, "w4998zz even w4999zz odd " * 20), (2, "w4999zz even w4998zz odd " * 20)]
+    model = train_language_model(documents(spark, training))
+    (*_, right), (*_, swapped) = rows_of(score_documents(documents(spark, rows), model))
+    assert right > swapped + 1
+
+
+def test_scores_do_not_depend_on_how_many_symbols_are_held(monkeypatch):
+    random, shape = np.random.default_rng(1), Shape(300, 7, 3, 4)
+    network = LogBilinear(shape, shape.initial_state(0), np.arange(1, 8) / 28)
+    contexts = random.integers(300, size=(5001, 3))
+    targets = contexts[:, 0] % 7
+    network.train(contexts, targets, random)
+    all_held = network.scorer()(contexts, targets)
+    monkeypatch.setattr(log_bilinear, "HELD_SYMBOLS", 10)
+    monkeypatch.setattr(log_bilinear, "STRETCH_ROWS", 20)
+    assert network.scorer()(contexts, targets) == pytest.approx(all_held, abs=1e-5)
+
+
 def test_class_probabilities_sum_to_one_after_training():
     random, shape = np.random.default_rng(0), Shape(9, 7, 2, 4)
     network = LogBilinear(shape, shape.initial_state(0), np.arange(1, 8) / 28)
