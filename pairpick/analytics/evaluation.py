@@ -150,7 +150,7 @@ def recommendation_coverage(ratings: DataFrame, catalog: DataFrame) -> DataFrame
     picked = best_new_items(own_candidates(tally, best=1), 1).selectExpr("item_id", "1L AS picks")
     items = tally.selectExpr("item_id", "0L AS picks").union(picked).groupBy("item_id")
     levels = (
-        with_category(items.agg(*named(picks="sum(picks)")), catalog)
+        with_category(materialize(items.agg(*named(picks="sum(picks)"))), catalog)
         .groupBy("category", "picks")
         .agg(*named(items="count(*)"))
         .selectExpr(
