@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
-from pairpick.graph.links import translated
+from pairpick.graph.links import at_home, numbered, translated
 from pairpick.graph.solver import solve
 from pairpick.operators.cooccurrence import cooccurrence
 from pairpick.operators.neighbours import strongest_cells
 from pairpick.schemas import CELL
-from pairpick.session import task_count
+from pairpick.session import tasks_for
 from pairpick.sources.scratch import IterationState, materialize
 
 
@@ -53,22 +53,23 @@ def related_items_by_walk(
     tiny = (tolerance - go_on ** (passes + 1)) * stop / go_on
 
     strongest = materialize(strongest_cells(cooccurrence(ratings), links_per_item))
-    items = materialize(
-        strongest.where("rank = 1").selectExpr("item_b", "monotonically_increasing_id() AS number")
-    )
+    nodes = strongest.where("rank = 1").selectExpr("item_b AS node")
+    items = numbered(nodes, strongest.selectExpr("item_b AS source", "item_a AS target"), hops=3)
     share = F.col("cnt") / F.sum("cnt").over(Window.partitionBy("item_b"))
     links = materialize(translated(strongest, items, *CELL).withColumn("share", share))
 
     # An item's distribution travels as one short list, and is unpacked only where it is summed.
+    # Its copies for the neighbours in one task lie side by side, and compress.
+    tasks = tasks_for(ratings.sparkSession, links.count() * links_per_item)
     ends = IterationState(items.selectExpr("number AS item_a", "array((number, 1d)) AS ends"))
     for _ in range(passes):
+        sent = links.join(ends.rows.hint("merge"), "item_a")
         ends.advance(
-            links.join(ends.rows, "item_a")
-            .repartition(task_count(ratings.sparkSession), "item_b")
-            .selectExpr("item_b", "share", "inline(ends) AS (place, chance)")
-            .groupBy("item_b", "place")
+            at_home(sent, "item_b", tasks)
+            .selectExpr("home", "item_b", "share", "inline(ends) AS (place, chance)")
+            .groupBy("home", "item_b", "place")
             .agg(*named(chance=f"{go_on!r}d * sum(share * chance)"))
-            .groupBy("item_b")
+            .groupBy("item_b", "home")
             .agg(*named(ends=f"collect_list((place, chance)) FILTER (WHERE chance >= {tiny!r}d)"))
             .selectExpr(
                 "item_b AS item_a",
@@ -77,4 +78,4 @@ def related_items_by_walk(
         )
     pairs = ends.rows.selectExpr("item_a AS item_id", "inline(ends) AS (related_item, probability)")
     likely = pairs.where(f"item_id != related_item AND probability >= {min_probability!r}d")
-    return translated(likely, items.select("number", "item_b"), "item_id", "related_item")
+    return translated(likely, items.select("number", "node"), "item_id", "related_item")

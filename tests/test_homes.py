@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pairpick.graph import links
+from pairpick.graph import links, walks
 from pairpick.learning import least_squares
 from tests.support import feed
 
@@ -41,3 +41,15 @@ def test_factors_go_to_one_task(ratings, monkeypatch):
     monkeypatch.setattr(least_squares, "_solved", recording)
     users, items = least_squares.factorize(ratings, 2, 0.1, passes=1, confidence=20.0)
     assert users.count() == items.count() == max(sent) == NODES
+
+
+def test_the_ends_of_walks_go_to_one_task(ratings, monkeypatch):
+    sent = []
+
+    def recording(*arguments):
+        sent.append(copies(links.at_home(*arguments), "item_a"))
+        return links.at_home(*arguments)
+
+    monkeypatch.setattr(walks, "at_home", recording)
+    related = walks.related_items_by_walk(ratings)
+    assert related.count() == NODES * (SIZE - 1) and set(sent) == {NODES}
