@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pairpick.functions.naming import named
 from pairpick.functions.vectors import dot, vector_of
-from pairpick.graph.links import sender
+from pairpick.graph.links import numbered, sender, translated
 from pairpick.operators.cooccurrence import mirrored
 from pairpick.operators.neighbours import COSINE, rater_overlaps
 from pairpick.operators.ratings import rated_pairs, rater_counts
@@ -27,15 +27,17 @@ def item_vectors(ratings: DataFrame, dimensions: int = 32, passes: int = 3) -> D
         return measured.selectExpr("source", f"{scaled} AS vector")
 
     pairs = materialize(rated_pairs(ratings))
-    items = materialize(rater_counts(pairs))
-    similar = mirrored(rater_overlaps(pairs).selectExpr(*CELL, f"{COSINE} AS weight"))
-    links = similar.union(items.selectExpr("item_id", "item_id", "1"))
+    cosines = materialize(rater_overlaps(pairs).selectExpr(*CELL, f"{COSINE} AS weight"))
+    nodes = rater_counts(pairs).selectExpr("*", "item_id AS node")
+    items = numbered(nodes, mirrored(cosines).toDF("source", "target", "weight")).drop("node")
+    similar = mirrored(translated(cosines, items.select("item_id", "number"), *CELL))
+    links = similar.union(items.selectExpr("number", "number", "1"))
     hashed = vector_of(lambda at: f"double(xxhash64({at}, item_id))", dimensions)
     summed = vector_of(lambda at: f"sum(weight * vector[{at}])", dimensions)
 
-    vectors = IterationState(unit(items.selectExpr("item_id AS source", f"{hashed} AS vector")))
-    with sender(links.toDF("source", "target", "weight")) as send:
+    vectors = IterationState(unit(items.selectExpr("number AS source", f"{hashed} AS vector")))
+    with sender(links.toDF("source", "target", "weight"), homes=True) as send:
         for _ in range(passes):
             received = send(vectors.rows).groupBy(*named(source="target"))
             vectors.advance(unit(received.agg(*named(vector=summed))))
-    return items.join(vectors.rows.toDF("item_id", "embedding"), "item_id")
+    return items.join(vectors.rows.toDF("number", "embedding"), "number").drop("number")

@@ -1,10 +1,12 @@
 """In a shop of separate clubs, a node's value reaches one task, not one per link."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
 from pairpick.graph import links, walks
-from pairpick.learning import least_squares
+from pairpick.learning import embeddings, least_squares
 from tests.support import feed
 
 CLUBS, SIZE = 12, 6
@@ -53,3 +55,28 @@ def test_the_ends_of_walks_go_to_one_task(ratings, monkeypatch):
     monkeypatch.setattr(walks, "at_home", recording)
     related = walks.related_items_by_walk(ratings)
     assert related.count() == NODES * (SIZE - 1) and set(sent) == {NODES}
+
+
+def partial_sums(monkeypatch, module) -> list[int]:
+    """For each pass of the module, how many sums its tasks make for their targets."""
+    counts = []
+
+    @contextmanager
+    def recording(*arguments, **options):
+        with links.sender(*arguments, **options) as send:
+
+            def counted(values):
+                counts.append(copies(send(values), "target"))
+                return send(values)
+
+            yield counted
+
+    monkeypatch.setattr(module, "sender", recording)
+    return counts
+
+
+def test_an_item_vector_is_summed_in_one_task(ratings, monkeypatch):
+    counts = partial_sums(monkeypatch, embeddings)
+    vectors = embeddings.item_vectors(ratings, dimensions=2, passes=1)
+    assert vectors.columns == ["item_id", "n_users", "embedding"]
+    assert counts == [vectors.count()] == [NODES]
