@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from pairpick.functions.naming import named
-from pairpick.graph.links import Send, sender, translated
-from pairpick.sources.scratch import IterationState, materialize
+from pairpick.graph.links import Send, numbered, sender, translated
+from pairpick.sources.scratch import IterationState
 
 MAX_STEPS = 500
 
@@ -19,15 +19,19 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     ``nodes`` holds ``node, diagonal, rhs``, and ``links`` the other entries of ``A`` as ``source,
     target, weight`` in both directions.
     """
-    nodes = materialize(nodes.selectExpr("*", "monotonically_increasing_id() AS source"))
-    with sender(translated(links, nodes.select("node", "source"), "source", "target")) as send:
-        solution = _conjugate_gradients(nodes, send, tolerance)
+    nodes = numbered(nodes, links).withColumnRenamed("number", "source")
+    links = translated(links, nodes.select("node", "source"), "source", "target")
+    with sender(links, homes=True) as send:
+        solution = conjugate_gradients(nodes, send, tolerance)
     return nodes.join(solution, "source").drop("source")
 
 
-def _conjugate_gradients(nodes: DataFrame, send: Send, tolerance: float) -> DataFrame:
+def conjugate_gradients(nodes: DataFrame, send: Send, tolerance: float) -> DataFrame:
     """Conjugate gradients, preconditioned with the diagonal.
 
+    ``nodes`` holds ``source, diagonal, rhs``. From ``source, p`` rows, ``send`` makes the ``target,
+    weight, p`` terms of the rest of ``A p``.
+
     The state has the solution ``x``, the residual ``r``, the search direction ``p`` and
     ``q = A p``. Its inner products are taken together, and that of the next residual is
     expanded from them, so a step is one pass over the links and collects just five numbers.

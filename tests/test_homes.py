@@ -5,9 +5,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from pairpick.graph import links, walks
+from pairpick.graph import links, solver, walks
 from pairpick.learning import embeddings, least_squares
-from tests.support import feed
+from tests.support import assert_rows, feed
 
 CLUBS, SIZE = 12, 6
 NODES = CLUBS * SIZE
@@ -80,3 +80,9 @@ def test_an_item_vector_is_summed_in_one_task(ratings, monkeypatch):
     vectors = embeddings.item_vectors(ratings, dimensions=2, passes=1)
     assert vectors.columns == ["item_id", "n_users", "embedding"]
     assert counts == [vectors.count()] == [NODES]
+
+
+def test_a_rank_is_summed_in_one_task(ratings, monkeypatch):
+    counts = partial_sums(monkeypatch, solver)
+    assert_rows(walks.item_pagerank(ratings).select("importance"), [(1 / NODES,)] * NODES)
+    assert set(counts) == {NODES}
