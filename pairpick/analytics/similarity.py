@@ -8,6 +8,7 @@ from pairpick.operators.cooccurrence import count_shared, mirrored, paired, uppe
 from pairpick.operators.neighbours import COSINE, rater_overlaps, strongest_cells
 from pairpick.operators.ratings import rated_pairs, stored_tally, stored_times
 from pairpick.schemas import CELL
+from pairpick.session import setting, tasks_for
 from pairpick.sources.scratch import materialize
 
 # The chi-squared value, at one degree of freedom, that chance exceeds once in a thousand times.
@@ -34,20 +35,29 @@ def bought_together(order_lines: DataFrame, n: int = 5) -> DataFrame:
 
     ``confidence`` is the share of the item's orders that also hold the related one.
     """
-    baskets = materialize(order_lines.select("order_id", "item_id").dropna().distinct())
-    matrix = mirrored(count_shared(baskets, ["order_id"]).withColumnRenamed("n_both", "cnt"))
-    totals = baskets.groupBy(F.expr("item_id AS item_b")).agg(*named(total="count(*)"))
-    return (
-        strongest_cells(matrix, n)
-        .join(totals, "item_b")
-        .selectExpr(
-            "item_b AS item_id",
-            "rank",
-            "item_a AS related_item",
-            "cnt AS n_orders",
-            "cnt / total AS confidence",
+    spark, lines = order_lines.sparkSession, order_lines.select("order_id", "item_id").dropna()
+
+    def sized_for(n_rows: int):
+        return setting(spark, "spark.sql.shuffle.partitions", str(tasks_for(spark, n_rows)))
+
+    with sized_for(lines.count()):
+        baskets = materialize(lines.distinct())
+        sizes = baskets.groupBy("order_id").count()
+        n_pairs = sizes.selectExpr("nvl(sum(count * count), 0)").first()[0]
+    with sized_for(n_pairs):
+        matrix = mirrored(count_shared(baskets, ["order_id"]).withColumnRenamed("n_both", "cnt"))
+        totals = baskets.groupBy(F.expr("item_id AS item_b")).agg(*named(total="count(*)"))
+        return materialize(
+            strongest_cells(matrix, n)
+            .join(totals, "item_b")
+            .selectExpr(
+                "item_b AS item_id",
+                "rank",
+                "item_a AS related_item",
+                "cnt AS n_orders",
+                "cnt / total AS confidence",
+            )
         )
-    )
 
 
 def _overlaps_among_all_users(ratings: DataFrame) -> DataFrame:
