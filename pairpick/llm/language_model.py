@@ -28,7 +28,6 @@ from pairpick.llm.log_bilinear import LogBilinear, Shape
 from pairpick.llm.tasks import PIECE_BYTES, Batches, ids_and_texts, pieces, sum_over_tasks
 from pairpick.llm.words import MULTIPLIER, split_words
 from pairpick.operators.skew import lookup_join
-from pairpick.session import task_count
 from pairpick.sources.scratch import materialize, materialize_only
 
 # Ends every text. Words have A-Z in lower case, so none can be mistaken for it.
@@ -184,8 +183,9 @@ def train_language_model(
     for step in range(epochs * averagings):
         part = texts.where(bucket_of(["doc_id"], averagings) == step % averagings).select("text")
         train = partial(_train_partition, vocabulary, state, [seed, step])
-        # Each task sends a whole model, so their number must not grow with the corpus.
-        total = sum_over_tasks(part.coalesce(task_count(docs.sparkSession)), train, len(state) + 1)
+        # Each task sends a whole model, so there is one per core. Partitions grow with the corpus.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        total = sum_over_tasks(part.coalesce(cores), train, len(state) + 1)
         state = (state + total[:-1] / max(total[-1], 1)).astype(np.float32)
     rare = counts.where(F.col("count") <= floor).select("token", "count")
     return LanguageModel(vocabulary, state, rare, n_tokens, n_distinct)
