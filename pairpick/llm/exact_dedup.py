@@ -22,6 +22,8 @@ FIRST_DIGIT_BYTES = 128
 DIGIT_GROWTH = 16
 # A digit is a grouping key, so it has to stay small beside a task's memory.
 MAX_DIGIT_BYTES = 1 << 22
+# The filter of shared digits is broadcast, and has at most this many 64-bit words.
+FILTER_WORDS = 1 << 20
 
 
 def normalised(text: Column | str) -> Column:
@@ -30,6 +32,22 @@ def normalised(text: Column | str) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), blanks, " ")
 
 
+def _without_lone_rests(keyed: DataFrame, shared: DataFrame) -> DataFrame:
+    """Drop the ``rest`` of the texts that a Bloom filter of the ``shared`` digits proves alone.
+
+    Those never have to be shuffled. A false hit only carries its rest along to the exact lookup.
+    """
+    word = f"pmod(xxhash64(branch, digit), {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, hash({seed}, branch, digit) & 63)" for seed in range(3))
+    words = materialize(shared.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})")))
+    return (
+        keyed.withColumn("_word", F.expr(word))
+        .join(F.broadcast(words), "_word", "left")
+        .withColumn("rest", F.expr(f"if((({bits}) & ~_bits) = 0, rest, NULL)"))
+        .select(keyed.columns)
+    )
+
+
 def _split_groups(rows: DataFrame, width: int, carried: list[str]) -> DataFrame:
     """Split the groups of ``doc_id, branch, rest`` rows by the next ``width`` bytes.
 
@@ -48,7 +66,7 @@ def _split_groups(rows: DataFrame, width: int, carried: list[str]) -> DataFrame:
         .where("group_size > 1")
         .withColumn("twig", F.monotonically_increasing_id())
     )
-    keys = ["branch", "digit"]
+    keyed, keys = _without_lone_rests(keyed, shared), ["branch", "digit"]
     return lookup_join(keyed, shared, keys, ["doc_id"], "left", counted_in="group_size").selectExpr(
         "doc_id",
         "nvl(keep_id, doc_id) AS keep_id",

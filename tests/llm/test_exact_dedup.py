@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import pytest
 
+from pairpick.llm import exact_dedup
 from pairpick.llm.exact_dedup import exact_duplicates
+from pairpick.operators.skew import lookup_join
 from tests.llm.corpus import documents
 from tests.support import assert_rows
 
@@ -34,3 +36,23 @@ def test_groups_equal_those_of_a_dictionary(spark, first_digit_bytes):
 
 def test_no_documents_have_no_duplicates(spark):
     assert_rows(exact_duplicates(documents(spark, [])), [])
+
+
+def test_a_text_that_is_alone_leaves_its_rest_out_of_the_lookup(spark, monkeypatch):
+    carried = []
+
+    def recording(rows, *arguments, **options):
+        carried.append(rows.where("length(rest) > 0").count())
+        return lookup_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(exact_dedup, "lookup_join", recording)
+    rows = [(n, f"{max(n, 1)} {'x' * 300}") for n in range(200)]
+    assert_rows(exact_duplicates(documents(spark, rows)), by_dictionary(rows))
+    assert carried == [2, 0]
+
+
+def test_false_hits_of_a_full_filter_change_no_group(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILTER_WORDS", 1)
+    rows = [(n, f"{n % 150} {'x' * 300} {n % 4}") for n in range(200)]
+    rows += [(200 + n, text) for n, text in rows[:80]]
+    assert_rows(exact_duplicates(documents(spark, rows)), by_dictionary(rows))
