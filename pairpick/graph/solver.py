@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pairpick.functions.naming import named
 from pairpick.graph.links import Send, numbered, sender, translated
-from pairpick.sources.scratch import IterationState
+from pairpick.sources.scratch import IterationState, materialize
 
 MAX_STEPS = 500
 
@@ -22,16 +22,13 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     nodes = numbered(nodes, links).withColumnRenamed("number", "source")
     links = translated(links, nodes.select("node", "source"), "source", "target")
     with sender(links, homes=True) as send:
-        solution = conjugate_gradients(nodes, send, tolerance)
+        solution = _conjugate_gradients(nodes, send, tolerance)
     return nodes.join(solution, "source").drop("source")
 
 
-def conjugate_gradients(nodes: DataFrame, send: Send, tolerance: float) -> DataFrame:
+def _conjugate_gradients(nodes: DataFrame, send: Send, tolerance: float) -> DataFrame:
     """Conjugate gradients, preconditioned with the diagonal.
 
-    ``nodes`` holds ``source, diagonal, rhs``. From ``source, p`` rows, ``send`` makes the ``target,
-    weight, p`` terms of the rest of ``A p``.
-
     The state has the solution ``x``, the residual ``r``, the search direction ``p`` and
     ``q = A p``. Its inner products are taken together, and that of the next residual is
     expanded from them, so a step is one pass over the links and collects just five numbers.
@@ -56,8 +53,7 @@ def conjugate_gradients(nodes: DataFrame, send: Send, tolerance: float) -> DataF
         sums = state.measures
         if sums["worst"] <= tolerance:
             return state.rows.select("source", "x")
-        step = sums["rr"] / sums["pq"]
-        turn = max(1 - step * (2 * sums["rq"] - step * sums["qq"]) / sums["rr"], 0.0)
+        step, turn = _step_and_turn(sums)
         moved = state.rows.selectExpr(
             "source",
             "diagonal",
@@ -67,3 +63,75 @@ def conjugate_gradients(nodes: DataFrame, send: Send, tolerance: float) -> DataF
         )
         state.advance(with_product(moved))
     raise NotConvergedError(f"residual is {state.measures['worst']} after {MAX_STEPS} steps")
+
+
+def _step_and_turn(sums: dict[str, float]) -> tuple[float, float]:
+    """How far to go along the search direction, and how much of it the next one keeps."""
+    step = sums["rr"] / sums["pq"]
+    return step, max(1 - step * (2 * sums["rq"] - step * sums["qq"]) / sums["rr"], 0.0)
+
+
+def solve_two_sided(
+    few: DataFrame, many: DataFrame, links: DataFrame, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`solve` for links of weight 1, each from a ``source`` of ``few`` to one of ``many``.
+
+    Both sides are stored ``source, diagonal, rhs`` tables. The steps are the same, but only ``few``
+    has a state. On ``many``, a vector is ``(scale * rhs + the sum of its neighbours' sent) /
+    diagonal``. So ``few`` keeps, of each vector, what it ``sent``, its ``own`` value, and the sum
+    that it ``got`` from its neighbours. Here ``r`` and ``q`` are divided by the diagonal.
+    """
+
+    def received(nodes: DataFrame, send: Send, senders: DataFrame, value: str) -> DataFrame:
+        sent = send(senders.selectExpr("source", f"{value} AS value"))
+        totals = sent.groupBy(*named(source="target")).agg(*named(total="sum(value)"))
+        return nodes.join(totals.hint("merge"), "source")
+
+    def with_product(vectors: DataFrame) -> DataFrame:
+        passed = received(many, to_many, vectors, "p_own")
+        return received(vectors, to_few, passed, "total / diagonal")
+
+    def on_many(vector: str) -> DataFrame:
+        rows = received(many, to_many, state.rows, f"{vector}_sent")
+        return rows.selectExpr(*many.columns, f"({scale[vector]!r}d * rhs + total) / diagonal AS x")
+
+    q = {"sent": "p_sent + p_own", "own": "p_own + p_got / diagonal", "got": "p_got + total"}
+    first = {"sent": "0d", "own": "rhs / diagonal", "got": "total"}
+    scale, products = {"x": 0.0, "r": 1.0, "p": 1.0, "q": 1.0}, ("rr", "rq", "qq", "pq")
+    base = many.selectExpr("nvl(sum(rhs * rhs / diagonal), 0)").first()[0]
+    with sender(links) as to_many, sender(links.toDF("target", "source")) as to_few:
+        start = received(few, to_few, many, "rhs / diagonal").selectExpr(
+            *("source", "diagonal", "total AS pull", "0d AS x_sent", "0d AS x_own"),
+            *(f"{value} AS {vector}_{part}" for vector in "rp" for part, value in first.items()),
+        )
+        state = IterationState(with_product(start))
+        for _ in range(MAX_STEPS):
+            vectors = state.rows.selectExpr("*", *(f"{q[part]} AS q_{part}" for part in q))
+            terms = (
+                f"{scale[a]!r}d * pull * {b}_sent + {a}_sent * {b}_got"
+                f" + diagonal * {a}_own * {b}_own"
+                for a, b in products
+            )
+            worst, *sums = vectors.selectExpr(
+                "nvl(max(abs(diagonal * r_own)), 0)", *(f"sum({term})" for term in terms)
+            ).first()
+            if worst <= tolerance:
+                worst = on_many("r").selectExpr("nvl(max(abs(diagonal * x)), 0)").first()[0]
+            if worst <= tolerance:
+                solved = few.join(state.rows.selectExpr("source", "x_own AS x"), "source")
+                return materialize(solved), materialize(on_many("x"))
+            step, turn = _step_and_turn(
+                {a + b: total + scale[a] * scale[b] * base for (a, b), total in zip(products, sums)}
+            )
+            r = {part: f"r_{part} - {step!r}d * q_{part}" for part in q}
+            moved = vectors.selectExpr(
+                *("source", "diagonal", "pull"),
+                *(f"x_{part} + {step!r}d * p_{part} AS x_{part}" for part in ("sent", "own")),
+                *(f"{r[part]} AS r_{part}" for part in q),
+                *(f"{r[part]} + {turn!r}d * p_{part} AS p_{part}" for part in q),
+            )
+            scale["x"] += step * scale["p"]
+            scale["r"] -= step * scale["q"]
+            scale["p"] = scale["q"] = scale["r"] + turn * scale["p"]
+            state.advance(with_product(moved))
+    raise NotConvergedError(f"residual is {worst} after {MAX_STEPS} steps")

@@ -5,8 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from pairpick.functions.naming import named
-from pairpick.graph.links import sender
-from pairpick.graph.solver import conjugate_gradients
+from pairpick.graph.solver import solve_two_sided
 from pairpick.operators.ratings import HIGHEST_RATING, LOWEST_RATING, is_on_scale, stored_tally
 from pairpick.operators.skew import lookup_join
 from pairpick.schemas import USER_ITEM
@@ -27,9 +26,6 @@ def fit_biases(rated: DataFrame, penalty: float = 5.0, tolerance: float = 0.005)
     ``rated`` is a stored table with one rating per user and item. The normal equations are
     diagonally dominant by ``penalty``, so a residual below ``penalty * tolerance`` proves every
     bias to be within ``tolerance`` of the true minimum.
-
-    A user's best bias follows from those of the items, so the users are eliminated (the Schur
-    complement). That leaves one unknown per item, and about half the steps.
     """
     middle = (LOWEST_RATING + HIGHEST_RATING) / 2
     mean = rated.selectExpr(f"nvl(double(avg(rating)), {middle})").first()[0]
@@ -41,25 +37,9 @@ def fit_biases(rated: DataFrame, penalty: float = 5.0, tolerance: float = 0.005)
     items = materialize(items.selectExpr("*", "monotonically_increasing_id() AS source"))
     links = lookup_join(rated.select(USER_ITEM), items, ["item_id"], ["user_id"])
     links = materialize(links.selectExpr("source", "user_id AS target"))
-
-    def received(nodes: DataFrame, sent: DataFrame) -> DataFrame:
-        totals = sent.groupBy(*named(source="target")).agg(*named(total="sum(p)"))
-        return nodes.join(totals.hint("merge"), "source")
-
-    with sender(links) as to_users, sender(links.toDF("target", "source")) as to_items:
-
-        def through_users(values: DataFrame) -> DataFrame:
-            shares = received(users, to_users(values)).selectExpr("source", "total / diagonal AS p")
-            return to_items(shares).selectExpr("target", "-1 AS weight", "p")
-
-        pulled = received(items, to_items(users.selectExpr("source", "rhs / diagonal AS p")))
-        nodes = materialize(pulled.selectExpr("source", "diagonal", "rhs - total AS rhs"))
-        solved = conjugate_gradients(nodes, through_users, penalty * tolerance)
-        user_biases = received(users, to_users(solved.toDF("source", "p"))).selectExpr(
-            "source AS user_id", "n_ratings", "(rhs - total) / diagonal AS bias"
-        )
-        item_biases = items.join(solved, "source").selectExpr("item_id", "n_ratings", "x AS bias")
-        return Biases(mean, materialize(user_biases), materialize(item_biases))
+    items, users = solve_two_sided(items, users, links, penalty * tolerance)
+    users = users.selectExpr("source AS user_id", "n_ratings", "x AS bias")
+    return Biases(mean, users, items.selectExpr("item_id", "n_ratings", "x AS bias"))
 
 
 def rating_biases(ratings: DataFrame, penalty: float = 5.0) -> DataFrame:
