@@ -19,12 +19,22 @@ from pairpick.functions.numbers import decimal_number, is_finite, whole_number
 
 # The separators and line shapes of the formats above.
 FIELD_SEPARATOR = r"[,\t]"
-TEXT_ID = r"\A[^,\t:\r\n]+\z"
+NOT_IN_IDS = ",\t:\r\n"
 HISTORY_ENTRY = r"\A[^:]+:[^:]*\z"
 CELL_LINE = r"\A[^,\t:]+:[^,\t:]+[,\t][^,\t]*\z"
+# A score line as the sinks spell it. One match stands for the checks of shape, user and value.
+PLAIN_SCORE_LINE = r"\A-?[0-9]++:[^,\t:]++\t-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?\z"
 PICKS_LINE = r"\A([^\t]*)\tT:([^,\t:]*), BA:([^,\t:]*)\z"
 
 
+def is_text_id(text: Column) -> Column:
+    """Whether the formats can hold this id: it is not empty, and has no separator or line break."""
+    fits = text != ""
+    for character in NOT_IN_IDS:
+        fits &= ~text.contains(character)
+    return fits
+
+
 def _with_fields(lines: DataFrame, **fields: Column) -> DataFrame:
     """Add parsed fields through a generator, so that later filters don't parse them again."""
     record = F.struct(*(value.alias(name) for name, value in fields.items()))
@@ -119,13 +129,15 @@ def parse_matrix_lines(lines: DataFrame) -> DataFrame:
 def parse_score_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``item_id`` and ``score``. A comma may stand for the tab."""
     row, column, value = _cell_fields()
+    plain, plain_value = F.col("plain"), F.substring_index("line", "\t", -1)
+    plain_column = F.substring_index(F.substring_index("line", "\t", 1), ":", -1)
     parsed = _with_fields(
-        lines,
-        shaped=F.col("line").rlike(CELL_LINE),
-        user_id=whole_number(row),
-        item_id=column,
-        score=decimal_number(value),
-    )
+        _with_fields(lines, plain=F.col("line").rlike(PLAIN_SCORE_LINE)),
+        shaped=plain | F.col("line").rlike(CELL_LINE),
+        user_id=F.when(plain, row.try_cast("bigint")).otherwise(whole_number(row)),
+        item_id=F.when(plain, plain_column).otherwise(column),
+        score=F.when(plain, plain_value.try_cast("double")).otherwise(decimal_number(value)),
+    ).drop("plain")
     return _with_reason(
         parsed,
         bad_shape=~F.col("shaped"),

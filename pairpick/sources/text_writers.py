@@ -14,7 +14,7 @@ from pairpick.functions.naming import named
 from pairpick.functions.numbers import is_finite
 from pairpick.sources.filesystem import replaceable
 from pairpick.sources.scratch import materialize, save_table
-from pairpick.sources.text_formats import TEXT_ID
+from pairpick.sources.text_formats import is_text_id
 
 # Spark writes and reads a line as one value, and no value can reach 2 GiB.
 MAX_LINE_BYTES = 2_000_000_000
@@ -30,7 +30,7 @@ def exportable(rows: DataFrame, quarantine: str, numbers: Sequence[str] = ()) ->
     Text can't spell an id that is null or empty, or holds a separator or a line break; nor a
     number that is null or not finite.
     """
-    fits = F.isnotnull("item_id") & F.col("item_id").cast("string").rlike(TEXT_ID)
+    fits = F.isnotnull("item_id") & is_text_id(F.col("item_id").cast("string"))
     for name in numbers:
         fits &= is_finite(name)
     save_table(rows.where(~fits), quarantine)
@@ -41,7 +41,7 @@ def _id_text(value: Column) -> Column:
     """An id as text. The write fails on one that would be read back as something else."""
     text = value.cast("string")
     complaint = F.format_string("id '%s' cannot be written in a text format", text)
-    return F.when(text.rlike(TEXT_ID), text).otherwise(F.raise_error(complaint))
+    return F.when(is_text_id(text), text).otherwise(F.raise_error(complaint))
 
 
 def _number_text(value: Column) -> Column:
