@@ -58,20 +58,19 @@ def explain_try_pick(
 ) -> DataFrame:
     """For each try pick, the user's own items that add most to its score.
 
-    Only the picked item's terms are made again, by looking up one cell per rating.
+    Only the picked item's terms are made again, by looking up one cell per rating. The matrix is
+    symmetric, so its upper half answers all lookups.
     """
     tally = stored_tally(ratings)
     matrix = materialize(count_pairs(tally))
     picks = best_new_items(score_candidates(matrix, tally, best=1), 1, floor)
-    picks = materialize(picks.selectExpr("user_id", "item_id AS item_a", "score"))
-    own = tally.selectExpr("user_id", "item_id AS item_b", "rating")
-    wanted = materialize(lookup_join(own, picks, ["user_id"], ["item_b"]))
-    terms = lookup_join(wanted, matrix, CELL, ["user_id"]).selectExpr(
-        "user_id",
-        "item_a AS try_item",
-        "score",
-        "item_b AS because_item",
-        "cnt * rating AS contribution",
+    picks = materialize(picks.selectExpr("user_id", "item_id AS try_item", "score"))
+    own = tally.selectExpr("user_id", "item_id AS because_item", "rating")
+    wanted = materialize(lookup_join(own, picks, ["user_id"], ["because_item"])).selectExpr(
+        "*", "least(try_item, because_item) AS item_a", "greatest(try_item, because_item) AS item_b"
+    )
+    terms = lookup_join(wanted, matrix.where("item_a < item_b"), CELL, ["user_id"]).selectExpr(
+        "user_id", "try_item", "score", "because_item", "cnt * rating AS contribution"
     )
     largest = top_k(terms, ["user_id"], [F.desc("contribution"), "because_item"], reasons)
     return largest.select("user_id", "rank", "try_item", "score", "because_item", "contribution")
