@@ -22,6 +22,8 @@ from pairpick.sources.scratch import IterationState, materialize, scratch_scope
 CIRCLE_GROWTH = 16
 # Sizes within this ratio may share a class. Each size up to 8 has a class of its own.
 SIZE_CLASS_RATIO = 1.14
+# In a circle of up to this many users, pairing them all costs less than copying them to classes.
+SMALL_CIRCLE = 64
 
 
 def _sketch_of(member: str) -> dict[str, str]:
@@ -109,15 +111,19 @@ def _rarest_items(pairs: DataFrame, threshold: float, min_items: int) -> DataFra
 def _meetings(seekers: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
     """The users of a circle whose sizes and positions allow a match, side by side.
 
-    Each side lists the size classes that it could match, and both classes are part of the join key.
-    So a crowd that shares a bestseller, but too little besides, is never paired up.
+    In a ``crowded`` circle, each side lists the size classes that it could match, and both classes
+    are part of the join key. So a crowd that shares a bestseller, but too little besides, is never
+    paired up.
     """
     smallest, largest = f"ceil({threshold} * size)", f"floor(rest + rest / {threshold}) - size"
-    wanted = f"explode(sequence({_size_class(smallest)}, {_size_class(largest)}))"
-    own, key = _size_class("size"), ["item_id", "circle", "seeker_class", "other_class"]
+    first, last, own = (f"if(crowded, {_size_class(n)}, 0)" for n in (smallest, largest, "size"))
+    wanted = f"explode(sequence({first}, {last}))"
+    key = ["item_id", "circle", "seeker_class", "other_class"]
     seekers = seekers.selectExpr("*", f"{own} AS seeker_class", f"{wanted} AS other_class")
     others = others.selectExpr("*", f"{wanted} AS seeker_class", f"{own} AS other_class")
-    return tiled_join(pair_side(seekers, "a", key), pair_side(others, "b", key), key)
+    met = tiled_join(pair_side(seekers, "a", key), pair_side(others, "b", key), key)
+    shared = "least(rest_a, rest_b)"
+    return met.where(f"{shared} / (size_a + size_b - {shared}) >= {threshold} OR crowded_a")
 
 
 def _possible_matches(seekers: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
@@ -145,8 +151,10 @@ def similar_users(
     circle_size = CIRCLE_GROWTH
     while seekers.measures["size"]:
         circle = bucket_of(["set_id", "item_id"], F.ceil(F.col("n_users") / circle_size))
+        crowded = F.expr(f"least(n_users, {circle_size}) > {SMALL_CIRCLE}")
         seeking, others = (
-            rows.withColumn("circle", circle).drop("n_users") for rows in (seekers.rows, listed)
+            rows.withColumns({"circle": circle, "crowded": crowded}).drop("n_users")
+            for rows in (seekers.rows, listed)
         )
         with scratch_scope(ratings.sparkSession):
             found = exact_jaccard(_possible_matches(seeking, others, threshold), members)
@@ -156,5 +164,7 @@ def similar_users(
         seekers.advance(
             seekers.rows.where(f"n_users > {circle_size}").join(content, "set_id", "left_anti")
         )
+        # Nobody looks again among raters who all fitted into one circle.
+        listed = listed.where(f"n_users > {circle_size}")
         circle_size *= CIRCLE_GROWTH
     return matches.rows.selectExpr("set_a AS user_id", "set_b AS similar_user", "jaccard")
