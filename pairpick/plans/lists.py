@@ -31,17 +31,21 @@ def recommend_with_fallback(
     the user has not rated, so users without one usable rating get the bestsellers.
     """
     tally = stored_tally(ratings)
-    modelled = materialize(best_new_items(own_candidates(tally, best=n), n, floor).drop("score"))
+    best = best_new_items(own_candidates(tally, best=n), n, floor).drop("score")
+    is_full = f"max(rank) OVER (PARTITION BY user_id) = {n} AS is_full"
+    modelled = materialize(best.selectExpr("*", is_full))
     everyone = ratings.select("user_id").dropna().distinct()
     short = materialize(everyone.join(modelled.where(f"rank = {n}"), "user_id", "left_anti"))
 
-    offers = modelled.selectExpr(*USER_ITEM, "rank AS place").union(
+    offers = modelled.where("NOT is_full").selectExpr(*USER_ITEM, "rank AS place").union(
         popular_new_items(tally, short, n).selectExpr(*USER_ITEM, f"{n} + rank")
     )
     once = offers.repartition("user_id").groupBy(USER_ITEM).agg(F.expr("min(place) AS place"))
-    return top_k(once, ["user_id"], ["place"], n).selectExpr(
+    topped_up = top_k(once, ["user_id"], ["place"], n).selectExpr(
         "user_id", "rank", "item_id", f"if(place <= {n}, 'model', 'popular') AS origin"
     )
+    full = modelled.where("is_full").selectExpr("user_id", "rank", "item_id", "'model' AS origin")
+    return full.union(topped_up)
 
 
 def item_audience(
