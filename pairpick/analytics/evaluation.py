@@ -82,8 +82,9 @@ def tune_neighbour_count(
         sums[f"terms_{k}"] = Term(f"if(rank <= {k}, 1, 0)", "1")
         eligible = f"terms_{k} > 0 AND score_{k} > {DEFAULT_FLOOR}"
         best[f"top_{k}"] = f"min(if({eligible}, struct(-score_{k}, item_id), NULL)).item_id"
+    rankings = {f"score_{k}": f"terms_{k}" for k in sizes}
     picks = (
-        score_candidates(kept, _for_users_in(tally, later), sums=sums)
+        score_candidates(kept, _for_users_in(tally, later), best=1, sums=sums, rankings=rankings)
         .where("rating IS NULL")
         .groupBy("user_id")
         .agg(*named(**best))
