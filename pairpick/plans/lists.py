@@ -52,7 +52,7 @@ def item_audience(
     ratings: DataFrame, n: int = 50, floor: float | None = DEFAULT_FLOOR
 ) -> DataFrame:
     """``item_id, rank, user_id, score``: the ``n`` best-scoring users who haven't rated an item."""
-    unrated = own_candidates(stored_tally(ratings)).where("rating IS NULL")
+    unrated = own_candidates(stored_tally(ratings), audience=n).where("rating IS NULL")
     best = top_k(above_floor(unrated, "score", floor), ["item_id"], [F.desc("score"), "user_id"], n)
     return best.select("item_id", "rank", "user_id", "score")
 

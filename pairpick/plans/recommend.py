@@ -13,10 +13,14 @@ from pairpick.sources.scratch import materialize
 
 
 def own_candidates(
-    tally: DataFrame, best: int | None = None, decimals: int | None = None
+    tally: DataFrame,
+    best: int | None = None,
+    decimals: int | None = None,
+    audience: int | None = None,
 ) -> DataFrame:
     """Score the users of a stored tally against the matrix built from that same tally."""
-    return score_candidates(materialize(count_pairs(tally)), tally, best, decimals)
+    matrix = materialize(count_pairs(tally))
+    return score_candidates(matrix, tally, best, decimals, audience=audience)
 
 
 def picks_from(
