@@ -4,7 +4,8 @@ import pytest
 
 from pairpick.approx.pruning import approx_try_pick
 from pairpick.operators import blocked_product, scoring
-from tests.support import assert_rows, feed, triples
+from pairpick.plans.file_run import run_files
+from tests.support import assert_rows, feed, lines_in, triples, write_lines
 
 RATINGS = "1,a,5 2,a,3 2,b,4 3,b,2 3,c,1"
 
@@ -27,3 +28,10 @@ def test_pruned_picks(spark, column_types):
     picks = approx_try_pick(feed(spark, triples(RATINGS)))
     assert_rows(picks, [(1, "b"), (2, "c"), (3, "a")])
     assert [(types["excess"], types["score"]) for types in column_types] == [("binary", "binary")]
+
+
+def test_file_run(spark, tmp_path, column_types):
+    run_files(spark, write_lines(tmp_path / "in", RATINGS.split()), str(tmp_path / "out"))
+    assert lines_in(tmp_path / "out" / "scores")[:2] == ["1:a\t10.0", "1:b\t5.0"]
+    assert lines_in(tmp_path / "out" / "picks") == ["1\tT:b, BA:a", "2\tT:c, BA:b", "3\tT:a, BA:b"]
+    assert [types["score"] for types in column_types] == ["binary"]
