@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from pairpick.operators import parcels
 from pairpick.session import build_session
 from tests import brute_force
 from tests.support import feed
@@ -40,3 +41,17 @@ def shop_rows() -> list[tuple]:
 @pytest.fixture(scope="session")
 def shop(spark, shop_rows):
     return feed(spark, shop_rows)
+
+
+@pytest.fixture
+def parcelled(monkeypatch) -> list[list[str]]:
+    """Send even small tables in parcels, and record the columns of each."""
+    seen, in_parcels = [], parcels.in_parcels
+
+    def recording(rows, combine=None):
+        seen.append(rows.drop("group").columns)
+        return in_parcels(rows, combine)
+
+    monkeypatch.setattr(parcels, "MIN_ROWS", 1)
+    monkeypatch.setattr(parcels, "in_parcels", recording)
+    return seen
