@@ -1,6 +1,6 @@
 """Skipping most of the matrix, or of the product, where a bound shows that it can't matter."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
@@ -54,25 +54,29 @@ def pruned_try_picks(matrix: DataFrame, tally: DataFrame, neighbours: int) -> Da
     A dropped cell lies between 0 and its column's ``cut``, the largest one dropped. If every cell
     equalled its cut, all items would score alike. So the most promising items are those whose kept
     cells have the greatest ``excess`` over the cuts.
+
+    The cuts ride on the diagonal, which reaches only rated items. The same product then tells how
+    much ``doubt`` each rating leaves, and the ratings need not be joined to the cuts.
     """
-    first_dropped = F.expr(f"if(rank > {neighbours}, cnt, 0)")
+    strongest = strongest_cells(matrix, neighbours, with_cut=True, size=matrix.count())
+    copies = "explode(if(rank = 1 AND cut > 0, array(false, true), array(false))) AS is_own"
     kept = materialize(
-        strongest_cells(matrix, neighbours + 1)
-        .withColumn("cut", F.max(first_dropped).over(Window.partitionBy("item_b")))
-        .where(f"rank <= {neighbours}")
-    )
-    cuts = materialize(kept.where("rank = 1 AND cut > 0").selectExpr("item_b AS item_id", "cut"))
-    doubt = (
-        lookup_join(tally, cuts, ["item_id"], ["user_id"])
-        .groupBy("user_id")
-        .agg(*named(loss="sum(cut * least(rating, 0))", gain="sum(cut * greatest(rating, 0))"))
+        strongest.selectExpr("*", copies).selectExpr(
+            "if(is_own, item_b, item_a) AS item_a", "item_b", "cnt", "cut", "is_own"
+        )
     )
-    sums = {"excess": Term("cnt - cut", "rating"), **SCORE}
+    doubt = Term("if(is_own, cut, 0)", "rating")
+    sums = {"excess": Term("cnt - cut", "rating"), **SCORE, "doubt": doubt}
     return (
         score_candidates(kept, tally, best=1, sums=sums)
         .groupBy("user_id")
-        .agg(*named(pick="min((-excess, item_id, excess, score)) FILTER (WHERE rating IS NULL)"))
-        .join(doubt, "user_id", "left")
+        .agg(
+            *named(
+                pick="min((-excess, item_id, excess, score)) FILTER (WHERE rating IS NULL)",
+                loss="sum(least(doubt, 0))",
+                gain="sum(greatest(doubt, 0))",
+            )
+        )
         .selectExpr(
             "user_id",
             "pick.item_id AS try_item",
@@ -91,7 +95,7 @@ def approx_try_pick(
     pruned product settles every user whose bounds prove it, or prove that no score is positive.
     Only if too many remain are those scored against the whole matrix.
     """
-    tally = stored_tally(ratings)
+    tally = stored_tally(ratings, size=ratings.count())
     matrix = materialize(count_pairs(tally))
     is_settled = f"at_most <= 0 OR (at_least >= {quality} * at_most) IS TRUE"
     guesses = materialize(
@@ -101,7 +105,8 @@ def approx_try_pick(
     proven, doubtful = counts.first()
     if proven >= coverage * (proven + doubtful):
         return guesses.select("user_id", "try_item")
-    users = guesses.where("NOT settled")
+    # Stored on their own, the few doubtful users are small enough to filter the tally in place.
+    users = materialize(guesses.where("NOT settled").select("user_id"))
     unsettled = materialize(lookup_join(tally, users, ["user_id"], ["item_id"], "left_semi"))
     exact = both_picks(score_candidates(matrix, unsettled, best=1), floor=None)
     settled = guesses.where("settled").select("user_id", "try_item")
