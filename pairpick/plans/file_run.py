@@ -142,14 +142,15 @@ class _Run:
         text_writers.write_user_vectors(user_vectors(self._ratings), dest)
 
     def _save_matrix(self, dest: str) -> None:
-        self._matrix = materialize(count_pairs(self._tally))
+        self._matrix = materialize(count_pairs(self._tally), compression="zstd")
         text_writers.write_cooccurrence(self._matrix, dest)
 
     def _save_products(self, dest: str) -> None:
         text_writers.write_scores(partial_products(self._matrix, self._tally), dest, ordered=False)
 
     def _save_scores(self, dest: str) -> None:
-        self._candidates = materialize(score_candidates(self._matrix, self._tally))
+        candidates = score_candidates(self._matrix, self._tally)
+        self._candidates = materialize(candidates, compression="zstd")
         text_writers.write_scores(self._candidates, dest)
 
     def _save_picks(self, dest: str) -> None:

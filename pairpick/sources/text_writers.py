@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pairpick.functions.naming import named
 from pairpick.functions.numbers import is_finite
+from pairpick.operators.ordering import sorted_by
 from pairpick.sources.filesystem import replaceable
 from pairpick.sources.scratch import materialize, save_table
 from pairpick.sources.text_formats import is_text_id
@@ -60,7 +61,7 @@ def _pair_text(first: str, second: str) -> Column:
 def _write_lines(rows: DataFrame, key: Column, value: Column, path: str, ordered: bool) -> None:
     lines = rows.select(key.alias("key"), value.alias("value"))
     if ordered:
-        lines = lines.orderBy("key")
+        lines = sorted_by(lines, "key")
     writer = lines.select(F.concat_ws("\t", "key", "value")).write.mode("overwrite")
     writer.text(replaceable(rows.sparkSession, path))
 
